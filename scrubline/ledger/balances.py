@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.flag_notes import FLAG_NOTES
 from scrubline.functions.numbers import plain_text_sql, summable_sql
+from scrubline.functions.text import quoted
 from scrubline.operators.dedupe import last_per_key
 from scrubline.operators.running import SLICE, running_totals, slice_by_range
 from scrubline.sources.storage import stage
@@ -82,7 +84,7 @@ class Ledger:
             "'NEGATIVE_BALANCE' AS flag_type",
             "'running_balance' AS field",
             f"{plain_text_sql('bround(balance, 2)')} AS value",
-            "concat('Stock of ', item_id, ' is below zero here; an earlier booking may be missing') AS note",
+            f"{quoted(FLAG_NOTES['NEGATIVE_BALANCE'])} AS note",
         )
 
     def shortfall_episodes(self) -> DataFrame:

@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.flag_notes import FLAG_NOTES
 from scrubline.functions.names import match_form
+from scrubline.functions.text import quoted
 from scrubline.operators.components import connected_components
 from scrubline.operators.joins import even_join
 from scrubline.operators.similarity import similar_pairs
@@ -95,7 +97,7 @@ class SupplierMatcher:
             "'FUZZY_DUPLICATE' AS flag_type",
             "'supplier_name' AS field",
             "supplier_name AS value",
-            "concat('Looks like ', other_supplier_id, ' (', other_name, '), similarity ', score) AS note",
+            f"concat({quoted(FLAG_NOTES['FUZZY_DUPLICATE'])}, ' ', other_supplier_id, ', ', other_name) AS note",
         )
 
     def clusters(self) -> DataFrame:

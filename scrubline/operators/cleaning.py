@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.flag_notes import FLAG_NOTES
 from scrubline.functions.text import quoted
 from scrubline.operators.dedupe import drop_repeats, first_per_key
 from scrubline.operators.frames import union_all
@@ -83,8 +84,9 @@ class Cleaning:
         """Log ``action`` wherever a text field's clean value differs from its raw cell."""
         return self.log(action, field, f"{new or field} IS DISTINCT FROM raw_{field}", new=new)
 
-    def flag(self, flag_type: str, field: str, when: str, note: str, *, value: str | None = None) -> Cleaning:
-        """Flag rows that meet ``when`` for a person to decide, by default showing the field's raw cell."""
+    def flag(self, flag_type: str, field: str, when: str, *, value: str | None = None, note: str = "") -> Cleaning:
+        """Flag rows that meet ``when`` for a person to decide, by default with the raw cell and the usual note."""
+        note = note or FLAG_NOTES.get(flag_type, "")
         values = [quoted(flag_type), quoted(field), value or f"raw_{field}", quoted(note)]
         return replace(self, flag_entries=(*self.flag_entries, self._entry(when, FLAG_MEMBERS, values)))
 

@@ -80,25 +80,17 @@ def product_status(work: Cleaning) -> Cleaning:
 
 def flag_weight(work: Cleaning, given: str) -> Cleaning:
     """Flag weights that are not positive, and unreadable ones on rows that meet ``given``."""
-    return work.flag(
-        "WEIGHT_UNPARSEABLE", "weight_kg", f"{given} AND weight_kg_read IS NULL", "The weight is not a number"
-    ).flag("WEIGHT_INVALID", "weight_kg", "weight_kg_read <= 0", "The weight is not above zero")
+    work = work.flag("WEIGHT_UNPARSEABLE", "weight_kg", f"{given} AND weight_kg_read IS NULL")
+    return work.flag("WEIGHT_INVALID", "weight_kg", "weight_kg_read <= 0")
 
 
 def flag_unit_price(work: Cleaning) -> Cleaning:
     """Flag unit prices that are unreadable, not positive or unusually high."""
-    field, typed = "unit_price_vnd", "unit_price_vnd_read"
-    return work.flag(
-        "PRICE_INVALID", field, f"({typed} > 0) IS NOT TRUE", "The price is unreadable or not above zero"
-    ).flag("PRICE_OUTLIER", field, f"{typed} > {HIGHEST_USUAL_PRICE}", "The price is unusually high")
+    work = work.flag("PRICE_INVALID", "unit_price_vnd", "(unit_price_vnd_read > 0) IS NOT TRUE")
+    return work.flag("PRICE_OUTLIER", "unit_price_vnd", f"unit_price_vnd_read > {HIGHEST_USUAL_PRICE}")
 
 
 def flag_shipped_early(work: Cleaning) -> Cleaning:
     """Flag orders that were shipped before they were placed."""
-    return work.flag(
-        "SHIP_BEFORE_ORDER",
-        "ship_date × order_date",
-        "ship_date < order_date",
-        "Shipped before it was ordered; one of the dates is wrong",
-        value="concat('ship=', ship_date, ', order=', order_date)",
-    )
+    both = "concat('ship=', ship_date, ', order=', order_date)"
+    return work.flag("SHIP_BEFORE_ORDER", "ship_date × order_date", "ship_date < order_date", value=both)

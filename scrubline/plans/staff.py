@@ -66,7 +66,7 @@ def salary(work: Cleaning) -> Cleaning:
         .set(salary_vnd=f"IF({typed} >= 0, {typed}, NULL)")
         .log("SALARY_NEGATIVE_NULLED", field, f"{typed} < 0", new="NULL")
         .log("SALARY_NULL_KEPT", field, f"{typed} IS NULL", new="NULL")
-        .flag("SALARY_ISSUE", "salary_vnd", doubtful, "Negative, missing or unusually high", value=f"raw_{field}")
+        .flag("SALARY_ISSUE", "salary_vnd", doubtful, value=f"raw_{field}")
     )
 
 
@@ -76,7 +76,7 @@ def _age(work: Cleaning, year: int) -> Cleaning:
         work.set(age_wrong=f"(age_read BETWEEN {AGES[0]} AND {AGES[1]}) IS NOT TRUE")
         .set(age=f"IF(age_wrong, {year} - birth_year, bigint(age_read))")
         .log("AGE_RECALCULATED", "age", "age_wrong")
-        .flag("AGE_RECALCULATED", "age", "age_wrong", "Worked out from the birth year; confirm it")
+        .flag("AGE_RECALCULATED", "age", "age_wrong")
     )
 
 
@@ -90,5 +90,5 @@ def _hire_date(work: Cleaning, year: int) -> Cleaning:
         .apply(dates.log_reading, "hire_date")
         .set(hire_year="year(hire_date)", tenure_years=f"round(datediff(DATE'{year}-01-01', hire_date) / 365, 1)")
         .log("HIRE_BEFORE_BIRTH", fields, impossible, old=hired, new=born)
-        .flag("HIRE_BEFORE_BIRTH", fields, impossible, "Hired in or before the year of birth", value=both)
+        .flag("HIRE_BEFORE_BIRTH", fields, impossible, value=both)
     )

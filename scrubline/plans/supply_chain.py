@@ -93,14 +93,12 @@ def stock_limits(work: Cleaning, limited: str = "true") -> Cleaning:
             "STOCK_EXCEED_MAX",
             "stock_qty",
             f"{limited} AND stock_qty > max_stock",
-            "More in stock than the maximum allows",
             value="concat('stock=', stock_qty, ' > max=', max_stock)",
         )
         .flag(
             "REORDER_GT_MAX",
             "reorder_point × max_stock",
             f"{limited} AND reorder_point >= max_stock",
-            "Even a full shelf would trigger a reorder",
             value="concat('reorder=', reorder_point, ' >= max=', max_stock)",
         )
     )
@@ -108,13 +106,8 @@ def stock_limits(work: Cleaning, limited: str = "true") -> Cleaning:
 
 def flag_expected_early(work: Cleaning) -> Cleaning:
     """Flag purchases that are expected before they were ordered."""
-    return work.flag(
-        "EXPECTED_BEFORE_ORDER",
-        "expected_date × order_date",
-        "expected_date < order_date",
-        "Expected before it was ordered; one of the dates is wrong",
-        value="concat('order=', order_date, ', expected=', expected_date)",
-    )
+    both = "concat('order=', order_date, ', expected=', expected_date)"
+    return work.flag("EXPECTED_BEFORE_ORDER", "expected_date × order_date", "expected_date < order_date", value=both)
 
 
 def movement_type(work: Cleaning, aliases: DataFrame) -> Cleaning:
@@ -127,7 +120,7 @@ def movement_type(work: Cleaning, aliases: DataFrame) -> Cleaning:
         .set(unknown_type="movement_type_alias IS NULL", movement_type="ifnull(movement_type_alias, movement_type)")
         .set(cites_purchase=F.expr("movement_type IN ('IN', 'RETURN')") & ~is_blank("reference_po"))
         .log_change("TYPE_NORMALIZED", "movement_type")
-        .flag("TYPE_UNKNOWN", "movement_type", "unknown_type", "Choose one of IN, OUT, RETURN, ADJUSTMENT")
+        .flag("TYPE_UNKNOWN", "movement_type", "unknown_type")
     )
 
 
@@ -137,5 +130,5 @@ def quantity_sign(work: Cleaning) -> Cleaning:
         work.set(wrong_sign="quantity_read < 0 AND movement_type IS DISTINCT FROM 'ADJUSTMENT'")
         .set(quantity="IF(wrong_sign, -quantity_read, ifnull(quantity_read, 0))")
         .log("QTY_SIGN_FIXED", "quantity", "wrong_sign", new=plain_text_sql("-quantity_read"))
-        .flag("QTY_NEGATIVE", "quantity", "wrong_sign", "The minus sign was dropped; confirm the direction")
+        .flag("QTY_NEGATIVE", "quantity", "wrong_sign")
     )

@@ -34,7 +34,7 @@ def email(work: Cleaning, field: str, domains: Sequence[str], flag_blank: bool =
     for code in EMAIL_ACTIONS:
         work = work.log(code, field, f"{field}_action = '{code}'")
     doubtful = f"NOT {field}_valid" if flag_blank else f"{field}_action = 'EMAIL_BROKEN'"
-    return work.flag("EMAIL_INVALID", field, doubtful, "No usable e-mail address; ask for one", value=field)
+    return work.flag("EMAIL_INVALID", field, doubtful, value=field)
 
 
 def phone(work: Cleaning, field: str) -> Cleaning:
@@ -43,7 +43,7 @@ def phone(work: Cleaning, field: str) -> Cleaning:
         work.set({field: contacts.national_phone(field)})
         .set({f"{field}_valid": contacts.is_valid_phone(field)})
         .log_change("PHONE_NORMALIZED", field)
-        .flag("PHONE_INVALID", field, f"NOT {field}_valid", "Not a ten-digit mobile number", value=field)
+        .flag("PHONE_INVALID", field, f"NOT {field}_valid", value=field)
     )
 
 
@@ -72,6 +72,6 @@ def address(work: Cleaning, field: str) -> Cleaning:
     """Unpack a JSON address and flag it if it is missing or beyond repair."""
     return (
         work.apply(unpack_address, field)
-        .flag("ADDRESS_MISSING", field, f"{field}_outcome = 'ADDRESS_MISSING'", "No address was given")
-        .flag("ADDRESS_INVALID", field, f"{field}_outcome = 'ADDRESS_INVALID'", "The address is not a JSON object")
+        .flag("ADDRESS_MISSING", field, f"{field}_outcome = 'ADDRESS_MISSING'")
+        .flag("ADDRESS_INVALID", field, f"{field}_outcome = 'ADDRESS_INVALID'")
     )

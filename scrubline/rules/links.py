@@ -18,7 +18,7 @@ def check_link(work: Cleaning, link: Link, parent: DataFrame) -> Cleaning:
     return (
         work.with_rows(even_join(work.rows, ids, [link.column], census=work.raw))
         .mark(link.marker, f"{found} IS NULL AND ({link.required_when or 'true'})")
-        .flag(link.flag_type, link.column, link.marker, f"No such {link.parent.id} in {link.parent.name}")
+        .flag(link.flag_type, link.column, link.marker)
     )
 
 

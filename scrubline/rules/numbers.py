@@ -44,7 +44,7 @@ def no_negative_stock(work: Cleaning, field: str) -> Cleaning:
     return (
         work.set({field: f"greatest({field}, 0)"})
         .log("STOCK_NEGATIVE_ZEROED", field, negative)
-        .flag("STOCK_NEGATIVE", field, negative, "Negative stock was set to 0; count the shelf")
+        .flag("STOCK_NEGATIVE", field, negative)
     )
 
 
@@ -69,9 +69,8 @@ def median_outside(work: Cleaning, field: str, low: int, high: int, fallback: in
 
 def flag_not_positive(work: Cleaning, field: str, code: str, number: str, value: str | None = None) -> Cleaning:
     """Flag ``<code>_NEGATIVE`` and ``<code>_ZERO`` by the column ``number``. The right price cannot be guessed."""
-    return work.flag(
-        f"{code}_NEGATIVE", field, f"{number} < 0", "Below zero; confirm the real figure", value=value
-    ).flag(f"{code}_ZERO", field, f"{number} = 0", "Free of charge, or not entered?", value=value)
+    work = work.flag(f"{code}_NEGATIVE", field, f"{number} < 0", value=value)
+    return work.flag(f"{code}_ZERO", field, f"{number} = 0", value=value)
 
 
 def currency(work: Cleaning, field: str = "currency") -> Cleaning:
@@ -85,7 +84,7 @@ def currency(work: Cleaning, field: str = "currency") -> Cleaning:
         .set({mislabelled: f"{code} = '{MISLABELLED_CURRENCY}'"})
         .set({field: f"IF({mislabelled} OR {code} = '{HOME_CURRENCY}', '{HOME_CURRENCY}', {field})"})
         .log("CURRENCY_FIXED", field, mislabelled)
-        .flag("CURRENCY_UNKNOWN", field, f"{field} IS DISTINCT FROM '{HOME_CURRENCY}'", "Confirm the currency")
+        .flag("CURRENCY_UNKNOWN", field, f"{field} IS DISTINCT FROM '{HOME_CURRENCY}'")
     )
 
 

@@ -59,7 +59,7 @@ def keyword_class(work: Cleaning, field: str, classes: Mapping[str, Sequence[str
         .set({f"{field}_class": f"CASE {cases} END"})
         .set({field: F.ifnull(f"{field}_class", trim(field))})
         .log_change(f"{code}_NORMALIZED", field)
-        .flag(f"{code}_UNKNOWN", field, f"{field}_class IS NULL", f"Choose one of {', '.join(classes)}", value=field)
+        .flag(f"{code}_UNKNOWN", field, f"{field}_class IS NULL", value=field)
     )
 
 
