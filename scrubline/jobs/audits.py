@@ -77,7 +77,7 @@ def procurement_flags(spark: SparkSession, source: str) -> DataFrame:
 def movement_flags(spark: SparkSession, source: str) -> DataFrame:
     """Movements with an unknown type, item or purchase order, a wrong sign or a balance below zero."""
     inputs = InputFolder(spark, source)
-    return examine(inputs, linked_plan(inputs, MOVEMENTS).staged(), {}).work.flags()
+    return examine(inputs, linked_plan(inputs, MOVEMENTS).staged()).work.flags()
 
 
 def expectation_report(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
@@ -96,7 +96,7 @@ def audit_summary(spark: SparkSession, source: str) -> DataFrame:
     inputs = InputFolder(spark, source)
 
     def summarize(table: Table) -> DataFrame:
-        work = examine(inputs, linked_plan(inputs, table).staged(), {}).work
+        work = examine(inputs, linked_plan(inputs, table).staged()).work
         logged = work.audit_log().selectExpr("table_name", "'log' AS kind", "action AS code", ROW)
         flagged = work.flags().selectExpr("table_name", "'flag' AS kind", "flag_type AS code", ROW)
         return logged.unionByName(flagged)

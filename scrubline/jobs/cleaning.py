@@ -61,12 +61,15 @@ def run_cleaning(inputs: InputFolder, outputs: OutputFolder, tables: Iterable[Ta
     map_together(lambda table: publish(outputs, table), assessed)
 
 
-def examine(inputs: InputFolder, work: Cleaning, cleaned: CleanTables) -> Examined:
-    """Look across the rows of a staged cleaning: for double suppliers, or for stock that falls below zero."""
+def examine(inputs: InputFolder, work: Cleaning, inventory: DataFrame | None = None) -> Examined:
+    """Look across the rows of a staged cleaning: for double suppliers, or for stock that falls below zero.
+
+    Movements need the clean ``inventory``; if it is not given, it is cleaned on the way.
+    """
     if work.table == SUPPLIERS:
         return Examined(work.with_findings(SupplierMatcher(work.clean()).flags()))
     if work.table == MOVEMENTS:
-        ledger = Ledger(work.rows, cleaned[INVENTORY] if INVENTORY in cleaned else plan(inputs, INVENTORY).clean())
+        ledger = Ledger(work.rows, plan(inputs, INVENTORY).clean() if inventory is None else inventory)
         return Examined(work.with_findings(ledger.flags()), {SUMMARY_NAME: reconcile(ledger).orderBy("item_id")})
     return Examined(work)
 
@@ -76,7 +79,7 @@ def assess(inputs: InputFolder, work: Cleaning, cleaned: CleanTables) -> Assesse
     table = work.table
     examined, diagnosis, validation = run_together(
         [
-            lambda: examine(inputs, work, cleaned),
+            lambda: examine(inputs, work, cleaned.get(INVENTORY)),
             lambda: diagnose(inputs, work),
             lambda: validate(inputs, table, work.clean()).collect(),  # One row per check.
         ]
@@ -90,15 +93,20 @@ def assess(inputs: InputFolder, work: Cleaning, cleaned: CleanTables) -> Assesse
 
 def publish(outputs: OutputFolder, assessed: Assessed) -> None:
     """Write a table's outputs, and its report once they are all there."""
-    work = assessed.examined.work
+    write_tables(outputs, assessed.examined)
+    report = {"before_cleaning": assessed.diagnosis, "validation": [result.asDict() for result in assessed.validation]}
+    outputs.write_report(assessed.examined.work.table.name, report)
+
+
+def write_tables(outputs: OutputFolder, examined: Examined) -> None:
+    """Write a table's clean rows, audit log, flags and by-products."""
+    work = examined.work
     writes = [
         (work.table.clean_name, work.clean(), None),
         *TRAILS[work.table].writes(work),
-        *((name, rows, None) for name, rows in assessed.examined.by_products.items()),
+        *((name, rows, None) for name, rows in examined.by_products.items()),
     ]
     map_together(lambda write: outputs.write(*write), writes)
-    validation = [result.asDict() for result in assessed.validation]
-    outputs.write_report(work.table.name, {"before_cleaning": assessed.diagnosis, "validation": validation})
 
 
 def _clean_in_order(inputs: InputFolder, tables: list[Table]) -> list[Cleaning]:

@@ -6,7 +6,7 @@ never happened, so the opening balance is worked back: the stock minus everythin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.flag_notes import FLAG_NOTES
@@ -46,9 +46,8 @@ class Ledger:
     """
 
     def __init__(self, movements: DataFrame, inventory: DataFrame) -> None:
-        bookings = movements.where("item_id IS NOT NULL").selectExpr(
-            ROW, "movement_id", "item_id", "movement_date", "movement_type", "quantity", f"{SIGNED_QUANTITY} AS signed_qty"
-        )
+        columns = [ROW, "movement_id", "item_id", "movement_date", "movement_type", "quantity", MOVEMENT_PURCHASE.marker]
+        bookings = movements.where("item_id IS NOT NULL").selectExpr(*columns, f"{SIGNED_QUANTITY} AS signed_qty")
         sliced = slice_by_range(bookings, ["item_id"], [F.asc_nulls_last("movement_date"), ROW])
         self._sliced = sliced.with_rows(sliced.rows.withColumn("change", F.expr(summable_sql("signed_qty"))))
         self.stock = current_stock(inventory)
@@ -78,14 +77,7 @@ class Ledger:
 
     def flags(self) -> DataFrame:
         """A ``NEGATIVE_BALANCE`` flag for every movement after which the balance is below zero."""
-        return self.entries.where("balance < 0").selectExpr(
-            ROW,
-            "movement_id AS row_id",
-            "'NEGATIVE_BALANCE' AS flag_type",
-            "'running_balance' AS field",
-            f"{plain_text_sql('bround(balance, 2)')} AS value",
-            f"{quoted(FLAG_NOTES['NEGATIVE_BALANCE'])} AS note",
-        )
+        return negative_balance_flags(self.entries, shown=F.bround("balance", 2))
 
     def shortfall_episodes(self) -> DataFrame:
         """One row per unbroken run of negative balances: the movement that began it, its depth and its end.
@@ -108,6 +100,18 @@ class Ledger:
         )
 
 
+def negative_balance_flags(entries: DataFrame, shown: Column) -> DataFrame:
+    """Flags for the ledger ``entries`` that are below zero, with the number ``shown`` as their value."""
+    return entries.where("balance < 0").withColumn("shown", shown).selectExpr(
+        ROW,
+        "movement_id AS row_id",
+        "'NEGATIVE_BALANCE' AS flag_type",
+        "'running_balance' AS field",
+        f"{plain_text_sql('shown')} AS value",
+        f"{quoted(FLAG_NOTES['NEGATIVE_BALANCE'])} AS note",
+    )
+
+
 def month_end_balances(movements: DataFrame, inventory: DataFrame, year: int) -> DataFrame:
     """The balance and value of every stocked item at the twelve month ends of ``year``.
 

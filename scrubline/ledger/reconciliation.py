@@ -11,6 +11,21 @@ from scrubline.ledger.balances import BALANCE, Ledger
 
 SUMMARY_NAME = "inventory_reconciliation"
 
+# SQL over a row of item_totals.
+NET_MOVEMENT = "sum_in + sum_return - sum_out + sum_adjustment"
+NEGATIVE_VERDICT = f"IF(lowest < 0, '{WENT_NEGATIVE}', '{NEVER_NEGATIVE}')"
+
+
+def item_totals(ledger: Ledger) -> DataFrame:
+    """For every item that is stocked or moved: the exact sum per type, ``stock_qty``, ``opening`` and ``lowest``."""
+    sums = {f"sum_{kind.lower()}": quantity_sum_sql("quantity", f"movement_type = '{kind}'") for kind in MOVEMENT_TYPES}
+    moved = ledger.entries.groupBy("item_id").agg(
+        *(F.expr(f"CAST({total} AS {BALANCE}) AS {name}") for name, total in sums.items()),
+        F.expr("min(opening) AS opening"),
+        F.expr("min(balance) AS lowest"),
+    )
+    return moved.join(ledger.stock, "item_id", "full").fillna(0, list(sums))
+
 
 def reconcile(ledger: Ledger) -> DataFrame:
     """For every item that is stocked or moved: opening balance, totals per type, closing balance and the verdict.
@@ -18,21 +33,14 @@ def reconcile(ledger: Ledger) -> DataFrame:
     The totals count every booking, while the opening balance leaves out receipts of unknown purchase orders. An
     item therefore differs from its stock by exactly the quantity that came in without a valid order.
     """
-    totals = (
-        F.expr(quantity_sum_sql("quantity", f"movement_type = '{kind}'")).cast(BALANCE).alias(f"sum_{kind.lower()}")
-        for kind in MOVEMENT_TYPES
-    )
-    moved = ledger.entries.groupBy("item_id").agg(
-        *totals, F.expr("min(opening) AS opening"), F.expr("min(balance) AS lowest")
-    )
-    items = moved.join(ledger.stock, "item_id", "full").selectExpr(
+    items = item_totals(ledger).selectExpr(
         "item_id",
         "try_cast(bround(opening) AS BIGINT) AS opening_balance",
-        "try_cast(ifnull(sum_in, 0) AS BIGINT) AS total_in",
-        "try_cast(ifnull(sum_return, 0) AS BIGINT) AS total_return",
-        "try_cast(ifnull(sum_out, 0) AS BIGINT) AS total_out",
-        "try_cast(bround(ifnull(sum_adjustment, 0)) AS BIGINT) AS total_adjustment",
-        "try_cast(bround(opening + sum_in + sum_return - sum_out + sum_adjustment) AS BIGINT) AS closing_balance",
+        "try_cast(sum_in AS BIGINT) AS total_in",
+        "try_cast(sum_return AS BIGINT) AS total_return",
+        "try_cast(sum_out AS BIGINT) AS total_out",
+        "try_cast(bround(sum_adjustment) AS BIGINT) AS total_adjustment",
+        f"try_cast(bround(opening + {NET_MOVEMENT}) AS BIGINT) AS closing_balance",
         "stock_qty AS inventory_qty",
         "lowest",
     )
@@ -40,9 +48,7 @@ def reconcile(ledger: Ledger) -> DataFrame:
                        WHEN difference = 0 THEN '{MATCHED}'
                        ELSE concat('{MISMATCHED} ', difference) END"""
     return items.withColumn("difference", F.try_subtract("closing_balance", "inventory_qty")).selectExpr(
-        "* EXCEPT (lowest)",
-        f"{verdict} AS match_status",
-        f"IF(lowest < 0, '{WENT_NEGATIVE}', '{NEVER_NEGATIVE}') AS has_negative_balance",
+        "* EXCEPT (lowest)", f"{verdict} AS match_status", f"{NEGATIVE_VERDICT} AS has_negative_balance"
     )
 
 

@@ -24,9 +24,15 @@ class SupplierMatcher:
 
     Rows with the same match form are represented by the first of them, the form's *head*. Only heads are compared
     with each other, so a catch-all name that a million rows share is one text.
+
+    Args:
+        threshold: the least similarity that counts; with None, only identical forms match.
+        approximate: search more cheaply, at the risk of missing a few pairs.
     """
 
-    def __init__(self, suppliers: DataFrame, threshold: int = SIMILARITY_THRESHOLD, approximate: bool = False) -> None:
+    def __init__(
+        self, suppliers: DataFrame, threshold: int | None = SIMILARITY_THRESHOLD, approximate: bool = False
+    ) -> None:
         self._threshold = threshold
         self._approximate = approximate
         # Rows without an id, or whose name is all legal words, take no part and have a null form.
@@ -43,6 +49,8 @@ class SupplierMatcher:
     @cached_property
     def _links(self) -> DataFrame:
         """Pairs of similar heads, each once, as ``id``, ``other_id`` and ``score``."""
+        if self._threshold is None:
+            return self._heads.selectExpr("head AS id", "head AS other_id", "100 AS score").where("false")
         texts = self._heads.selectExpr("head AS id", "form AS text")
         return stage(similar_pairs(texts, self._threshold, self._approximate), "links")
 

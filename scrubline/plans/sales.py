@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.functions.dates import DateLayouts
 from scrubline.functions.numbers import after_discount, round_half_even
 from scrubline.labels import UNKNOWN_CUSTOMER
 from scrubline.operators.cleaning import Cleaning
@@ -30,10 +31,10 @@ def clean_sales(raw: DataFrame, aliases: DataFrame) -> Cleaning:
     )
 
 
-def require_sale_date(work: Cleaning) -> Cleaning:
+def require_sale_date(work: Cleaning, layouts: DateLayouts | None = None) -> Cleaning:
     """Read the date, drop sales without one and derive month and quarter."""
     return (
-        work.apply(dates.read_all)
+        work.apply(dates.read_all, layouts)
         .reject("sale_date", "sale_date IS NULL", "PARSE_ERROR")
         .set(month="month(sale_date)", quarter="quarter(sale_date)")
     )

@@ -15,6 +15,9 @@ from scrubline.rules import contacts, dates, numbers, text
 from scrubline.sources.tables import CUSTOMERS, ORDERS, PRODUCTS
 
 HIGHEST_USUAL_PRICE = 100_000_000
+SHIPPING_ORDER = dates.DateOrder(
+    "SHIP_BEFORE_ORDER", earlier="order_date", later="ship_date", labels={"ship_date": "ship", "order_date": "order"}
+)
 
 # Logged in place of a total that was given in USD: "(recalculated from unit_price × qty)".
 TOTAL_PENDING = "(tính lại từ unit_price × qty)"
@@ -58,7 +61,7 @@ def clean_orders(raw: DataFrame, remaining: DataFrame | None = None) -> Cleaning
     return (
         Cleaning.of(ORDERS, raw, remaining)
         .apply(dates.read_all)
-        .apply(flag_shipped_early)
+        .apply(dates.check_order, SHIPPING_ORDER)
         .apply(numbers.currency)
         .log("TOTAL_WILL_RECALCULATE", "total_amount", "currency_mislabelled", new=quoted(TOTAL_PENDING))
         .apply(numbers.read_exact, *ORDERS.numbers)
@@ -88,9 +91,3 @@ def flag_unit_price(work: Cleaning) -> Cleaning:
     """Flag unit prices that are unreadable, not positive or unusually high."""
     work = work.flag("PRICE_INVALID", "unit_price_vnd", "(unit_price_vnd_read > 0) IS NOT TRUE")
     return work.flag("PRICE_OUTLIER", "unit_price_vnd", f"unit_price_vnd_read > {HIGHEST_USUAL_PRICE}")
-
-
-def flag_shipped_early(work: Cleaning) -> Cleaning:
-    """Flag orders that were shipped before they were placed."""
-    both = "concat('ship=', ship_date, ', order=', order_date)"
-    return work.flag("SHIP_BEFORE_ORDER", "ship_date × order_date", "ship_date < order_date", value=both)

@@ -20,6 +20,13 @@ PAYMENT_TERMS = {"NET30": ("30",), "NET60": ("60",), "COD": ("cod", "cash", "tra
 # The spellings that mean a supplier is active.
 ACTIVE_WORDS = ("true", "1", "hoạt động")
 
+DELIVERY_ORDER = dates.DateOrder(
+    "EXPECTED_BEFORE_ORDER",
+    earlier="order_date",
+    later="expected_date",
+    labels={"order_date": "order", "expected_date": "expected"},
+)
+
 
 def clean_suppliers(raw: DataFrame, mail_domains: Sequence[str]) -> Cleaning:
     """Standardise the names, contacts, payment terms and activity of suppliers."""
@@ -48,7 +55,7 @@ def clean_purchases(raw: DataFrame, remaining: DataFrame | None = None) -> Clean
     return (
         Cleaning.of(PURCHASES, raw, remaining)
         .apply(dates.read_all)
-        .apply(flag_expected_early)
+        .apply(dates.check_order, DELIVERY_ORDER)
         .apply(numbers.currency)
         .apply(numbers.read_exact, *PURCHASES.numbers)
         .apply(numbers.whole_or_zero, "unit_cost_vnd")
@@ -104,12 +111,6 @@ def stock_limits(work: Cleaning, limited: str = "true") -> Cleaning:
     )
 
 
-def flag_expected_early(work: Cleaning) -> Cleaning:
-    """Flag purchases that are expected before they were ordered."""
-    both = "concat('order=', order_date, ', expected=', expected_date)"
-    return work.flag("EXPECTED_BEFORE_ORDER", "expected_date × order_date", "expected_date < order_date", value=both)
-
-
 def movement_type(work: Cleaning, aliases: DataFrame) -> Cleaning:
     """Map the type to IN, OUT, RETURN or ADJUSTMENT. An unknown type stays as it is and is flagged.
 

@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
+from scrubline.functions.dates import DateLayouts
 from scrubline.operators.cleaning import Cleaning
 
 DATE_ACTIONS = ("DATE_FORMAT_INFERRED", "DATE_NORMALIZED")
 
 
-def read_all(work: Cleaning) -> Cleaning:
-    """Read every date field of the table in the layouts of its source; unreadable cells become null."""
-    return work.set({field: work.table.date_layouts.parse(field) for field in work.table.dates})
+@dataclass(frozen=True)
+class DateOrder:
+    """``later`` must not precede ``earlier``. ``labels`` names the two fields in the order a flag shows them."""
 
+    code: str
+    earlier: str
+    later: str
+    labels: Mapping[str, str]
 
-def log_reading(work: Cleaning, field: str, actions: Sequence[str] = DATE_ACTIONS) -> Cleaning:
+
+def read_all(work: Cleaning, layouts: DateLayouts | None = None) -> Cleaning:
+    """Read every date field, by default in the layouts of the table's source. Unreadable cells become null."""
+    return work.set({field: (layouts or work.table.date_layouts).parse(field) for field in work.table.dates})
+
+
+def log_reading(
+    work: Cleaning, field: str, actions: Sequence[str] = DATE_ACTIONS, layouts: DateLayouts | None = None
+) -> Cleaning:
     """Log how a date that is already read differs from its cell. Adds ``<field>_action``."""
-    work = work.set({f"{field}_action": work.table.date_layouts.action(f"raw_{field}", field)})
+    work = work.set({f"{field}_action": (layouts or work.table.date_layouts).action(f"raw_{field}", field)})
     for action in actions:
         work = work.log(action, field, f"{field}_action = '{action}'")
     return work
+
+
+def check_order(work: Cleaning, order: DateOrder, suffix: str = "", log: bool = False) -> Cleaning:
+    """Flag, and optionally log, two dates in an impossible order. Both stay, as either could be the wrong one.
+
+    The dates are taken from the columns ``<field><suffix>``.
+    """
+    fields, impossible = f"{order.later} × {order.earlier}", f"{order.later}{suffix} < {order.earlier}{suffix}"
+    first, second = (f"concat('{label}=', {field}{suffix})" for field, label in order.labels.items())
+    work = work.log(order.code, fields, impossible, old=first, new=second) if log else work
+    return work.flag(order.code, fields, impossible, value=f"concat({first}, ', ', {second})")

@@ -39,13 +39,13 @@ def zero_if_unreadable(work: Cleaning, field: str) -> Cleaning:
 
 
 def no_negative_stock(work: Cleaning, field: str) -> Cleaning:
-    """Raise a stock figure that is already whole to 0. Negative stock is impossible, but its cause needs a look."""
-    negative = f"{field}_read < 0"
-    return (
-        work.set({field: f"greatest({field}, 0)"})
-        .log("STOCK_NEGATIVE_ZEROED", field, negative)
-        .flag("STOCK_NEGATIVE", field, negative)
-    )
+    """Raise a stock figure that is already whole to 0."""
+    return work.set({field: f"greatest({field}, 0)"}).apply(report_negative_stock, field, f"{field}_read < 0")
+
+
+def report_negative_stock(work: Cleaning, field: str, negative: str) -> Cleaning:
+    """Log stock that was set to 0 and flag it too: the figure was impossible, but its cause needs a look."""
+    return work.log("STOCK_NEGATIVE_ZEROED", field, negative).flag("STOCK_NEGATIVE", field, negative)
 
 
 def reset_outside(work: Cleaning, field: str, low: int, high: int, action: str) -> Cleaning:
