@@ -9,7 +9,7 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrubline.functions.text import SPACE, Cell
+from scrubline.functions.text import SPACE, Cell, as_column
 
 # The years that two digits can stand for: above 50 is 19yy, the rest 20yy.
 TWO_DIGIT_YEARS = range(1951, 2051)
@@ -37,11 +37,11 @@ class DateLayouts:
         Patterns pick the layout and rewrite the cell as year-month-day, so that it is cast once. Trying one date
         format after another would cost a JVM exception for every miss.
         """
-        rewritten = None
+        ready = rf"\A(?:{self._year})-[0-9]{{2}}-[0-9]{{2}}\z"
+        rewritten = F.when(F.rlike(cell, F.lit(ready)), as_column(cell))
         for pattern, template in self._rewrites():
-            case = (F.rlike(cell, F.lit(pattern)), F.regexp_replace(cell, pattern, template))
-            rewritten = F.when(*case) if rewritten is None else rewritten.when(*case)
-        return rewritten.try_cast("date")
+            rewritten = rewritten.when(F.rlike(cell, F.lit(pattern)), F.regexp_replace(cell, pattern, template))
+        return F.try_to_date(rewritten)
 
     def action(self, cell: str, date: str) -> Column:
         """The audit code for reading column ``cell`` as column ``date``, null if there is nothing to log."""
@@ -96,4 +96,4 @@ def _by_century(years: Iterable[int]) -> dict[int, str]:
 
 def year_month(date: Cell) -> Column:
     """The month of a date as ``yyyy-MM``."""
-    return F.substring(F.call_function("string", date), 1, 7)
+    return F.substring(as_column(date).cast("string"), 1, 7)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrubline.functions.text import SPACE, Cell
+from scrubline.functions.text import SPACE, Cell, as_column, trim
 
 # Cells of this magnitude or more are typing accidents and count as unreadable.
 LIMIT = 1e15
@@ -14,9 +14,8 @@ SMALLEST_EXACT = 1e-16
 
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-
-def _number_text(cell: Cell) -> Column:
-    return F.regexp_extract(cell, rf"\A{SPACE}*+({_NUMBER}){SPACE}*+\z", 1)
+# Most cells are plain whole numbers below the limit, which need no further checks.
+_PLAIN = r"\A-?[0-9]{1,15}\z"
 
 
 def leading_number(cell: Cell) -> Column:
@@ -31,23 +30,24 @@ def comma_to_point(cell: Cell) -> Column:
 
 def to_double(cell: Cell) -> Column:
     """The cell as a double, or null. Stricter than a cast, which accepts ``NaN``, ``Infinity`` and ``12d``."""
-    value = _number_text(cell).try_cast("double")
-    return F.when((value > -LIMIT) & (value < LIMIT), value + 0.0)  # Adding zero takes the sign off -0.
+    value = trim(cell).try_cast("double")
+    return _read(cell, "double", F.when(F.abs(value) < LIMIT, value + 0.0))  # Adding zero takes the sign off -0.
 
 
 def to_decimal(cell: Cell) -> Column:
     """The cell as a decimal with 16 places, or null. It accepts the same cells as :func:`to_double`."""
-    text = _number_text(cell)
+    text = trim(cell)
     value = text.try_cast("double")
-    size = F.abs(value)
     # A cell like 1e-99999999 keeps its sign but must not reach the decimal parser, which would write it out.
-    vanishing = (F.signum(value) * SMALLEST_EXACT).cast(EXACT)
-    return F.when(size.between(SMALLEST_EXACT, LIMIT), text.try_cast(EXACT)).when(size < SMALLEST_EXACT, vanishing)
+    vanishing = (F.signum(value) * SMALLEST_EXACT).cast("string")
+    return _read(cell, EXACT, F.when(F.abs(value) < SMALLEST_EXACT, vanishing).otherwise(text).try_cast(EXACT))
 
 
-def truncate(number: Column) -> Column:
-    """The whole part of a number as a bigint, null on overflow."""
-    return number.try_cast("bigint")
+def _read(cell: Cell, kind: str, general: Column) -> Column:
+    """Only cells shaped like a number reach a cast, since a failing cast costs a JVM exception."""
+    cell = as_column(cell)
+    is_number = F.rlike(cell, F.lit(rf"\A{SPACE}*+{_NUMBER}{SPACE}*+\z"))
+    return F.when(F.rlike(cell, F.lit(_PLAIN)), cell.try_cast("bigint").cast(kind)).when(is_number, general)
 
 
 def round_half_even(number: Cell, places: int = 0) -> Column:

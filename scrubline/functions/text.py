@@ -30,6 +30,11 @@ ACCENTED = "".join(ACCENTED_LETTERS.values())
 UNACCENTED = "".join(base * len(letters) for base, letters in ACCENTED_LETTERS.items())
 
 
+def as_column(cell: Cell) -> Column:
+    """A cell that is given by column name or as an expression."""
+    return F.col(cell) if isinstance(cell, str) else cell
+
+
 def trim(cell: Cell) -> Column:
     """The cell without outer Unicode white space."""
     return F.btrim(cell, F.lit(WHITE_SPACE))

@@ -12,7 +12,7 @@ from scrubline.models.effects import AdditiveModel
 from scrubline.models.quality import Scored, area_under_roc
 from scrubline.operators.joins import even_join
 from scrubline.reports.inventory import item_categories
-from scrubline.reports.procurement import LEAD_DAYS, LONG_LEAD_DAYS, PLAUSIBLE_LEAD, with_timing
+from scrubline.reports.procurement import LEAD_DAYS, LONG_LEAD_DAYS, PLAUSIBLE_LEAD, with_lead_time
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import ROW
 
@@ -23,7 +23,7 @@ LEAD_FACTORS = {"category": 2, "note": 5, "supplier": 2}
 
 def with_factors(purchases: DataFrame, inventory: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Store what the models need of clean purchases. Factors are hashed, which makes "missing" a level too."""
-    rows = even_join(with_timing(purchases), item_categories(inventory), ["item_id"], census=raw)
+    rows = even_join(with_lead_time(purchases), item_categories(inventory), ["item_id"], census=raw)
     factors = {"category": "category", "note": lookup_key("notes"), "supplier": "supplier_id"}
     hashed = rows.withColumns({name: F.xxhash64(value) for name, value in factors.items()})
     return stage(hashed.selectExpr(ROW, "po_id", "order_date", "status", "lead_time_days", *factors), "factors")

@@ -37,4 +37,5 @@ def _one_per_key(rows: DataFrame, key: str, columns: Sequence[str], pick: str, c
 
 def fingerprint(fields: Sequence[str]) -> Column:
     """A 32-byte SHA-256 digest that stands for a row's cells where rows must be remembered for good."""
-    return F.expr(f"unhex(sha2(to_json(array({', '.join(fields)})), 256))")
+    cells = ", ".join(f"ifnull(concat(octet_length({field}), ':', {field}), '-')" for field in fields)
+    return F.expr(f"unhex(sha2(concat({cells}), 256))")

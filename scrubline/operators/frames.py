@@ -22,6 +22,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is about to be filtered on.
+
+    Spark would copy its whole expression into the filter, once for each mention, and then compute it again. A filter
+    cannot move below a generator, so the column is generated from a one-element array.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in a total order, numbered from 1 in a leading column ``place``.
 

@@ -32,9 +32,8 @@ _SEQUENCES = ("1001011001111100011011101010000", "111110111000101011010000110010
 _SHIFTS = 5
 MAX_MASKED_EDITS = len(_SEQUENCES) * _SHIFTS - 1
 
-# The approximate search covers this many edits fewer, but never fewer than the minimum.
-_EDITS_SPARED = 2
-_MIN_COVERED_EDITS = 3
+# Up to this many edits there are so few masks that the approximate search uses them all.
+_CHEAP_EDITS = 3
 
 _TEXTS_PER_CHUNK = 500
 
@@ -54,6 +53,10 @@ class _Budget:
         """The most edits between a text and any partner, which is when the partner is as long as it can be."""
         return 2 * self.slack * length // (200 - self.slack)
 
+    def typing_edits(self, length: int) -> int:
+        """The most edits between a text and a partner that is at most one character longer."""
+        return max(self.slack * (2 * length + 1) // 200, min(self.edits(length), _CHEAP_EDITS))
+
     def edits_sql(self, length: str) -> str:
         return f"int({2 * self.slack}L * {length} DIV {200 - self.slack})"
 
@@ -78,8 +81,8 @@ def similar_pairs(texts: DataFrame, threshold: int = 90, approximate: bool = Fal
     Args:
         texts: a stored frame with a unique bigint ``id`` and a distinct, non-empty ``text``.
         threshold: a whole score from 70 to 100. Scores are rounded half-even.
-        approximate: use a quarter of the masks. This can miss pairs that use up nearly all their edits on
-            different letters, but it never reports a wrong pair or score.
+        approximate: use only the masks needed for texts whose lengths differ by one at most, a third fewer. Other
+            pairs can be missed if they use up all their edits on different letters. No pair or score is wrong.
     """
     if not 70 <= threshold <= 100:
         raise ValueError(f"threshold must be between 70 and 100, not {threshold}")
@@ -104,9 +107,8 @@ def covering_masks() -> np.ndarray:
 def _masked_candidates(texts: DataFrame, budget: _Budget, approximate: bool) -> DataFrame:
     """Pairs that agree under a mask and whose shorter text is short."""
     longest = budget.longest_short + MAX_MASKED_EDITS
-    covered = [min(budget.edits(length), MAX_MASKED_EDITS) for length in range(longest + 1)]
-    if approximate:
-        covered = [max(edits - _EDITS_SPARED, min(edits, _MIN_COVERED_EDITS)) for edits in covered]
+    edits = budget.typing_edits if approximate else budget.edits
+    covered = [min(edits(length), MAX_MASKED_EDITS) for length in range(longest + 1)]
     masks = covering_masks()
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.dates import year_month
 from scrubline.functions.numbers import quantity_sum_sql, rounded_ratio_sql
 from scrubline.operators.dedupe import last_per_key
-from scrubline.operators.frames import complete_grid, top
+from scrubline.operators.frames import complete_grid, evaluated_once, top
 from scrubline.reports.inventory import TOP_ITEMS, item_categories
 
 
@@ -33,8 +33,9 @@ def counts_by_type_and_category(movements: DataFrame, inventory: DataFrame) -> D
 
 def monthly_flow(movements: DataFrame) -> DataFrame:
     """Quantities received and issued per month, and their difference."""
-    flows = movements.where("movement_type IN ('IN', 'OUT')").withColumn("movement_ym", year_month("movement_date"))
-    months = flows.groupBy("movement_ym").agg(quantity_of("IN"), quantity_of("OUT")).where("movement_ym IS NOT NULL")
+    flows = movements.where("movement_type IN ('IN', 'OUT')")
+    dated = evaluated_once(flows, "movement_ym", year_month("movement_date")).where("movement_ym IS NOT NULL")
+    months = dated.groupBy("movement_ym").agg(quantity_of("IN"), quantity_of("OUT"))
     return months.selectExpr(
         "movement_ym", "double(in_qty) AS in_qty", "double(out_qty) AS out_qty", "double(in_qty - out_qty) AS net_qty"
     )

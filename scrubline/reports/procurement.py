@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.dates import year_month
 from scrubline.functions.numbers import money_sum_sql, percent_sql, quantity_sum_sql, rounded_ratio_sql
 from scrubline.operators.dedupe import last_per_key
-from scrubline.operators.frames import complete_grid
+from scrubline.operators.frames import complete_grid, evaluated_once
 from scrubline.operators.joins import even_join
 from scrubline.reports.inventory import item_categories
 from scrubline.sources.tables import ROW
@@ -27,11 +27,14 @@ ENRICHED_COLUMNS = (
 )
 
 
-def with_timing(purchases: DataFrame) -> DataFrame:
-    """Add ``order_ym`` and ``lead_time_days``, the days from order to expected delivery."""
-    return purchases.withColumns(
-        {"order_ym": year_month("order_date"), "lead_time_days": F.expr("datediff(expected_date, order_date)")}
-    )
+def with_month(purchases: DataFrame) -> DataFrame:
+    """Add ``order_ym``."""
+    return evaluated_once(purchases, "order_ym", year_month("order_date"))
+
+
+def with_lead_time(purchases: DataFrame) -> DataFrame:
+    """Add ``lead_time_days``, the days from order to expected delivery."""
+    return evaluated_once(purchases, "lead_time_days", F.datediff("expected_date", "order_date"))
 
 
 def enrich(purchases: DataFrame, suppliers: DataFrame, inventory: DataFrame, raw: DataFrame | None = None) -> DataFrame:
@@ -41,7 +44,7 @@ def enrich(purchases: DataFrame, suppliers: DataFrame, inventory: DataFrame, raw
     """
     details = last_per_key(suppliers, "supplier_id", SUPPLIER_DETAILS)
     census = purchases if raw is None else raw
-    supplied = even_join(with_timing(purchases), details, ["supplier_id"], census=census)
+    supplied = even_join(with_month(with_lead_time(purchases)), details, ["supplier_id"], census=census)
     return even_join(supplied, item_categories(inventory), ["item_id"], census=census)
 
 
@@ -62,7 +65,7 @@ def monthly_value_by_category(purchases: DataFrame, inventory: DataFrame) -> Dat
 
 def lead_histogram(purchases: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Plausible lead times of orders that were not cancelled, in equal bins from the shortest to the longest."""
-    days = with_timing(purchases.where(NOT_CANCELLED)).where(PLAUSIBLE_LEAD).groupBy("lead_time_days").count()
+    days = with_lead_time(purchases.where(NOT_CANCELLED)).where(PLAUSIBLE_LEAD).groupBy("lead_time_days").count()
     # One entry per plausible number of days. Edges are in half days, so that all comparisons are on whole numbers.
     widening = "int(min(lead_time_days) = max(lead_time_days))"
     spread = days.selectExpr(
@@ -83,7 +86,7 @@ def lead_summary(purchases: DataFrame) -> DataFrame:
     """One row: count, mean, exact median and share of long ones among the plausible lead times of ``purchases``."""
     long_share = percent_sql(f"count_if(lead_time_days > {LONG_LEAD_DAYS})", "count(*)")
     # The median keeps a count per distinct value, and there are only a few dozen plausible ones.
-    return with_timing(purchases).where(PLAUSIBLE_LEAD).selectExpr(
+    return with_lead_time(purchases).where(PLAUSIBLE_LEAD).selectExpr(
         "count(*) AS po_rows",
         "avg(lead_time_days) AS mean_days",
         "median(lead_time_days) AS median_days",
@@ -94,7 +97,7 @@ def lead_summary(purchases: DataFrame) -> DataFrame:
 def lead_by_category(purchases: DataFrame, inventory: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of the plausible lead times per item category, to one decimal."""
     sums = {"n": "1", "total": "lead_time_days", "squares": "lead_time_days * lead_time_days"}
-    plausible = with_timing(purchases).where(PLAUSIBLE_LEAD)
+    plausible = with_lead_time(purchases).where(PLAUSIBLE_LEAD)
     by_item = plausible.groupBy("item_id").agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in sums.items()))
     categories = by_item.join(item_categories(inventory), "item_id").groupBy("category")
     moments = categories.agg(*(F.expr(f"CAST(sum({name}) AS DECIMAL(18,0)) AS {name}") for name in sums))
@@ -111,7 +114,7 @@ def lead_by_category(purchases: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def long_leads_by_category(purchases: DataFrame, inventory: DataFrame) -> DataFrame:
     """The number of purchases with a long lead time, however long, per item category."""
-    slow = with_timing(purchases).where(f"lead_time_days > {LONG_LEAD_DAYS}").groupBy("item_id").count()
+    slow = with_lead_time(purchases).where(f"lead_time_days > {LONG_LEAD_DAYS}").groupBy("item_id").count()
     return slow.join(item_categories(inventory), "item_id").groupBy("category").agg(F.expr("sum(count) AS po_rows"))
 
 
@@ -143,5 +146,5 @@ def match_receipts(purchases: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 def _by_month(purchases: DataFrame, *keys: str) -> DataFrame:
-    placed = with_timing(purchases.where(NOT_CANCELLED)).where("order_ym IS NOT NULL")
+    placed = with_month(purchases.where(NOT_CANCELLED)).where("order_ym IS NOT NULL")
     return placed.groupBy("order_ym", *keys).agg(F.expr(f"{money_sum_sql('total_amount')} AS spend"))

@@ -115,7 +115,8 @@ def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None) ->
     """
     spark = reader or rows.sparkSession
     folder = scratch(spark, purpose)
-    rows.write.mode("append").parquet(folder.uri)
+    # Without dictionaries the copy is quicker to write, and its size says more about the rows' size in memory.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 

@@ -56,7 +56,11 @@ class Inbox:
 
 def consume(inbox: Inbox, journal: Journal, changes: Callable[[DataFrame], Changes]) -> StreamingQuery:
     """Start or resume a stream that commits ``changes(rows)`` to ``journal`` for the rows of every batch."""
-    return _start(inbox, inbox.stream(journal.spark), journal, changes)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _commit_once(journal, batch_id, lambda: changes(batch))
+
+    return _start(inbox, inbox.stream(journal.spark), journal, handle)
 
 
 def consume_distinct(
@@ -68,35 +72,35 @@ def consume_distinct(
     for long histories, run with Spark's RocksDB state store. It is a streaming count rather than ``dropDuplicates``,
     because copies then collapse before the shuffle and the dropped rows are still there to be logged.
     """
-    columns = [ROW, *inbox.table.fields]
-    rows = inbox.stream(journal.spark).withColumn("digest", fingerprint(inbox.table.fields))
-    sightings = rows.groupBy("digest").agg(F.expr("count(*) AS seen_so_far"))
+    fields = inbox.table.fields
+    digest = fingerprint(fields).alias("digest")
+    arriving = inbox.stream(journal.spark)
+    repeated = arriving.groupBy(digest).agg(F.expr("count(*) AS sightings")).where("sightings > 1")
 
-    def split(batch: DataFrame) -> Changes:
-        # A row is new if all its sightings so far are in this batch.
-        distinct = batch.groupBy("digest").agg(
-            F.expr(f"min_by(struct({', '.join(columns)}), {ROW}) AS first"),
-            F.expr("count_if(seen_so_far IS NULL) = max(seen_so_far) AS is_new"),
-        )
-        return changes(batch.where("seen_so_far IS NULL").selectExpr(*columns), distinct.where("is_new").select("first.*"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Reading the batch is what advances the state, so it is read exactly once, even when it is a replay.
+        # The copy belongs to the caller's session, as the stream's own has adaptive execution turned off.
+        batch = stage(batch, "batch", reader=journal.spark)
+        rows = batch.where("sightings IS NULL").selectExpr(ROW, *fields)
+        distinct = rows.groupBy(*fields).agg(F.expr(f"min({ROW}) AS {ROW}"), F.expr("count(*) AS copies"))
+        counted = distinct.select("*", digest).join(batch.select("digest", "sightings"), "digest", "left")
+        new_rows = counted.where("ifnull(sightings, 1) = copies").selectExpr(ROW, *fields)
+        _commit_once(journal, batch_id, lambda: changes(rows, new_rows))
 
-    return _start(inbox, rows.unionByName(sightings, allowMissingColumns=True), journal, split)
+    return _start(inbox, arriving.unionByName(repeated, allowMissingColumns=True), journal, handle)
 
 
-def _start(inbox: Inbox, stream: DataFrame, journal: Journal, changes: Callable[[DataFrame], Changes]) -> StreamingQuery:
-    spark = journal.spark
+def _commit_once(journal: Journal, batch_id: int, changes: Callable[[], Changes]) -> None:
+    """After a stop Spark replays the last batch, which may already be in the journal."""
+    label = f"batch-{batch_id}"
+    if label not in journal.applied():
+        journal.commit(label, changes())
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        # After a stop Spark replays the last batch. It is read in any case, since that is what advances the state.
-        # The copy is read in the caller's session: the stream's own has adaptive execution turned off.
-        with short_lived_scratch():
-            rows = stage(batch, "batch", reader=spark)
-            if f"batch-{batch_id}" not in journal.applied():
-                journal.commit(f"batch-{batch_id}", changes(rows))
 
+def _start(inbox: Inbox, stream: DataFrame, journal: Journal, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with _shuffle_partitions(spark, inbox.state_partitions):
+    writer = stream.writeStream.outputMode("update").foreachBatch(short_lived_scratch()(handle)).trigger(**trigger)
+    with _shuffle_partitions(journal.spark, inbox.state_partitions):
         return writer.option("checkpointLocation", (journal.root / "_progress").uri).start()
 
 

@@ -17,12 +17,12 @@ from scrubline.sources.dictionaries import DEFAULT_ALIASES
 from scrubline.sources.tables import ALL_TABLES, LINKS, MOVEMENTS, ROW, Table
 from tests.support import write_tables
 
-BLANKS = [None, "", " ", "\t \n", "　"]
+BLANKS = [None, "", " ", "\t\u00a0\n", "\u3000"]
 
 NUMBERS = [
     "0", "-0", "1", "2", "3", "5", "7", "18", "30", "31", "65", "65.5", "17.9", "100", "1990", "2015.9", "-1", "-25",
     "0.5", "1.5", "2.5", "-0.3", "-2.5", "0.1", "0.2", "3.1", "3.2", "2.675", "1.005", "12.5", "99999.5", "100000", "2850",
-    "+4", ".5", "5.", "007", "1.20000E+02", "25e-1", " 12 ", "10000001", "100000001", "1e15", "1e400", "1,250",
+    "+4", ".5", "5.", "007", "1.20000E+02", "25e-1", " 12\u00a0", "10000001", "100000001", "1e15", "1e400", "1,250",
     "1,5", "1.2.3", "12d", "10%", "NaN", "Infinity", "0x10", "1_000", "١٢", "-", ".", "e5", "1 2", "#REF!",
 ]
 
@@ -44,7 +44,7 @@ ADDRESSES = [
 ]
 
 CATEGORIES = ["Bao bì", "bao bì", "Cơ khí", "Zinc"]
-PEOPLE = ["nguyễn  văn an", " ĐẶNG THỊ Ý ", "Lê Anh", "anne-marie o'neil", "an nguyen", " AN NGUYEN", "an  nguyen"]
+PEOPLE = ["nguyễn  văn\u00a0an", " ĐẶNG THỊ Ý ", "Lê Anh", "anne-marie o'neil", "an nguyen", " AN NGUYEN", "an  nguyen"]
 TEXTS = {
     "full_name": PEOPLE,
     "salesperson": PEOPLE,

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from scrubline.sources.tables import ROW, Table
 
@@ -33,6 +34,24 @@ def write_tables(folder: Path, tables: Mapping[Table, Iterable[Record]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def apply_to(spark: SparkSession, function: Callable[[str], Column], cells: Sequence[str | None]) -> list:
+    """What a column function makes of each text cell."""
+    rows = spark.createDataFrame(pa.table({"cell": pa.array(cells, pa.string())}))
+    return [row[0] for row in rows.select(function("cell")).collect()]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     return _ordered(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
