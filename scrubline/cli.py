@@ -127,7 +127,8 @@ def _query(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     result = named_queries()[options.name](spark, options.source)
     if options.target:
-        OutputFolder.beside(InputFolder(spark, options.source), options.target, options.format).write(options.name, result)
+        outputs = OutputFolder.beside(InputFolder(spark, options.source), options.target, options.format)
+        outputs.write(options.name, result)
     else:
         result.show(options.rows, truncate=False)
 
@@ -168,7 +169,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("clean", _clean, validated).add_argument("tables", nargs="+", choices=TABLE_GROUPS)
-    command("stages", _stages, validated).add_argument("--stage", type=int, choices=range(1, len(tables.SUPPLY_CHAIN) + 1))
+    stages = command("stages", _stages, validated)
+    stages.add_argument("--stage", type=int, choices=range(1, len(tables.SUPPLY_CHAIN) + 1))
     command("analyze", _analyze, job)
 
     stream = command("stream", _stream, job)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def company_name(cell: Cell) -> Column:
     return F.ifnull(F.array_join(words, " "), F.lit(UNKNOWN_COMPANY))
 
 
-def match_form(name: Cell, legal_words: tuple[str, ...] = LEGAL_WORDS) -> Column:
+def match_form(name: Cell, legal_words: Sequence[str] = LEGAL_WORDS) -> Column:
     """What is left of a name without case, accents, punctuation and legal words. It may be empty."""
     form, space = fold_accents(name), F.lit(" ")
     for word in legal_words:

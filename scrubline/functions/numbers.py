@@ -93,7 +93,7 @@ def quantity_sum_sql(quantity: str, where: str = "true") -> str:
     return f"coalesce(sum({summable_sql(quantity)}) FILTER (WHERE {where}), 0)"
 
 
-def money_sum_sql(amount: str) -> str:
+def whole_sum_sql(amount: str) -> str:
     """SQL for the sum of whole amounts as a wide decimal, 0 if there are none. Narrow it last, with ``try_cast``."""
     return f"coalesce(sum(CAST({amount} AS DECIMAL(38,0))), 0)"
 

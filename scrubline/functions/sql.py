@@ -56,7 +56,7 @@ def exact(cell: str) -> str:
 def half_even(value: str) -> str:
     """A decimal rounded to a bigint, null on overflow."""
     down = f"floor({value})"
-    return f"try_cast(CASE WHEN ({value}) - {down} = 0.5 THEN {down} + abs({down} % 2) ELSE round({value}) END AS BIGINT)"
+    return f"try_cast(if(({value}) - {down} = 0.5, {down} + abs({down} % 2), round({value})) AS BIGINT)"
 
 
 def ratio_half_even(numerator: str, denominator: str, places: int) -> str:
@@ -73,7 +73,7 @@ def plain(value: str) -> str:
 
 def _reading(cell: str, shape: str, text: str, layout: str) -> str:
     date = f"try_strptime(replace({text}, '-', '/'), '{layout}')::DATE"
-    return f"CASE WHEN regexp_full_match({trimmed(cell)}, '{shape}') AND year({date}) BETWEEN 1678 AND 2261 THEN {date} END"
+    return f"if(regexp_full_match({trimmed(cell)}, '{shape}') AND year({date}) BETWEEN 1678 AND 2261, {date}, NULL)"
 
 
 def date(cell: str, table: str, infer: bool = True) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.incremental.deliveries import DeliveredTable
+from scrubline.operators.dedupe import COPIES
 from scrubline.plans.supply_chain import clean_purchases
 from scrubline.sources.tables import PURCHASES, ROW
 
@@ -21,7 +22,7 @@ class LatestPurchases(DeliveredTable):
     def changes(self, new_rows: DataFrame, delivery_no: int) -> Mapping[str, DataFrame]:
         clean = clean_purchases(new_rows, remaining=new_rows).clean()
         versions = clean.where("po_id IS NOT NULL").selectExpr("*", "1L AS versions")
-        return {"orders": _latest_versions(versions), "quarantine": new_rows.where("po_id IS NULL")}
+        return {"orders": _latest_versions(versions), "quarantine": new_rows.where("po_id IS NULL").drop(COPIES)}
 
     def orders(self) -> DataFrame:
         """Each order's latest version, and how many versions it has had."""

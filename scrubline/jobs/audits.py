@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scrubline.functions.numbers import percent_sql
-from scrubline.jobs.cleaning import examine
-from scrubline.matching.suppliers import SupplierMatcher
+from scrubline.jobs.cleaning import fully_flagged
 from scrubline.operators.expectations import enforce
 from scrubline.operators.frames import union_all
-from scrubline.plans.catalog import linked_plan, plan, validate
+from scrubline.plans.catalog import plan, validate
 from scrubline.plans.staff import FLAG_LABELS, repair_records
 from scrubline.session import map_together
 from scrubline.sources.inputs import InputFolder
@@ -22,7 +20,6 @@ from scrubline.sources.tables import (
     INVENTORY,
     MOVEMENTS,
     PURCHASES,
-    ROW,
     SALES,
     SHOP,
     SUPPLIERS,
@@ -59,25 +56,17 @@ def hr_flags(spark: SparkSession, source: str) -> DataFrame:
 
 def ecommerce_flags(spark: SparkSession, source: str) -> DataFrame:
     """Doubtful contacts, prices, links, dates and addresses of customers, products and orders."""
-    inputs = InputFolder(spark, source)
-    return union_all(map_together(lambda table: linked_plan(inputs, table).flags(), SHOP))
+    return _flags(InputFolder(spark, source), SHOP)
 
 
 def procurement_flags(spark: SparkSession, source: str) -> DataFrame:
     """Doubtful suppliers, stock figures and purchases: contacts, double entries, links, limits, costs and dates."""
-    inputs = InputFolder(spark, source)
-
-    def flags(table: Table) -> DataFrame:
-        work = linked_plan(inputs, table)
-        return (work.with_findings(SupplierMatcher(work.clean()).flags()) if table == SUPPLIERS else work).flags()
-
-    return union_all(map_together(flags, [SUPPLIERS, INVENTORY, PURCHASES]))
+    return _flags(InputFolder(spark, source), [SUPPLIERS, INVENTORY, PURCHASES])
 
 
 def movement_flags(spark: SparkSession, source: str) -> DataFrame:
     """Movements with an unknown type, item or purchase order, a wrong sign or a balance below zero."""
-    inputs = InputFolder(spark, source)
-    return examine(inputs, linked_plan(inputs, MOVEMENTS).staged()).work.flags()
+    return _flags(InputFolder(spark, source), [MOVEMENTS])
 
 
 def expectation_report(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
@@ -96,20 +85,19 @@ def audit_summary(spark: SparkSession, source: str) -> DataFrame:
     inputs = InputFolder(spark, source)
 
     def summarize(table: Table) -> DataFrame:
-        work = examine(inputs, linked_plan(inputs, table).staged()).work
-        logged = work.audit_log().selectExpr("table_name", "'log' AS kind", "action AS code", ROW)
-        flagged = work.flags().selectExpr("table_name", "'flag' AS kind", "flag_type AS code", ROW)
-        return logged.unionByName(flagged)
+        raw_rows = inputs.raw(table).selectExpr("count(*)").scalar()
+        return fully_flagged(inputs, table).totals().withColumn("raw_rows", raw_rows).selectExpr(
+            f"'{table.name}' AS table_name",
+            "* EXCEPT (raw_rows)",
+            f"{percent_sql('affected_rows', 'raw_rows')} AS affected_pct",
+        )
 
-    events = union_all(map_together(summarize, ALL_TABLES))
-    totals = events.groupBy("table_name", "kind", "code").agg(
-        F.expr("count(*) AS entries"), F.expr(f"count(DISTINCT {ROW}) AS affected_rows")
-    )
-    raw_rows = union_all(inputs.raw(table).selectExpr(f"'{table.name}' AS table_name") for table in ALL_TABLES)
-    return totals.join(raw_rows.groupBy("table_name").count(), "table_name").selectExpr(
-        *totals.columns, f"{percent_sql('affected_rows', 'count')} AS affected_pct"
-    )
+    return union_all(map_together(summarize, ALL_TABLES))
 
 
 def _logs(inputs: InputFolder, tables: Iterable[Table]) -> DataFrame:
     return union_all(map_together(lambda table: plan(inputs, table).audit_log(), tables))
+
+
+def _flags(inputs: InputFolder, tables: Iterable[Table]) -> DataFrame:
+    return union_all(map_together(lambda table: fully_flagged(inputs, table).flags(), tables))

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from scrubline.jobs.diagnosis import diagnose
 from scrubline.jobs.layout import TRAILS
-from scrubline.ledger.balances import Ledger
+from scrubline.ledger.balances import BOOKING_COLUMNS, Ledger
 from scrubline.ledger.reconciliation import SUMMARY_NAME, reconcile
 from scrubline.matching.suppliers import SupplierMatcher
 from scrubline.operators.cleaning import Cleaning
 from scrubline.operators.expectations import enforce
 from scrubline.plans.catalog import linked_plan, plan, validate
-from scrubline.session import map_together, run_together
+from scrubline.session import concurrently, map_together, run_together
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
 from scrubline.sources.tables import ALL_TABLES, INVENTORY, MOVEMENTS, SUPPLIERS, Table, links_from
@@ -25,6 +27,9 @@ logger = logging.getLogger(__name__)
 
 CleanTables = Mapping[Table, DataFrame]
 
+# The tables whose rows are compared with each other, and the clean columns that this takes.
+EXAMINED_COLUMNS = {SUPPLIERS: ("supplier_name",), MOVEMENTS: BOOKING_COLUMNS}
+
 
 @dataclass(frozen=True)
 class Examined:
@@ -53,9 +58,7 @@ def run_cleaning(inputs: InputFolder, outputs: OutputFolder, tables: Iterable[Ta
     outputs.protect(inputs)
     inputs.require(table.name for table in [*tables, *(link.parent for link in links_from(*tables))])
 
-    works = _clean_in_order(inputs, tables)
-    cleaned = {work.table: work.clean() for work in works}
-    assessed = map_together(lambda work: assess(inputs, work, cleaned), works)
+    assessed = _assess_in_order(inputs, tables)
     if strict:
         enforce(result for table in assessed for result in table.validation)
     map_together(lambda table: publish(outputs, table), assessed)
@@ -67,57 +70,77 @@ def examine(inputs: InputFolder, work: Cleaning, inventory: DataFrame | None = N
     Movements need the clean ``inventory``; if it is not given, it is cleaned on the way.
     """
     if work.table == SUPPLIERS:
-        return Examined(work.with_findings(SupplierMatcher(work.clean()).flags()))
+        return Examined(work.with_findings(SupplierMatcher(work.rows).flags()))
     if work.table == MOVEMENTS:
         ledger = Ledger(work.rows, plan(inputs, INVENTORY).clean() if inventory is None else inventory)
         return Examined(work.with_findings(ledger.flags()), {SUMMARY_NAME: reconcile(ledger).orderBy("item_id")})
     return Examined(work)
 
 
+def fully_flagged(inputs: InputFolder, table: Table) -> Cleaning:
+    """A table's cleaning with all its flags, for callers that do not need the clean table."""
+    work = linked_plan(inputs, table)
+    return examine(inputs, work.staged(EXAMINED_COLUMNS[table])).work if table in EXAMINED_COLUMNS else work
+
+
 def assess(inputs: InputFolder, work: Cleaning, cleaned: CleanTables) -> Assessed:
     """Diagnose the raw table of a staged cleaning, examine and validate its clean rows, and log the outcome."""
     table = work.table
     examined, diagnosis, validation = run_together(
         [
             lambda: examine(inputs, work, cleaned.get(INVENTORY)),
-            lambda: diagnose(inputs, work),
+            lambda: diagnose(work),
             lambda: validate(inputs, table, work.clean()).collect(),  # One row per check.
         ]
     )
     logger.info("%s before cleaning: %s", table.name, diagnosis)
     for result in validation:
         level = logging.INFO if result.passed else logging.WARNING
-        logger.log(level, "%s.%s %s: %d rows fail", table.name, result.column_name, result.check_name, result.failed_rows)
+        check = f"{table.name}.{result.column_name} {result.check_name}"
+        logger.log(level, "%s: %d of %d rows fail", check, result.failed_rows, result.checked_rows)
     return Assessed(examined, diagnosis, validation)
 
 
 def publish(outputs: OutputFolder, assessed: Assessed) -> None:
     """Write a table's outputs, and its report once they are all there."""
-    write_tables(outputs, assessed.examined)
-    report = {"before_cleaning": assessed.diagnosis, "validation": [result.asDict() for result in assessed.validation]}
-    outputs.write_report(assessed.examined.work.table.name, report)
+    table = assessed.examined.work.table
+    codes = write_tables(outputs, assessed.examined)
+    logger.info("%s written: %s", table.name, codes)
+    validation = [result.asDict() for result in assessed.validation]
+    outputs.write_report(table.name, {"before_cleaning": assessed.diagnosis, "validation": validation, **codes})
 
 
-def write_tables(outputs: OutputFolder, examined: Examined) -> None:
-    """Write a table's clean rows, audit log, flags and by-products."""
+def write_tables(outputs: OutputFolder, examined: Examined) -> dict[str, dict[str, int]]:
+    """Write a table's clean rows, audit log, flags and by-products. Returns the stored entries and flags by code."""
     work = examined.work
-    writes = [
-        (work.table.clean_name, work.clean(), None),
-        *TRAILS[work.table].writes(work),
-        *((name, rows, None) for name, rows in examined.by_products.items()),
-    ]
-    map_together(lambda write: outputs.write(*write), writes)
+    trail = TRAILS[work.table]
+    tables = {work.table.clean_name: work.clean(), **examined.by_products}
+    logged, flagged, *_ = run_together(
+        [
+            lambda: _count_codes(trail.write_log(outputs, work), "action"),
+            lambda: _count_codes(trail.write_flags(outputs, work), "flag_type") if trail.flag_name else {},
+            *(partial(outputs.write, name, rows) for name, rows in tables.items()),
+        ]
+    )
+    return {"log_entries": logged, "flags": flagged}
+
+
+def _count_codes(rows: DataFrame, code: str) -> dict[str, int]:
+    return dict(sorted(rows.groupBy(code).count().collect()))  # One row per declared code.
+
 
+def _assess_in_order(inputs: InputFolder, tables: list[Table]) -> list[Assessed]:
+    """Clean and assess tables that are listed parents first. Each waits for its own parents' clean rows only."""
+    staged: dict[Table, Future[Cleaning]] = {}
 
-def _clean_in_order(inputs: InputFolder, tables: list[Table]) -> list[Cleaning]:
-    """Stage the tables' cleanings, each after those of its parents and otherwise side by side."""
-    staged: dict[Table, Cleaning] = {}
+    def cleaned_parents(table: Table) -> CleanTables:
+        parents = {link.parent for link in links_from(table)}.intersection(tables)
+        return {parent: staged[parent].result().clean() for parent in parents}
 
     def clean(table: Table) -> Cleaning:
-        parents = {link.parent: staged[link.parent].clean() for link in links_from(table) if link.parent in staged}
-        return linked_plan(inputs, table, parents).staged()
+        return linked_plan(inputs, table, cleaned_parents(table)).staged()
 
-    while waiting := [table for table in tables if table not in staged]:
-        ready = [table for table in waiting if not any(link.parent in waiting for link in links_from(table))]
-        staged.update(zip(ready, map_together(clean, ready)))
-    return list(staged.values())
+    with concurrently() as start:
+        for table in tables:
+            staged[table] = start(clean, table)
+        return map_together(lambda table: assess(inputs, staged[table].result(), cleaned_parents(table)), tables)

@@ -17,40 +17,38 @@ from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
 from scrubline.sources.tables import EMPLOYEES, ROW, SALES, SHOP, SUPPLY_CHAIN, Table
 
-Write = tuple[str, DataFrame, str | None]
-
 
 @dataclass(frozen=True)
-class OwnTrail:
-    """The log, and the flags if there can be any, of a table that stands alone."""
+class Trail:
+    """The audit log of a table, and its flags if there can be any.
+
+    Attributes:
+        shared: linked tables have one log and one flag table together, and each replaces its own part of them.
+        flag_labels: the clean columns that name a flagged row, where table name and id will not do.
+    """
 
     log_name: str
     flag_name: str | None = None
+    shared: bool = False
     flag_labels: tuple[str, ...] = ()
 
-    def writes(self, work: Cleaning) -> list[Write]:
-        """The arguments of ``OutputFolder.write`` for each output."""
-        flags = [(self.flag_name, work.flags(self.flag_labels), None)] if self.flag_name else []
-        return [(self.log_name, work.audit_log().drop("table_name"), None), *flags]
-
+    def write_log(self, outputs: OutputFolder, work: Cleaning) -> DataFrame:
+        """Replace the table's log entries and return them as stored."""
+        return outputs.write(self.log_name, work.audit_log().drop("table_name"), self._part(work))
 
-@dataclass(frozen=True)
-class SharedTrail:
-    """One log and one flag table for a group of linked tables, each of which owns a part of them."""
-
-    log_name: str
-    flag_name: str
+    def write_flags(self, outputs: OutputFolder, work: Cleaning) -> DataFrame:
+        """Replace the table's flags and return them as stored."""
+        return outputs.write(self.flag_name, work.flags(self.flag_labels).drop("table_name"), self._part(work))
 
-    def writes(self, work: Cleaning) -> list[Write]:
-        """The arguments of ``OutputFolder.write`` for each output."""
-        return [(self.log_name, work.audit_log(), work.table.name), (self.flag_name, work.flags(), work.table.name)]
+    def _part(self, work: Cleaning) -> str | None:
+        return work.table.name if self.shared else None
 
 
-SHOP_TRAIL = SharedTrail("ecommerce_audit_log", "ecommerce_flags")
-SUPPLY_CHAIN_TRAIL = SharedTrail("supply_chain_audit_log", "supply_chain_flags")
+SHOP_TRAIL = Trail("ecommerce_audit_log", "ecommerce_flags", shared=True)
+SUPPLY_CHAIN_TRAIL = Trail("supply_chain_audit_log", "supply_chain_flags", shared=True)
 TRAILS = {
-    SALES: OwnTrail("sales_audit_log"),
-    EMPLOYEES: OwnTrail("hr_audit_log", "hr_flags", FLAG_LABELS),
+    SALES: Trail("sales_audit_log"),
+    EMPLOYEES: Trail("hr_audit_log", "hr_flags", flag_labels=FLAG_LABELS),
     **dict.fromkeys(SHOP, SHOP_TRAIL),
     **dict.fromkeys(SUPPLY_CHAIN, SUPPLY_CHAIN_TRAIL),
 }

@@ -16,10 +16,10 @@ from scrubline.jobs.cleaning import run_cleaning
 from scrubline.jobs.layout import count_outputs
 from scrubline.jobs.stages import recovery_drill
 from scrubline.operators.cleaning import Cleaning
-from scrubline.operators.dedupe import first_per_key
+from scrubline.operators.dedupe import COPIES, first_per_key
 from scrubline.plans.catalog import plan
 from scrubline.session import map_together, run_together
-from scrubline.sources.delivered_files import LOADED, parse_files
+from scrubline.sources.delivered_files import loaded_table, parse_files, quarantined
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
 from scrubline.sources.storage import stage
@@ -123,20 +123,29 @@ def supply_chain_analysis_run(spark: SparkSession, source: str, target: str | No
     return run_analysis(InputFolder(spark, clean.root.uri), OutputFolder.beside(inputs, target))
 
 
-def clean_csv_export(spark: SparkSession, source: str, target: str | None = None, table: Table = PURCHASES) -> DataFrame:
+def clean_csv_export(
+    spark: SparkSession, source: str, target: str | None = None, table: Table = PURCHASES
+) -> DataFrame:
     """Export a clean table as UTF-8 CSV for analysts, and return it as read back with its types."""
     inputs = InputFolder(spark, source)
     return OutputFolder.beside(inputs, target, "csv").write(table.clean_name, plan(inputs, table).clean())
 
 
 def order_csv_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load delivered CSV files of shop orders by header name, and quarantine the records that do not fit."""
+    """Load delivered CSV files of shop orders by header name, and quarantine the records that do not fit.
+
+    The loaded rows are written as a raw ``shop_orders`` table, ready for the cleaning job. Returns every record
+    with its outcome.
+    """
     inputs = InputFolder(spark, source)
     outputs = OutputFolder.beside(inputs, target)
     records = stage(parse_files(inputs.read(ORDER_FILES, ORDER_FILE_TYPES), ORDERS.fields), "records")
-    loaded = records.where(f"outcome = '{LOADED}'").selectExpr("file_id", ROW, *ORDERS.fields)
-    refused = records.where(f"outcome <> '{LOADED}'").selectExpr("file_id", "file_name", ROW, "outcome AS reason", "record")
-    run_together([lambda: outputs.write("orders_loaded", loaded), lambda: outputs.write("orders_quarantine", refused)])
+    run_together(
+        [
+            lambda: outputs.write(ORDERS.name, loaded_table(records, ORDERS.fields)),
+            lambda: outputs.write(f"{ORDERS.name}_quarantine", quarantined(records)),
+        ]
+    )
     return records.drop("file_name", "record")
 
 
@@ -144,8 +153,8 @@ def dedupe_by_id(spark: SparkSession, source: str, target: str | None = None, ta
     """Keep only the first raw row of each id, with the number of rows dropped for it, and log those rows."""
     inputs = InputFolder(spark, source)
     outputs = OutputFolder.beside(inputs, target)
-    firsts = first_per_key(inputs.raw(table), table.id, [ROW, *table.fields[1:]], count_as="id_rows")
-    kept = outputs.write(f"{table.name}_by_id", firsts.selectExpr(ROW, *table.fields, "id_rows - 1 AS dropped_rows"))
+    firsts = first_per_key(inputs.raw(table), table.id, [ROW, *table.fields[1:]])
+    kept = outputs.write(f"{table.name}_by_id", firsts.selectExpr(ROW, *table.fields, f"{COPIES} - 1 AS dropped_rows"))
     outputs.write(f"{table.name}_by_id_log", Cleaning.of(table, inputs.raw(table), kept).audit_log())
     return kept
 

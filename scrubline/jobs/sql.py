@@ -30,7 +30,8 @@ _NOTES = "MAP {" + ", ".join(f"'{flag_type}': '{note}'" for flag_type, note in F
 
 _FINDINGS = {
     SUPPLIERS: f"""
-        UNION ALL SELECT 'supplier_master', row_original, supplier_id, 'FUZZY_DUPLICATE', 'supplier_name', supplier_name,
+        UNION ALL SELECT 'supplier_master', row_original, supplier_id, 'FUZZY_DUPLICATE',
+                         'supplier_name', supplier_name,
                          '{FLAG_NOTES["FUZZY_DUPLICATE"]} ' || other_supplier_id || ', ' || other_name
                   FROM ({SUPPLIER_FUZZY_FLAGS})""",
     MOVEMENTS: f"""
@@ -46,7 +47,8 @@ def _log(tables: Iterable[Table]) -> str:
                    entry[4] AS new_value, entry[1] AS action
             FROM (SELECT row_original, {table.id} AS row_id, unnest(log) AS entry FROM ({AUDITED[table]}))
             WHERE entry IS NOT NULL
-            UNION ALL SELECT '{table.name}', row_original, {table.id}, '{table.id}', {table.id}, NULL, 'DROPPED_DUPLICATE'
+            UNION ALL SELECT '{table.name}', row_original, {table.id}, '{table.id}', {table.id},
+                             NULL, 'DROPPED_DUPLICATE'
                       FROM {table.name} QUALIFY {copy_no(table)} > 1"""
         for table in tables
     )
@@ -155,7 +157,8 @@ _UNIQUE_CHECKS = [
 
 EXPECTATION_REPORT = f"""
 SELECT *, failed_rows = 0 AS passed, column_name = 'payment_terms' AS advisory
-FROM ({union(_VALUE_CHECKS + _UNIQUE_CHECKS)}) AS checks(table_name, check_name, column_name, checked_rows, failed_rows)"""
+FROM ({union(_VALUE_CHECKS + _UNIQUE_CHECKS)})
+     AS checks(table_name, check_name, column_name, checked_rows, failed_rows)"""
 
 SUPPLY_CHAIN_ANALYSIS_RUN = f"""
 SELECT * FROM (
@@ -176,7 +179,8 @@ POSITIONAL JOIN (
     FROM ({VALUED_ITEMS}))
 POSITIONAL JOIN (
     SELECT {moved("IN")}::DOUBLE AS in_qty, {moved("OUT")}::DOUBLE AS out_qty,
-           ({moved("IN")} - {moved("OUT")})::DOUBLE AS net_qty, 100 * {moved("RETURN")} / nullif(in_qty, 0) AS return_pct
+           ({moved("IN")} - {moved("OUT")})::DOUBLE AS net_qty,
+           100 * {moved("RETURN")} / nullif(in_qty, 0) AS return_pct
     FROM ({BOOKINGS}))"""
 
 _WITHOUT_EMPTY = [f"nullif({name}, '') AS {name}" for name, kind in PURCHASES.clean_types.items() if kind == "string"]

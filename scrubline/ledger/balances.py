@@ -17,6 +17,8 @@ from scrubline.operators.running import SLICE, running_totals, slice_by_range
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import MOVEMENT_PURCHASE, ROW
 
+BOOKING_COLUMNS = ("item_id", "movement_date", "movement_type", "quantity")
+
 # A movement's effect on stock. Receipts and returns that cite an unknown purchase order are not trusted.
 SIGNED_QUANTITY = f"""CASE WHEN {MOVEMENT_PURCHASE.marker} THEN 0
                            WHEN movement_type IN ('IN', 'RETURN', 'ADJUSTMENT') THEN quantity
@@ -46,14 +48,14 @@ class Ledger:
     """
 
     def __init__(self, movements: DataFrame, inventory: DataFrame) -> None:
-        columns = [ROW, "movement_id", "item_id", "movement_date", "movement_type", "quantity", MOVEMENT_PURCHASE.marker]
+        columns = [ROW, "movement_id", *BOOKING_COLUMNS, MOVEMENT_PURCHASE.marker]
         bookings = movements.where("item_id IS NOT NULL").selectExpr(*columns, f"{SIGNED_QUANTITY} AS signed_qty")
         sliced = slice_by_range(bookings, ["item_id"], [F.asc_nulls_last("movement_date"), ROW])
         self._sliced = sliced.with_rows(sliced.rows.withColumn("change", F.expr(summable_sql("signed_qty"))))
         self.stock = current_stock(inventory)
 
         # Joined piece by piece, the stock follows the window's partitioning and a busy item stays split.
-        stock_by_piece = sliced.rows.select("item_id", SLICE).distinct().join(self.stock, "item_id")
+        stock_by_piece = sliced.align(sliced.rows.select("item_id", SLICE).distinct().join(self.stock, "item_id"))
         self.entries = (
             running_totals(self._sliced, {"sequence_no": "1", "moved": "change"})
             .join(stock_by_piece, ["item_id", SLICE], "left")

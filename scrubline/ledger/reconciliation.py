@@ -62,5 +62,5 @@ def headline(reconciliation: DataFrame) -> DataFrame:
         f"count_if(has_negative_balance = '{WENT_NEGATIVE}') AS negative_balance",
         "count_if(opening_balance < 0) AS negative_opening",
     )
-    shares = (f"{percent_sql(name, 'item_count')} AS {name}_pct" for name in ("matched", "mismatched", "negative_balance"))
-    return counts.selectExpr("*", *shares)
+    shown = ("matched", "mismatched", "negative_balance")
+    return counts.selectExpr("*", *(f"{percent_sql(name, 'item_count')} AS {name}_pct" for name in shown))

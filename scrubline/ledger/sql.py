@@ -53,7 +53,8 @@ FROM ({INVENTORY_RECONCILIATION})"""
 
 NEGATIVE_BALANCE_EPISODES = f"""
 WITH ledger AS (
-    SELECT *, lead(movement_date) OVER (PARTITION BY item_id ORDER BY sequence_no) AS next_date FROM ({EXACT_BALANCES})),
+    SELECT *, lead(movement_date) OVER (PARTITION BY item_id ORDER BY sequence_no) AS next_date
+    FROM ({EXACT_BALANCES})),
 short AS (
     SELECT *, sequence_no - row_number() OVER (PARTITION BY item_id ORDER BY sequence_no) AS run
     FROM ledger WHERE balance < 0)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.flag_notes import FLAG_NOTES
-from scrubline.functions.names import match_form
+from scrubline.functions.names import LEGAL_WORDS, match_form
 from scrubline.functions.text import quoted
 from scrubline.operators.components import connected_components
 from scrubline.operators.joins import even_join
@@ -28,15 +29,20 @@ class SupplierMatcher:
     Args:
         threshold: the least similarity that counts; with None, only identical forms match.
         approximate: search more cheaply, at the risk of missing a few pairs.
+        legal_words: the accent-free words that are left out of the comparison.
     """
 
     def __init__(
-        self, suppliers: DataFrame, threshold: int | None = SIMILARITY_THRESHOLD, approximate: bool = False
+        self,
+        suppliers: DataFrame,
+        threshold: int | None = SIMILARITY_THRESHOLD,
+        approximate: bool = False,
+        legal_words: Sequence[str] = LEGAL_WORDS,
     ) -> None:
         self._threshold = threshold
         self._approximate = approximate
         # Rows without an id, or whose name is all legal words, take no part and have a null form.
-        form = F.when(F.isnotnull("supplier_id"), F.nullif(match_form("supplier_name"), F.lit("")))
+        form = F.when(F.isnotnull("supplier_id"), F.nullif(match_form("supplier_name", legal_words), F.lit("")))
         self._names = stage(suppliers.select(ROW, "supplier_id", "supplier_name", form.alias("form")), "names")
 
     @cached_property

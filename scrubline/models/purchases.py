@@ -30,11 +30,12 @@ def with_factors(purchases: DataFrame, inventory: DataFrame, raw: DataFrame | No
 
 
 def cancel_risk(orders: DataFrame, cutoff: datetime.date) -> Scored:
-    """For the orders of :func:`with_factors` from ``cutoff`` on, the chance of cancellation, learned from earlier ones."""
+    """The chance of cancellation for the orders of :func:`with_factors` from ``cutoff`` on, learned before it."""
     history = orders.where(f"order_date < DATE'{cutoff}' AND status IS NOT NULL")
     model = AdditiveModel.fit(history, "int(status = 'cancelled')", CANCEL_FACTORS, default=0.5)
     scores = model.predict(orders.where(f"order_date >= DATE'{cutoff}'"), "cancel_probability", 0.001, 0.999)
-    rows = stage(scores.selectExpr(ROW, "po_id", "cancel_probability", "status = 'cancelled' AS was_cancelled"), "scores")
+    label = "status = 'cancelled' AS was_cancelled"
+    rows = stage(scores.selectExpr(ROW, "po_id", "cancel_probability", label), "scores")
     labelled = rows.where("was_cancelled IS NOT NULL")
     area = area_under_roc(labelled, "cancel_probability", "was_cancelled")
     return Scored(rows, {"labelled_rows": labelled.count(), "area_under_roc": area})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scrubline.flag_notes import FLAG_NOTES
 from scrubline.functions.text import quoted
-from scrubline.operators.dedupe import drop_repeats, first_per_key
+from scrubline.operators.dedupe import COPIES, drop_repeats, first_per_key
 from scrubline.operators.frames import union_all
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import ROW, Table
@@ -49,8 +49,9 @@ class Cleaning:
     def of(cls, table: Table, raw: DataFrame, remaining: DataFrame | None = None) -> Cleaning:
         """Start with the ``remaining`` rows of ``raw``, by default all but exact repeats. The rest are logged."""
         remaining = drop_repeats(raw, table.fields) if remaining is None else remaining
-        originals = {f"raw_{field}": F.expr(field) for field in table.fields}
-        return cls(table, raw, remaining.withColumns(originals))
+        originals = (f"{field} AS raw_{field}" for field in table.fields)
+        counted = (COPIES,) if COPIES in remaining.columns else ()
+        return cls(table, raw, remaining.selectExpr("*", *originals), markers=counted)
 
     @classmethod
     def by_id(cls, table: Table, raw: DataFrame) -> Cleaning:
@@ -99,10 +100,13 @@ class Cleaning:
         """Add flags that were found by comparing rows. They need every column of :meth:`flags` but the first."""
         return replace(self, findings=(*self.findings, flags.withColumn("table_name", F.lit(self.table.name))))
 
-    def staged(self) -> Cleaning:
-        """Run the rules once and keep the outcome, for callers that need more than one of the three tables."""
+    def staged(self, columns: Sequence[str] | None = None) -> Cleaning:
+        """Run the rules once and keep the outcome, for callers that need more than one of the three tables.
+
+        A caller that does not need the whole clean table can name the ``columns`` to keep beside row number and id.
+        """
         outcome = self.rows.selectExpr(
-            *self.table.clean_types,
+            *(self.table.clean_types if columns is None else [ROW, self.table.id, *columns]),
             *self.markers,
             f"{self.kept} AS _kept",
             f"{_all_entries(self.log_entries, LOG_MEMBERS)} AS _log",
@@ -136,6 +140,28 @@ class Cleaning:
         entries = self.rows.selectExpr(*identity, f"inline({_all_entries(self.flag_entries, FLAG_MEMBERS)})")
         return union_all([entries, *self.findings])
 
+    def totals(self) -> DataFrame:
+        """``entries`` and ``affected_rows`` for each ``kind`` (log or flag) and ``code``, without listing the entries.
+
+        Rows are first counted by their combination of codes, of which there are few.
+        """
+        combinations = self.rows.groupBy(
+            F.expr(f"{_all_entries(self.log_entries, LOG_MEMBERS)}.action AS log"),
+            F.expr(f"{_all_entries(self.flag_entries, FLAG_MEMBERS)}.flag_type AS flag"),
+        ).agg(F.expr("count(*) AS kept"), F.expr(f"sum({COPIES} - 1) AS dropped"))
+        lists = f"""struct('log' AS kind, log AS codes, kept AS affected_rows),
+                    struct('log' AS kind, array('{DROPPED_DUPLICATE}') AS codes, dropped AS affected_rows),
+                    struct('flag' AS kind, flag AS codes, kept AS affected_rows)"""
+        codes = (
+            combinations.selectExpr(f"inline(array({lists}))")
+            .selectExpr("*", "explode(array_distinct(codes)) AS code")
+            .selectExpr("kind", "code", "affected_rows * size(filter(codes, c -> c = code)) AS count", "affected_rows")
+        )
+        as_codes = ["'flag' AS kind", "flag_type AS code", "count", "1L AS affected_rows"]
+        found = (flags.groupBy("flag_type", ROW).count().selectExpr(*as_codes) for flags in self.findings)
+        groups = union_all([codes, *found]).where("count > 0").groupBy("kind", "code")
+        return groups.agg(F.expr("sum(count) AS entries"), F.expr("sum(affected_rows) AS affected_rows"))
+
     def _identity(self) -> tuple[str, ...]:
         return f"{quoted(self.table.name)} AS table_name", ROW, f"{self.table.id} AS row_id"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.operators.joins import even_join
-from scrubline.operators.kernels import contract
+from scrubline.operators.kernels import to_stars
 from scrubline.sources.storage import stage
 
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _contracted(links: DataFrame) -> DataFrame:
     """Stored links with the same components, each from a node to a smaller one."""
-    return stage(links.mapInPandas(lambda batches: map(contract, batches), links.schema), "components")
+    return stage(links.mapInPandas(lambda batches: map(to_stars, batches), links.schema), "components")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -13,26 +13,27 @@ from pyspark.sql import functions as F
 
 from scrubline.sources.tables import ROW
 
+COPIES = "copies"
+
 
 def drop_repeats(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The first of the rows that are equal in all ``fields``, nulls alike."""
-    return rows.groupBy(*fields).agg(F.expr(f"min({ROW}) AS {ROW}"))
+    """The first of the rows that are equal in all ``fields``, nulls alike, and how many ``copies`` there were."""
+    return rows.groupBy(*fields).agg(F.expr(f"min({ROW}) AS {ROW}"), F.expr(f"count(*) AS {COPIES}"))
 
 
-def first_per_key(rows: DataFrame, key: str, columns: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """The key and ``columns`` of each key's first row, and optionally its number of rows. Null is a key too."""
-    return _one_per_key(rows, key, columns, "min_by", count_as)
+def first_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The key and ``columns`` of each key's first row, and its number of rows as ``copies``. Null is a key too."""
+    groups = rows.groupBy(key).agg(_chosen("min_by", columns), F.expr(f"count(*) AS {COPIES}"))
+    return groups.selectExpr(key, "chosen.*", COPIES)
 
 
-def last_per_key(rows: DataFrame, key: str, columns: Sequence[str], count_as: str | None = None) -> DataFrame:
+def last_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of each non-null key's last row: the version of a master record that counts."""
-    return _one_per_key(rows.where(f"{key} IS NOT NULL"), key, columns, "max_by", count_as)
+    return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(_chosen("max_by", columns)).selectExpr(key, "chosen.*")
 
 
-def _one_per_key(rows: DataFrame, key: str, columns: Sequence[str], pick: str, count_as: str | None) -> DataFrame:
-    chosen = F.expr(f"{pick}(struct({', '.join(columns)}), {ROW}) AS chosen")
-    groups = rows.groupBy(key).agg(chosen, F.expr("count(*) AS group_rows"))
-    return groups.selectExpr(key, "chosen.*", *([f"group_rows AS {count_as}"] if count_as else []))
+def _chosen(pick: str, columns: Sequence[str]) -> Column:
+    return F.expr(f"{pick}(struct({', '.join(columns)}), {ROW}) AS chosen")
 
 
 def fingerprint(fields: Sequence[str]) -> Column:

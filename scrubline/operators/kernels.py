@@ -38,7 +38,7 @@ def common_subsequence(left: str, right: str) -> int:
     return len(left) - unmatched.bit_count()
 
 
-def contract(edges: pd.DataFrame) -> pd.DataFrame:
+def to_stars(edges: pd.DataFrame) -> pd.DataFrame:
     """Replace a batch of edges by stars: every node points at the smallest node it reaches within the batch."""
     codes, nodes = pd.factorize(pd.concat([edges["node"], edges["parent"]]), sort=True)
     ends = codes.reshape(2, -1)

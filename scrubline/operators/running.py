@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrubline.operators.joins import even_join
 from scrubline.sources.storage import stage
 
 SLICE = "_slice"
@@ -20,24 +21,29 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows whose ``_slice`` column never decreases along ``keys`` and then ``order``."""
+    """Rows in ``count`` slices, whose ``_slice`` column never decreases along ``keys`` and then ``order``."""
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    count: int
 
     def with_rows(self, rows: DataFrame) -> Sliced:
         """The same slicing for rows derived from these by filters and added columns."""
         return replace(self, rows=rows)
 
+    def align(self, rows: DataFrame) -> DataFrame:
+        """Give each slice of ``rows`` a partition of its own. Hashing would put two or three into some."""
+        return rows.repartitionById(self.count, SLICE)
+
 
 def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Sliced:
     """Cut ``rows`` into even ranges. ``order`` must tell apart all rows that share their ``keys``.
 
     The cuts come from a sample, so the result is stored: every later pass must see the same ones.
     """
-    ranges = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-    return Sliced(stage(ranges, "slices"), keys, order)
+    ranges = stage(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
+    return Sliced(ranges, keys, order, count=len(ranges.inputFiles()) or 1)
 
 
 def running_totals(sliced: Sliced, amounts: Mapping[str, str]) -> DataFrame:
@@ -49,14 +55,15 @@ def running_totals(sliced: Sliced, amounts: Mapping[str, str]) -> DataFrame:
     within = Window.partitionBy(*piece).orderBy(*sliced.order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums, carried = {}, []
+    sums = {}
     for name, amount in amounts.items():
         sums[name] = F.expr(f"sum({amount})").over(so_far)
         sums[f"{name}_total"] = F.expr(f"sum({amount})").over(whole)
-    local = sliced.rows.withColumns(sums)
+    local = sliced.align(sliced.rows).withColumns(sums)
     types = dict(local.dtypes)
-    for name in sums:
-        carried.append(f"CAST({name} + coalesce(CAST(_carry_{name} AS {types[name]}), 0) AS {types[name]}) AS {name}")
+    carried = (
+        f"CAST({name} + ifnull(CAST(_carry_{name} AS {types[name]}), 0) AS {types[name]}) AS {name}" for name in sums
+    )
 
     same_piece = " AND ".join(f"{column} <=> _piece_{column}" for column in piece)
     # Only the first and the last group of a range can straddle a cut: two rows per shuffle partition at most.
@@ -83,3 +90,15 @@ def _carries(sliced: Sliced, amounts: Mapping[str, str]) -> DataFrame:
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number`` but for groups of any size."""
     return running_totals(slice_by_range(rows, keys, order), {name: "1"}).drop(SLICE, f"{name}_total")
+
+
+def number_across(rows: DataFrame, block: Sequence[str], position: str, name: str, start: int) -> DataFrame:
+    """Turn each row's ``position`` within its ``block`` into a number that runs on from block to block.
+
+    The rows are not sorted; only the blocks' lengths are added up. ``rows`` is read twice, so it should be stored.
+    """
+    blocks = rows.groupBy(*block).agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
+    ends = running_totals(slice_by_range(blocks, [], block), {"_end": "_last - _first + 1"})
+    shifts = stage(ends.selectExpr(*block, f"{start} + _end - 1 - _last AS _shift"), "blocks")
+    shifted = even_join(rows, shifts, block, "inner", spread_by=[position])
+    return shifted.withColumn(name, F.expr(f"{position} + _shift")).drop("_shift")

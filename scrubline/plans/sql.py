@@ -179,7 +179,8 @@ SELECT *, try(new_total_amount * (100 - coalesce(typed_discount_pct, 0)) * 0.000
         {_flag("ORPHAN_ORDER", "product_id", orphan("product_id", PRODUCTS))},
         {_flag("PRICE_INVALID", "unit_price_vnd", "coalesce(typed_unit_price_vnd, 0) <= 0")},
         {_flag("PRICE_OUTLIER", "unit_price_vnd", "typed_unit_price_vnd > 100000000")}, {_CURRENCY_FLAG},
-        {_entry("outcome IN ('ADDRESS_MISSING', 'ADDRESS_INVALID')", "outcome", "shipping_address", "shipping_address")},
+        {_flag("ADDRESS_MISSING", "shipping_address", "outcome = 'ADDRESS_MISSING'")},
+        {_flag("ADDRESS_INVALID", "shipping_address", "outcome = 'ADDRESS_INVALID'")},
         {_flag("SHIP_BEFORE_ORDER", "ship_date × order_date", "new_ship_date < new_order_date", _SHIPPING_DATES)}
        ] AS flags
 FROM (SELECT *, trunc(typed_quantity)::BIGINT AS new_quantity, try(typed_unit_price_vnd * new_quantity) AS due,

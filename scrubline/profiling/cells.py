@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ class Cells:
             still reported.
     """
 
-    def __init__(self, tables: RawTables, choose: Callable[[Table], Sequence[str]] = lambda table: table.fields) -> None:
+    def __init__(self, tables: RawTables, choose: Callable[[Table], Sequence[str]] = attrgetter("fields")) -> None:
         self._columns = [(table, field) for table in tables for field in choose(table)]
         spark = next(iter(tables.values())).sparkSession
         placeholders = spark.range(0, len(self._columns), numPartitions=1).selectExpr(

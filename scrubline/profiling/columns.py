@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions.numbers import rounded_ratio_sql, to_double
-from scrubline.functions.text import is_blank, lookup_key, quoted
-from scrubline.operators.frames import top
+from scrubline.functions.text import is_blank, lookup_key, quoted, quoted_list
 from scrubline.operators.quantiles import distribution, quantile_sql
 from scrubline.operators.running import with_rank
 from scrubline.profiling.cells import Cells, RawTables
@@ -29,9 +28,11 @@ def overview(tables: RawTables) -> DataFrame:
     read = cells.rows.withColumns({"blank": is_blank("cell"), "number": to_double("cell")})
     widest = "max(CASE WHEN blank THEN 0 WHEN number % 1 = 0 THEN 1 WHEN number IS NOT NULL THEN 2 ELSE 3 END)"
     types = cells.per_column(
-        f"count({ROW}) AS row_count", f"array('empty', 'integer', 'decimal', 'text')[{widest}] AS inferred_type", rows=read
+        f"count({ROW}) AS row_count",
+        f"array('empty', 'integer', 'decimal', 'text')[{widest}] AS inferred_type",
+        rows=read,
     )
-    heads = map_together(lambda rows: top(rows, SAMPLE_CELLS, ROW), tables.values())
+    heads = map_together(_first_rows, tables.values())
     places = range(1, SAMPLE_CELLS + 1)
     samples = cells.per_column(
         *(f"max(cell) FILTER (WHERE place = {place}) AS cell_{place}" for place in places),
@@ -51,7 +52,8 @@ def missing_cells(tables: RawTables) -> DataFrame:
         rows=cells.rows.withColumn("blank", is_blank("cell")),
     )
     share = rounded_ratio_sql("100 * null_cells", "row_count", 2)
-    return cells.named(counts.where("null_cells + blank_cells > 0"), "null_cells", "blank_cells", f"{share} AS null_pct")
+    incomplete = counts.where("null_cells + blank_cells > 0")
+    return cells.named(incomplete, "null_cells", "blank_cells", f"{share} AS null_pct")
 
 
 def number_statistics(tables: RawTables) -> DataFrame:
@@ -98,17 +100,37 @@ def date_shapes(tables: RawTables) -> DataFrame:
     return cells.named(summary, "shape", "cells", "example")
 
 
+def unreadable_texts(tables: RawTables) -> DataFrame:
+    """Every distinct text in a number or date column that is neither blank nor readable, with its count and first row.
+
+    Several jobs turn such a cell into null or 0 without a log entry, so this is where to see what is lost.
+    """
+    cells = Cells(tables, lambda table: table.numbers + table.dates)
+    texts = cells.named(_value_counts(cells), "cell", "cells", "first_row")
+    readable = F.when(is_blank("cell"), True)
+    for table in (table for table in tables if table.dates):
+        is_date = F.expr(f"table_name = {quoted(table.name)} AND column_name IN ({quoted_list(table.dates)})")
+        readable = readable.when(is_date, F.isnotnull(table.date_layouts.parse("cell")))
+    return texts.where(~readable.otherwise(F.isnotnull(to_double("cell"))))
+
+
 def spellings(tables: RawTables, columns: Mapping[Table, Sequence[str]], aliases: DataFrame) -> DataFrame:
     """Every spelling in the given columns, most frequent first, with its standard value if a dictionary has one."""
     cells = Cells(tables, lambda table: columns[table])
     ranked = with_rank(_value_counts(cells).where("cells > 0"), ["column_id"], [F.desc("cells"), "first_row"], "place")
     census = cells.named(ranked, "place", "cell AS spelling", "cells").withColumn("key", lookup_key("spelling"))
-    dictionary = aliases.groupBy("field_name", "spelling").agg(F.min("canonical")).toDF("column_name", "key", "canonical")
-    return census.join(dictionary, ["column_name", "key"], "left").selectExpr(
+    known = aliases.groupBy("field_name", "spelling").agg(F.min("canonical")).toDF("column_name", "key", "canonical")
+    return census.join(known, ["column_name", "key"], "left").selectExpr(
         "table_name", "column_name", "place", "spelling", "cells", "canonical"
     )
 
 
+def _first_rows(rows: DataFrame) -> DataFrame:
+    """A table's first rows with their ``place``. Knowing their numbers, Spark reads the other columns of few blocks."""
+    numbers = ", ".join(f"{row[ROW]}L" for row in rows.select(ROW).orderBy(ROW).take(SAMPLE_CELLS)) or "0L"
+    return rows.where(f"{ROW} IN ({numbers})").selectExpr("*", f"array_position(array({numbers}), {ROW}) AS place")
+
+
 def _value_counts(cells: Cells) -> DataFrame:
     """For each column and distinct cell: its rows, the same but 0 for null, and its first row."""
     return cells.rows.groupBy("column_id", "cell").agg(

@@ -33,7 +33,8 @@ def missing_keys(tables: RawTables, links: Sequence[Link]) -> DataFrame:
 
     def find(link: Link) -> DataFrame:
         ids = _parent_ids(tables, link)
-        missing = _keys_in_use(tables, link).where(~is_blank("key")).join(ids.distinct(), F.expr("key = id"), "left_anti")
+        keys = _keys_in_use(tables, link).where(~is_blank("key"))
+        missing = keys.join(ids.distinct(), F.expr("key = id"), "left_anti")
         near = ids.groupBy(F.upper(trim("id")).alias("loose")).agg(F.min("id").alias("near_id"))
         return missing.join(near, F.upper(trim("key")) == F.col("loose"), "left").selectExpr(
             "key AS missing_key", "child_rows", "first_row", "near_id"

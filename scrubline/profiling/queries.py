@@ -80,6 +80,11 @@ def profile_spellings(spark: SparkSession, source: str) -> DataFrame:
     return columns.spellings(inputs.raw_tables(CATEGORY_COLUMNS), CATEGORY_COLUMNS, inputs.aliases)
 
 
+def profile_unreadable_cells(spark: SparkSession, source: str) -> DataFrame:
+    """The texts in number and date columns that cannot be read as they stand, and how often each occurs."""
+    return columns.unreadable_texts(_raw(spark, source, [table for table in ALL_TABLES if table.numbers + table.dates]))
+
+
 def profile_distinct_approx(spark: SparkSession, source: str) -> DataFrame:
     """Estimated distinct counts of all columns, for tables where exact counting costs too much."""
     return estimates.distinct_estimates(_raw(spark, source, ALL_TABLES))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from scrubline.functions.sql import ACCENTED, SPACE, blank, number, ratio_half_even, trimmed, union
+from scrubline.functions.sql import ACCENTED, SPACE, blank, date, number, ratio_half_even, trimmed, union
 from scrubline.profiling.queries import CATEGORY_COLUMNS
 from scrubline.sources.tables import ALL_TABLES, LINKS, Table
 
@@ -30,7 +30,8 @@ SELECT table_name, column_name, column_no, column_count, count(*) AS row_count,
 FROM (SELECT *, {blank("cell")} AS is_blank, {number("cell")} AS value FROM ({_ALL_CELLS})) GROUP BY ALL"""
 
 PROFILE_MISSING = f"""
-SELECT table_name, column_name, count(*) - count(cell) AS null_cells, count(cell) FILTER ({blank("cell")}) AS blank_cells,
+SELECT table_name, column_name, count(*) - count(cell) AS null_cells,
+       count(cell) FILTER ({blank("cell")}) AS blank_cells,
        {ratio_half_even("100 * null_cells", "count(*)", 2)} AS null_pct
 FROM ({_ALL_CELLS}) GROUP BY table_name, column_name HAVING null_cells + blank_cells > 0"""
 
@@ -62,7 +63,18 @@ FROM ({_cells(lambda table: CATEGORY_COLUMNS.get(table, ()))})
 LEFT JOIN value_aliases AS known ON field_name = column_name AND known.spelling = lower({trimmed("cell")})
 GROUP BY table_name, column_name, cell, canonical"""
 
+PROFILE_UNREADABLE_CELLS = union(
+    f"""SELECT '{table.name}' AS table_name, '{field}' AS column_name, {field} AS cell, count(*) AS cells,
+               min(row_original) AS first_row
+        FROM {table.name}
+        WHERE NOT {blank(field)} AND {date(field, table.name) if field in table.dates else number(field)} IS NULL
+        GROUP BY ALL"""
+    for table in ALL_TABLES
+    for field in table.numbers + table.dates
+)
+
 _NOT_RETURNED = "coalesce(status, '') <> 'returned'"
+_SMALL_AMOUNT = f"{number('amount')} > 0 AND {number('amount')} < 100000"
 _BARE_PHONE = f"regexp_replace(phone, '{SPACE}|[.-]', '', 'g')"
 
 PROFILE_ISSUE_COUNTS = union(
@@ -70,7 +82,7 @@ PROFILE_ISSUE_COUNTS = union(
     for table, issue, condition in [
         ("store_sales", "negative_not_returned", f"{number('amount')} < 0 AND {_NOT_RETURNED}"),
         ("store_sales", "positive_returned", f"{number('amount')} > 0 AND status = 'returned'"),
-        ("store_sales", "small_not_returned", f"{number('amount')} > 0 AND {number('amount')} < 1e5 AND {_NOT_RETURNED}"),
+        ("store_sales", "small_not_returned", f"{_SMALL_AMOUNT} AND {_NOT_RETURNED}"),
         ("employees", "age_invalid", f"coalesce({number('age')}, 0) NOT BETWEEN 18 AND 65"),
         ("employees", "score_invalid", f"coalesce({number('perf_score')}, 0) NOT BETWEEN 1 AND 5"),
         ("employees", "salary_negative", f"{number('salary_k_vnd')} < 0"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.numbers import money_sum_sql, percent_sql
+from scrubline.functions.numbers import percent_sql, whole_sum_sql
 from scrubline.operators.frames import union_all
 from scrubline.reports import procurement
 from scrubline.reports.inventory import valued
@@ -22,7 +22,7 @@ def key_figures(
     sections = [
         purchases.selectExpr(
             "count(*) AS po_rows",
-            f"try_cast({money_sum_sql('total_amount')} AS BIGINT) AS po_value",
+            f"try_cast({whole_sum_sql('total_amount')} AS BIGINT) AS po_value",
             "min(order_date) AS first_order_date",
             "max(order_date) AS last_order_date",
         ),
@@ -35,7 +35,7 @@ def key_figures(
         valued(inventory).selectExpr(
             "count_if(needs_reorder) AS reorder_items",
             f"{percent_sql('count_if(needs_reorder)', 'count(*)')} AS reorder_pct",
-            f"try_cast({money_sum_sql('stock_value')} AS BIGINT) AS inventory_value",
+            f"try_cast({whole_sum_sql('stock_value')} AS BIGINT) AS inventory_value",
         ),
         movements.agg(quantity_of("IN"), quantity_of("OUT"), quantity_of("RETURN")).selectExpr(
             "double(in_qty) AS in_qty",

@@ -14,7 +14,8 @@ from scrubline.reports.inventory import TOP_ITEMS, item_categories
 
 def quantity_of(movement_type: str) -> Column:
     """An aggregate: the exact quantity moved with one type, named like ``in_qty``."""
-    return F.expr(quantity_sum_sql("quantity", f"movement_type = '{movement_type}'") + f" AS {movement_type.lower()}_qty")
+    total = quantity_sum_sql("quantity", f"movement_type = '{movement_type}'")
+    return F.expr(f"{total} AS {movement_type.lower()}_qty")
 
 
 def by_type(movements: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import year_month
-from scrubline.functions.numbers import money_sum_sql, percent_sql, quantity_sum_sql, rounded_ratio_sql
+from scrubline.functions.numbers import percent_sql, quantity_sum_sql, rounded_ratio_sql, whole_sum_sql
 from scrubline.operators.dedupe import last_per_key
 from scrubline.operators.frames import complete_grid, evaluated_once
 from scrubline.operators.joins import even_join
@@ -118,8 +120,8 @@ def long_leads_by_category(purchases: DataFrame, inventory: DataFrame) -> DataFr
     return slow.join(item_categories(inventory), "item_id").groupBy("category").agg(F.expr("sum(count) AS po_rows"))
 
 
-def match_receipts(purchases: DataFrame, movements: DataFrame) -> DataFrame:
-    """Each purchase order's last version against the receipts and returns that cite it."""
+def match_receipts(purchases: DataFrame, movements: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Each purchase order's last version, with its columns ``also``, against the receipts and returns that cite it."""
     receipt = "movement_type = 'IN'"
     cited = movements.groupBy(F.expr("reference_po AS po_id")).agg(
         F.expr(f"count_if({receipt}) AS receipts"),
@@ -127,9 +129,10 @@ def match_receipts(purchases: DataFrame, movements: DataFrame) -> DataFrame:
         F.expr(quantity_sum_sql("quantity", "movement_type = 'RETURN'")).alias("returned"),
         F.expr(f"max(movement_date) FILTER (WHERE {receipt}) AS last_receipt_date"),
     )
-    orders = last_per_key(purchases, "po_id", ["status", "quantity", "expected_date"])
+    orders = last_per_key(purchases, "po_id", [*also, "status", "quantity", "expected_date"])
     return orders.join(cited, "po_id", "left").selectExpr(
         "po_id",
+        *also,
         "status",
         "quantity AS ordered_qty",
         "expected_date",
@@ -147,4 +150,4 @@ def match_receipts(purchases: DataFrame, movements: DataFrame) -> DataFrame:
 
 def _by_month(purchases: DataFrame, *keys: str) -> DataFrame:
     placed = with_month(purchases.where(NOT_CANCELLED)).where("order_ym IS NOT NULL")
-    return placed.groupBy("order_ym", *keys).agg(F.expr(f"{money_sum_sql('total_amount')} AS spend"))
+    return placed.groupBy("order_ym", *keys).agg(F.expr(f"{whole_sum_sql('total_amount')} AS spend"))

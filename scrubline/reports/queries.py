@@ -8,7 +8,7 @@ from scrubline.matching.suppliers import SupplierMatcher
 from scrubline.operators.cleaning import Cleaning
 from scrubline.plans.catalog import clean_tables
 from scrubline.plans.staff import salary
-from scrubline.reports import headline, inventory, movements, procurement, sales, staff, suppliers
+from scrubline.reports import follow_up, headline, inventory, movements, procurement, sales, staff, suppliers
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.tables import EMPLOYEES, INVENTORY, MOVEMENTS, PURCHASES, SALES, SUPPLIERS, Table
 
@@ -117,6 +117,16 @@ def supply_chain_recommendations(spark: SparkSession, source: str) -> DataFrame:
     return headline.recommendations(*_clean(spark, source, PURCHASES, INVENTORY))
 
 
+def reorder_list(spark: SparkSession, source: str) -> DataFrame:
+    """The items to order now, with their supplier and a quantity that allows for open purchase orders."""
+    return follow_up.reorders(*_clean(spark, source, INVENTORY, PURCHASES, SUPPLIERS))
+
+
+def supplier_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """Each supplier's shares of cancelled orders and of deliveries that were whole, on time or partly returned."""
+    return follow_up.scorecard(*_clean(spark, source, PURCHASES, MOVEMENTS))
+
+
 def sales_revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue per region from completed sales."""
     return sales.revenue_by_region(*_clean(spark, source, SALES))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import year_month
-from scrubline.functions.numbers import money_sum_sql
+from scrubline.functions.numbers import whole_sum_sql
 
 
 def revenue_by_region(sales: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def revenue_by_region(sales: DataFrame) -> DataFrame:
     completed = sales.where("lower(status) = 'completed'")
     return completed.groupBy("clean_region", year_month("sale_date").alias("sale_ym")).agg(
         F.expr("count(*) AS sale_rows"),
-        F.expr(f"try_cast({money_sum_sql('amount')} AS BIGINT) AS revenue"),
-        F.expr(f"try_cast({money_sum_sql('amount_after_discount')} AS BIGINT) AS net_revenue"),
+        F.expr(f"try_cast({whole_sum_sql('amount')} AS BIGINT) AS revenue"),
+        F.expr(f"try_cast({whole_sum_sql('amount_after_discount')} AS BIGINT) AS net_revenue"),
         F.expr("count_if(amount < 0) AS conflict_rows"),
     )

@@ -39,7 +39,8 @@ FROM ({PURCHASE_ORDERS_ENRICHED}) WHERE supplier_name IS NOT NULL GROUP BY suppl
 WINDOW best AS (ORDER BY coalesce(sum(total_amount), 0) DESC, supplier_name) QUALIFY place <= 10"""
 
 TOP_SUPPLIER_CANCEL_RATES = f"""
-SELECT supplier_name, count(*) FILTER (status = 'pending') AS pending, count(*) FILTER (status = 'approved') AS approved,
+SELECT supplier_name, count(*) FILTER (status = 'pending') AS pending,
+       count(*) FILTER (status = 'approved') AS approved,
        count(*) FILTER (status = 'received') AS received, count(*) FILTER (status = 'cancelled') AS cancelled,
        count(*) - pending - approved - received - cancelled AS other_status,
        100 * cancelled / count(*) AS cancel_pct, 10 * cancelled > 3 * count(*) AS above_threshold
@@ -166,3 +167,22 @@ SELECT row_original, emp_id, department, salary_vnd, q1 - 1.5 * (q3 - q1) AS low
 FROM (SELECT *, quantile_cont(salary_vnd, 0.25) OVER (PARTITION BY department) AS q1,
              quantile_cont(salary_vnd, 0.75) OVER (PARTITION BY department) AS q3
       FROM ({clean(EMPLOYEES)}) WHERE salary_vnd IS NOT NULL)"""
+
+REORDER_LIST = f"""
+SELECT item_id, item_name, category, stock_qty, reorder_point, max_stock, supplier_id, supplier_name,
+       is_active = 'Hoạt động' AS supplier_active, coalesce(coming, 0)::BIGINT AS on_order_qty,
+       greatest(greatest(max_stock, reorder_point) - stock_qty - on_order_qty, 0) AS suggested_qty
+FROM ({latest(INVENTORY)})
+LEFT JOIN ({latest(SUPPLIERS)}) USING (supplier_id)
+LEFT JOIN (SELECT item_id, sum(quantity) AS coming FROM ({latest(PURCHASES)})
+           WHERE status IN ('pending', 'approved') AND quantity > 0 GROUP BY item_id) USING (item_id)
+WHERE needs_reorder = 'Có'"""
+
+SUPPLIER_SCORECARD = f"""
+SELECT supplier_id, count(*) AS po_count, avg(100 * (status = 'cancelled')::INT) AS cancelled_pct,
+       count(*) FILTER (outcome <> 'none') AS delivered_count,
+       avg(100 * (outcome <> 'short')::INT) FILTER (outcome <> 'none') AS in_full_pct,
+       avg(100 * (days_late <= 0)::INT) AS on_time_pct,
+       avg(100 * (returned_qty > 0)::INT) FILTER (outcome <> 'none') AS with_returns_pct
+FROM ({PO_RECEIPT_MATCH}) JOIN (SELECT po_id, supplier_id FROM ({latest(PURCHASES)})) USING (po_id)
+WHERE supplier_id IS NOT NULL GROUP BY supplier_id"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.numbers import money_sum_sql, percent_sql
+from scrubline.functions.numbers import percent_sql, whole_sum_sql
 from scrubline.functions.text import quoted_list
 from scrubline.operators.dedupe import last_per_key
 from scrubline.operators.frames import top
@@ -77,7 +77,7 @@ def spend_by_firm(purchases: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def _spend_by_id(purchases: DataFrame, *more: str) -> DataFrame:
-    return purchases.groupBy("supplier_id").agg(*map(F.expr, [f"{money_sum_sql('total_amount')} AS spend", *more]))
+    return purchases.groupBy("supplier_id").agg(*map(F.expr, [f"{whole_sum_sql('total_amount')} AS spend", *more]))
 
 
 def _leaders(spend: DataFrame, count: int) -> DataFrame:

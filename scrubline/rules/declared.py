@@ -112,7 +112,13 @@ ORDER_BOOK_RULES = (
     Exists("lineitem", "ORPHAN_ORDER", "l_orderkey", "orders", "o_orderkey"),
     Exists("lineitem", "ORPHAN_PART", "l_partkey", "part", "p_partkey"),
     ForbiddenWithParent(
-        "lineitem", "SHIP_BEFORE_ORDER", "l_orderkey", "orders", "o_orderkey", ("l_shipdate",), "l_shipdate < o_orderdate"
+        "lineitem",
+        "SHIP_BEFORE_ORDER",
+        "l_orderkey",
+        "orders",
+        "o_orderkey",
+        columns=("l_shipdate",),
+        condition="l_shipdate < o_orderdate",
     ),
     Unique("lineitem", "DUPLICATE_KEY", ("l_orderkey", "l_linenumber")),
     Exists("orders", "ORPHAN_CUSTOMER", "o_custkey", "customer", "c_custkey"),

@@ -25,6 +25,6 @@ def check_link(work: Cleaning, link: Link, parent: DataFrame) -> Cleaning:
 def check_links(work: Cleaning, parents: Mapping[Table, DataFrame], skip_empty: bool = False) -> Cleaning:
     """Check every link of the table. ``skip_empty`` passes over parents without rows instead of flagging all."""
     for link in links_from(work.table):
-        if not (skip_empty and parents[link.parent].isEmpty()):
-            work = work.apply(check_link, link, parents[link.parent])
+        skipped = skip_empty and parents[link.parent].isEmpty()
+        work = work.mark(link.marker, "false") if skipped else work.apply(check_link, link, parents[link.parent])
     return work

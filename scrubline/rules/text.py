@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions import names
-from scrubline.functions.text import is_blank, lookup_key, quoted, quoted_list, title_case, trim, trim_to_null
+from scrubline.functions.text import is_blank, lookup_key, quoted, title_case, trim, trim_to_null
 from scrubline.labels import UNKNOWN
 from scrubline.operators.cleaning import Cleaning
 from scrubline.operators.joins import even_join

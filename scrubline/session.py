@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
@@ -33,12 +34,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def concurrently() -> Iterator[Callable[..., Future]]:
+    """Give a function that starts an action in a thread. The block ends when all actions have.
+
+    Threads inherit the caller's job group and tags, so cancelling the caller's jobs cancels theirs.
+    """
+    inheriting = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor() as pool:
+        yield lambda action, *arguments: pool.submit(copy_context().run, inheriting(action), *arguments)
+
+
 def run_together(actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
-    spark = SparkSession.active()
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+    with concurrently() as start:
+        running = [start(action) for action in actions]
+    return [future.result() for future in running]
 
 
 def map_together(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

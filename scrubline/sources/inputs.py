@@ -6,9 +6,8 @@ from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scrubline.operators.running import running_totals, slice_by_range
+from scrubline.operators.running import number_across
 from scrubline.session import map_together
 from scrubline.sources import dictionaries
 from scrubline.sources.storage import Location, stage
@@ -123,15 +122,10 @@ def _convert_sql(column: str, stored: str, wanted: str) -> str:
 
 
 def _numbered(scanned: DataFrame, columns: list[str]) -> DataFrame:
-    """Select ``columns`` and number the rows by file name and place in the file, without sorting them.
+    """Select ``columns`` and number the rows by file name and place in the file.
 
-    A task reads a file split in order, so its rows get consecutive ticks. Only the splits' sizes are added up.
+    A task reads a file split in order, so the rows of a split get consecutive ticks.
     """
-    split = ["_file", "_offset"]
     origin = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _offset"]
     ticked = stage(scanned.selectExpr(*columns, *origin, "monotonically_increasing_id() AS _tick"), "unnumbered")
-    sizes = ticked.groupBy(*split).agg(F.min("_tick").alias("_first_tick"), F.count("*").alias("_size"))
-    shifts = running_totals(slice_by_range(sizes, [], split), {"_upto": "_size"}).selectExpr(
-        *split, f"{FIRST_ROW} + _upto - _size - _first_tick AS _shift"
-    )
-    return ticked.join(stage(shifts, "splits"), split).withColumn(ROW, F.expr("_tick + _shift"))
+    return number_across(ticked, ["_file", "_offset"], "_tick", ROW, FIRST_ROW)

@@ -48,7 +48,6 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Replace a table, or the part of it whose ``table_name`` is ``part``, and return the stored rows."""
-        rows = rows.drop("table_name") if part else rows
         options = _WRITE_OPTIONS[self.file_format]
         rows.write.save(self.location(name, part).uri, self.file_format, mode="overwrite", **options)
         return self.read(name, rows.schema, part)

@@ -17,20 +17,21 @@ from scrubline.spreadsheet.plans import PLANS
 
 
 def spreadsheet_rules_clean(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Clean eight tables by the spreadsheet's rules, and list the rows, cells and flags that the main jobs see otherwise.
+    """Clean eight tables by the spreadsheet rules, and list the rows, cells and flags where the main jobs differ.
 
-    The clean tables, logs and flags are written like those of the main jobs. The list tells a team that moves off its
-    spreadsheets what will change.
+    The list tells a team that moves off its spreadsheets what will change. With a ``target``, the spreadsheet
+    edition's clean tables, logs and flags are written there like those of the main jobs.
     """
     inputs = InputFolder(spark, source)
-    outputs = OutputFolder.beside(inputs, target)
+    outputs = OutputFolder.beside(inputs, target) if target else None
     inputs.raw_tables(PLANS)
 
     def compare(table: Table) -> DataFrame:
         main, sheet = run_together(
             [lambda: examine(inputs, linked_plan(inputs, table).staged()), lambda: clean_as_spreadsheet(inputs, table)]
         )
-        write_tables(outputs, sheet)
+        if outputs:
+            write_tables(outputs, sheet)
         return differences(main.work, sheet.work)
 
     return union_all(map_together(compare, PLANS))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scrubline.operators.dedupe import fingerprint
+from scrubline.operators.dedupe import COPIES, drop_repeats, fingerprint
 from scrubline.sources.journal import Journal
 from scrubline.sources.storage import scratch, short_lived_scratch, stage
 from scrubline.sources.tables import ROW, Table
@@ -82,9 +82,9 @@ def consume_distinct(
         # The copy belongs to the caller's session, as the stream's own has adaptive execution turned off.
         batch = stage(batch, "batch", reader=journal.spark)
         rows = batch.where("sightings IS NULL").selectExpr(ROW, *fields)
-        distinct = rows.groupBy(*fields).agg(F.expr(f"min({ROW}) AS {ROW}"), F.expr("count(*) AS copies"))
+        distinct = drop_repeats(rows, fields)
         counted = distinct.select("*", digest).join(batch.select("digest", "sightings"), "digest", "left")
-        new_rows = counted.where("ifnull(sightings, 1) = copies").selectExpr(ROW, *fields)
+        new_rows = counted.where(f"ifnull(sightings, 1) = {COPIES}").drop("digest", "sightings")
         _commit_once(journal, batch_id, lambda: changes(rows, new_rows))
 
     return _start(inbox, arriving.unionByName(repeated, allowMissingColumns=True), journal, handle)
@@ -97,7 +97,9 @@ def _commit_once(journal: Journal, batch_id: int, changes: Callable[[], Changes]
         journal.commit(label, changes())
 
 
-def _start(inbox: Inbox, stream: DataFrame, journal: Journal, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+def _start(
+    inbox: Inbox, stream: DataFrame, journal: Journal, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(short_lived_scratch()(handle)).trigger(**trigger)
     with _shuffle_partitions(journal.spark, inbox.state_partitions):

@@ -4,7 +4,8 @@ from scrubline.ledger.sql import BOOKINGS, moved
 from scrubline.plans.sql import audited_movements, clean
 from scrubline.sources.tables import ORDERS
 
-STREAM_ORDERS_CLEAN = f"SELECT * EXCLUDE (row_original) FROM ({clean(ORDERS, 'list_count(flags)::INT AS flag_entries')})"
+STREAM_ORDERS_CLEAN = f"""
+SELECT * EXCLUDE (row_original) FROM ({clean(ORDERS, "list_count(flags)::INT AS flag_entries")})"""
 
 STREAM_ITEM_MONTHLY_FLOW = f"""
 SELECT item_id, coalesce(strftime(movement_date, '%Y-%m'), 'unknown') AS movement_ym, count(*) AS movement_rows,

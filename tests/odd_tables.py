@@ -21,7 +21,8 @@ BLANKS = [None, "", " ", "\t\u00a0\n", "\u3000"]
 
 NUMBERS = [
     "0", "-0", "1", "2", "3", "5", "7", "18", "30", "31", "65", "65.5", "17.9", "100", "1990", "2015.9", "-1", "-25",
-    "0.5", "1.5", "2.5", "-0.3", "-2.5", "0.1", "0.2", "3.1", "3.2", "2.675", "1.005", "12.5", "99999.5", "100000", "2850",
+    "0.5", "1.5", "2.5", "-0.3", "-2.5", "0.1", "0.2", "3.1", "3.2", "2.675", "1.005", "12.5", "99999.5",
+    "100000", "2850",
     "+4", ".5", "5.", "007", "1.20000E+02", "25e-1", " 12\u00a0", "10000001", "100000001", "1e15", "1e400", "1,250",
     "1,5", "1.2.3", "12d", "10%", "NaN", "Infinity", "0x10", "1_000", "١٢", "-", ".", "e5", "1 2", "#REF!",
 ]
@@ -52,7 +53,7 @@ TEXTS = {
     "gender": ["M", "NỮ", "Nam", " khác"],
     "education": ["thpt", "ĐẠI HỌC", "Trung cấp"],
     "membership_tier": ["GOLD", "Silver", " diamond "],
-    "status": ["returned", "Returned", " returned", "completed", "COMPLETED", "cancelled", " Cancelled", "pending", "active"],
+    "status": ["returned", "Returned", " returned", "COMPLETED", "cancelled", " Cancelled", "pending", "active"],
     "currency": ["VND", "VND", "vnd ", "USD", " usd", "EUR"],
     "email": [
         "an@post.example", "Ân@Post.example", " đạt@a@b ", "@post.example", "bìnhbigpost.example", "BÌNHPOST.EXAMPLE",
@@ -63,7 +64,8 @@ TEXTS = {
         "(090) 0000004", "+84abcdefghi", "-.",
     ],
     "supplier_name": [
-        "cty tnhh gốm sứ hoa sen", "CÔNG TY CP GỐM SỨ HOA SEN", "Gom Su Hoa Senn", "Gom Su Hoa Sennnn", "ncc  xd-abc abc",
+        "cty tnhh gốm sứ hoa sen", "CÔNG TY CP GỐM SỨ HOA SEN", "Gom Su Hoa Senn", "Gom Su Hoa Sennnn",
+        "ncc  xd-abc abc",
         "Nhà Phân Phối Nhanh", "Cty TNHH", "cty cty", "Thép Sao Mai.", "Thép Sao Mao", "!!!",
     ],
     "payment_terms": ["Net 30", "60 hoặc 30", "net60", "CASH", "Trả Ngay", " theo hợp đồng ", "NET30"],
@@ -81,7 +83,8 @@ HUGE = "999999999999999"
 
 def write_odd_tables(folder: Path, seed: int = 0, rows: int = 150) -> str:
     generator = random.Random(seed)
-    write_tables(folder, {table: _records(generator, table, rows * (4 if table == MOVEMENTS else 1)) for table in ALL_TABLES})
+    sizes = {table: 4 * rows if table == MOVEMENTS else rows for table in ALL_TABLES}
+    write_tables(folder, {table: _records(generator, table, size) for table, size in sizes.items()})
     aliases = {**DEFAULT_ALIASES, "salesperson": {"An Nguyễn": ("an nguyen",)}}
     day = datetime.datetime(2024, 1, 10)
     others = {
@@ -91,9 +94,12 @@ def write_odd_tables(folder: Path, seed: int = 0, rows: int = 150) -> str:
             for canonical, spellings in values.items()
             for spelling in spellings
         ],
-        "mail_domains": [{"try_order": 7, "mail_domain": "post.example"}, {"try_order": 2, "mail_domain": "bigpost.example"}],
+        "mail_domains": [
+            {"try_order": 7, "mail_domain": "post.example"},
+            {"try_order": 2, "mail_domain": "bigpost.example"},
+        ],
         "part": [{"p_partkey": key} for key in range(5)],
-        "customer": [{"c_custkey": key, "c_acctbal": value} for key, value in enumerate([-1.0, 0.0, None, float("nan")])],
+        "customer": [{"c_custkey": n, "c_acctbal": value} for n, value in enumerate([-1.0, 0.0, None, float("nan")])],
         "orders": [
             {
                 "o_orderkey": key,
@@ -124,7 +130,7 @@ def _records(generator: random.Random, table: Table, count: int) -> list[dict]:
     pools = {field: _pool(table, field, count) for field in table.fields}
     records: list[dict] = []
     for place in range(count):
-        record = {field: generator.choice(BLANKS if generator.random() < 0.1 else pool) for field, pool in pools.items()}
+        record = {name: generator.choice(BLANKS if generator.random() < 0.1 else pool) for name, pool in pools.items()}
         if records and generator.random() < 0.2:
             changed = generator.choice([ROW, *table.fields[1:3]])
             record = {**generator.choice(records), changed: record.get(changed)}

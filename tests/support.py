@@ -18,7 +18,7 @@ Record = Mapping[str, object]
 
 
 def arrow_table(table: Table, records: Iterable[Record]) -> pa.Table:
-    """A raw table with the given cells. Other cells are null, and rows are numbered from 2 unless they say otherwise."""
+    """A raw table with the given cells and nulls elsewhere. Rows without a number of their own count from 2."""
     schema = pa.schema({ROW: pa.int64(), **dict.fromkeys(table.fields, pa.string())})
     return pa.Table.from_pylist([{ROW: row, **record} for row, record in enumerate(records, start=2)], schema)
 

@@ -18,7 +18,7 @@ from scrubline.functions.dates import DateLayouts
 from tests.support import apply_to, settings
 
 READABLE = ["0", "-0", "-0.0", "+7", "12.", ".5", "1.20000E+02", " -3e-2\t", "0e999", "999999999999999.5", "007"]
-UNREADABLE = [None, "", " ", "1,250", "12d", "10%", "NaN", "Infinity", "1e15", "-1000000000000000", "1e999", ".", "1e", "٣"]
+UNREADABLE = [None, "", " ", "1,250", "12d", "10%", "NaN", "Infinity", "1e15", str(-(10**15)), "1e999", ".", "1e", "٣"]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -54,12 +54,14 @@ def test_discounts_are_exact(spark, places):
 
 def test_ratios_are_rounded_on_their_exact_value(spark):
     cases = [*itertools.product(range(60), [1, 3, 8, 40, 200]), (10**18 + 1, 4 * 10**18), (3 * 10**18 - 1, 4 * 10**18)]
-    rows = spark.createDataFrame([*cases, (1, 0)], "a bigint, b bigint").selectExpr(numbers.rounded_ratio_sql("a", "b", 1))
+    ratio = numbers.rounded_ratio_sql("a", "b", 1)
+    rows = spark.createDataFrame([*cases, (1, 0)], "a bigint, b bigint").selectExpr(ratio)
     assert [row[0] for row in rows.collect()] == [*(float(round(Fraction(a, b), 1)) for a, b in cases), None]
 
 
 def test_numbers_are_shown_in_plain_form(spark):
-    shown = apply_to(spark, lambda c: F.expr(numbers.plain_text_sql(f"double({c})")), ["25", "-2.5", "1e14", "1e-7", None])
+    cells = ["25", "-2.5", "1e14", "1e-7", None]
+    shown = apply_to(spark, lambda cell: F.expr(numbers.plain_text_sql(f"double({cell})")), cells)
     assert shown == ["25", "-2.5", "100000000000000", "0.0000001", None]
 
 
@@ -141,7 +143,7 @@ def test_phones_are_national_after_one_pass(spark):
 
 
 def test_domains_are_tried_in_order(spark):
-    cells = ["anBIGpost.example", "bigpost.example", "post.example", "İpost.example", "a@b@post.example", "postxexample"]
+    cells = ["anBIGpost.example", "bigpost.example", "post.example", "İpost.example", "a@b@c", "apostxexample"]
     parts = apply_to(spark, lambda cell: contacts.local_part(cell, ["bigpost.example", "post.example"]), cells)
     assert parts == ["an", "big", None, "İ", "a", None]
 
@@ -159,5 +161,6 @@ def test_csv_splitting_matches_the_csv_module(spark):
         csv.writer(out, lineterminator=generator.choice(["\n", "\r\n", "\n\r\n"])).writerows(table)
         return generator.choice(["", "\ufeff", "\ufeff\r\n\n"]) + out.getvalue().rstrip(generator.choice(["", "\r\n"]))
 
-    split = apply_to(spark, lambda cell: F.transform(csv_text.records(cell), csv_text.fields), list(map(as_file, tables)))
+    files = list(map(as_file, tables))
+    split = apply_to(spark, lambda cell: F.transform(csv_text.records(cell), csv_text.fields), files)
     assert split == [[[field or None for field in record] for record in table] for table in tables]

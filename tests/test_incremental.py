@@ -43,7 +43,8 @@ def test_a_late_booking_restates_its_item_only(spark, tmp_path):
         ]
         stock = [{"item_id": item, "stock_qty": "10"} for item in "AB"]
         source = write_tables(tmp_path / name, {MOVEMENTS: movements, INVENTORY: stock, PURCHASES: []})
-        assert main(["merge", "balances", "--delivery", name, "--source", source, "--target", str(tmp_path / "out")]) == 0
+        folders = ["--source", source, "--target", str(tmp_path / "out")]
+        assert main(["merge", "balances", "--delivery", name, *folders]) == 0
 
     merge("first", ("A", "5", "2024-01-01"), ("A", "1", "2024-03-01"), ("B", "2", "2024-01-01"))
     merge("late", ("A", "4", "2024-02-01"), ("A", "-2", ""), ("B", "2", "2024-01-01"))

@@ -66,7 +66,9 @@ def test_shop_job_from_csv_publishes_five_outputs_and_reruns_cleanly(spark, tmp_
     assert snapshot(source) == before
 
     customers, orders = (json.loads((target / "_reports" / f"{t.name}.json").read_text()) for t in (CUSTOMERS, ORDERS))
-    assert customers["before_cleaning"]["repeated_rows"] == 1 and customers["before_cleaning"]["null_cells"]["city"] == 2
+    assert customers["before_cleaning"]["repeated_rows"] == 1
+    assert customers["before_cleaning"]["null_cells"]["city"] == 2
+    assert customers["log_entries"]["DROPPED_DUPLICATE"] == orders["flags"]["ORPHAN_ORDER"] == 1
     assert orders["before_cleaning"]["orphan_rows"] == {"customer_id": 0, "product_id": 1}
     assert [check["column_name"] for check in orders["validation"] if not check["passed"]] == ["currency"]
 
@@ -111,7 +113,7 @@ def test_stages_wait_resume_and_feed_the_analysis(spark, tmp_path, capsys):
 
 
 def test_dedupe_by_id_logs_every_dropped_row(spark, tmp_path):
-    records = [{"movement_id": "M", "notes": "first"}, {"movement_id": "M"}, {}, {"notes": "no id"}, {"movement_id": "m"}]
+    records = [{"movement_id": "M", "notes": "first"}, {"movement_id": "M"}, {}, {"notes": "?"}, {"movement_id": "m"}]
     kept = dedupe_by_id(spark, write_tables(tmp_path / "raw", {MOVEMENTS: records}), str(tmp_path / "out"))
     assert tuples(kept, "row_original", "notes", "dropped_rows") == [(2, "first", 1), (4, None, 1), (6, None, 0)]
     assert sorted(stored(tmp_path / "out", "stock_movements_by_id_log", "row_original")) == [3, 5]

@@ -53,7 +53,8 @@ def test_scores_ignore_the_answers_and_the_partitioning(spark, data_dir, model,
     orders = with_factors(*clean_tables(InputFolder(spark, str(data_dir / "sf0.001")), PURCHASES, INVENTORY))
     later = F.col("order_date") >= CUTOFF
     hidden = orders.withColumns({name: F.when(~later, F.col(name)) for name in ("status", "lead_time_days")})
-    assert tuples(model(hidden.repartition(5), CUTOFF).rows, ROW, score) == tuples(model(orders, CUTOFF).rows, ROW, score)
+    blind, informed = model(hidden.repartition(5), CUTOFF), model(orders, CUTOFF)
+    assert tuples(blind.rows, ROW, score) == tuples(informed.rows, ROW, score)
 
 
 def test_suggestions_ignore_the_type_and_need_no_history(spark):

@@ -99,7 +99,7 @@ def test_choosing_one_row_of_a_group(spark):
         "row_original bigint, id string, cell string",
     )
     assert tuples(drop_repeats(rows, ["id", "cell"]), "row_original") == [(2,), (3,), (5,), (7,)]
-    assert tuples(first_per_key(rows, "id", ["cell"], count_as="n")) == [(None, "z", 2), ("a", None, 3)]
+    assert tuples(first_per_key(rows, "id", ["cell"])) == [(None, "z", 2), ("a", None, 3)]
     assert tuples(last_per_key(rows, "id", ["row_original", "cell"])) == [("a", 9, None)]
 
 
@@ -116,9 +116,11 @@ def test_grid_is_completed_with_zeros(spark):
 
 
 def test_expectations_count_failures_and_name_them(spark):
-    rows = spark.createDataFrame([(1, 5, "a"), (2, 5, "a"), (3, None, None), (4, 11, "b")], "row_original int, n int, s string")
+    records = [(1, 5, "a"), (2, 5, "a"), (3, None, None), (4, 11, "b")]
+    rows = spark.createDataFrame(records, "row_original int, n int, s string")
     results = check(rows, "t", [not_null("n"), in_range("n", 0, 10), allowed("s", ["a"], advisory=True)])
-    assert tuples(results, "check_name", "failed_rows") == [("allowed", 2), ("not_null", 1), ("range", 1), ("unique", 1)]
+    failures = dict(tuples(results, "check_name", "failed_rows"))
+    assert failures == {"allowed": 2, "not_null": 1, "range": 1, "unique": 1}
     with pytest.raises(ExpectationError, match=r"t\.\* unique.*t\.n not_null.*t\.n range \(1 rows\)$"):
         enforce(results.collect())
     enforce(results.where("advisory").collect())

@@ -111,10 +111,11 @@ def test_products(spark):
 
 def test_orders(spark):
     order = {"customer_id": "C", "product_id": "P", "quantity": "2", "unit_price_vnd": "5000", "currency": "VND"}
+    in_dollars = {**order, "total_amount": "0.4", "currency": "usd"}
     raw = raw_table(
         spark,
         ORDERS,
-        {**order, "total_amount": "0.4", "currency": "usd", "shipping_address": '{"city": "Huế"', "discount_pct": "1.5"},
+        {**in_dollars, "shipping_address": '{"city": "Huế"', "discount_pct": "1.5"},
         {**order, "total_amount": "10100", "order_date": "26/5/2023", "ship_date": "2023-05-20", "product_id": "p"},
     )
     parents = {

@@ -30,7 +30,8 @@ def test_a_standard_deviation_of_exactly_a_quarter_rounds_to_even(spark):
 
 def test_reorder_marks_survive_a_spreadsheet(spark):
     marks = ["Có", " Co", "True", "1", "Không", "Khong", "0", "?", None]
-    rows = spark.createDataFrame([(mark, None, 1) for mark in marks], "needs_reorder string, stock_qty long, unit_cost_vnd long")
+    schema = "needs_reorder string, stock_qty bigint, unit_cost_vnd bigint"
+    rows = spark.createDataFrame([(mark, None, 1) for mark in marks], schema)
     assert tuples(inventory.valued(rows), "needs_reorder", "stock_value") == [(False, 0)] * 5 + [(True, 0)] * 4
 
 

@@ -22,10 +22,12 @@ from tests.support import assert_same_rows, settings, tuples
 
 def test_csv_columns_are_found_by_name_and_stay_text(spark, tmp_path):
     header = "remark,date," + ",".join(field for field in SALES.fields if field != "sale_date")
-    (tmp_path / "till.csv").write_text(f'\ufeff{header}\r\nx,1/2/24,007,,"a ""b""\nc\\"\r\ny,, 8 \r\n', encoding="utf-8")
+    content = f'\ufeff{header}\r\nx,1/2/24,007,,"a ""b""\nc\\"\r\ny,, 8 \r\n'
+    (tmp_path / "till.csv").write_text(content, encoding="utf-8")
     raw = InputFolder(spark, str(tmp_path), {SALES.name: str(tmp_path / "till.csv")}).raw(SALES)
     assert raw.columns == [ROW, *SALES.fields]
-    assert tuples(raw, ROW, "order_id", "sale_date", "product") == [(2, "007", "1/2/24", 'a "b"\nc\\'), (3, " 8 ", None, None)]
+    expected = [(2, "007", "1/2/24", 'a "b"\nc\\'), (3, " 8 ", None, None)]
+    assert tuples(raw, ROW, "order_id", "sale_date", "product") == expected
 
 
 def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, as_if_large):
@@ -82,7 +84,8 @@ def test_journal_merges_compacts_and_hides_unfinished_steps(spark, tmp_path):
     for n in range(1, 5):
         journal.commit(f"day {n}/1", {"total": spark.range(n, n + 1), "all": spark.range(n, n + 1)})
     with pytest.raises(Exception, match="disk full"):
-        journal.commit("broken", {"total": spark.range(5, 6), "all": spark.range(1).where("raise_error('disk full') IS NULL")})
+        failing = spark.range(1).where("raise_error('disk full') IS NULL")
+        journal.commit("broken", {"total": spark.range(5, 6), "all": failing})
     assert journal.applied() == [f"day {n}/1" for n in range(1, 5)]
     assert tuples(journal.read("total")) == [(10,)] and journal.read("all").count() == 4
     assert {Path(file).parent.name for file in journal.read("total").inputFiles()} == {"step=2", "step=3"}
@@ -90,7 +93,8 @@ def test_journal_merges_compacts_and_hides_unfinished_steps(spark, tmp_path):
 
 def test_delivered_files_with_odd_headers(spark):
     texts = [None, "", "a,b\n", "b,x,a,a\r\n\r\n1,2,3,4\r\n5\r\n1,2,3,4,5", "a\n1\n", "\ufeffa,b\n,\n \n"]
-    files = spark.createDataFrame([(n, "f", text) for n, text in enumerate(texts)], "file_id int, file_name string, csv_text string")
+    schema = "file_id int, file_name string, csv_text string"
+    files = spark.createDataFrame([(n, "f", text) for n, text in enumerate(texts)], schema)
     assert tuples(parse_files(files, ["a", "b"]).drop("file_name")) == [
         (3, 2, "loaded", "3", "1", None),
         (3, 3, "loaded", None, "5", None),
@@ -121,5 +125,6 @@ def test_ingest_matches_the_csv_module_and_can_be_rerun(spark, data_dir, tmp_pat
         result = order_csv_ingest(spark, str(source), str(tmp_path))
     assert_same_rows(tuples(result), expected)
     loaded = sum(row[2] == "loaded" for row in expected)
-    assert pq.read_table(tmp_path / "orders_loaded.parquet").num_rows == loaded
-    assert pq.read_table(tmp_path / "orders_quarantine.parquet").num_rows == len(expected) - loaded > 0
+    numbers = pq.read_table(tmp_path / "shop_orders.parquet").to_pandas().sort_values(["file_id", "file_row"])[ROW]
+    assert len(numbers) == loaded and numbers.is_unique and numbers.is_monotonic_increasing
+    assert pq.read_table(tmp_path / "shop_orders_quarantine.parquet").num_rows == len(expected) - loaded > 0
