@@ -53,12 +53,8 @@ class Ledger:
         sliced = slice_by_range(bookings, ["item_id"], [F.asc_nulls_last("movement_date"), ROW])
         self._sliced = sliced.with_rows(sliced.rows.withColumn("change", F.expr(summable_sql("signed_qty"))))
         self.stock = current_stock(inventory)
-
-        # Joined piece by piece, the stock follows the window's partitioning and a busy item stays split.
-        stock_by_piece = sliced.align(sliced.rows.select("item_id", SLICE).distinct().join(self.stock, "item_id"))
         self.entries = (
-            running_totals(self._sliced, {"sequence_no": "1", "moved": "change"})
-            .join(stock_by_piece, ["item_id", SLICE], "left")
+            running_totals(self._sliced, {"sequence_no": "1", "moved": "change"}, per_group=self.stock)
             .withColumn("opening", F.expr(f"CAST(stock_qty - moved_total AS {BALANCE})"))
             .withColumn("balance", F.expr(f"CAST(opening + moved AS {BALANCE})"))
         )

@@ -12,6 +12,7 @@ from scrubline.flag_notes import FLAG_NOTES
 from scrubline.functions.names import LEGAL_WORDS, match_form
 from scrubline.functions.text import quoted
 from scrubline.operators.components import connected_components
+from scrubline.operators.frames import evaluated_once
 from scrubline.operators.joins import even_join
 from scrubline.operators.similarity import similar_pairs
 from scrubline.sources.storage import stage
@@ -136,12 +137,11 @@ class SupplierMatcher:
 
 def same_name_groups(suppliers: DataFrame) -> DataFrame:
     """The match forms that at least two clean suppliers share, with their counts and their first row."""
-    named = suppliers.withColumn("match_form", match_form("supplier_name"))
+    named = evaluated_once(suppliers, "match_form", match_form("supplier_name")).where("match_form <> ''")
     first = f"struct({ROW} AS first_row, supplier_id AS first_supplier_id, supplier_name AS first_name)"
     groups = named.groupBy("match_form").agg(
         F.expr("count(*) AS member_rows"),
         F.expr("count(DISTINCT supplier_id) AS distinct_ids"),
         F.expr(f"min({first}) AS first"),
     )
-    shared = groups.where("member_rows > 1 AND match_form <> ''")
-    return shared.select("match_form", "member_rows", "distinct_ids", "first.*")
+    return groups.where("member_rows > 1").select("match_form", "member_rows", "distinct_ids", "first.*")

@@ -124,7 +124,8 @@ class Cleaning:
 
     def audit_log(self) -> DataFrame:
         """One row per removed duplicate and logged entry."""
-        duplicates = self.raw.join(self.rows.select(ROW), ROW, "left_anti").selectExpr(
+        # Spark underestimates a single column of a wide table and would broadcast millions of row numbers.
+        duplicates = self.raw.join(self.rows.select(ROW).hint("merge"), ROW, "left_anti").selectExpr(
             *self._identity(),
             f"{quoted(self.table.id)} AS field",
             f"{self.table.id} AS old_value",

@@ -23,17 +23,17 @@ def drop_repeats(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def first_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of each key's first row, and its number of rows as ``copies``. Null is a key too."""
-    groups = rows.groupBy(key).agg(_chosen("min_by", columns), F.expr(f"count(*) AS {COPIES}"))
-    return groups.selectExpr(key, "chosen.*", COPIES)
+    return rows.groupBy(key).agg(*_cells_of("min_by", columns), F.expr(f"count(*) AS {COPIES}"))
 
 
 def last_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of each non-null key's last row: the version of a master record that counts."""
-    return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(_chosen("max_by", columns)).selectExpr(key, "chosen.*")
+    return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*_cells_of("max_by", columns))
 
 
-def _chosen(pick: str, columns: Sequence[str]) -> Column:
-    return F.expr(f"{pick}(struct({', '.join(columns)}), {ROW}) AS chosen")
+def _cells_of(pick: str, columns: Sequence[str]) -> list[Column]:
+    """Row numbers are unique, so all the cells come from the same row."""
+    return [F.expr(f"{pick}({column}, {ROW}) AS {column}") for column in columns]
 
 
 def fingerprint(fields: Sequence[str]) -> Column:

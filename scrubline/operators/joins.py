@@ -40,7 +40,7 @@ def even_join(
             from. It only steers the salting and cannot change the result.
     """
     if fits_broadcast(other):
-        return rows.join(F.broadcast(other), list(keys), how)
+        return rows.join(other, list(keys), how)  # Spark goes by the same estimate and broadcasts it.
     sample = (rows if census is None else census).select(*keys).sample(SAMPLE_FRACTION, seed=0)
     return salted_join(rows, other, keys, how, spread_by=spread_by, crowded=crowded_keys(sample, keys))
 

@@ -32,10 +32,6 @@ class Sliced:
         """The same slicing for rows derived from these by filters and added columns."""
         return replace(self, rows=rows)
 
-    def align(self, rows: DataFrame) -> DataFrame:
-        """Give each slice of ``rows`` a partition of its own. Hashing would put two or three into some."""
-        return rows.repartitionById(self.count, SLICE)
-
 
 def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Sliced:
     """Cut ``rows`` into even ranges. ``order`` must tell apart all rows that share their ``keys``.
@@ -46,45 +42,49 @@ def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return Sliced(ranges, keys, order, count=len(ranges.inputFiles()) or 1)
 
 
-def running_totals(sliced: Sliced, amounts: Mapping[str, str]) -> DataFrame:
+def running_totals(sliced: Sliced, amounts: Mapping[str, str], per_group: DataFrame | None = None) -> DataFrame:
     """Add, for every SQL expression in ``amounts``, its running sum ``<name>`` and its group total ``<name>_total``.
 
-    The amounts must not be null.
+    The amounts must not be null. The columns of ``per_group``, which has one row per group at most, are added too.
+    They travel with the sums, which spares the rows a join that a large group would skew.
     """
-    piece = [*sliced.keys, SLICE]
-    within = Window.partitionBy(*piece).orderBy(*sliced.order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
-    for name, amount in amounts.items():
-        sums[name] = F.expr(f"sum({amount})").over(so_far)
-        sums[f"{name}_total"] = F.expr(f"sum({amount})").over(whole)
-    local = sliced.align(sliced.rows).withColumns(sums)
-    types = dict(local.dtypes)
-    carried = (
-        f"CAST({name} + ifnull(CAST(_carry_{name} AS {types[name]}), 0) AS {types[name]}) AS {name}" for name in sums
+    within = Window.partitionBy(*sliced.keys, SLICE).orderBy(*sliced.order).rowsBetween(Window.unboundedPreceding, 0)
+    # Each slice gets a partition of its own, where hashing would put two or three into some.
+    local = sliced.rows.repartitionById(sliced.count, SLICE).withColumns(
+        {name: F.expr(f"sum({amount})").over(within) for name, amount in amounts.items()}
     )
+    types = {name: kind for name, kind in local.dtypes if name in amounts}
+
+    pieces = _piece_sums(sliced, amounts, types)
+    if per_group is not None:
+        pieces = pieces.join(per_group, list(sliced.keys), "left")
+    renamed = {column: f"_piece_{column}" for column in [*sliced.keys, SLICE]}
+    pieces = pieces.repartitionById(sliced.count, SLICE).withColumnsRenamed(renamed)
 
-    same_piece = " AND ".join(f"{column} <=> _piece_{column}" for column in piece)
-    # Only the first and the last group of a range can straddle a cut: two rows per shuffle partition at most.
-    joined = local.join(F.broadcast(_carries(sliced, amounts)), F.expr(same_piece), "left")
-    return joined.selectExpr(*(column for column in types if column not in sums), *carried)
+    same_piece = " AND ".join([f"{SLICE} = {renamed[SLICE]}", *(f"{key} <=> {renamed[key]}" for key in sliced.keys)])
+    carried = {name: F.expr(f"CAST({name} + _before_{name} AS {kind})") for name, kind in types.items()}
+    joined = local.join(pieces, F.expr(same_piece), "left").withColumns(carried)
+    return joined.drop(*renamed.values(), *(f"_before_{name}" for name in amounts))
 
 
-def _carries(sliced: Sliced, amounts: Mapping[str, str]) -> DataFrame:
-    """For each piece of a group that has several, the sums of the earlier pieces and of all other pieces."""
-    piece = [*sliced.keys, SLICE]
-    pieces = sliced.rows.groupBy(*piece).agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in amounts.items()))
+def _piece_sums(sliced: Sliced, amounts: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+    """For each group and slice, the sums over the group's earlier slices and over all of them.
+
+    These windows see one row per shuffle partition at most.
+    """
+    sums = (F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items())
     group = f"PARTITION BY {', '.join(sliced.keys)}" if sliced.keys else ""
-    before = f"({group} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    whole = f"({group} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    types = dict(pieces.dtypes)
-    return pieces.selectExpr(
-        *(f"{column} AS _piece_{column}" for column in piece),
-        *(f"sum({name}) OVER {before} AS _carry_{name}" for name in amounts),
-        *(f"CAST(sum({name}) OVER {whole} AS {types[name]}) - {name} AS _carry_{name}_total" for name in amounts),
-        f"count(*) OVER {whole} AS _pieces",
-    ).where("_pieces > 1")
+
+    def summed(name: str, upto: str) -> str:
+        window = f"{group} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND {upto}"
+        return f"CAST(ifnull(sum({name}) OVER ({window}), 0) AS {types[name]})"
+
+    return sliced.rows.groupBy(*sliced.keys, SLICE).agg(*sums).selectExpr(
+        *sliced.keys,
+        SLICE,
+        *(f"{summed(name, '1 PRECEDING')} AS _before_{name}" for name in amounts),
+        *(f"{summed(name, 'UNBOUNDED FOLLOWING')} AS {name}_total" for name in amounts),
+    )
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

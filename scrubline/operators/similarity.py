@@ -11,6 +11,8 @@ therefore makes no candidates.
 
 *Long texts* would need too many masks and use the pigeonhole instead (Li et al., VLDB 2012): of ``k + 1``
 segments of the shorter text, one occurs unchanged near its own place in the longer.
+
+Both joins also compare letter counts, packed into a few words, so that most chance meetings end inside the join.
 """
 
 from __future__ import annotations
@@ -22,9 +24,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from scrubline.functions.text import quoted_list
+from scrubline.operators.frames import shuffle_partitions
 from scrubline.operators.joins import SAMPLE_FRACTION, crowded_keys, salted_join
 from scrubline.operators.kernels import common_subsequence, masked_hashes
 from scrubline.session import run_together
+from scrubline.sources.storage import stage
 
 # Two maximal shift-register sequences. Five shifts of each span a Gold code, all of whose words keep between 12
 # and 20 of 31 character classes.
@@ -35,6 +40,11 @@ MAX_MASKED_EDITS = len(_SEQUENCES) * _SHIFTS - 1
 # Up to this many edits there are so few masks that the approximate search uses them all.
 _CHEAP_EDITS = 3
 
+# The 32 characters that are counted, and the 64-bit words over which the counts of short and long texts are spread.
+_COUNTED = "abcdefghijklmnopqrstuvwxyz 01234"
+_SHORT_WORDS, _LONG_WORDS = 1, 4
+
+_TEXTS_PER_TASK = 2000
 _TEXTS_PER_CHUNK = 500
 
 
@@ -88,8 +98,10 @@ def similar_pairs(texts: DataFrame, threshold: int = 90, approximate: bool = Fal
         raise ValueError(f"threshold must be between 70 and 100, not {threshold}")
     budget = _Budget(threshold)
     sized = texts.selectExpr("id", "text", "length(text) AS size")
+    # Every text becomes hundreds of rows, so a task must get far fewer of them than a file split holds.
+    spread = sized.repartition(min(texts.count() // _TEXTS_PER_TASK + 1, shuffle_partitions(texts.sparkSession)), "id")
     short, long = run_together(
-        [lambda: _masked_candidates(sized, budget, approximate), lambda: _segment_candidates(sized, budget)],
+        [lambda: _masked_candidates(spread, budget, approximate), lambda: _segment_candidates(spread, budget)]
     )
     candidates = short.unionByName(long).distinct().join(sized, "id").join(_as_other(sized), "other_id")
     # The edit distance never exceeds the insertions plus deletions, and the JVM can give up on it early.
@@ -110,20 +122,23 @@ def _masked_candidates(texts: DataFrame, budget: _Budget, approximate: bool) ->
     edits = budget.typing_edits if approximate else budget.edits
     covered = [min(edits(length), MAX_MASKED_EDITS) for length in range(longest + 1)]
     masks = covering_masks()
+    short = _with_letter_counts(texts.where(f"size <= {longest}"), _SHORT_WORDS)
+    carried = {name: kind for name, kind in short.dtypes if name != "text"}
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**carried, "bucket": "bigint"}.items())
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             chunk_no = batch.groupby("size").cumcount() // _TEXTS_PER_CHUNK
             for (size, _), chunk in batch.groupby(["size", chunk_no]):
                 hashes = masked_hashes(chunk["text"].tolist(), masks[:, : 2 ** (covered[size] + 1) - 1])
-                ids = np.repeat(chunk["id"].to_numpy(), hashes.shape[1])
-                yield pd.DataFrame({"id": ids, "size": size, "bucket": hashes.ravel()})
+                owners = {name: np.repeat(chunk[name].to_numpy(), hashes.shape[1]) for name in carried}
+                yield pd.DataFrame({**owners, "bucket": hashes.ravel()})
 
-    schema = "id bigint, size int, bucket bigint"
-    short = texts.where(f"size <= {longest}")
-    signed = short.mapInPandas(sign, schema)
-    sample = short.sample(SAMPLE_FRACTION, seed=0).mapInPandas(sign, schema)
-    return _bucket_pairs(signed, signed, sample, budget).select("id", "other_id")
+    # Most buckets hold one text and can go before the join. None holds more than one row of each text.
+    signed = short.mapInPandas(sign, schema).selectExpr("*", "count(*) OVER (PARTITION BY bucket) AS members")
+    shared = stage(signed.where("members > 1").drop("members"), "buckets")
+    sample = shared.sample(SAMPLE_FRACTION, seed=0)
+    return _bucket_pairs(shared, shared, sample, budget, _SHORT_WORDS).select("id", "other_id")
 
 
 def _segment_candidates(texts: DataFrame, budget: _Budget) -> DataFrame:
@@ -133,27 +148,40 @@ def _segment_candidates(texts: DataFrame, budget: _Budget) -> DataFrame:
     def substrings(rows: DataFrame) -> DataFrame:
         widths = rows.selectExpr("*", f"explode(sequence({narrowest}, {widest})) AS width")
         pieces = "regexp_extract_all(text, concat('(?s)(?=(.{', width, '})).'), 1)"
-        return widths.selectExpr("id", "size", f"posexplode({pieces}) AS (start, bucket)")
+        return widths.selectExpr("* EXCEPT (text, width)", f"posexplode({pieces}) AS (start, bucket)")
 
-    long = texts.where(f"size > {budget.longest_short}")
+    long = _with_letter_counts(texts.where(f"size > {budget.longest_short}"), _LONG_WORDS)
     segments = (
         long.selectExpr("*", f"{budget.edits_sql('size')} AS edits")
         .selectExpr("*", "explode(sequence(0L, edits)) AS segment")
         .selectExpr("*", "segment * size DIV (edits + 1) AS start", "(segment + 1) * size DIV (edits + 1) AS stop")
-        .selectExpr("id", "size", "edits", "segment", "start", "substring(text, start + 1, stop - start) AS bucket")
+        .selectExpr("* EXCEPT (text, stop)", "substring(text, start + 1, stop - start) AS bucket")
     )
-    pairs = _bucket_pairs(segments, substrings(long), substrings(long.sample(SAMPLE_FRACTION, seed=0)), budget)
+    sample = substrings(long.sample(SAMPLE_FRACTION, seed=0))
+    pairs = _bucket_pairs(segments, substrings(long), sample, budget, _LONG_WORDS)
     # Some intact segment has no more edits before it, nor after it, than there are segments on that side.
     shift_before, shift_after = "abs(other_start - start)", "abs((other_size - other_start) - (size - start))"
     return pairs.where(f"{shift_before} <= segment AND {shift_after} <= edits - segment").select("id", "other_id")
 
 
-def _bucket_pairs(shorter: DataFrame, longer: DataFrame, sample: DataFrame, budget: _Budget) -> DataFrame:
-    """Join on ``bucket``, with crowded buckets spread over all tasks, and keep pairs of compatible lengths."""
+def _with_letter_counts(texts: DataFrame, words: int) -> DataFrame:
+    """Add ``counts_0`` and so on. Each letter's count is a Johnson code, so one edit flips one bit at most."""
+    width = 64 * words // len(_COUNTED)
+    ones = f"(shiftleft(1L, (size - length(replace(text, letter))) % {2 * width}) - 1)"
+    append = f"(word, letter) -> shiftleft(word, {width}) | (({ones} ^ shiftright({ones}, {width})) & {2**width - 1})"
+    return texts.selectExpr(
+        "*", *(f"aggregate(array({quoted_list(_COUNTED[n::words])}), 0L, {append}) AS counts_{n}" for n in range(words))
+    )
+
+
+def _bucket_pairs(shorter: DataFrame, longer: DataFrame, sample: DataFrame, budget: _Budget, words: int) -> DataFrame:
+    """Join on ``bucket``, with crowded buckets spread over all tasks. Keep pairs of like lengths and letter counts."""
     crowded = crowded_keys(sample, ["bucket"])
     pairs = salted_join(shorter, _as_other(longer), ["bucket"], "inner", spread_by=["id"], crowded=crowded)
     ordered = "size < other_size OR (size = other_size AND id < other_id)"
-    return pairs.where(f"({ordered}) AND other_size - size <= {budget.pair_edits_sql('size', 'other_size')}")
+    flipped = " + ".join(f"bit_count(counts_{n} ^ other_counts_{n})" for n in range(words))
+    allowed = budget.pair_edits_sql("size", "other_size")
+    return pairs.where(f"({ordered}) AND greatest(other_size - size, {flipped}) <= {allowed}")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

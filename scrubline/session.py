@@ -21,8 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A whole cleaning plan compiles to one method, and the JVM only interprets methods above this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Cleaning is heavy for its bytes, so even small shuffles are worth spreading over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One job generates several hundred classes, more than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression triples the time it takes to build a cleaning plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -115,7 +115,8 @@ class InputFolder:
         return tuple(row.mail_domain for row in sorted(rows))
 
 
-def _convert_sql(column: str, stored: str, wanted: str) -> str:
+def _convert_sql(header: str, stored: str, wanted: str) -> str:
+    column = "`" + header.replace("`", "``") + "`"
     if stored == "string" and wanted in ("int", "bigint"):
         column = f"try_cast({column} AS DECIMAL(38,6))"  # Spreadsheet exports write 150 as 150.0.
     return column if stored == wanted else f"try_cast({column} AS {wanted})"
