@@ -11,17 +11,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrubline.incremental.balances import DailyBalances
+from scrubline.incremental.balances import Books, DailyBalances
 from scrubline.incremental.purchases import LatestPurchases
 from scrubline.jobs.analysis import run_analysis
 from scrubline.jobs.cleaning import run_cleaning
 from scrubline.jobs.stages import StagedRun, UnfinishedStageError
 from scrubline.operators.expectations import ExpectationError
-from scrubline.plans.catalog import plan
 from scrubline.session import build_session
 from scrubline.sources import tables
 from scrubline.sources.inputs import FILE_FORMATS, InputFolder
 from scrubline.sources.outputs import OutputFolder
+from scrubline.spreadsheet.edition import run_edition
 from scrubline.streaming.arrivals import Inbox
 from scrubline.streaming.movements import ItemFlowStream, QualityStream
 from scrubline.streaming.orders import OrderStream
@@ -43,6 +43,15 @@ QUERY_MODULES = (
     "spreadsheet.queries",
 )
 
+# How to read the main table that each stream or merge keeps in its folder.
+STORED_TABLES: dict[str, Query] = {
+    "orders": lambda spark, folder: OrderStream(spark, folder).clean(),
+    "item_flow": lambda spark, folder: ItemFlowStream(spark, folder).totals(),
+    "movement_quality": lambda spark, folder: QualityStream(spark, folder).counts(),
+    "purchases": lambda spark, folder: LatestPurchases(spark, folder).orders(),
+    "balances": lambda spark, folder: DailyBalances(spark, folder).balances(),
+}
+
 TABLE_GROUPS = {
     **{table.name: (table,) for table in tables.ALL_TABLES},
     "shop": tables.SHOP,
@@ -77,8 +86,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _clean(options: argparse.Namespace) -> None:
     """Clean tables and write their clean rows, audit logs, flags and reports."""
-    chosen = {table for name in options.tables for table in TABLE_GROUPS[name]}
-    run_cleaning(*_folders(options), chosen, options.strict)
+    run_cleaning(*_folders(options), _chosen_tables(options), options.strict)
+
+
+def _spreadsheet(options: argparse.Namespace) -> None:
+    """Clean tables by the rules of the spreadsheet edition instead."""
+    run_edition(*_folders(options), _chosen_tables(options))
 
 
 def _stages(options: argparse.Namespace) -> None:
@@ -114,23 +127,21 @@ def _merge(options: argparse.Namespace) -> None:
     """Merge the source folder's purchase orders or stock movements, as one delivery, into a stored table."""
     inputs, outputs = _folders(options)
     if options.job == "purchases":
-        stored = LatestPurchases(inputs.spark, outputs.root.uri)
+        applied = LatestPurchases(inputs.spark, outputs.root.uri).apply(options.delivery, inputs.raw(tables.PURCHASES))
     else:
-        inventory, purchases = plan(inputs, tables.INVENTORY).clean(), inputs.raw(tables.PURCHASES)
-        stored = DailyBalances(inputs.spark, outputs.root.uri, inventory, purchases, inputs.aliases)
-    applied = stored.apply(options.delivery, inputs.raw(stored.table))
+        balances = DailyBalances(inputs.spark, outputs.root.uri)
+        applied = balances.apply(options.delivery, inputs.raw(tables.MOVEMENTS), Books.of(inputs))
     print(f"{options.delivery}: {'merged' if applied else 'already applied'}")
 
 
+def _current(options: argparse.Namespace) -> None:
+    """Show or export the table that a stream or merge keeps in the source folder, as of its last batch."""
+    _present(STORED_TABLES[options.name](build_session(options.master), options.source), options)
+
+
 def _query(options: argparse.Namespace) -> None:
-    """Run a named query and show its first rows, or write its result to the target folder."""
-    spark = build_session(options.master)
-    result = named_queries()[options.name](spark, options.source)
-    if options.target:
-        outputs = OutputFolder.beside(InputFolder(spark, options.source), options.target, options.format)
-        outputs.write(options.name, result)
-    else:
-        result.show(options.rows, truncate=False)
+    """Show or write the result of a named query."""
+    _present(named_queries()[options.name](build_session(options.master), options.source), options)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -139,6 +150,18 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.target:
+        outputs = OutputFolder.beside(InputFolder(result.sparkSession, options.source), options.target, options.format)
+        outputs.write(options.name, result)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _chosen_tables(options: argparse.Namespace) -> set[tables.Table]:
+    return {table for name in options.tables for table in TABLE_GROUPS[name]}
+
+
 def _folders(options: argparse.Namespace) -> tuple[InputFolder, OutputFolder]:
     inputs = InputFolder(build_session(options.master), options.source, dict(options.table), not options.single_line)
     return inputs, OutputFolder.beside(inputs, options.target, options.format)
@@ -146,7 +169,7 @@ def _folders(options: argparse.Namespace) -> tuple[InputFolder, OutputFolder]:
 
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("--source", required=True, help="folder of <table>.parquet or <table>.csv")
+    reading.add_argument("--source", required=True, help="folder to read from")
     reading.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the output tables")
     reading.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
 
@@ -160,6 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     validated = argparse.ArgumentParser(add_help=False, parents=[job])
     validated.add_argument("--strict", action="store_true", help="write nothing if a post-condition fails")
 
+    result = argparse.ArgumentParser(add_help=False, parents=[reading])
+    result.add_argument("--target", help="folder to write the result to; without it, its first rows are shown")
+    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     parser = argparse.ArgumentParser(prog="scrubline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -169,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("clean", _clean, validated).add_argument("tables", nargs="+", choices=TABLE_GROUPS)
+    command("spreadsheet", _spreadsheet, job).add_argument("tables", nargs="+", choices=TABLE_GROUPS)
     stages = command("stages", _stages, validated)
     stages.add_argument("--stage", type=int, choices=range(1, len(tables.SUPPLY_CHAIN) + 1))
     command("analyze", _analyze, job)
@@ -183,10 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("job", choices=["purchases", "balances"])
     merge.add_argument("--delivery", required=True, help="a name under which the delivery is applied once")
 
-    query = command("query", _query, reading)
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'scrubline list'")
-    query.add_argument("--target", help="folder for the result")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
-
+    command("current", _current, result).add_argument("name", choices=STORED_TABLES)
+    command("query", _query, result).add_argument("name", choices=named_queries(), metavar="NAME")
     command("list", _list)
     return parser

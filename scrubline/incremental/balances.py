@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.numbers import summable_sql
-from scrubline.incremental.deliveries import DeliveredTable
+from scrubline.incremental.deliveries import apply_delivery
 from scrubline.ledger.balances import BALANCE, SIGNED_QUANTITY, current_stock
+from scrubline.plans.catalog import plan
 from scrubline.plans.supply_chain import clean_movements
 from scrubline.rules.links import check_link
+from scrubline.sources.inputs import InputFolder
+from scrubline.sources.journal import Journal
 from scrubline.sources.storage import stage
-from scrubline.sources.tables import MOVEMENT_PURCHASE, MOVEMENTS
+from scrubline.sources.tables import INVENTORY, MOVEMENT_PURCHASE, MOVEMENTS
 
 _DAY = ("item_id", "movement_date")
 
@@ -23,48 +27,59 @@ _LATER_DAYS = (
 )
 
 
-class DailyBalances(DeliveredTable):
-    """Each stocked item's bookings, net change and closing balance per day.
+@dataclass(frozen=True)
+class Books:
+    """What bookings are judged against: each item's stock, a table of ``po_id`` values and the dictionaries."""
+
+    stock: DataFrame
+    purchases: DataFrame
+    aliases: DataFrame
+
+    @classmethod
+    def of(cls, inputs: InputFolder) -> Books:
+        """The books in a folder of raw tables."""
+        stock = stage(current_stock(plan(inputs, INVENTORY).clean()), "stock")
+        return cls(stock, inputs.raw(PURCHASES), inputs.aliases)
+
+
+class DailyBalances:
+    """Each stocked item's bookings, net change and closing balance per day, kept in the folder ``target``.
 
     Balances are worked back from the recorded stock, so a new booking shifts all of its item's earlier days. The
     items that a delivery touches are restated from their stored days; other items and old bookings are left alone.
-
-    Args:
-        inventory: the clean inventory.
-        purchases: a table with the known ``po_id`` values.
     """
 
-    def __init__(
-        self, spark: SparkSession, target: str, inventory: DataFrame, purchases: DataFrame, aliases: DataFrame
-    ) -> None:
-        super().__init__(spark, target, MOVEMENTS, {"days": _latest_statements})
-        self._stock = stage(current_stock(inventory), "stock")
-        self._purchases = purchases
-        self._aliases = aliases
-
-    def changes(self, new_rows: DataFrame, delivery_no: int) -> Mapping[str, DataFrame]:
-        work = clean_movements(new_rows, self._aliases, remaining=new_rows)
-        bookings = work.apply(check_link, MOVEMENT_PURCHASE, self._purchases).rows.selectExpr(
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        self._journal = Journal(spark, target, {"days": _latest_statements})
+
+    def apply(self, delivery_id: str, raw: DataFrame, books: Books) -> bool:
+        """Merge a delivery of stock movements unless it has been."""
+        return apply_delivery(self._journal, delivery_id, MOVEMENTS, raw, lambda rows: self._restate(rows, books))
+
+    def balances(self) -> DataFrame:
+        """The balances as of the last delivery. Undated bookings shift them but have no day of their own."""
+        dated = self._journal.read("days").where("movement_date IS NOT NULL")
+        return dated.selectExpr(*_DAY, "movement_rows", "double(net_qty) AS net_qty", "closing_balance")
+
+    def _restate(self, new_rows: DataFrame, books: Books) -> Mapping[str, DataFrame]:
+        work = clean_movements(new_rows, books.aliases, remaining=new_rows)
+        bookings = work.apply(check_link, MOVEMENT_PURCHASE, books.purchases).rows.selectExpr(
             *_DAY, "1L AS movement_rows", f"{summable_sql(SIGNED_QUANTITY)} AS net_qty"
         )
+        delivery_no = len(self._journal.applied())
         if delivery_no:
-            history = self.journal.read("days").join(new_rows.select("item_id").distinct(), "item_id", "left_semi")
+            history = self._journal.read("days").join(new_rows.select("item_id").distinct(), "item_id", "left_semi")
             bookings = bookings.unionByName(history.select(*bookings.columns))
         days = bookings.groupBy(*_DAY).agg(
             F.expr("sum(movement_rows) AS movement_rows"), F.expr(f"CAST(sum(net_qty) AS {BALANCE}) AS net_qty")
         )
-        restated = days.join(self._stock, "item_id").selectExpr(
+        restated = days.join(books.stock, "item_id").selectExpr(
             *days.columns,
             f"double(stock_qty - ifnull(CAST(sum(net_qty) OVER ({_LATER_DAYS}) AS {BALANCE}), 0)) AS closing_balance",
             f"{delivery_no} AS delivery_no",
         )
         return {"days": restated}
 
-    def balances(self) -> DataFrame:
-        """The balances as of the last delivery. Undated bookings shift them but have no day of their own."""
-        dated = self.journal.read("days").where("movement_date IS NOT NULL")
-        return dated.selectExpr(*_DAY, "movement_rows", "double(net_qty) AS net_qty", "closing_balance")
-
 
 def _latest_statements(days: DataFrame) -> DataFrame:
     figures = (column for column in days.columns if column not in _DAY)

@@ -7,30 +7,36 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.incremental.deliveries import DeliveredTable
+from scrubline.incremental.deliveries import apply_delivery
 from scrubline.operators.dedupe import COPIES
 from scrubline.plans.supply_chain import clean_purchases
+from scrubline.sources.journal import Journal
 from scrubline.sources.tables import PURCHASES, ROW
 
 
-class LatestPurchases(DeliveredTable):
-    """One clean row per purchase order: new ids are inserted, and a later version replaces the whole row."""
+class LatestPurchases:
+    """One clean row per purchase order, kept in the folder ``target``."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        super().__init__(spark, target, PURCHASES, {"orders": _latest_versions})
+        self._journal = Journal(spark, target, {"orders": _latest_versions})
 
-    def changes(self, new_rows: DataFrame, delivery_no: int) -> Mapping[str, DataFrame]:
-        clean = clean_purchases(new_rows, remaining=new_rows).clean()
-        versions = clean.where("po_id IS NOT NULL").selectExpr("*", "1L AS versions")
-        return {"orders": _latest_versions(versions), "quarantine": new_rows.where("po_id IS NULL").drop(COPIES)}
+    def apply(self, delivery_id: str, raw: DataFrame) -> bool:
+        """Merge a delivery unless it has been: new ids are inserted, and a later version replaces the whole row."""
+        return apply_delivery(self._journal, delivery_id, PURCHASES, raw, _changes)
 
     def orders(self) -> DataFrame:
         """Each order's latest version, and how many versions it has had."""
-        return self.journal.read("orders")
+        return self._journal.read("orders")
 
     def quarantine(self) -> DataFrame:
         """The raw rows that could not be merged because they have no ``po_id``."""
-        return self.journal.read("quarantine")
+        return self._journal.read("quarantine")
+
+
+def _changes(new_rows: DataFrame) -> Mapping[str, DataFrame]:
+    clean = clean_purchases(new_rows, remaining=new_rows).clean()
+    versions = clean.where("po_id IS NOT NULL").selectExpr("*", "1L AS versions")
+    return {"orders": _latest_versions(versions), "quarantine": new_rows.where("po_id IS NULL").drop(COPIES)}
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:

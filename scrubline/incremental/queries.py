@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrubline.incremental.balances import DailyBalances
+from scrubline.incremental.balances import Books, DailyBalances
+from scrubline.incremental.deliveries import as_deliveries
 from scrubline.incremental.purchases import LatestPurchases
-from scrubline.plans.catalog import plan
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
-from scrubline.sources.tables import INVENTORY, MOVEMENTS, PURCHASES
+from scrubline.sources.tables import MOVEMENTS, PURCHASES
 
 
 def purchase_orders_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each purchase order's latest clean version, merged into a stored table from successive deliveries."""
     inputs = InputFolder(spark, source)
     table = LatestPurchases(spark, OutputFolder.beside(inputs, target).root.uri)
-    table.backfill(inputs.raw(PURCHASES))
+    for delivery_id, rows in as_deliveries(inputs.raw(PURCHASES)):
+        table.apply(delivery_id, rows)
     return table.orders()
 
 
 def ledger_late_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Daily stock balances, maintained from successive deliveries of bookings and restated for late ones."""
     inputs = InputFolder(spark, source)
-    raw = inputs.raw_tables([MOVEMENTS, INVENTORY, PURCHASES])
-    folder = OutputFolder.beside(inputs, target).root.uri
-    table = DailyBalances(spark, folder, plan(inputs, INVENTORY).clean(), raw[PURCHASES], inputs.aliases)
-    table.backfill(raw[MOVEMENTS])
+    table, books = DailyBalances(spark, OutputFolder.beside(inputs, target).root.uri), Books.of(inputs)
+    for delivery_id, rows in as_deliveries(inputs.raw(MOVEMENTS)):
+        table.apply(delivery_id, rows, books)
     return table.balances()

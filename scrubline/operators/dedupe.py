@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from scrubline.sources.tables import ROW
 
-COPIES = "copies"
+# The number of raw rows that a remaining row stands for.
+COPIES = "_copies"
 
 
 def drop_repeats(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The first of the rows that are equal in all ``fields``, nulls alike, and how many ``copies`` there were."""
+    """The first of the rows that are equal in all ``fields``, nulls alike, with their number in ``_copies``."""
     return rows.groupBy(*fields).agg(F.expr(f"min({ROW}) AS {ROW}"), F.expr(f"count(*) AS {COPIES}"))
 
 
 def first_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The key and ``columns`` of each key's first row, and its number of rows as ``copies``. Null is a key too."""
+    """The key and ``columns`` of each key's first row, and its number of rows in ``_copies``. Null is a key too."""
     return rows.groupBy(key).agg(*_cells_of("min_by", columns), F.expr(f"count(*) AS {COPIES}"))
 
 

@@ -16,11 +16,11 @@ from scrubline.operators.joins import even_join
 
 def look_up(work: Cleaning, field: str, aliases: DataFrame) -> Cleaning:
     """Add ``<field>_alias``: the standard value that the field's dictionary has for the cell, or null."""
-    spelling = lookup_key(field).alias("spelling")
-    dictionary = aliases.where(f"field_name = {quoted(field)}").groupBy("spelling")
+    key = lookup_key(field).alias("_spelling")
+    dictionary = aliases.where(f"field_name = {quoted(field)}").groupBy(F.expr("spelling AS _spelling"))
     standard = dictionary.agg(F.expr(f"min(canonical) AS {field}_alias"))
-    rows = even_join(work.rows.select("*", spelling), standard, ["spelling"], census=work.raw.select(spelling))
-    return work.with_rows(rows.drop("spelling"))
+    rows = even_join(work.rows.select("*", key), standard, ["_spelling"], census=work.raw.select(key))
+    return work.with_rows(rows.drop("_spelling"))
 
 
 def category(work: Cleaning, field: str, aliases: DataFrame, action: str, into: str | None = None) -> Cleaning:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scrubline.functions.dates import DateLayouts
+from scrubline.functions.numbers import to_double
 from scrubline.operators.running import number_across
 from scrubline.session import map_together
 from scrubline.sources import dictionaries
@@ -57,10 +60,12 @@ class InputFolder:
     def scan(self, name: str) -> DataFrame:
         """A table with the columns and types that its files have; CSV columns are text."""
         (location,) = self.require([name])
-        if ".csv" in location.uri.rstrip("/").rpartition("/")[2].lower():
-            # Without enforceSchema, a file whose header differs from the others fails instead of being misread.
-            return self.spark.read.csv(location.uri, multiLine=self._multi_line, enforceSchema=False, **CSV_DIALECT)
-        return self.spark.read.parquet(location.uri)
+        if ".csv" not in location.uri.rstrip("/").rpartition("/")[2].lower():
+            return self.spark.read.parquet(location.uri)
+        reader = self.spark.read.options(multiLine=self._multi_line, **CSV_DIALECT)
+        rows = reader.csv(location.uri)
+        # Of several files, one whose header differs from the others must fail instead of being misread.
+        return reader.csv(location.uri, rows.schema, enforceSchema=False) if len(rows.inputFiles()) > 1 else rows
 
     def read(self, name: str, types: Mapping[str, str], other_headers: Iterable[tuple[str, str]] = ()) -> DataFrame:
         """The declared columns of a table, in their declared types. Other columns are ignored."""
@@ -71,14 +76,10 @@ class InputFolder:
         missing = [column for column in types if column not in headers and column != ROW]
         if missing:
             raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
-        columns = [
-            f"{_convert_sql(headers[column], stored[headers[column]], kind)} AS {column}"
-            for column, kind in types.items()
-            if column in headers
-        ]
-        if ROW in types and ROW not in headers:
-            return _numbered(rows, columns).selectExpr(*types)
-        return rows.selectExpr(*columns)
+        columns = [f"`{headers[column]}` AS {column}" for column in types if column in headers]
+        rows = _numbered(rows, columns) if ROW in types and ROW not in headers else rows.selectExpr(*columns)
+        mistyped = {column: stored[header] for column, header in headers.items() if stored[header] != types[column]}
+        return rows.withColumns({column: _converted(column, kind, types[column]) for column, kind in mistyped.items()})
 
     def raw(self, table: Table) -> DataFrame:
         """A raw table: ``row_original`` and its fields as text. Rows are numbered if the files do not do so."""
@@ -115,11 +116,15 @@ class InputFolder:
         return tuple(row.mail_domain for row in sorted(rows))
 
 
-def _convert_sql(header: str, stored: str, wanted: str) -> str:
-    column = "`" + header.replace("`", "``") + "`"
-    if stored == "string" and wanted in ("int", "bigint"):
-        column = f"try_cast({column} AS DECIMAL(38,6))"  # Spreadsheet exports write 150 as 150.0.
-    return column if stored == wanted else f"try_cast({column} AS {wanted})"
+def _converted(column: str, stored: str, wanted: str) -> Column:
+    """A column in its declared type; text that does not fit becomes null."""
+    if stored != "string":
+        return F.col(column).try_cast(wanted)
+    if wanted == "date":
+        return DateLayouts().parse(column)
+    if wanted == "double":
+        return to_double(column)
+    return F.col(column).try_cast("decimal(38,6)").try_cast(wanted)  # Spreadsheet exports write 150 as 150.0.
 
 
 def _numbered(scanned: DataFrame, columns: list[str]) -> DataFrame:
@@ -129,4 +134,5 @@ def _numbered(scanned: DataFrame, columns: list[str]) -> DataFrame:
     """
     origin = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _offset"]
     ticked = stage(scanned.selectExpr(*columns, *origin, "monotonically_increasing_id() AS _tick"), "unnumbered")
-    return number_across(ticked, ["_file", "_offset"], "_tick", ROW, FIRST_ROW)
+    numbered = number_across(ticked, ["_file", "_offset"], "_tick", ROW, FIRST_ROW)
+    return numbered.selectExpr(ROW, f"* EXCEPT ({ROW}, _file, _offset, _tick)")

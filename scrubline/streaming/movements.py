@@ -55,7 +55,8 @@ class QualityStream:
     """Defective bookings per warehouse and month, kept in the folder ``target``. Every arriving row counts."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self._journal = Journal(spark, target, {"counts": _add_up(["warehouse", "movement_ym"])})
+        # The table is small, so every batch stores it whole.
+        self._journal = Journal(spark, target, {"counts": _add_up(["warehouse", "movement_ym"])}, compact_every=1)
 
     def start(self, inbox: Inbox, aliases: DataFrame, inventory: DataFrame, purchases: DataFrame) -> StreamingQuery:
         """Start or resume. Bookings are checked against the ids in ``inventory`` and ``purchases``."""

@@ -55,3 +55,6 @@ def test_a_late_booking_restates_its_item_only(spark, tmp_path):
         ("A", date(2024, 3, 1), 12),
         ("A", None, 10),
     }
+    assert main(["current", "balances", "--source", str(tmp_path / "out"), "--target", str(tmp_path / "export")]) == 0
+    exported = pq.read_table(tmp_path / "export" / "balances.parquet")
+    assert sorted(exported["closing_balance"].to_pylist()) == [7, 10, 11, 12]

@@ -16,12 +16,12 @@ from scrubline.sources.inputs import InputFolder
 from scrubline.sources.journal import Journal
 from scrubline.sources.outputs import OutputFolder
 from scrubline.sources.storage import CHECKPOINT_SETTING, Location, scratch, short_lived_scratch
-from scrubline.sources.tables import ORDERS, PRODUCTS, ROW, SALES
+from scrubline.sources.tables import MOVEMENTS, ORDERS, PRODUCTS, ROW, SALES
 from tests.support import assert_same_rows, settings, tuples
 
 
 def test_csv_columns_are_found_by_name_and_stay_text(spark, tmp_path):
-    header = "remark,date," + ",".join(field for field in SALES.fields if field != "sale_date")
+    header = "remark,date," + ",".join(field for field in SALES.fields if field != "sale_date") + ",,,remark"
     content = f'\ufeff{header}\r\nx,1/2/24,007,,"a ""b""\nc\\"\r\ny,, 8 \r\n'
     (tmp_path / "till.csv").write_text(content, encoding="utf-8")
     raw = InputFolder(spark, str(tmp_path), {SALES.name: str(tmp_path / "till.csv")}).raw(SALES)
@@ -40,6 +40,15 @@ def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, as_if_large)
         assert tuples(raw, ROW, "product_id") == [(n + 2, str(n)) for n in range(2000)]
 
 
+def test_files_with_unlike_headers_are_refused(spark, tmp_path):
+    folder = tmp_path / f"{PRODUCTS.name}.csv"
+    folder.mkdir()
+    for name, header in [("a.csv", PRODUCTS.fields), ("b.csv", reversed(PRODUCTS.fields))]:
+        (folder / name).write_text(",".join(header) + "\n1,2,3,4,5,6,7\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        InputFolder(spark, str(tmp_path)).raw(PRODUCTS)
+
+
 def test_missing_tables_and_columns_are_all_named(spark, tmp_path):
     (tmp_path / f"{PRODUCTS.name}.csv").write_text("product_id,category,price_vnd,stock_qty,status\n")
     inputs = InputFolder(spark, str(tmp_path))
@@ -49,6 +58,14 @@ def test_missing_tables_and_columns_are_all_named(spark, tmp_path):
         inputs.raw(PRODUCTS)
 
 
+def test_clean_tables_from_a_spreadsheet_get_their_types_back(spark, tmp_path):
+    content = ",".join(MOVEMENTS.fields) + "\nM1,I,IN,2.50,2024-01-02,,,,\nM2,I,IN,NaN,45213,,,,\n"
+    (tmp_path / f"{MOVEMENTS.clean_name}.csv").write_text(content)
+    movements = InputFolder(spark, str(tmp_path)).clean(MOVEMENTS)
+    assert movements.dtypes == list(MOVEMENTS.clean_types.items())
+    assert tuples(movements, ROW, "quantity", "movement_date") == [(2, 2.5, date(2024, 1, 2)), (3, None, None)]
+
+
 def test_csv_export_loses_only_empty_strings(spark, tmp_path):
     texts = [" padded ", 'say "hi", twice', "a\r\nb", "a\rb", "\n", "\\", '\\"', "Đặng", "#", "x" * 100_000, None]
     records = [(n, text, date(1678, 1, 1), 10**18) for n, text in enumerate(texts)]

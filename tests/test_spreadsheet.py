@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from scrubline.cli import main
 from scrubline.sources.tables import CUSTOMERS, INVENTORY, MOVEMENTS, ORDERS, PRODUCTS, PURCHASES, SALES, SUPPLIERS
 from scrubline.spreadsheet.queries import spreadsheet_rules_clean
 from tests.support import tuples, write_tables
@@ -100,3 +101,11 @@ def test_the_sheet_logs_dates_and_its_summary_always_matches(outcome):
     summary = {row["item_id"]: row for row in pq.read_table(target / "inventory_reconciliation.parquet").to_pylist()}
     assert (summary["K2"]["opening_balance"], summary["K2"]["match_status"]) == (-1, "✅ Khớp")
     assert summary["K3"]["opening_balance"] == 0
+
+
+def test_links_to_empty_sheets_are_not_checked(spark, tmp_path):
+    booking = {"item_id": "nowhere", "movement_type": "in", "reference_po": "nothing"}
+    source = write_tables(tmp_path / "raw", {MOVEMENTS: [booking], INVENTORY: [], PURCHASES: []})
+    assert main(["spreadsheet", "stock_movements", "--source", source, "--target", str(tmp_path / "out")]) == 0
+    assert pq.read_table(tmp_path / "out" / "movements_clean.parquet").num_rows == 1
+    assert pq.read_table(tmp_path / "out" / "supply_chain_flags.parquet").num_rows == 0
