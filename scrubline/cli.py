@@ -27,6 +27,7 @@ from scrubline.streaming.movements import ItemFlowStream, QualityStream
 from scrubline.streaming.orders import OrderStream
 
 Query = Callable[[SparkSession, str], DataFrame]
+OptionGroup = Callable[[argparse.ArgumentParser], None]
 
 # The modules whose public functions take a session and a folder of raw tables.
 QUERY_MODULES = (
@@ -78,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("scrubline").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (ExpectationError, FileNotFoundError, UnfinishedStageError) as error:
+    except (ExpectationError, FileNotFoundError, UnfinishedStageError, ValueError) as error:
         print(f"scrubline: {error}", file=sys.stderr)
         return 1
     return 0
@@ -168,50 +169,66 @@ def _folders(options: argparse.Namespace) -> tuple[InputFolder, OutputFolder]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("--source", required=True, help="folder to read from")
-    reading.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the output tables")
-    reading.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-
-    job = argparse.ArgumentParser(add_help=False, parents=[reading])
-    job.add_argument("--target", required=True, help="folder for the outputs")
-    job.add_argument(
-        "--table", nargs=2, metavar=("NAME", "PATH"), action="append", default=[], help="a table that lies elsewhere"
-    )
-    job.add_argument("--single-line", action="store_true", help="CSV cells hold no line breaks, so files can be split")
-
-    validated = argparse.ArgumentParser(add_help=False, parents=[job])
-    validated.add_argument("--strict", action="store_true", help="write nothing if a post-condition fails")
-
-    result = argparse.ArgumentParser(add_help=False, parents=[reading])
-    result.add_argument("--target", help="folder to write the result to; without it, its first rows are shown")
-    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
-
     parser = argparse.ArgumentParser(prog="scrubline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[argparse.Namespace], None], *shared: argparse.ArgumentParser):
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
-        subparser.set_defaults(run=run)
+    def command(name: str, run: Callable[[argparse.Namespace], None], *groups: OptionGroup) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run, format="parquet")
+        for add_options in groups:
+            add_options(subparser)
         return subparser
 
-    command("clean", _clean, validated).add_argument("tables", nargs="+", choices=TABLE_GROUPS)
-    command("spreadsheet", _spreadsheet, job).add_argument("tables", nargs="+", choices=TABLE_GROUPS)
-    stages = command("stages", _stages, validated)
+    command("clean", _clean, _job_options, _format_option, _strict_option, _table_choice)
+    command("spreadsheet", _spreadsheet, _job_options, _format_option, _table_choice)
+    stages = command("stages", _stages, _job_options, _format_option, _strict_option)
     stages.add_argument("--stage", type=int, choices=range(1, len(tables.SUPPLY_CHAIN) + 1))
-    command("analyze", _analyze, job)
+    command("analyze", _analyze, _job_options, _format_option)
 
-    stream = command("stream", _stream, job)
+    stream = command("stream", _stream, _job_options)
     stream.add_argument("job", choices=["orders", "item_flow", "movement_quality"])
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--interval", help="such as '1 minute'; without it, take what is there and end")
     stream.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
 
-    merge = command("merge", _merge, job)
+    merge = command("merge", _merge, _job_options)
     merge.add_argument("job", choices=["purchases", "balances"])
     merge.add_argument("--delivery", required=True, help="a name under which the delivery is applied once")
 
-    command("current", _current, result).add_argument("name", choices=STORED_TABLES)
-    command("query", _query, result).add_argument("name", choices=named_queries(), metavar="NAME")
+    command("current", _current, _result_options).add_argument("name", choices=STORED_TABLES)
+    command("query", _query, _result_options).add_argument("name", choices=named_queries(), metavar="NAME")
     command("list", _list)
     return parser
+
+
+def _source_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="folder to read from")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+
+
+def _job_options(parser: argparse.ArgumentParser) -> None:
+    _source_options(parser)
+    parser.add_argument("--target", required=True, help="folder for the outputs")
+    parser.add_argument(
+        "--table", nargs=2, metavar=("NAME", "PATH"), action="append", default=[], help="a table that lies elsewhere"
+    )
+    parser.add_argument("--single-line", action="store_true", help="CSV cells hold no line breaks; split the files")
+
+
+def _result_options(parser: argparse.ArgumentParser) -> None:
+    _source_options(parser)
+    _format_option(parser)
+    parser.add_argument("--target", help="folder to write the result to; without it, its first rows are shown")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+
+def _format_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--format", choices=FILE_FORMATS, help="of the output tables (default: %(default)s)")
+
+
+def _strict_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="write nothing if a post-condition fails")
+
+
+def _table_choice(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("tables", nargs="+", choices=TABLE_GROUPS)

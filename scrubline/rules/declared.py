@@ -48,6 +48,8 @@ class Unique:
     columns: tuple[str, ...]
 
     def failures(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        if rows.columns[0] in self.columns:
+            return rows.groupBy("row_id", *self.columns).agg(F.expr("count(*) - 1 AS count")).where("count > 0")
         holders = rows.groupBy("row_id").count()
         keepers = rows.groupBy(*self.columns).agg(F.min("row_id").alias("row_id"))
         return holders.unionByName(keepers.selectExpr("row_id", "-1L AS count"))

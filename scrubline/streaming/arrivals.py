@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,16 @@ from scrubline.sources.tables import ROW, Table
 
 BACKFILL_BATCHES = 3
 
+# Unless the session says otherwise, state lies in RocksDB, as Spark's default store keeps all of it on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
+
 Changes = Mapping[str, DataFrame]
 
 
@@ -46,7 +57,8 @@ class Inbox:
         folder = scratch(spark, "inbox")
         raw.write.mode("append").option("maxRecordsPerFile", math.ceil(raw.count() / batches)).parquet(folder.uri)
         files = sum(name.endswith(".parquet") for name in folder.names())
-        return cls(table, folder.uri, max(files // batches, 1), state_partitions=spark.sparkContext.defaultParallelism)
+        files_per_batch = min(max(files // batches, 1), cls.files_per_batch)
+        return cls(table, folder.uri, files_per_batch, state_partitions=spark.sparkContext.defaultParallelism)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The arriving rows."""
@@ -68,9 +80,9 @@ def consume_distinct(
 ) -> StreamingQuery:
     """Like :func:`consume`, calling ``changes(rows, new_rows)``, where ``new_rows`` have never been seen before.
 
-    A repeat can arrive years later, so there is no watermark. The state is a digest and a count per distinct row;
-    for long histories, run with Spark's RocksDB state store. It is a streaming count rather than ``dropDuplicates``,
-    because copies then collapse before the shuffle and the dropped rows are still there to be logged.
+    A repeat can arrive years later, so there is no watermark. The state is a digest and a count per distinct row.
+    It is a streaming count rather than ``dropDuplicates``, because copies then collapse before the shuffle and the
+    dropped rows are still there to be logged.
     """
     fields = inbox.table.fields
     digest = fingerprint(fields).alias("digest")
@@ -102,17 +114,24 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(short_lived_scratch()(handle)).trigger(**trigger)
-    with _shuffle_partitions(journal.spark, inbox.state_partitions):
+    with _STARTING, _settings_for_start(journal.spark, inbox.state_partitions):
         return writer.option("checkpointLocation", (journal.root / "_progress").uri).start()
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def _settings_for_start(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to differ only for that moment."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or before)
+    wanted = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {name: spark.conf.get(name, None) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
