@@ -6,6 +6,7 @@ is how master tables reach a join here. So crowded keys are salted explicitly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,10 @@ from scrubline.operators.frames import shuffle_partitions
 from scrubline.sources.tables import ROW
 
 SAMPLE_FRACTION = 0.01
-# A key is crowded from about 2,000 rows on. Beyond the most frequent 1,000, none has over 0.1% of the rows.
-MIN_SAMPLED_ROWS = 20
+CROWDED_ROWS = 2000
+ROWS_PER_SALT = 500
+
+# Beyond this many of the most frequent keys, none can have more than 0.1% of the rows.
 MAX_CROWDED_KEYS = 1000
 
 _SALT = "_salt"
@@ -42,7 +45,7 @@ def even_join(
     if fits_broadcast(other):
         return rows.join(other, list(keys), how)  # Spark goes by the same estimate and broadcasts it.
     sample = (rows if census is None else census).select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    return salted_join(rows, other, keys, how, spread_by=spread_by, crowded=crowded_keys(sample, keys))
+    return salted_join(rows, other, keys, how, spread_by=spread_by, sample=sample)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -51,33 +54,34 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def crowded_keys(sample: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that are frequent in a sample of ``SAMPLE_FRACTION`` of the rows."""
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count().where(f"count >= {MIN_SAMPLED_ROWS}")
-    return [row.key for row in counts.orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)]
-
-
 def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    *,
-    spread_by: Sequence[str],
-    crowded: Sequence[int],
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str], sample: DataFrame
 ) -> DataFrame:
-    """A shuffle join that deals the ``rows`` of crowded keys over all partitions and copies their partners there.
+    """A shuffle join that deals the ``rows`` of crowded keys over many partitions and copies their partners there.
 
-    The salt is a hash of the row, not a random number, so a retried task deals its rows the same way.
+    The keys are judged by a ``sample`` of ``SAMPLE_FRACTION`` of the rows. The salt is a hash of the row, not a
+    random number, so a retried task deals its rows the same way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied partners more than once")
+    crowded = _salts_by_key_hash(sample, keys)
     if not crowded:
         return rows.join(other.hint("merge"), list(keys), how)
-    salts = shuffle_partitions(rows.sparkSession) * 4
     types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"try_cast({key} AS {types[key]})" for key in keys))
-    is_crowded = f"{key_hash} IN ({', '.join(f'{key}L' for key in crowded)})"
-    dealt = rows.withColumn(_SALT, F.expr(f"IF({is_crowded}, pmod(hash({', '.join(spread_by)}), {salts}), 0)"))
-    copied = other.withColumn(_SALT, F.expr(f"explode(sequence(0, IF({is_crowded}, {salts - 1}, 0)))"))
+    hashes = ", ".join(f"{value}L" for value in crowded)
+    entries = ", ".join(f"{value}L, {count}" for value, count in crowded.items())
+    salts = f"IF({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)"
+    dealt = rows.withColumn(_SALT, F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
+    copied = other.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts} - 1))"))
     return dealt.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def _salts_by_key_hash(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Salts in proportion to each crowded key's rows, so that copying partners never costs more than it saves."""
+    counts = sample.groupBy(F.xxhash64(*keys)).count().where(f"count >= {CROWDED_ROWS * SAMPLE_FRACTION}")
+    most = 4 * shuffle_partitions(sample.sparkSession)
+    return {
+        key_hash: min(math.ceil(count / SAMPLE_FRACTION / ROWS_PER_SALT), most)
+        for key_hash, count in counts.orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)
+    }

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from scrubline.functions.text import quoted_list
 from scrubline.operators.frames import shuffle_partitions
-from scrubline.operators.joins import SAMPLE_FRACTION, crowded_keys, salted_join
+from scrubline.operators.joins import SAMPLE_FRACTION, salted_join
 from scrubline.operators.kernels import common_subsequence, masked_hashes
 from scrubline.session import run_together
 from scrubline.sources.storage import stage
@@ -176,8 +176,7 @@ def _with_letter_counts(texts: DataFrame, words: int) -> DataFrame:
 
 def _bucket_pairs(shorter: DataFrame, longer: DataFrame, sample: DataFrame, budget: _Budget, words: int) -> DataFrame:
     """Join on ``bucket``, with crowded buckets spread over all tasks. Keep pairs of like lengths and letter counts."""
-    crowded = crowded_keys(sample, ["bucket"])
-    pairs = salted_join(shorter, _as_other(longer), ["bucket"], "inner", spread_by=["id"], crowded=crowded)
+    pairs = salted_join(shorter, _as_other(longer), ["bucket"], "inner", spread_by=["id"], sample=sample)
     ordered = "size < other_size OR (size = other_size AND id < other_id)"
     flipped = " + ".join(f"bit_count(counts_{n} ^ other_counts_{n})" for n in range(words))
     allowed = budget.pair_edits_sql("size", "other_size")

@@ -70,7 +70,7 @@ def test_salted_joins_equal_plain_joins_and_stay_even(spark, how):
 
 def test_salting_refuses_joins_that_it_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
-        salted_join(spark.range(1), spark.range(1), ["id"], "full", spread_by=["id"], crowded=[1])
+        salted_join(spark.range(1), spark.range(1), ["id"], "full", spread_by=["id"], sample=spark.range(1))
 
 
 def test_components_of_a_long_chain_a_hub_and_noise(spark):
