@@ -50,17 +50,15 @@ class DateLayouts:
         return F.when(changed, F.when(inferred, "DATE_FORMAT_INFERRED").otherwise("DATE_NORMALIZED"))
 
     def _rewrites(self) -> list[tuple[str, str]]:
-        rewrites = [
-            (_layout("-", self._year, "[0-9]{2}", "[0-9]{2}"), "$1-$2-$3"),
-            (_layout("/-", self._day, self._month, self._year), "$3-$2-$1"),
-        ]
+        """Patterns that exclude each other, commonest first, each with its year-month-day template."""
+        rewrites = [(_layout("/-", self._day, self._month, self._year), "$3-$2-$1")]
         if self.month_first:
             rewrites.append((self._month_first_pattern(), "$3-$1-$2"))
         if self.short_year_separators:
             for century, endings in _by_century(year for year in TWO_DIGIT_YEARS if year in self.years).items():
                 pattern = _layout(self.short_year_separators, self._day, self._month, endings)
                 rewrites.append((pattern, f"{century}$3-$2-$1"))
-        return rewrites
+        return [*rewrites, (_layout("-", self._year, "[0-9]{2}", "[0-9]{2}"), "$1-$2-$3")]
 
     def _month_first_pattern(self) -> str:
         # With a middle part of 12 or less, the day-first reading is a real date as well and has priority.

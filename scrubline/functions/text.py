@@ -47,7 +47,8 @@ def trim_to_null(cell: Cell) -> Column:
 
 def is_blank(cell: Cell) -> Column:
     """True for null, the empty string and white space; never null itself."""
-    return F.ifnull(F.rlike(cell, F.lit(rf"\A{SPACE}*+\z")), F.lit(True))
+    starts_visibly = as_column(cell).between("!", "~")  # Settles most cells without the pattern.
+    return F.ifnull(~starts_visibly & F.rlike(cell, F.lit(rf"\A{SPACE}*+\z")), F.lit(True))
 
 
 def lookup_key(cell: Cell) -> Column:

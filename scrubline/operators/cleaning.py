@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scrubline.flag_notes import FLAG_NOTES
 from scrubline.functions.text import quoted
 from scrubline.operators.dedupe import COPIES, drop_repeats, first_per_key
-from scrubline.operators.frames import union_all
+from scrubline.operators.frames import evaluated_once, union_all
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import ROW, Table
 
@@ -72,6 +72,13 @@ class Cleaning:
         expressions = {name: F.expr(value) if isinstance(value, str) else value for name, value in values.items()}
         return self.with_rows(self.rows.withColumns(expressions))
 
+    def new_section(self) -> Cleaning:
+        """Continue in a new method of Spark's generated code; the rows stay as they are.
+
+        The JVM does not compile methods of more than 8,000 bytes, which halves the speed of a plan with many rules.
+        """
+        return self.with_rows(evaluated_once(self.rows, "_section", F.lit(0)).drop("_section"))
+
     def mark(self, name: str, condition: str) -> Cleaning:
         """Add a never-null boolean column that stays available after :meth:`staged`."""
         return replace(self.set({name: f"({condition}) IS TRUE"}), markers=(*self.markers, name))
@@ -105,13 +112,11 @@ class Cleaning:
 
         A caller that does not need the whole clean table can name the ``columns`` to keep beside row number and id.
         """
-        outcome = self.rows.selectExpr(
-            *(self.table.clean_types if columns is None else [ROW, self.table.id, *columns]),
-            *self.markers,
-            f"{self.kept} AS _kept",
-            f"{_all_entries(self.log_entries, LOG_MEMBERS)} AS _log",
-            f"{_all_entries(self.flag_entries, FLAG_MEMBERS)} AS _flags",
-        )
+        # As with new_section, each of the two lists gets a generated method of its own.
+        logged = evaluated_once(self.rows, "_log", F.expr(_all_entries(self.log_entries, LOG_MEMBERS)))
+        flagged = evaluated_once(logged, "_flags", F.expr(_all_entries(self.flag_entries, FLAG_MEMBERS)))
+        columns = self.table.clean_types if columns is None else [ROW, self.table.id, *columns]
+        outcome = flagged.selectExpr(*columns, *self.markers, f"{self.kept} AS _kept", "_log", "_flags")
         rows = stage(outcome, self.table.name)
         return replace(self, rows=rows, kept="_kept", log_entries=("_log",), flag_entries=("_flags",))
 

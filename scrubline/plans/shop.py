@@ -67,6 +67,7 @@ def clean_orders(raw: DataFrame, remaining: DataFrame | None = None) -> Cleaning
         .apply(numbers.read_exact, *ORDERS.numbers)
         .set(quantity="bigint(quantity_read)")
         .apply(flag_unit_price)
+        .new_section()
         .apply(numbers.total, "total_amount", price="unit_price_vnd_read", quantity="quantity")
         .apply(numbers.whole_or_zero, "unit_price_vnd")
         .apply(numbers.zero_if_unreadable, "discount_pct")

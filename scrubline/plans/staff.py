@@ -45,6 +45,7 @@ def repair_records(
         .apply(text.category, "education", aliases, "EDU_NORMALIZED")
         .apply(text.person_name, "full_name")
         .apply(contacts.email, "email", mail_domains)
+        .new_section()
         .apply(numbers.read, "birth_year", "age", "leave_days")
         .set(birth_year="bigint(birth_year_read)")
         .apply(_age, year)

@@ -19,7 +19,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # A whole cleaning plan compiles to one method, and the JVM only interprets methods above this size.
+    # The JVM only interprets generated methods above this size; Spark does better without them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One job generates several hundred classes, more than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from scrubline.cli import named_queries
+from scrubline.operators import cleaning
 from scrubline.operators.joins import fits_broadcast
+from scrubline.plans.catalog import linked_plan
 from scrubline.plans.shop import clean_orders
 from scrubline.sources.inputs import InputFolder
-from scrubline.sources.tables import INVENTORY, ORDERS
+from scrubline.sources.tables import ALL_TABLES, INVENTORY, ORDERS
 from scrubline.streaming.arrivals import Inbox
 from tests.support import settings, tuples, write_tables
 
@@ -39,6 +41,14 @@ def test_the_orphan_census_reads_key_columns_only(plan_of):
     assert all("," not in columns for columns in re.findall("ReadSchema: struct<(.*)>", plan_of("orphan_census")))
 
 
+@pytest.mark.parametrize("table", ALL_TABLES, ids=lambda table: table.name)
+def test_generated_methods_are_small_enough_to_be_compiled(spark, data_dir, capsys, monkeypatch, table):
+    monkeypatch.setattr(cleaning, "stage", lambda rows, purpose: rows)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        linked_plan(InputFolder(spark, str(data_dir / "sf0.001")), table).staged().rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_broadcasts_follow_the_size_limit(spark, data_dir):
     items = InputFolder(spark, str(data_dir / "sf0.001")).raw(INVENTORY)
     assert fits_broadcast(items)
