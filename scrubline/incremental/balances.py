@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,19 +55,18 @@ class DailyBalances:
 
     def apply(self, delivery_id: str, raw: DataFrame, books: Books) -> bool:
         """Merge a delivery of stock movements unless it has been."""
-        return apply_delivery(self._journal, delivery_id, MOVEMENTS, raw, lambda rows: self._restate(rows, books))
+        return apply_delivery(self._journal, delivery_id, MOVEMENTS, raw, partial(self._restate, books))
 
     def balances(self) -> DataFrame:
         """The balances as of the last delivery. Undated bookings shift them but have no day of their own."""
         dated = self._journal.read("days").where("movement_date IS NOT NULL")
         return dated.selectExpr(*_DAY, "movement_rows", "double(net_qty) AS net_qty", "closing_balance")
 
-    def _restate(self, new_rows: DataFrame, books: Books) -> Mapping[str, DataFrame]:
+    def _restate(self, books: Books, new_rows: DataFrame, delivery_no: int) -> Mapping[str, DataFrame]:
         work = clean_movements(new_rows, books.aliases, remaining=new_rows)
         bookings = work.apply(check_link, MOVEMENT_PURCHASE, books.purchases).rows.selectExpr(
             *_DAY, "1L AS movement_rows", f"{summable_sql(SIGNED_QUANTITY)} AS net_qty"
         )
-        delivery_no = len(self._journal.applied())
         if delivery_no:
             history = self._journal.read("days").join(new_rows.select("item_id").distinct(), "item_id", "left_semi")
             bookings = bookings.unionByName(history.select(*bookings.columns))

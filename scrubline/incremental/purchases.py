@@ -26,19 +26,21 @@ class LatestPurchases:
 
     def orders(self) -> DataFrame:
         """Each order's latest version, and how many versions it has had."""
-        return self._journal.read("orders")
+        return self._journal.read("orders").drop("delivery_no")
 
     def quarantine(self) -> DataFrame:
         """The raw rows that could not be merged because they have no ``po_id``."""
         return self._journal.read("quarantine")
 
 
-def _changes(new_rows: DataFrame) -> Mapping[str, DataFrame]:
+def _changes(new_rows: DataFrame, delivery_no: int) -> Mapping[str, DataFrame]:
     clean = clean_purchases(new_rows, remaining=new_rows).clean()
-    versions = clean.where("po_id IS NOT NULL").selectExpr("*", "1L AS versions")
+    versions = clean.where("po_id IS NOT NULL").selectExpr("*", f"{delivery_no} AS delivery_no", "1L AS versions")
     return {"orders": _latest_versions(versions), "quarantine": new_rows.where("po_id IS NULL").drop(COPIES)}
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
-    latest = F.expr(f"max_by(struct({', '.join(PURCHASES.clean_types)}), {ROW}) AS latest")
+    """The delivery decides before the row number, which starts afresh in deliveries that come as CSV."""
+    content = ", ".join([*PURCHASES.clean_types, "delivery_no"])
+    latest = F.expr(f"max_by(struct({content}), struct(delivery_no, {ROW})) AS latest")
     return versions.groupBy("po_id").agg(latest, F.expr("sum(versions) AS versions")).select("latest.*", "versions")

@@ -34,7 +34,7 @@ Changes = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files with the raw columns of ``table`` arrive, and how to consume it.
+    """A folder in which Parquet files with ``row_original`` and the fields of ``table`` arrive, and how to consume it.
 
     Attributes:
         files_per_batch: bounds the size of a batch.

@@ -35,6 +35,13 @@ def test_upsert_survives_repeats_and_an_interrupted_merge(spark, tmp_path, monke
     assert tuples(table.quarantine(), ROW) == [(2,)]
 
 
+def test_a_later_delivery_wins_even_if_its_rows_are_numbered_afresh(spark, tmp_path):
+    table = LatestPurchases(spark, str(tmp_path))
+    table.apply("monday", raw_table(spark, PURCHASES, {"po_id": "P", "status": "pending", ROW: 50}))
+    table.apply("tuesday", raw_table(spark, PURCHASES, {"po_id": "P", "status": "received", ROW: 2}))
+    assert tuples(table.orders(), "status", "versions") == [("received", 2)]
+
+
 def test_a_late_booking_restates_its_item_only(spark, tmp_path):
     def merge(name: str, *bookings: tuple[str, str, str]) -> None:
         movements = [
