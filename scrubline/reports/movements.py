@@ -58,7 +58,7 @@ def return_rates(movements: DataFrame, inventory: DataFrame) -> DataFrame:
     categories = by_item.join(item_categories(inventory), "item_id").groupBy("category")
     totals = categories.agg(F.expr("sum(in_qty) AS received"), F.expr("sum(return_qty) AS returned"))
     # Quantities have twelve decimal places; scaled by these factors they are whole and their ratio is a percentage.
-    rate = rounded_ratio_sql("returned * 1e14BD", "received * 1e12BD", 1)
+    rate = rounded_ratio_sql("try_multiply(returned, 1e14BD)", "try_multiply(received, 1e12BD)", 1)
     return totals.selectExpr(
         "category", "double(received) AS in_qty", "double(returned) AS return_qty", f"{rate} AS return_pct"
     )
