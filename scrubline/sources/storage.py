@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -113,18 +112,23 @@ def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None) ->
     Unlike a cache, the copy survives lost executors, cuts the lineage, can be read column by column and has a
     known size, from which later joins choose their strategy.
     """
-    spark = reader or rows.sparkSession
+    return _stored(rows, scratch(reader or rows.sparkSession, purpose))
+
+
+def stage_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`stage`, for a computation that stages tables of its own. Those go once its result is stored."""
     folder = scratch(spark, purpose)
+    with short_lived_scratch():
+        return _stored(compute(), folder)
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
     # Without dictionaries the copy is quicker to write, and its size says more about the rows' size in memory.
     rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 def _checkpoint_root(spark: SparkSession) -> Location:
+    """The session's checkpoint folder. Where none is set, the warehouse is the one place known to be shared."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scrubline-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return Location(spark, root)
+    return Location(spark, root) if root else Location(spark, spark.conf.get("spark.sql.warehouse.dir")) / "scratch"
