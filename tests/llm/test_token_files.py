@@ -36,9 +36,10 @@ def test_each_order_contributes_to_the_compression():
     def bits_per_id(ids):
         return 8 * len(encode_block(np.array(ids))) / len(ids)
 
+    # A shift register of full period: every pair of ids occurs, and decides the next id.
     by_two = [1, 2]
     for _ in range(200_000):
-        by_two.append((by_two[-1] + 3 * by_two[-2]) % 61)
+        by_two.append((-by_two[-1] - 2 * by_two[-2]) % 61)
     assert bits_per_id(CHANCE.choice(4, 200_000, p=[0.5, 0.25, 0.125, 0.125]) * 9999) < 1.75 * 1.15
     assert bits_per_id(np.tile(CHANCE.permutation(1009), 200)) < 0.7
     assert bits_per_id(by_two) < 0.7 < 5.8 < bits_per_id(CHANCE.permutation(by_two))
