@@ -11,6 +11,7 @@ Tables are addressed by nibble, so that one lookup yields four bits. Arrays have
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,11 +66,18 @@ class Contexts:
         """Gates, predictors, bits of a nibble."""
         return 2 * (len(self.orders) + 1), len(self.orders), 4
 
-    def hasher(self):
+    def hasher(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from grams to the contexts of their last byte: a slot followed by 16 check bits."""
         masks = np.array([[[256 ** (order + 1) - hidden] for hidden in (256, 16)] for order in self.orders], np.uint64)
-        factors = scramble(masks) | np.uint64(1)
-        return lambda grams: (((grams | np.uint64(1)) & (masks | np.uint64(1))) * factors >> 48 - self.slot_bits).view(np.int64)
+        factors = scramble(masks) | 1
+
+        def contexts(grams: np.ndarray) -> np.ndarray:
+            hashes = (grams | 1) & (masks | 1)  # The lowest bit is set so that no context hashes to 0.
+            hashes *= factors
+            hashes >>= 48 - self.slot_bits
+            return hashes.view(np.int64)
+
+        return contexts
 
 
 def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

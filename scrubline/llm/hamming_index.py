@@ -10,6 +10,7 @@ A frame of *members* has ``bucket``, ``slot`` and ``node``.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,9 @@ def bucket_members(signatures: DataFrame, layout: Layout) -> DataFrame:
 
     entries = map_batches(signatures, keys, "key bigint, node bigint")
     ranges = entries.repartitionByRange("key", "node").sortWithinPartitions("key")
-    shared = map_batches(ranges, lambda batches: map(_shared, batches), "bucket bigint, slot int, node bigint, size int")
-    members = shared.repartition("node").groupBy("node", "bucket").agg(F.min("slot").alias("slot"), F.sum("size").alias("met"))
+    shared = map_batches(ranges, partial(map, _shared), "bucket bigint, slot int, node bigint, size int")
+    by_bucket = shared.repartition("node").groupBy("node", "bucket")
+    members = by_bucket.agg(F.min("slot").alias("slot"), F.sum("size").alias("met"))
     return stage(members.selectExpr("* EXCEPT (met)", "sum(met) OVER (PARTITION BY node) AS centrality"), "members")
 
 

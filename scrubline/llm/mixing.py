@@ -32,7 +32,8 @@ def measure(docs: DataFrame) -> DataFrame:
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources in code point order, null last, take the weights of ``cycle`` in turn."""
     ranked = with_rank(sizes.select("source").distinct(), [], [F.asc_nulls_last("source")], "place")
-    return ranked.select("source", F.get(F.lit(list(cycle)), ((F.col("place") - 1) % len(cycle)).cast("int")).alias("weight"))
+    turn = F.expr(f"int((place - 1) % {len(cycle)})")
+    return ranked.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
 def repetition_rates(
@@ -101,7 +102,8 @@ def _words_per_weight(sources: DataFrame, budget: float, max_repeats: float) ->
     """
     (words,) = sources.agg(F.sum("source_size")).first()
     order = [F.col("source_size") / F.col("weight"), "source"]
-    sums = running_totals(slice_by_range(sources.where("weight > 0"), [], order), {"sizes": "source_size", "weights": "weight"})
+    weighted = slice_by_range(sources.where("weight > 0"), [], order)
+    sums = running_totals(weighted, {"sizes": "source_size", "weights": "weight"})
     unspent = float(budget * (words or 0)) - float(max_repeats) * F.expr("sizes - source_size")
     (level,) = sums.agg(F.max(unspent / F.expr("weights_total - weights + weight"))).first()
     return level or 0.0

@@ -47,7 +47,8 @@ def near_duplicate_groups(
         group by itself. Long texts are read whole. Rows are grouped by their text, whether their id is repeated or
         null; null ids come last. Other columns are not read, and an empty table gives no rows.
     """
-    search = _Search(shingle, Fraction(similarity).limit_denominator(10_000), layout or Layout.for_similarity(similarity))
+    ratio = Fraction(similarity).limit_denominator(10_000)
+    search = _Search(shingle, ratio, layout or Layout.for_similarity(similarity))
     return stage_result(docs.sparkSession, "groups", partial(search.groups, keyed_texts(docs)))
 
 
@@ -150,7 +151,8 @@ class _Search:
         common = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS common")).where("common")
         shared = even_join(shingles, common, ["shingle"], "left_semi", spread_by=["node"]).groupBy("node").count()
 
-        sized = stage(crowd.join(sketches.selectExpr("node", "sketch.size AS own"), "node").join(shared, "node"), "crowd")
+        figures = sketches.selectExpr("node", "sketch.size AS own").join(shared, "node")
+        sized = stage(crowd.join(figures, "node"), "crowd")
         smallest = sized.groupBy("bucket").agg(F.min("own").alias("smallest"))
         sizes = F.col("own") + F.greatest("smallest", "count")
         hopeful = even_join(sized, smallest, ["bucket"], "inner", spread_by=["node"])

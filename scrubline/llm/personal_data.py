@@ -46,14 +46,13 @@ _IDENTIFIER = re.compile(
     ) (?![\w@])""",
     re.VERBOSE,
 )
-_DATE_OR_QUANTITY = re.compile(r"\d{4}-\d\d-\d\d.*|\d\d?[.-]\d\d?[.-]\d{2,4}|\d+\.\d+|\d\d?(:\d\d)+\w*|\d{1,4}-?[^\W\d]+")
+_DATE_OR_QUANTITY = re.compile(
+    r"\d{4}-\d\d-\d\d.* | \d\d?[.-]\d\d?[.-]\d{2,4} | \d\d?(:\d\d)+\w* | \d+\.\d+ | \d{1,4}-?[^\W\d]+", re.VERBOSE
+)
 
-_MENTIONS = f"""
-    base_spans {SPANS},
-    mentions array<struct<
-        start: bigint, end: bigint, seed_kind: string, value: string, patterns: array<struct<key: bigint, words: string>>
-    >>
-"""
+_PATTERN = "struct<key: bigint, words: string>"
+_MENTION = f"struct<start: bigint, end: bigint, seed_kind: string, value: string, patterns: array<{_PATTERN}>>"
+_SCANNED = f"base_spans {SPANS}, mentions array<{_MENTION}>"
 
 
 @dataclass(frozen=True)
@@ -108,7 +107,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     with a repeated one. Identifiers count once however often they are copied. Other columns are not read, and an
     empty table gives two empty tables.
     """
-    scan = per_text(lambda texts: zip(*map(_mentions, texts.to_pylist())), _MENTIONS, F.col("text"))
+    scan = per_text(lambda texts: zip(*map(_mentions, texts.to_pylist())), _SCANNED, F.col("text"))
     scanned = with_fields(keyed_texts(docs), scan).drop("text")
     scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()), "mentions")
     mentions = scanned.select("row", F.inline("mentions"))
@@ -130,7 +129,8 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> Dat
     patterns = stage(patterns.where(F.col("degree") >= settings.min_support), "patterns")
     specific = F.col("mentions") >= settings.min_specificity * F.coalesce("occurrences", F.lit(0))
     patterns = patterns.join(_occurrences(docs, patterns), "key", "left").where(specific).select("key", "degree")
-    return stage(even_join(edges.drop("count"), stage(patterns, "patterns"), ["key"], "inner", spread_by=["value"]), "graph")
+    graph = even_join(edges.drop("count"), stage(patterns, "patterns"), ["key"], "inner", spread_by=["value"])
+    return stage(graph, "graph")
 
 
 def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -185,13 +185,16 @@ def _mentions(text: str) -> tuple[list[Span], list[tuple]]:
         for match in _IDENTIFIER.finditer(text)
         if covered.find(1, *match.span()) < 0 and not _DATE_OR_QUANTITY.fullmatch(match[0])
     ]
-    return seeds, [(start, end, kind, text[start:end].lower(), _patterns(text, start)) for kind, start, end in seeds + others]
+    return seeds, [
+        (start, end, kind, text[start:end].lower(), _patterns(text, start)) for kind, start, end in seeds + others
+    ]
 
 
 def _patterns(text: str, start: int) -> list[tuple[int, bytes]]:
     words = text[max(start - 100, 0) : start].encode().translate(BARE_WORDS).split()
     phrases = [words[-size:] for size in PATTERN_WORDS if size <= len(words)]
-    return [(window_hashes(hash_all(phrase), len(phrase)).view(np.int64).item(), b" ".join(phrase)) for phrase in phrases]
+    keys = (window_hashes(hash_all(phrase), len(phrase)).view(np.int64).item() for phrase in phrases)
+    return list(zip(keys, map(b" ".join, phrases)))
 
 
 def _seeds(text: str) -> Iterator[Span]:

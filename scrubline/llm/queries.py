@@ -116,7 +116,8 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Per page, its host and path, and the one of the ``URL_RULES`` that decides it. Unlisted pages are allowed."""
     entries = [F.struct(*map(F.lit, rule)) for rule in URL_RULES]
     rules = spark.tvf.inline(F.array(*entries)).toDF("verdict", "host", "path")
-    return judge_urls(InputFolder(spark, source).scan("pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+    pages = InputFolder(spark, source).scan("pages")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
 def token_index(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

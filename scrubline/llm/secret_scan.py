@@ -19,9 +19,11 @@ from scrubline.llm.columns import let, text_of, with_fields
 from scrubline.llm.spans import SPANS, Span
 from scrubline.llm.tasks import Columns, per_text
 
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+
 # By kind: an expression, the group of it that is measured, and the least length of that group.
 SHAPES = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 2, 8),
+    "assign": (re.compile(_ASSIGNMENT, re.ASCII | re.IGNORECASE), 2, 8),
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile("[0-9a-f]{32,}"), 0, 32),
 }
@@ -41,10 +43,9 @@ PLACEHOLDERS = (
     r"|false|undefined|required|optional|(os|process|self|this|env|config|settings)\.[\w.]+|[~.]*/.*|https?://[^@]*"
 )
 
-_LEXED = f"""
-    base_spans {SPANS},
-    literals array<struct<start: bigint, value: string, quoted: boolean, targets: array<struct<name: string, length: bigint>>>>
-"""
+_TARGET = "struct<name: string, length: bigint>"
+_LITERAL = f"struct<start: bigint, value: string, quoted: boolean, targets: array<{_TARGET}>>"
+_LEXED = f"base_spans {SPANS}, literals array<{_LITERAL}>"
 
 
 def find_secrets(docs: DataFrame, names: Mapping[str, float] = SENSITIVE_NAMES, min_score: float = 0.5) -> DataFrame:
@@ -76,21 +77,21 @@ def find_secrets(docs: DataFrame, names: Mapping[str, float] = SENSITIVE_NAMES,
             F.when(best["weight"] > 0, best["weight"] * _plausibility(literal)).alias("score"),
         )
 
-    def report(lexed: Column) -> Column:
-        def is_new(literal: Column) -> Column:
-            return ~F.exists(base, lambda span: (span["start"] <= literal["start"]) & (literal["end"] <= span["end"]))
-
-        def as_span(literal: Column) -> Column:
-            return F.struct(F.lit("literal").alias("kind"), literal["start"].alias("start"), literal["end"].alias("end"))
-
-        base = lexed["base_spans"]
-        return lexed.withField("added_spans", F.transform(F.filter(lexed["literals"], is_new), as_span))
-
     def score_all(lexed: Column) -> Column:
         literals = F.transform(lexed["literals"], scored)
         return lexed.withField("literals", F.filter(literals, lambda literal: literal["score"] >= min_score))
 
-    return with_fields(docs, let(let(per_text(_lex, _LEXED, text_of()), score_all), report))
+    return with_fields(docs, let(let(per_text(_lex, _LEXED, text_of()), score_all), _with_added_spans))
+
+
+def _with_added_spans(found: Column) -> Column:
+    def as_span(literal: Column) -> Column:
+        return F.struct(F.lit("literal").alias("kind"), literal["start"].alias("start"), literal["end"].alias("end"))
+
+    def is_new(span: Column) -> Column:
+        return F.forall(found["base_spans"], lambda base: (span["start"] < base["start"]) | (base["end"] < span["end"]))
+
+    return found.withField("added_spans", F.filter(F.transform(found["literals"], as_span), is_new))
 
 
 def _weight(name: Column, names: Mapping[str, float]) -> Column:

@@ -79,10 +79,7 @@ class Layout:
         def sketch(texts: pa.Array) -> Columns:
             shingles, sizes = shingle_sets(texts, shingle)
             fingerprints = [xxhash.xxh3_128_digest(one) for one in np.split(shingles, np.cumsum(sizes)[:-1])]
-            flipped = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + (shingles.view(np.int64) & PARITY_BITS - 1)
-            parity = np.zeros(len(sizes) * PARITY_BITS // 64, np.int64)
-            np.bitwise_xor.at(parity, flipped >> 6, 1 << (flipped & 63))
-            return sizes, fingerprints, _lists(self._signatures(shingles, sizes)), _lists(parity.reshape(len(sizes), -1))
+            return sizes, fingerprints, _lists(self._signatures(shingles, sizes)), _lists(_parities(shingles, sizes))
 
         return per_text(sketch, _SKETCH, text)
 
@@ -135,5 +132,12 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[new], run_sums(new, counts)
 
 
+def _parities(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    flipped = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + (shingles.view(np.int64) & PARITY_BITS - 1)
+    words = np.zeros(len(sizes) * PARITY_BITS // 64, np.int64)
+    np.bitwise_xor.at(words, flipped >> 6, 1 << (flipped & 63))
+    return words.reshape(len(sizes), -1)
+
+
 def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())

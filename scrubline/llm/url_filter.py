@@ -94,7 +94,7 @@ def _possible_rules(address: Column, rules: DataFrame) -> Column:
     """
     shapes = rules.selectExpr(r"collect_set(size(split(host, '\\.')))", "collect_set(length(path))").first()
     label_counts, path_lengths = (F.lit(sorted(values)).cast("array<int>") for values in shapes)
-    hosts = F.transform(label_counts, lambda labels: F.call_function("substring_index", address["host"], F.lit("."), -labels))
+    hosts = F.transform(label_counts, lambda n: F.call_function("substring_index", address["host"], F.lit("."), -n))
     paths = F.array_distinct(F.transform(path_lengths, lambda length: F.left(address["path"], length)))
 
     def both_verdicts(host: Column, path: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 SYLLABLES = ("ka", "lo", "mi", "ren", "sto", "vu", "é", "ñi", "pa", "dor", "ße", "tin")
 
 # Nulls, empty texts, odd white space and characters outside the basic plane.
-ODD_TEXTS = (None, "", " ", "\n\n", "\t\x0b\x0c\r", "x", "A\u00a0B\u2003C\x1cD\x85E", "İ É K 𝒜😀 \x00 z", " one  Two\r\n")
+ODD_TEXTS = (None, "", " ", "\n\n", "\t\x0b\x0c\r", "x", "A\xa0B\u2003C\x1cD\x85E", "İÉ 𝒜😀 \x00", " one  Two\r\n")
 
 
 def prose(seed: int, words: int) -> str:

@@ -29,8 +29,8 @@ def brute_force(text, items, window):
 @pytest.mark.parametrize(("window", "max_bytes"), [(10, 1 << 20), (7, 500)])
 def test_findings_equal_a_brute_force_search(spark, window, max_bytes):
     pieces = ["a ", "A, ", "é\n", "é_", "a-"]
-    items = [*enumerate(text for text in noise(1, pieces, 40, 25) if len(text) > 10), (77, None), (78, "?!"), (None, "x")]
-    items += [items[0], (100, items[1][1]), (101, "two")]
+    items = list(enumerate(text for text in noise(1, pieces, 40, 25) if len(text) > 10))
+    items += [items[0], (100, items[1][1]), (101, "two"), (77, None), (78, "?!"), (None, "x")]
     texts = [*ODD_TEXTS, *noise(2, [*pieces, "a"], 300, 60)]
     docs = frame(spark, enumerate(texts))
     found = find_contamination(docs, frame(spark, items, ITEM), window=window, max_bytes=max_bytes)

@@ -54,7 +54,8 @@ def test_the_mix_holds_the_counted_copies_however_it_is_partitioned(spark, as_if
     rows += [(None, "no id", "b"), (1, "text 1", "hot"), (-1, "long " * 20_000, "b"), (-2, "no weight", "c")]
     docs = with_clashes(frame(spark, rows, COLUMNS), "plan", "key", "row", "size", "rate", "_salt")
     sizes = mixing.measure(docs)
-    weights = spark.createDataFrame([("hot", 1), (None, 1), ("b", 1), ("b", 1), ("absent", 5)], "source string, weight int")
+    listed = [("hot", 1), (None, 1), ("b", 1), ("b", 1), ("absent", 5)]
+    weights = spark.createDataFrame(listed, "source string, weight int")
     rates = mixing.repetition_rates(sizes, weights, budget=1.0, max_repeats=3)
     assert tuples(rates, "source", "target") == [
         (None, 6000.0),
@@ -64,8 +65,8 @@ def test_the_mix_holds_the_counted_copies_however_it_is_partitioned(spark, as_if
     ]
     mixed = mixing.mix(docs.repartition(5, "text"), rates)
     assert mixed.columns == docs.columns
-    counted = [doc_id for doc_id, copies in tuples(mixing.count_copies(sizes, rates), "doc_id", "copies") for _ in range(copies)]
-    assert [doc_id for (doc_id,) in tuples(mixed, "doc_id")] == counted
+    counted = tuples(mixing.count_copies(sizes, rates), "doc_id", "copies")
+    assert tuples(mixed, "doc_id") == [(doc_id,) for doc_id, copies in counted for _ in range(copies)]
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark):

@@ -57,7 +57,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 def test_tiles_of_crowded_buckets_find_every_link_on_their_own(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(hamming_index, "TILE", 16)
     monkeypatch.setattr(near_dedup, "CROWDED", 5)
-    monkeypatch.setattr(near_dedup, "star_pairs", lambda members: hamming_index.star_pairs(members).where("left % 4 = 0"))
+    monkeypatch.setattr(near_dedup, "star_pairs", lambda rows: hamming_index.star_pairs(rows).where("left % 4 = 0"))
     texts = varied_corpus()
     found = near_duplicate_groups(frame(spark, enumerate(texts)), shingle=3, similarity=0.85)
     assert tuples(found, "doc_id", "n_shingles", "component_id") == brute_force(texts, 3, 85)

@@ -54,8 +54,8 @@ def test_patterns_discover_identifiers_and_these_further_patterns(spark, as_if_l
     docs = frame(spark, enumerate(texts + clean))
 
     def discovered(found):
-        rows = found.documents.collect()
-        return sorted((span.kind, (texts + clean)[row.doc_id][span.start : span.end]) for row in rows for span in row.added_spans)
+        spans = found.documents.selectExpr("doc_id", "inline(added_spans)").collect()
+        return sorted((kind, (texts + clean)[doc_id][start:end]) for doc_id, kind, start, end in spans)
 
     first = sorted(("phone", number) for number in local * 2)
     assert discovered(find_personal_data(docs, Bootstrapping(iterations=1))) == first

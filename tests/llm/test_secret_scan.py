@@ -66,7 +66,8 @@ def test_literals_are_scored_by_the_names_that_they_reach(spark):
 def test_long_repeated_and_null_rows_with_clashing_columns(spark):
     doubling = 'a = "ha"\n' + "a = a + a\n" * 20_000 + 's += "x"\n' * 20_000 + "z" * 500_000 + ' = "' + "\\" * 99_999
     rows = [(1, 'k = "p@ss word"; pwd = k'), (1, 'k = "p@ss word"; pwd = k'), (None, None), (2, "token = abcd1234")]
-    docs = with_clashes(frame(spark, [*rows, (3, f'{doubling}\npin_code = 1\nsecret = "the end!"')]), "literals", "fields")
+    rows.append((3, f'{doubling}\npin_code = 1\nsecret = "the end!"'))
+    docs = with_clashes(frame(spark, rows), "literals", "fields")
     found = find_secrets(docs).selectExpr("doc_id", "literals.target", "size(base_spans)", "size(added_spans)")
     assert tuples(found) == [(None, [], 0, 0), *[(1, ["pwd"], 0, 1)] * 2, (2, ["token"], 1, 0), (3, ["secret"], 0, 1)]
     assert find_secrets(frame(spark, [])).count() == 0

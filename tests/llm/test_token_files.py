@@ -22,7 +22,7 @@ SEQUENCES = {
     "constant": [3] * 100_000,
     "uniform": CHANCE.integers(200_000, size=300_001),
     "skewed": CHANCE.zipf(1.3, 1_200_000) % 50_000,
-    "surprises": np.where(CHANCE.random(400_000) < 0.001, CHANCE.integers(60_000, size=400_000), np.arange(400_000) % 7),
+    "surprises": np.arange(400_000) % 7 + (CHANCE.random(400_000) < 0.001) * CHANCE.integers(60_000, size=400_000),
     **{f"short {size}": CHANCE.integers(5, size=size) for size in (2, 255, 256, 513)},
 }
 
@@ -58,7 +58,8 @@ def test_any_damage_to_a_block_is_noticed():
 def test_remembered_pieces_give_the_ids_of_the_library(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_MEMORY_BYTES", 200_000)
     pieces = [*" \n\t\r.,'s1\x1c\x85\u00a0\u1680\u2003\u2028\u3000à…語😀", "  ", " the", "ll", "word", "<|endoftext|>"]
-    library, encoder = Tokenizer.from_file(str(tokenizer_file(name))), tokenizing.Encoder(tokenizer_file(name).read_text())
+    definition = tokenizer_file(name).read_text(encoding="utf-8")
+    library, encoder = Tokenizer.from_str(definition), tokenizing.Encoder(definition)
     for texts in ([""], ["", "a", ""], ["a"], *(noise(seed, pieces, 1000, 25) for seed in range(6))):
         ids, counts = encoder.encode(pa.array(texts))
         expected = [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
