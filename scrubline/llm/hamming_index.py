@@ -76,11 +76,30 @@ def open_members(members: DataFrame) -> DataFrame:
     return stage(even_join(members, buckets.where("outsiders > 0"), ["bucket"], "inner", spread_by=["node"]), "open")
 
 
+def unite_overlapping(members: DataFrame) -> DataFrame:
+    """Make one bucket of all :func:`open_members` with the same ``main``, wherever that saves comparisons.
+
+    A large group of near copies and the documents just too far from it fill a bucket for every key, each with nearly
+    the same members.
+    """
+    nodes = stage(members.groupBy("main", "node", "component").agg(F.sum("outsiders").alias("meetings")), "united")
+    unions = nodes.groupBy("main").agg(
+        F.count("*").alias("size"),
+        F.expr("count_if(component <> main) AS outsiders"),
+        F.expr("sum(double(meetings)) AS apart"),
+    )
+    unions = stage(unions.where("double(size) * outsiders < apart"), "unions")
+    united = even_join(nodes, unions, ["main"], "inner", spread_by=["node"])
+    united = united.withColumns({"bucket": F.xxhash64("main"), "slot": F.lit(0)}).select(*members.columns)
+    return even_join(members, unions, ["main"], "left_anti", spread_by=["node"]).unionByName(united)
+
+
 def crossing_pairs(members: DataFrame, layout: Layout, close: Callable[[Column, Column], Column]) -> DataFrame:
-    """The ``left`` and ``right`` nodes of different components that share a bucket and are ``close``, each pair once.
+    """The ``left`` and ``right`` nodes of different components that share a bucket and are ``close``.
 
     ``members`` are :func:`open_members` with a struct ``sketch``. A bucket's outsiders and all its members are each
-    dealt into blocks of about ``TILE``, and a task sees one block of either at a time.
+    dealt into blocks of about ``TILE``, and a task sees one block of either at a time. A pair is passed over in all
+    buckets after that of its first key.
     """
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -99,7 +118,7 @@ def crossing_pairs(members: DataFrame, layout: Layout, close: Callable[[Column,
         .where("a.component <> b.component AND (b.component = b.main OR a.node < b.node)")
         .where(close(one, other) & ~layout.share_earlier_key(one["signature"], other["signature"], F.col("a.slot")))
     )
-    return pairs.selectExpr("a.node AS left", "b.node AS right")
+    return pairs.selectExpr("least(a.node, b.node) AS left", "greatest(a.node, b.node) AS right").distinct()
 
 
 def _shared(batch: pa.RecordBatch) -> Columns:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.columns import document_key, keyed_texts, select_by, spare_name, with_fields
-from scrubline.llm.hamming_index import bucket_members, crossing_pairs, open_members, star_pairs
+from scrubline.llm.hamming_index import bucket_members, crossing_pairs, open_members, star_pairs, unite_overlapping
 from scrubline.llm.signatures import Layout, shingle_sets
 from scrubline.llm.tasks import Columns, map_batches, text_slices
 from scrubline.operators.components import connected_components
@@ -100,7 +100,8 @@ class _Search:
         components = connected_components(self._confirmed(stars, texts))
 
         unsettled = self._without_loners(open_members(_with_component(members, components)), sketches, texts)
-        links = self._confirmed(crossing_pairs(unsettled.join(sketches, "node"), self.layout, self._close), texts)
+        unsettled = stage(unite_overlapping(unsettled).join(sketches, "node"), "unsettled")
+        links = self._confirmed(crossing_pairs(unsettled, self.layout, self._close), texts)
         return components if links.isEmpty() else connected_components(components.union(links))
 
     def _close(self, one: Column, other: Column) -> Column:
