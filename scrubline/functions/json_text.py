@@ -9,6 +9,13 @@ from scrubline.functions.text import quoted
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# The parser would pass numbers through a double. So each is wrapped in a string, between two of the code points that
+# Unicode reserves for a program's own use, and unwrapped again when its member is read.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?=\s*+[,}}\]])'
+_WRAPPING = '$1"\ufdd0$2\ufdd1"'
+_WRAPPED = f'"?\ufdd0({_NUMBER})\ufdd1"?'
+
 
 def parse_sealed(text: str) -> Column:
     """Parse column ``text`` as the first element of an array whose second element is a seal.
@@ -16,7 +23,8 @@ def parse_sealed(text: str) -> Column:
     Spark stops reading after the first JSON value and so overlooks trailing text. The seal, a hash of the text,
     is only reached when nothing trails. Pass the result to :func:`unseal`.
     """
-    sealed = f"""concat('[', {text}, ',{{"seal":', xxhash64({text}), '}}]')"""
+    wrapped = f"regexp_replace({text}, {quoted(_NEXT_NUMBER)}, {quoted(_WRAPPING)})"
+    sealed = f"""concat('[', {wrapped}, ',{{"seal":', xxhash64({text}), '}}]')"""
     return F.expr(f"IF(startswith({text}, '{{'), from_json({sealed}, 'array<map<string,string>>', {_STRICT}), NULL)")
 
 
@@ -29,4 +37,5 @@ def unseal(parsed: str, text: str) -> Column:
 def member(members: str, key: str, absent: str) -> Column:
     """The last value of ``key`` in a map column, or ``absent`` without the key or the map. JSON null stays null."""
     from_end = f"int(array_position(reverse(map_keys({members})), {quoted(key)}))"
-    return F.expr(f"IF({from_end} > 0, element_at(map_values({members}), -{from_end}), {quoted(absent)})")
+    value = F.expr(f"IF({from_end} > 0, element_at(map_values({members}), -{from_end}), {quoted(absent)})")
+    return F.regexp_replace(value, _WRAPPED, "$1")

@@ -63,7 +63,9 @@ def fold_accents(cell: Cell) -> Column:
 
 def title_case(cell: Cell) -> Column:
     """Capitalised words with single spaces between them, or null for a blank cell."""
-    return F.initcap(F.regexp_replace(trim_to_null(cell), f"{SPACE}+", " "))
+    words = F.split(F.lower(trim_to_null(cell)), f"{SPACE}+")
+    # Spark's initcap gives title case, which for letters such as ß and ǆ is not upper case.
+    return F.array_join(F.transform(words, lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1)), " ")
 
 
 def quoted(text: str) -> str:
