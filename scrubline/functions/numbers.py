@@ -31,13 +31,19 @@ def comma_to_point(cell: Cell) -> Column:
 def to_double(cell: Cell) -> Column:
     """The cell as a double, or null. Stricter than a cast, which accepts ``NaN``, ``Infinity`` and ``12d``."""
     value = trim(cell).try_cast("double")
-    return _read(cell, "double", F.when(F.abs(value) < LIMIT, value + 0.0))  # Adding zero takes the sign off -0.
+    # A number just below the limit has the limit as its nearest double, but still begins with a 9.
+    within = (F.abs(value) < LIMIT) | ((F.abs(value) == LIMIT) & F.rlike(cell, F.lit(r"\A[^1-9]*+9")))
+    return _read(cell, "double", F.when(within, value + 0.0))  # Adding zero takes the sign off -0.
 
 
 def to_decimal(cell: Cell) -> Column:
-    """The cell as a decimal with 16 places, or null. It accepts the same cells as :func:`to_double`."""
-    text = trim(cell)
-    value = text.try_cast("double")
+    """The cell as a decimal with 16 places, or null. It accepts the same cells as :func:`to_double`.
+
+    Of a longer fraction, the first digit after the 15th that is not 0 takes the last place. Unlike rounding, that
+    makes no ties and no whole numbers, so the decimal rounds, truncates and compares just as the cell would.
+    """
+    text = F.regexp_replace(trim(cell), r"(\.[0-9]{15})0*+([1-9])[0-9]*+\z", "$1$2")
+    value = trim(cell).try_cast("double")
     # A cell like 1e-99999999 keeps its sign but must not reach the decimal parser, which would write it out.
     vanishing = (F.signum(value) * SMALLEST_EXACT).cast("string")
     return _read(cell, EXACT, F.when(F.abs(value) < SMALLEST_EXACT, vanishing).otherwise(text).try_cast(EXACT))
@@ -83,16 +89,6 @@ def plain_text_sql(number: str) -> str:
     return f"format_number({number}, concat('0.', repeat('#', 340)))"
 
 
-def summable_sql(quantity: str) -> str:
-    """SQL for a quantity as a decimal, so that its sums are exact and do not depend on partitioning."""
-    return f"CAST({quantity} AS DECIMAL(27,12))"
-
-
-def quantity_sum_sql(quantity: str, where: str = "true") -> str:
-    """SQL for the exact sum of a quantity over the rows that meet ``where``, 0 if there are none."""
-    return f"coalesce(sum({summable_sql(quantity)}) FILTER (WHERE {where}), 0)"
-
-
 def whole_sum_sql(amount: str) -> str:
     """SQL for the sum of whole amounts as a wide decimal, 0 if there are none. Narrow it last, with ``try_cast``."""
     return f"coalesce(sum(CAST({amount} AS DECIMAL(38,0))), 0)"

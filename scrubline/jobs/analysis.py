@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scrubline.reports import headline, inventory, movements, procurement, suppliers
-from scrubline.session import map_together
+from scrubline.session import map_together, run_together
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
+from scrubline.sources.storage import short_lived_scratch, stage
 from scrubline.sources.tables import SUPPLY_CHAIN
 
 HEADLINE_NAME = "supply_chain_headline"
 
 
+@short_lived_scratch()
 def run_analysis(stored: InputFolder, outputs: OutputFolder) -> DataFrame:
     """Write the supplier, inventory, procurement and movement reports, and return the stored row of key figures.
 
@@ -21,7 +23,13 @@ def run_analysis(stored: InputFolder, outputs: OutputFolder) -> DataFrame:
     outputs.protect(stored)
     stored.require(table.clean_name for table in SUPPLY_CHAIN)
     vendors, items, purchases, bookings = map_together(stored.clean, SUPPLY_CHAIN)
-    spend = suppliers.spend_by_name(purchases, vendors)
+    spend, categories, flows = run_together(
+        [
+            lambda: suppliers.spend_by_name(purchases, vendors),
+            lambda: stage(inventory.item_categories(items), "categories"),
+            lambda: stage(movements.sum_flows(movements.as_flows(bookings), *movements.FLOW_KEYS), "flows"),
+        ]
+    )
     reports = {
         "top_suppliers": lambda: suppliers.largest(spend),
         "top_supplier_cancel_rates": lambda: suppliers.cancel_rates(spend),
@@ -30,17 +38,17 @@ def run_analysis(stored: InputFolder, outputs: OutputFolder) -> DataFrame:
         "inventory_health_by_category": lambda: inventory.health_by_category(items),
         "top_inventory_items": lambda: inventory.most_valuable(items),
         "monthly_po_value": lambda: procurement.monthly_value(purchases),
-        "monthly_category_po_value": lambda: procurement.monthly_value_by_category(purchases, items),
+        "monthly_category_po_value": lambda: procurement.monthly_value_by_category(purchases, categories),
         "lead_time_histogram": lambda: procurement.lead_histogram(purchases),
         "lead_time_summary": lambda: procurement.lead_summary(purchases.where(procurement.NOT_CANCELLED)),
-        "lead_time_by_category": lambda: procurement.lead_by_category(purchases, items),
-        "quantity_by_movement_type": lambda: movements.by_type(bookings),
-        "movement_type_category_counts": lambda: movements.counts_by_type_and_category(bookings, items),
-        "monthly_net_flow": lambda: movements.monthly_flow(bookings),
-        "top_outbound_items": lambda: movements.most_issued(bookings, items),
-        "return_rate_by_category": lambda: movements.return_rates(bookings, items),
-        "supply_chain_recommendations": lambda: headline.recommendations(purchases, items),
+        "lead_time_by_category": lambda: procurement.lead_by_category(purchases, categories),
+        "quantity_by_movement_type": lambda: movements.by_type(flows),
+        "movement_type_category_counts": lambda: movements.counts_by_type_and_category(flows, categories),
+        "monthly_net_flow": lambda: movements.monthly_flow(flows),
+        "top_outbound_items": lambda: movements.most_issued(flows, items),
+        "return_rate_by_category": lambda: movements.return_rates(flows, categories),
+        "supply_chain_recommendations": lambda: headline.recommendations(purchases, items, categories),
     }
     written = dict(zip(reports, map_together(lambda name: outputs.write(name, reports[name]()), reports)))
-    figures = headline.key_figures(purchases, items, bookings, written["top_suppliers"], written["monthly_po_value"])
+    figures = headline.key_figures(purchases, items, flows, written["top_suppliers"], written["monthly_po_value"])
     return outputs.write(HEADLINE_NAME, figures)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.flag_notes import FLAG_NOTES
-from scrubline.functions.numbers import plain_text_sql, summable_sql
+from scrubline.functions.exact import Exact
+from scrubline.functions.numbers import plain_text_sql
 from scrubline.functions.text import quoted
 from scrubline.operators.dedupe import last_per_key
 from scrubline.operators.running import SLICE, running_totals, slice_by_range
@@ -25,8 +26,7 @@ SIGNED_QUANTITY = f"""CASE WHEN {MOVEMENT_PURCHASE.marker} THEN 0
                            WHEN movement_type = 'OUT' THEN 0 - quantity
                            ELSE 0 END"""
 
-# Wide enough for any balance, and narrow enough that Spark adds several of them without dropping places.
-BALANCE = "DECIMAL(34,12)"
+CHANGE, OPENING, BALANCE = map(Exact.named, ("change", "opening", "balance"))
 
 
 def current_stock(inventory: DataFrame, *more: str) -> DataFrame:
@@ -43,20 +43,22 @@ class Ledger:
 
     Attributes:
         stock: the recorded stock of each item.
-        entries: the movements that name an item, with ``sequence_no`` and the exact ``change``, ``opening`` and
-            ``balance``. The last two are null for items that inventory does not know.
+        entries: the movements that name an item, with ``sequence_no`` and the exact ``CHANGE``, ``OPENING`` and
+            ``BALANCE``. The last two are also there as the doubles ``opening`` and ``balance``, and are null for items
+            that inventory does not know.
     """
 
     def __init__(self, movements: DataFrame, inventory: DataFrame) -> None:
         columns = [ROW, "movement_id", *BOOKING_COLUMNS, MOVEMENT_PURCHASE.marker]
         bookings = movements.where("item_id IS NOT NULL").selectExpr(*columns, f"{SIGNED_QUANTITY} AS signed_qty")
         sliced = slice_by_range(bookings, ["item_id"], [F.asc_nulls_last("movement_date"), ROW])
-        self._sliced = sliced.with_rows(sliced.rows.withColumn("change", F.expr(summable_sql("signed_qty"))))
+        self._sliced = sliced.with_rows(sliced.rows.select("*", *Exact.of("signed_qty").columns("change")))
         self.stock = current_stock(inventory)
         self.entries = (
-            running_totals(self._sliced, {"sequence_no": "1", "moved": "change"}, per_group=self.stock)
-            .withColumn("opening", F.expr(f"CAST(stock_qty - moved_total AS {BALANCE})"))
-            .withColumn("balance", F.expr(f"CAST(opening + moved AS {BALANCE})"))
+            running_totals(self._sliced, {"sequence_no": "1", **CHANGE.parts("moved")}, per_group=self.stock)
+            .select("*", *(Exact("stock_qty") - Exact.named("moved", "_total")).columns("opening"))
+            .select("*", *(OPENING + Exact.named("moved")).columns("balance"))
+            .selectExpr("*", f"{OPENING.double} AS opening", f"{BALANCE.double} AS balance")
         )
 
     def running_balance(self) -> DataFrame:
@@ -68,14 +70,14 @@ class Ledger:
             "movement_date",
             "sequence_no",
             "signed_qty",
-            "double(opening) AS opening_balance",
-            "double(balance) AS running_balance",
+            "opening AS opening_balance",
+            "balance AS running_balance",
             "balance < 0 AS is_negative",
         )
 
     def flags(self) -> DataFrame:
         """A ``NEGATIVE_BALANCE`` flag for every movement after which the balance is below zero."""
-        return negative_balance_flags(self.entries, shown=F.bround("balance", 2))
+        return negative_balance_flags(self.entries, shown=F.bround(F.expr(BALANCE.roundable), 2))
 
     def shortfall_episodes(self) -> DataFrame:
         """One row per unbroken run of negative balances: the movement that began it, its depth and its end.
@@ -83,7 +85,7 @@ class Ledger:
         The balance before a row is its balance less its change, so a row can tell on its own whether it begins or
         ends a run. A running count of beginnings then numbers the runs.
         """
-        short_before = "sequence_no > 1 AND balance - change < 0"
+        short_before = f"sequence_no > 1 AND {(BALANCE - CHANGE).double} < 0"
         marked = self.entries.selectExpr(
             ROW, "item_id", "movement_date", SLICE, "balance", "balance < 0 AS short", f"{short_before} AS short_before"
         )
@@ -94,19 +96,20 @@ class Ledger:
             F.expr("min(movement_date) FILTER (WHERE NOT short_before) AS start_date"),
             F.expr("min(movement_date) FILTER (WHERE NOT short) AS recovered_date"),
             F.expr("count_if(short) AS movement_rows"),
-            F.expr("double(min(balance)) AS lowest_balance"),
+            F.expr("min(balance) AS lowest_balance"),
         )
 
 
 def negative_balance_flags(entries: DataFrame, shown: Column) -> DataFrame:
     """Flags for the ledger ``entries`` that are below zero, with the number ``shown`` as their value."""
+    note = quoted(f"{FLAG_NOTES['NEGATIVE_BALANCE']} (opening balance %s)")
     return entries.where("balance < 0").withColumn("shown", shown).selectExpr(
         ROW,
         "movement_id AS row_id",
         "'NEGATIVE_BALANCE' AS flag_type",
         "'running_balance' AS field",
         f"{plain_text_sql('shown')} AS value",
-        f"{quoted(FLAG_NOTES['NEGATIVE_BALANCE'])} AS note",
+        f"format_string({note}, {plain_text_sql('opening')}) AS note",
     )
 
 
@@ -116,19 +119,15 @@ def month_end_balances(movements: DataFrame, inventory: DataFrame, year: int) ->
     A balance is today's stock less what moved later, so twelve sums per item do the work of a ledger. Undated
     movements count as later than any month end.
     """
-    month_ends = {month: f"last_day(make_date({year}, {month}, 1))" for month in range(1, 13)}
-    changes = movements.selectExpr("item_id", "movement_date", f"{summable_sql(SIGNED_QUANTITY)} AS change")
-    later = changes.groupBy("item_id").agg(
-        *(
-            F.expr(f"sum(change) FILTER (WHERE movement_date IS NULL OR movement_date > {end}) AS after_{month}")
-            for month, end in month_ends.items()
-        )
-    )
-    months = ", ".join(
-        f"struct({end} AS month_end, double(stock_qty - ifnull(after_{month}, 0)) AS balance)"
-        for month, end in month_ends.items()
-    )
-    items = current_stock(inventory, "unit_cost_vnd").join(later, "item_id", "left")
-    return items.selectExpr("item_id", "unit_cost_vnd", f"inline(array({months}))").selectExpr(
-        "item_id", "month_end", "balance", "balance * unit_cost_vnd + 0 AS stock_value"
+    month_ends = {f"after_{month}": f"last_day(make_date({year}, {month}, 1))" for month in range(1, 13)}
+    signed = movements.selectExpr("item_id", "movement_date", f"{SIGNED_QUANTITY} AS signed_qty")
+    changes = signed.select("*", *Exact.of("signed_qty").columns("change"))
+    sums, months = [], []
+    for name, end in month_ends.items():
+        sums += CHANGE.summed(f"movement_date IS NULL OR movement_date > {end}").columns(name)
+        balance = Exact("stock_qty") - Exact.named(name).each("ifnull({}, 0)")
+        months.append(F.struct(F.expr(end).alias("month_end"), *balance.columns("balance")))
+    items = current_stock(inventory, "unit_cost_vnd").join(changes.groupBy("item_id").agg(*sums), "item_id", "left")
+    return items.select("item_id", "unit_cost_vnd", F.inline(F.array(*months))).selectExpr(
+        "item_id", "month_end", f"{BALANCE.double} AS balance", f"{BALANCE.double} * unit_cost_vnd + 0 AS stock_value"
     )

@@ -11,6 +11,7 @@ from scrubline.rules.links import check_link
 from scrubline.session import run_together
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
+from scrubline.sources.storage import short_lived_scratch
 from scrubline.sources.tables import INVENTORY, MOVEMENT_PURCHASE, MOVEMENTS, PURCHASES
 
 REPORTING_YEAR = 2024
@@ -24,7 +25,8 @@ def ledger_running_balance(spark: SparkSession, source: str) -> DataFrame:
 def inventory_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Reconcile every item's movements with its recorded stock, and write the summary ordered by item."""
     outputs = OutputFolder.beside(InputFolder(spark, source), target)
-    return outputs.write(SUMMARY_NAME, reconcile(Ledger(*_books(spark, source))).orderBy("item_id"))
+    with short_lived_scratch():
+        return outputs.write(SUMMARY_NAME, reconcile(Ledger(*_books(spark, source))).orderBy("item_id"))
 
 
 def reconciliation_summary(spark: SparkSession, source: str) -> DataFrame:

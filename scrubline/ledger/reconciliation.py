@@ -5,26 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.numbers import percent_sql, quantity_sum_sql
+from scrubline.functions.exact import Exact
+from scrubline.functions.numbers import percent_sql
 from scrubline.labels import MATCHED, MISMATCHED, MOVEMENT_TYPES, NEVER_NEGATIVE, NOT_COMPARABLE, WENT_NEGATIVE
-from scrubline.ledger.balances import BALANCE, Ledger
+from scrubline.ledger.balances import OPENING, Ledger
 
 SUMMARY_NAME = "inventory_reconciliation"
 
 # SQL over a row of item_totals.
-NET_MOVEMENT = "sum_in + sum_return - sum_out + sum_adjustment"
+TOTALS = {kind: Exact.named(f"sum_{kind.lower()}") for kind in MOVEMENT_TYPES}
+NET_MOVEMENT = Exact.named("net")
 NEGATIVE_VERDICT = f"IF(lowest < 0, '{WENT_NEGATIVE}', '{NEVER_NEGATIVE}')"
 
 
 def item_totals(ledger: Ledger) -> DataFrame:
-    """For every item that is stocked or moved: the exact sum per type, ``stock_qty``, ``opening`` and ``lowest``."""
-    sums = {f"sum_{kind.lower()}": quantity_sum_sql("quantity", f"movement_type = '{kind}'") for kind in MOVEMENT_TYPES}
+    """For every item that is stocked or moved: ``TOTALS``, ``NET_MOVEMENT``, ``OPENING``, ``stock_qty``, ``lowest``."""
+    sums = {}
+    for kind in MOVEMENT_TYPES:
+        sums |= Exact.of("quantity").summed(f"movement_type = '{kind}'").parts(f"sum_{kind.lower()}")
     moved = ledger.entries.groupBy("item_id").agg(
-        *(F.expr(f"CAST({total} AS {BALANCE}) AS {name}") for name, total in sums.items()),
-        F.expr("min(opening) AS opening"),
+        *(F.expr(total).alias(name) for name, total in sums.items()),
+        *OPENING.each("min({})").columns("opening"),
         F.expr("min(balance) AS lowest"),
     )
-    return moved.join(ledger.stock, "item_id", "full").fillna(0, list(sums))
+    net = TOTALS["IN"] + TOTALS["RETURN"] - TOTALS["OUT"] + TOTALS["ADJUSTMENT"]
+    return moved.join(ledger.stock, "item_id", "full").fillna(0, list(sums)).select("*", *net.columns("net"))
 
 
 def reconcile(ledger: Ledger) -> DataFrame:
@@ -35,12 +40,10 @@ def reconcile(ledger: Ledger) -> DataFrame:
     """
     items = item_totals(ledger).selectExpr(
         "item_id",
-        "try_cast(bround(opening) AS BIGINT) AS opening_balance",
-        "try_cast(sum_in AS BIGINT) AS total_in",
-        "try_cast(sum_return AS BIGINT) AS total_return",
-        "try_cast(sum_out AS BIGINT) AS total_out",
-        "try_cast(bround(sum_adjustment) AS BIGINT) AS total_adjustment",
-        f"try_cast(bround(opening + {NET_MOVEMENT}) AS BIGINT) AS closing_balance",
+        f"try_cast(bround({OPENING.roundable}) AS BIGINT) AS opening_balance",
+        *(f"try_cast({TOTALS[kind].roundable} AS BIGINT) AS total_{kind.lower()}" for kind in ("IN", "RETURN", "OUT")),
+        f"try_cast(bround({TOTALS['ADJUSTMENT'].roundable}) AS BIGINT) AS total_adjustment",
+        f"try_cast(bround({(OPENING + NET_MOVEMENT).roundable}) AS BIGINT) AS closing_balance",
         "stock_qty AS inventory_qty",
         "lowest",
     )

@@ -5,7 +5,7 @@ from scrubline.plans.sql import clean, latest
 from scrubline.sources.tables import INVENTORY, MOVEMENTS
 
 # Clean movements with their quantity as a decimal, qty.
-BOOKINGS = clean(MOVEMENTS, "orphan_po", "new_quantity::VARCHAR::DECIMAL(38,12) AS qty")
+BOOKINGS = clean(MOVEMENTS, "orphan_po", "new_quantity::VARCHAR::DECIMAL(38,20) AS qty")
 
 EXACT_BALANCES = f"""
 SELECT *, row_number() OVER ledger AS sequence_no, stock_qty - sum(change) OVER (PARTITION BY item_id) AS opening,

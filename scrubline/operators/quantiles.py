@@ -24,7 +24,13 @@ def distribution(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 
 def quantile_sql(fraction: float) -> str:
     """SQL that aggregates a :func:`distribution` to the value at position ``fraction * (n - 1)``, interpolated."""
+    below, above, between = neighbours_sql(fraction)
+    return f"({below} + ({above} - {below}) * {between})"
+
+
+def neighbours_sql(fraction: float) -> tuple[str, str, str]:
+    """SQL for the two values between which :func:`quantile_sql` interpolates, and for how far from the first."""
     position = f"({fraction}BD * (upto_total - 1))"
     below = f"min(value) FILTER (WHERE upto > floor({position}))"
     above = f"min(value) FILTER (WHERE upto > ceil({position}))"
-    return f"({below} + ({above} - {below}) * max({position} % 1))"
+    return below, above, f"max({position} % 1)"

@@ -64,6 +64,7 @@ def clean_orders(raw: DataFrame, remaining: DataFrame | None = None) -> Cleaning
         .apply(dates.check_order, SHIPPING_ORDER)
         .apply(numbers.currency)
         .log("TOTAL_WILL_RECALCULATE", "total_amount", "currency_mislabelled", new=quoted(TOTAL_PENDING))
+        .new_section()
         .apply(numbers.read_exact, *ORDERS.numbers)
         .set(quantity="bigint(quantity_read)")
         .apply(flag_unit_price)
@@ -72,6 +73,7 @@ def clean_orders(raw: DataFrame, remaining: DataFrame | None = None) -> Cleaning
         .apply(numbers.whole_or_zero, "unit_price_vnd")
         .apply(numbers.zero_if_unreadable, "discount_pct")
         .set(amount_after_discount=after_discount(F.col("total_amount"), F.expr("ifnull(discount_pct_read, 0)"), -2))
+        .new_section()
         .apply(contacts.address, "shipping_address")
     )
 

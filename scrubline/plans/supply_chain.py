@@ -57,6 +57,7 @@ def clean_purchases(raw: DataFrame, remaining: DataFrame | None = None) -> Clean
         .apply(dates.read_all)
         .apply(dates.check_order, DELIVERY_ORDER)
         .apply(numbers.currency)
+        .new_section()
         .apply(numbers.read_exact, *PURCHASES.numbers)
         .apply(numbers.whole_or_zero, "unit_cost_vnd")
         .set(quantity="bigint(ifnull(quantity_read, 0))", status=lookup_key("status"))

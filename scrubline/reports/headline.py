@@ -9,13 +9,13 @@ from scrubline.functions.numbers import percent_sql, whole_sum_sql
 from scrubline.operators.frames import union_all
 from scrubline.reports import procurement
 from scrubline.reports.inventory import valued
-from scrubline.reports.movements import quantity_of
+from scrubline.reports.movements import RECEIVED, RETURNED, net_flow_sql, side_by_side
 
 CONCENTRATION_PLACES = 3
 
 
 def key_figures(
-    purchases: DataFrame, inventory: DataFrame, movements: DataFrame, top_suppliers: DataFrame, months: DataFrame
+    purchases: DataFrame, inventory: DataFrame, flows: DataFrame, top_suppliers: DataFrame, months: DataFrame
 ) -> DataFrame:
     """One row of key figures, from the clean tables and the reports on top suppliers and monthly value."""
     cancelled = percent_sql("count_if(status = 'cancelled')", "count(*)")
@@ -37,11 +37,8 @@ def key_figures(
             f"{percent_sql('count_if(needs_reorder)', 'count(*)')} AS reorder_pct",
             f"try_cast({whole_sum_sql('stock_value')} AS BIGINT) AS inventory_value",
         ),
-        movements.agg(quantity_of("IN"), quantity_of("OUT"), quantity_of("RETURN")).selectExpr(
-            "double(in_qty) AS in_qty",
-            "double(out_qty) AS out_qty",
-            "double(in_qty - out_qty) AS net_qty",
-            f"{percent_sql('return_qty', 'in_qty')} AS return_pct",
+        side_by_side(flows, [], "IN", "OUT", "RETURN").selectExpr(
+            *net_flow_sql(), f"{percent_sql(RETURNED.double, RECEIVED.double)} AS return_pct"
         ),
     ]
     figures = {f"section_{n}": section.selectExpr("struct(*)").scalar() for n, section in enumerate(sections)}
@@ -49,13 +46,13 @@ def key_figures(
     return one_row.withColumns(figures).select(*(f"{name}.*" for name in figures))
 
 
-def recommendations(purchases: DataFrame, inventory: DataFrame) -> DataFrame:
+def recommendations(purchases: DataFrame, inventory: DataFrame, categories: DataFrame) -> DataFrame:
     """The category with the most stock value, the one with the most items to reorder and the slowest to arrive."""
     stocked = valued(inventory).where("category IS NOT NULL").groupBy("category")
     stock = stocked.agg(F.expr("sum(stock_value) AS value"), F.expr("sum(IF(needs_reorder, 1, NULL)) AS items"))
     topics = [
         stock.selectExpr("category", "explode(map('stock_value', value, 'reorder', items)) AS (topic, measure)"),
-        procurement.long_leads_by_category(purchases, inventory).selectExpr(
+        procurement.long_leads_by_category(purchases, categories).selectExpr(
             "category", "'long_lead' AS topic", "po_rows AS measure"
         ),
     ]

@@ -1,64 +1,85 @@
-"""What comes into the warehouses, what leaves them and what is sent back."""
+"""What comes into the warehouses, what leaves them and what is sent back.
+
+The reports take *flows*: the result of :func:`as_flows`, or that of :func:`sum_flows` where several reports share it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import year_month
-from scrubline.functions.numbers import quantity_sum_sql, rounded_ratio_sql
+from scrubline.functions.exact import Exact
+from scrubline.functions.text import quoted_list
 from scrubline.operators.dedupe import last_per_key
 from scrubline.operators.frames import complete_grid, evaluated_once, top
-from scrubline.reports.inventory import TOP_ITEMS, item_categories
+from scrubline.reports.inventory import TOP_ITEMS
+
+FLOW_KEYS = ("item_id", "movement_type", "movement_ym")
+QUANTITY, RECEIVED, ISSUED, RETURNED = map(Exact.named, ("qty", "in", "out", "return"))
+
+
+def as_flows(movements: DataFrame) -> DataFrame:
+    """The item, type, month and exact ``QUANTITY`` of every clean movement, and 1 for its ``movement_rows``."""
+    dated = movements.withColumn("movement_ym", year_month("movement_date"))
+    return dated.select(*FLOW_KEYS, F.expr("1L AS movement_rows"), *Exact.of("quantity").columns("qty"))
+
 
+def sum_flows(flows: DataFrame, *keys: str) -> DataFrame:
+    """Rows and quantities added up by some of the ``FLOW_KEYS``."""
+    return flows.groupBy(*keys).agg(F.expr("sum(movement_rows) AS movement_rows"), *QUANTITY.summed().columns("qty"))
 
-def quantity_of(movement_type: str) -> Column:
-    """An aggregate: the exact quantity moved with one type, named like ``in_qty``."""
-    total = quantity_sum_sql("quantity", f"movement_type = '{movement_type}'")
-    return F.expr(f"{total} AS {movement_type.lower()}_qty")
 
+def side_by_side(flows: DataFrame, keys: list[str], *movement_types: str) -> DataFrame:
+    """The exact quantity of each of some types, named like ``RECEIVED``, for the groups that have any of them."""
+    sums = (QUANTITY.summed(f"movement_type = '{kind}'").columns(kind.lower()) for kind in movement_types)
+    wanted = flows.where(f"movement_type IN ({quoted_list(movement_types)})")
+    return wanted.groupBy(*keys).agg(*(part for parts in sums for part in parts))
 
-def by_type(movements: DataFrame) -> DataFrame:
+
+def by_type(flows: DataFrame) -> DataFrame:
     """Bookings and total quantity per type. Unknown types appear under their own spelling."""
-    return movements.where("movement_type IS NOT NULL").groupBy("movement_type").agg(
-        F.expr("count(*) AS movement_rows"), F.expr(f"double({quantity_sum_sql('quantity')}) AS total_qty")
-    )
+    types = sum_flows(flows.where("movement_type IS NOT NULL"), "movement_type")
+    return types.selectExpr("movement_type", "movement_rows", f"{QUANTITY.double} AS total_qty")
 
 
-def counts_by_type_and_category(movements: DataFrame, inventory: DataFrame) -> DataFrame:
+def counts_by_type_and_category(flows: DataFrame, categories: DataFrame) -> DataFrame:
     """The number of bookings for every combination of type and item category."""
-    by_item = movements.where("movement_type IS NOT NULL").groupBy("item_id", "movement_type").count()
-    cells = by_item.join(item_categories(inventory), "item_id").groupBy("movement_type", "category")
-    return complete_grid(cells.agg(F.expr("sum(count) AS movement_rows")), "movement_type", "category", "movement_rows")
+    by_item = sum_flows(flows.where("movement_type IS NOT NULL"), "item_id", "movement_type")
+    cells = by_item.join(categories, "item_id").groupBy("movement_type", "category")
+    counted = cells.agg(F.expr("sum(movement_rows) AS movement_rows"))
+    return complete_grid(counted, "movement_type", "category", "movement_rows")
 
 
-def monthly_flow(movements: DataFrame) -> DataFrame:
+def monthly_flow(flows: DataFrame) -> DataFrame:
     """Quantities received and issued per month, and their difference."""
-    flows = movements.where("movement_type IN ('IN', 'OUT')")
-    dated = evaluated_once(flows, "movement_ym", year_month("movement_date")).where("movement_ym IS NOT NULL")
-    months = dated.groupBy("movement_ym").agg(quantity_of("IN"), quantity_of("OUT"))
-    return months.selectExpr(
-        "movement_ym", "double(in_qty) AS in_qty", "double(out_qty) AS out_qty", "double(in_qty - out_qty) AS net_qty"
-    )
+    dated = evaluated_once(flows, "movement_ym", F.col("movement_ym")).where("movement_ym IS NOT NULL")
+    return side_by_side(dated, ["movement_ym"], "IN", "OUT").selectExpr("movement_ym", *net_flow_sql())
+
+
+def net_flow_sql() -> list[str]:
+    """SQL for ``in_qty``, ``out_qty`` and ``net_qty`` over the result of :func:`side_by_side`."""
+    return [f"{RECEIVED.double} AS in_qty", f"{ISSUED.double} AS out_qty", f"{(RECEIVED - ISSUED).double} AS net_qty"]
 
 
-def most_issued(movements: DataFrame, inventory: DataFrame, count: int = TOP_ITEMS) -> DataFrame:
+def most_issued(flows: DataFrame, inventory: DataFrame, count: int = TOP_ITEMS) -> DataFrame:
     """The items issued in the greatest quantity. An id that inventory lacks takes its place but is not listed."""
-    issued = movements.where("movement_type = 'OUT' AND item_id IS NOT NULL").groupBy("item_id").agg(quantity_of("OUT"))
-    leaders = top(issued, count, F.desc("out_qty"), "item_id")
+    issued = side_by_side(flows.where("item_id IS NOT NULL"), ["item_id"], "OUT")
+    sortable = issued.select("item_id", *ISSUED.carried.columns("out"))
+    leaders = top(sortable, count, *map(F.desc, ISSUED.parts("out")), "item_id")
     return leaders.join(last_per_key(inventory, "item_id", ["item_name", "category"]), "item_id").selectExpr(
-        "place", "item_id", "double(out_qty) AS out_qty", "item_name", "category"
+        "place", "item_id", f"{ISSUED.double} AS out_qty", "item_name", "category"
     )
 
 
-def return_rates(movements: DataFrame, inventory: DataFrame) -> DataFrame:
+def return_rates(flows: DataFrame, categories: DataFrame) -> DataFrame:
     """Returned quantity as a percentage of received quantity per item category, to one decimal."""
-    inbound = movements.where("movement_type IN ('IN', 'RETURN')")
-    by_item = inbound.groupBy("item_id").agg(quantity_of("IN"), quantity_of("RETURN"))
-    categories = by_item.join(item_categories(inventory), "item_id").groupBy("category")
-    totals = categories.agg(F.expr("sum(in_qty) AS received"), F.expr("sum(return_qty) AS returned"))
-    # Quantities have twelve decimal places; scaled by these factors they are whole and their ratio is a percentage.
-    rate = rounded_ratio_sql("try_multiply(returned, 1e14BD)", "try_multiply(received, 1e12BD)", 1)
-    return totals.selectExpr(
-        "category", "double(received) AS in_qty", "double(returned) AS return_qty", f"{rate} AS return_pct"
+    by_item = sum_flows(flows, "item_id", "movement_type").join(categories, "item_id")
+    totals = side_by_side(by_item, ["category"], "IN", "RETURN").selectExpr(
+        "*", f"{RECEIVED.double} AS in_qty", f"{RETURNED.double} AS return_qty"
     )
+    # Floating point finds the nearest twentieth of a percent; exact products then tell on which side the true one is.
+    near = evaluated_once(totals, "twentieths", F.expr("rint(try_divide(2000 * return_qty, in_qty))"))
+    sided = near.select("*", *(RETURNED.times("2000") - RECEIVED.times("twentieths")).columns("excess"))
+    rate = f"rint(twentieths / 2 + ifnull(sign({Exact.named('excess').double}), 0) / 4) / 10"
+    return sided.selectExpr("category", "in_qty", "return_qty", f"{rate} AS return_pct")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import year_month
-from scrubline.functions.numbers import percent_sql, quantity_sum_sql, rounded_ratio_sql, whole_sum_sql
+from scrubline.functions.exact import Exact
+from scrubline.functions.numbers import percent_sql, rounded_ratio_sql, whole_sum_sql
 from scrubline.operators.dedupe import last_per_key
 from scrubline.operators.frames import complete_grid, evaluated_once
 from scrubline.operators.joins import even_join
@@ -58,9 +59,9 @@ def monthly_value(purchases: DataFrame) -> DataFrame:
     )
 
 
-def monthly_value_by_category(purchases: DataFrame, inventory: DataFrame) -> DataFrame:
+def monthly_value_by_category(purchases: DataFrame, categories: DataFrame) -> DataFrame:
     """The value of orders that were not cancelled for every combination of month and item category."""
-    by_item = _by_month(purchases, "item_id").join(item_categories(inventory), "item_id")
+    by_item = _by_month(purchases, "item_id").join(categories, "item_id")
     cells = by_item.groupBy("order_ym", "category").agg(F.expr("try_cast(sum(spend) AS BIGINT) AS po_value"))
     return complete_grid(cells, "order_ym", "category", "po_value")
 
@@ -96,12 +97,12 @@ def lead_summary(purchases: DataFrame) -> DataFrame:
     )
 
 
-def lead_by_category(purchases: DataFrame, inventory: DataFrame) -> DataFrame:
+def lead_by_category(purchases: DataFrame, categories: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of the plausible lead times per item category, to one decimal."""
     sums = {"n": "1", "total": "lead_time_days", "squares": "lead_time_days * lead_time_days"}
     plausible = with_lead_time(purchases).where(PLAUSIBLE_LEAD)
     by_item = plausible.groupBy("item_id").agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in sums.items()))
-    categories = by_item.join(item_categories(inventory), "item_id").groupBy("category")
+    categories = by_item.join(categories, "item_id").groupBy("category")
     moments = categories.agg(*(F.expr(f"CAST(sum({name}) AS DECIMAL(18,0)) AS {name}") for name in sums))
     # A floating-point root finds the nearest twentieth; whole numbers then tell on which side of it the true one is.
     variance = moments.selectExpr("*", "n * squares - total * total AS spread", "nullif(n * (n - 1), 0) AS pairs")
@@ -114,22 +115,23 @@ def lead_by_category(purchases: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def long_leads_by_category(purchases: DataFrame, inventory: DataFrame) -> DataFrame:
+def long_leads_by_category(purchases: DataFrame, categories: DataFrame) -> DataFrame:
     """The number of purchases with a long lead time, however long, per item category."""
     slow = with_lead_time(purchases).where(f"lead_time_days > {LONG_LEAD_DAYS}").groupBy("item_id").count()
-    return slow.join(item_categories(inventory), "item_id").groupBy("category").agg(F.expr("sum(count) AS po_rows"))
+    return slow.join(categories, "item_id").groupBy("category").agg(F.expr("sum(count) AS po_rows"))
 
 
 def match_receipts(purchases: DataFrame, movements: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each purchase order's last version, with its columns ``also``, against the receipts and returns that cite it."""
-    receipt = "movement_type = 'IN'"
+    receipt, quantity, received = "movement_type = 'IN'", Exact.of("quantity"), Exact.named("received")
     cited = movements.groupBy(F.expr("reference_po AS po_id")).agg(
         F.expr(f"count_if({receipt}) AS receipts"),
-        F.expr(quantity_sum_sql("quantity", receipt)).alias("received"),
-        F.expr(quantity_sum_sql("quantity", "movement_type = 'RETURN'")).alias("returned"),
+        *quantity.summed(receipt).columns("received"),
+        *quantity.summed("movement_type = 'RETURN'").columns("returned"),
         F.expr(f"max(movement_date) FILTER (WHERE {receipt}) AS last_receipt_date"),
     )
     orders = last_per_key(purchases, "po_id", [*also, "status", "quantity", "expected_date"])
+    surplus = (received - Exact("quantity")).double
     return orders.join(cited, "po_id", "left").selectExpr(
         "po_id",
         *also,
@@ -137,14 +139,11 @@ def match_receipts(purchases: DataFrame, movements: DataFrame, also: Sequence[st
         "quantity AS ordered_qty",
         "expected_date",
         "ifnull(receipts, 0) AS receipt_rows",
-        "double(ifnull(received, 0)) AS received_qty",
-        "double(ifnull(returned, 0)) AS returned_qty",
+        f"ifnull({received.double}, 0) AS received_qty",
+        f"ifnull({Exact.named('returned').double}, 0) AS returned_qty",
         "last_receipt_date",
         "datediff(last_receipt_date, expected_date) AS days_late",
-        """CASE WHEN ifnull(receipts, 0) = 0 THEN 'none'
-                WHEN received < quantity THEN 'short'
-                WHEN received = quantity THEN 'complete'
-                ELSE 'over' END AS outcome""",
+        f"IF(receipts > 0, elt(int(sign({surplus})) + 2, 'short', 'complete', 'over'), 'none') AS outcome",
     )
 
 

@@ -53,7 +53,8 @@ def monthly_po_value(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_category_po_value(spark: SparkSession, source: str) -> DataFrame:
     """Purchase value by month and item category, as a full grid."""
-    return procurement.monthly_value_by_category(*_clean(spark, source, PURCHASES, INVENTORY))
+    purchases, items = _clean(spark, source, PURCHASES, INVENTORY)
+    return procurement.monthly_value_by_category(purchases, inventory.item_categories(items))
 
 
 def lead_time_histogram(spark: SparkSession, source: str) -> DataFrame:
@@ -69,7 +70,8 @@ def lead_time_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def lead_time_by_category(spark: SparkSession, source: str) -> DataFrame:
     """Mean and spread of the lead time per item category."""
-    return procurement.lead_by_category(*_clean(spark, source, PURCHASES, INVENTORY))
+    purchases, items = _clean(spark, source, PURCHASES, INVENTORY)
+    return procurement.lead_by_category(purchases, inventory.item_categories(items))
 
 
 def po_receipt_match(spark: SparkSession, source: str) -> DataFrame:
@@ -89,32 +91,36 @@ def top_inventory_items(spark: SparkSession, source: str) -> DataFrame:
 
 def quantity_by_movement_type(spark: SparkSession, source: str) -> DataFrame:
     """The total quantity moved per movement type."""
-    return movements.by_type(*_clean(spark, source, MOVEMENTS))
+    return movements.by_type(movements.as_flows(*_clean(spark, source, MOVEMENTS)))
 
 
 def movement_type_category_counts(spark: SparkSession, source: str) -> DataFrame:
     """The number of movements by type and item category, as a full grid."""
-    return movements.counts_by_type_and_category(*_clean(spark, source, MOVEMENTS, INVENTORY))
+    bookings, items = _clean(spark, source, MOVEMENTS, INVENTORY)
+    return movements.counts_by_type_and_category(movements.as_flows(bookings), inventory.item_categories(items))
 
 
 def monthly_net_flow(spark: SparkSession, source: str) -> DataFrame:
     """Monthly quantities received and issued, and the net change of stock."""
-    return movements.monthly_flow(*_clean(spark, source, MOVEMENTS))
+    return movements.monthly_flow(movements.as_flows(*_clean(spark, source, MOVEMENTS)))
 
 
 def top_outbound_items(spark: SparkSession, source: str) -> DataFrame:
     """The fifteen items issued in the greatest quantity, with name and category."""
-    return movements.most_issued(*_clean(spark, source, MOVEMENTS, INVENTORY))
+    bookings, items = _clean(spark, source, MOVEMENTS, INVENTORY)
+    return movements.most_issued(movements.as_flows(bookings), items)
 
 
 def return_rate_by_category(spark: SparkSession, source: str) -> DataFrame:
     """Returned quantity as a share of received quantity per item category."""
-    return movements.return_rates(*_clean(spark, source, MOVEMENTS, INVENTORY))
+    bookings, items = _clean(spark, source, MOVEMENTS, INVENTORY)
+    return movements.return_rates(movements.as_flows(bookings), inventory.item_categories(items))
 
 
 def supply_chain_recommendations(spark: SparkSession, source: str) -> DataFrame:
     """The item categories to look at first: most stock value, most items to reorder, most slow purchases."""
-    return headline.recommendations(*_clean(spark, source, PURCHASES, INVENTORY))
+    purchases, items = _clean(spark, source, PURCHASES, INVENTORY)
+    return headline.recommendations(purchases, items, inventory.item_categories(items))
 
 
 def reorder_list(spark: SparkSession, source: str) -> DataFrame:

@@ -5,35 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.functions.exact import Exact
 from scrubline.operators.joins import even_join
-from scrubline.operators.quantiles import distribution, quantile_sql
+from scrubline.operators.quantiles import distribution, neighbours_sql
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import ROW
 
-# Tukey's fences lie this many interquartile ranges outside the quartiles.
-FENCE_FACTOR = 1.5
-
 
 def judge_salaries(staff: DataFrame) -> DataFrame:
     """Every known salary with its department's fences, whether it lies outside them, and a value capped to them."""
-    # In a struct, the null department joins like any other. As decimals, salaries on a fence are not outside it.
+    # In a struct, the null department joins like any other.
     paid = staff.where("salary_vnd IS NOT NULL").select(ROW, "emp_id", "department", "salary_vnd")
-    paid = stage(paid, "salaries").selectExpr(
-        "*", "struct(department) AS unit", "CAST(salary_vnd AS DECIMAL(23,8)) AS salary"
-    )
-    quartiles = distribution(paid, ["unit"], "salary").groupBy("unit").agg(
-        F.expr(f"{quantile_sql(0.25)} AS q1"), F.expr(f"{quantile_sql(0.75)} AS q3")
+    paid = stage(paid, "salaries").selectExpr("*", "struct(department) AS unit")
+    return even_join(paid, stage(_fences(paid), "fences"), ["unit"]).selectExpr(
+        "* EXCEPT (unit)",
+        "salary_vnd NOT BETWEEN lower_fence AND upper_fence AS is_outlier",
+        "least(greatest(salary_vnd, lower_fence), upper_fence) AS capped_salary",
     )
-    reach = f"{FENCE_FACTOR} * (q3 - q1)"
-    fences = stage(quartiles.selectExpr("unit", f"q1 - {reach} AS low", f"q3 + {reach} AS high"), "fences")
-    return even_join(paid, fences, ["unit"]).selectExpr(
-        ROW,
-        "emp_id",
-        "department",
-        "salary_vnd",
-        "double(low) AS lower_fence",
-        "double(high) AS upper_fence",
-        "salary NOT BETWEEN low AND high AS is_outlier",
-        "CASE WHEN salary < low THEN double(low) WHEN salary > high THEN double(high) ELSE salary_vnd END "
-        "AS capped_salary",
+
+
+def _fences(paid: DataFrame) -> DataFrame:
+    """Tukey's fences, 1.5 interquartile ranges outside the quartiles.
+
+    Four times a quartile and eight times a fence are whole multiples of salaries. They are worked out exactly, so a
+    salary that lies on a fence is not outside it.
+    """
+
+    def fourfold_quartile(name: str) -> Exact:
+        below, above, quarters = Exact.of(f"{name}.col1"), Exact.of(f"{name}.col2"), f"4 * {name}.col3"
+        return below.times(f"4 - {quarters}") + above.times(quarters)
+
+    places = {"q1": 0.25, "q3": 0.75}
+    neighbours = (F.expr(f"struct({', '.join(neighbours_sql(place))}) AS {name}") for name, place in places.items())
+    q1, q3 = map(Exact.named, places)
+    lower, upper = q1.times("5") - q3.times("3"), q3.times("5") - q1.times("3")
+    return (
+        distribution(paid, ["unit"], "salary_vnd")
+        .groupBy("unit")
+        .agg(*neighbours)
+        .select("unit", *fourfold_quartile("q1").columns("q1"), *fourfold_quartile("q3").columns("q3"))
+        .select("unit", *lower.columns("lower"), *upper.columns("upper"))
+        .selectExpr("unit", *(f"{Exact.named(side).double} / 8 AS {side}_fence" for side in ("lower", "upper")))
     )

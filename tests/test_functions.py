@@ -10,12 +10,20 @@ import random
 from decimal import Decimal
 from fractions import Fraction
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from scrubline.functions import contacts, csv_text, names, numbers, text
 from scrubline.functions.dates import DateLayouts
-from tests.support import apply_to, settings
+from scrubline.functions.exact import Exact
+from scrubline.labels import UNKNOWN
+from scrubline.operators.cleaning import Cleaning
+from scrubline.rules.contacts import unpack_address
+from scrubline.sources.inputs import InputFolder
+from scrubline.sources.tables import ORDERS, ROW
+from tests.support import apply_to, raw_table, settings, tuples
 
 READABLE = ["0", "-0", "-0.0", "+7", "12.", ".5", "1.20000E+02", " -3e-2\t", "0e999", "999999999999999.5", "007"]
 UNREADABLE = [None, "", " ", "1,250", "12d", "10%", "NaN", "Infinity", "1e15", str(-(10**15)), "1e999", ".", "1e", "٣"]
@@ -29,6 +37,54 @@ def test_numbers_are_read_strictly(spark, ansi):
             assert apply_to(spark, function, READABLE + UNREADABLE) == expected
 
 
+def test_the_limit_is_judged_on_the_typed_digits(spark):
+    cells = ["999999999999999.99", "-9.9999999999999999e14", "999999999999999." + "9" * 30, "1000000000000000.01"]
+    assert apply_to(spark, numbers.to_double, cells) == [1e15, -1e15, 1e15, None]
+    assert [number is None for number in apply_to(spark, numbers.to_decimal, cells)] == [False, False, False, True]
+
+
+def test_digits_beyond_the_sixteenth_place_still_decide_a_rounding(spark):
+    cells = ["0.5" + "0" * 30 + "1", "1.4" + "9" * 30, "2.5" + "0" * 30, "-2.5" + "0" * 15 + "3"]
+    assert apply_to(spark, lambda c: numbers.round_half_even(numbers.to_decimal(c)), cells) == [1, 1, 2, -3]
+
+
+def test_exact_sums_equal_those_of_fractions(spark):
+    generator = random.Random(1)
+    values = [0.1, 0.2, -0.3, 1 / 3, 0.5, -1.0, 1e15, -1e15, 999999999999999.5, 4e-13, 1.2345678901234567e-7, 2.5]
+    groups = [generator.choices(values, k=generator.randint(1, 6)) for _ in range(500)]
+    groups += [[0.5, 1e-300], [1.0, -1e-40], [-1e-300], [0.1, -0.1, 3e-30]]
+    rows = spark.createDataFrame([(n, value) for n, group in enumerate(groups) for value in group], "n int, x double")
+    total = Exact.named("total")
+    sums = rows.groupBy("n").agg(*Exact.of("x").summed().columns("total"))
+    found = sums.selectExpr("n", total.double, f"bigint(bround({total.roundable}))", f"bigint({total.roundable})")
+    exact = [sum(Fraction(repr(value)) for value in group) for group in groups]
+    assert tuples(found) == [
+        (n, pytest.approx(float(x), rel=1e-15, abs=0), round(x), int(x)) for n, x in enumerate(exact)
+    ]
+
+
+def test_first_letters_are_upper_case_rather_than_title_case(spark):
+    for function in (text.title_case, names.company_name):
+        assert apply_to(spark, function, ["ǆon ßa"]) == ["Ǆon SSa"]
+
+
+def test_numbers_in_addresses_keep_their_text(spark):
+    streets = ["12345678901234567890.123", "1e400", "-0.10", '[1.0,{"a 2.0":2E3}]', "01", "1.", "1 2"]
+    addresses = [f'{{"note": "7\\" 1.50,", "street": {street} }}' for street in streets] + ['{"street": "1.0", 2: 3}']
+    raw = raw_table(spark, ORDERS, *({"shipping_address": address} for address in addresses))
+    rows = Cleaning.of(ORDERS, raw).apply(unpack_address, "shipping_address").rows
+    assert [street for _, street in tuples(rows, ROW, "addr_street")] == streets[:4] + [UNKNOWN] * 4
+
+
+def test_thousands_of_domains_need_no_larger_plan(spark, tmp_path):
+    domains = [f"host{n}.example" for n in range(5000)]
+    pq.write_table(pa.table({"try_order": range(5000), "mail_domain": domains}), tmp_path / "mail_domains.parquet")
+    listed = InputFolder(spark, str(tmp_path)).mail_domains
+    assert apply_to(spark, lambda cell: contacts.local_part(cell, listed), ["anHOST4999.example"]) == ["an"]
+    many, one = (str(contacts.local_part("cell", some)) for some in (listed, listed[:1]))
+    assert many.count("(") == one.count("(")
+
+
 def test_zero_has_no_sign_and_tiny_numbers_keep_theirs(spark):
     assert list(map(str, apply_to(spark, numbers.to_double, ["-0", "-0.0", "-1e-999"]))) == ["0.0"] * 3
     tiny = apply_to(spark, numbers.to_decimal, ["-1e-30", "1e-30", "1e-99999999"])

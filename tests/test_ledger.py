@@ -52,6 +52,7 @@ def test_worked_example(example):
         (5, "M5", 9, 10),
     ]
     assert tuples(ledger.flags(), "row_id", "value") == [("M2", "-16"), ("M3", "-20"), ("M4", "-20")]
+    assert ledger.flags().first().note.endswith("(opening balance 9)")
     assert tuples(reconcile(ledger)) == [("I", 9, 37, 0, 25, -4, 17, 10, 7, "⚠️ Lệch 7", "⚠️ Có")]
     assert tuples(ledger.shortfall_episodes()) == [("I", 1, 3, date(2024, 1, 2), date(2024, 2, 5), 3, -20)]
 
@@ -67,6 +68,18 @@ def test_tenths_add_up_exactly(spark):
     assert ledger.flags().isEmpty()
 
 
+def test_no_decimal_place_of_a_quantity_is_lost(spark):
+    thirds = [("IN", "0.3333333333333333"), ("IN", "0.3333333333333333"), ("IN", "0.3333333333333334")]
+    assert tuples(reconcile(Ledger(*books(spark, 1, *thirds))), "total_in") == [(1,)]
+    ledger = Ledger(*books(spark, 0, ("OUT", "4e-13"), ("IN", "4e-13"), ("OUT", "1e-200"), ("IN", "1e-200")))
+    assert tuples(ledger.running_balance(), "sequence_no", "running_balance", "is_negative") == [
+        (1, -4e-13, True),
+        (2, 0, False),
+        (3, -1e-200, True),
+        (4, 0, False),
+    ]
+
+
 def test_one_item_on_one_day_across_partitions(spark, as_if_large):
     generator = random.Random(3)
     balances = [generator.choice([-2, -1, -1, -1, 0, 3]) for _ in range(600)] + [0]

@@ -40,3 +40,9 @@ def test_a_salary_on_the_fence_is_no_outlier(spark):
     records = [(n, "E", None, salary) for n, salary in enumerate(salaries)]
     rows = spark.createDataFrame(records, "row_original long, emp_id string, department string, salary_vnd double")
     assert tuples(staff.judge_salaries(rows), "upper_fence", "is_outlier") == [(0.6, False)] * 5
+
+
+def test_the_fences_of_a_lone_salary_are_that_salary(spark):
+    schema = "row_original long, emp_id string, department string, salary_vnd double"
+    judged = staff.judge_salaries(spark.createDataFrame([(1, "E", "d", 1000.123456789)], schema))
+    assert tuples(judged, "lower_fence", "upper_fence", "is_outlier") == [(1000.123456789, 1000.123456789, False)]
