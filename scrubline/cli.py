@@ -164,7 +164,7 @@ def _chosen_tables(options: argparse.Namespace) -> set[tables.Table]:
 
 
 def _folders(options: argparse.Namespace) -> tuple[InputFolder, OutputFolder]:
-    inputs = InputFolder(build_session(options.master), options.source, dict(options.table), not options.single_line)
+    inputs = InputFolder(build_session(options.master), options.source, dict(options.table))
     return inputs, OutputFolder.beside(inputs, options.target, options.format)
 
 
@@ -212,7 +212,6 @@ def _job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--table", nargs=2, metavar=("NAME", "PATH"), action="append", default=[], help="a table that lies elsewhere"
     )
-    parser.add_argument("--single-line", action="store_true", help="CSV cells hold no line breaks; split the files")
 
 
 def _result_options(parser: argparse.ArgumentParser) -> None:

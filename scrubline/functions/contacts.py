@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,11 +20,11 @@ def local_part(address: Cell, domains: Sequence[str]) -> Column:
 
     Null if the address has neither.
     """
-    before_at = F.when(F.contains(address, F.lit("@")), F.substring_index(address, "@", 1))
-    before_domain = [
-        F.nullif(F.regexp_extract(address, rf"(?isu)\A(.*?){re.escape(domain)}", 1), F.lit("")) for domain in domains
-    ]
-    return F.coalesce(before_at, *before_domain)
+    listed = F.from_json(F.lit(json.dumps([domain.lower() for domain in domains])), "array<string>")
+    lowered = F.lower(F.replace(address, F.lit("İ"), F.lit("i")))  # The one letter that lower case would lengthen.
+    starts = F.filter(F.transform(listed, lambda domain: F.instr(lowered, domain)), lambda start: start > 1)
+    before_domain = F.left(address, F.get(starts, 0) - 1)
+    return F.when(F.contains(address, F.lit("@")), F.substring_index(address, "@", 1)).otherwise(before_domain)
 
 
 def strip_phone(cell: Cell) -> Column:

@@ -63,7 +63,8 @@ def running_totals(sliced: Sliced, amounts: Mapping[str, str], per_group: DataFr
 
     same_piece = " AND ".join([f"{SLICE} = {renamed[SLICE]}", *(f"{key} <=> {renamed[key]}" for key in sliced.keys)])
     carried = {name: F.expr(f"CAST({name} + _before_{name} AS {kind})") for name, kind in types.items()}
-    joined = local.join(pieces, F.expr(same_piece), "left").withColumns(carried)
+    # A hash table of one slice's pieces spares the rows a second sort.
+    joined = local.join(pieces.hint("shuffle_hash"), F.expr(same_piece), "left").withColumns(carried)
     return joined.drop(*renamed.values(), *(f"_before_{name}" for name in amounts))
 
 
@@ -92,13 +93,16 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return running_totals(slice_by_range(rows, keys, order), {name: "1"}).drop(SLICE, f"{name}_total")
 
 
-def number_across(rows: DataFrame, block: Sequence[str], position: str, name: str, start: int) -> DataFrame:
+def number_across(
+    rows: DataFrame, block: Sequence[str], position: str, name: str, start: int, within: Sequence[str] = ()
+) -> DataFrame:
     """Turn each row's ``position`` within its ``block`` into a number that runs on from block to block.
 
-    The rows are not sorted; only the blocks' lengths are added up. ``rows`` is read twice, so it should be stored.
+    Numbers begin at ``start`` in every group of ``within``. The rows are not sorted; only the blocks' lengths are added
+    up. ``rows`` is read twice, so it should be stored.
     """
-    blocks = rows.groupBy(*block).agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
-    ends = running_totals(slice_by_range(blocks, [], block), {"_end": "_last - _first + 1"})
-    shifts = stage(ends.selectExpr(*block, f"{start} + _end - 1 - _last AS _shift"), "blocks")
-    shifted = even_join(rows, shifts, block, "inner", spread_by=[position])
+    blocks = rows.groupBy(*within, *block).agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
+    ends = running_totals(slice_by_range(blocks, within, block), {"_end": "_last - _first + 1"})
+    shifts = stage(ends.selectExpr(*within, *block, f"{start} + _end - 1 - _last AS _shift"), "blocks")
+    shifted = even_join(rows, shifts, [*within, *block], "inner", spread_by=[position])
     return shifted.withColumn(name, F.expr(f"{position} + _shift")).drop("_shift")

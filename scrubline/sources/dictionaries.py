@@ -40,9 +40,6 @@ DEFAULT_ALIASES = {
 # The domains before which a missing @ is restored, in the order in which they are tried.
 DEFAULT_MAIL_DOMAINS = ("outlook.com", "company.vn", "gmail.com", "yahoo.com")
 
-# Every domain becomes a pattern in the query plan, so the list is a setting and must stay short.
-MAX_MAIL_DOMAINS = 1000
-
 
 def alias_table(spark: SparkSession, aliases: Mapping[str, Mapping[str, Iterable[str]]]) -> DataFrame:
     """Dictionaries shaped like :data:`DEFAULT_ALIASES` as a table with one row per spelling."""

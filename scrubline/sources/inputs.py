@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +14,11 @@ from scrubline.functions.numbers import to_double
 from scrubline.operators.running import number_across
 from scrubline.session import map_together
 from scrubline.sources import dictionaries
-from scrubline.sources.storage import Location, stage
+from scrubline.sources.csv_files import FIRST_ROW, read_csv
+from scrubline.sources.storage import Location, short_lived_scratch, stage
 from scrubline.sources.tables import ROW, Table
 
 FILE_FORMATS = ("parquet", "csv")
-CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-
-# As in a spreadsheet, the header is row 1.
-FIRST_ROW = 2
 
 
 class InputFolder:
@@ -29,19 +27,24 @@ class InputFolder:
     Args:
         root: the folder.
         locations: paths of tables that lie elsewhere or have another name, by table name.
-        multi_line: whether CSV cells can hold line breaks. Such files cannot be split between tasks, so turn this
-            off for very large files that have none.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None, multi_line: bool = True
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root)
         self.locations = {name: Location(spark, path) for name, path in (locations or {}).items()}
-        self._multi_line = multi_line
         self._raw: dict[Table, DataFrame] = {}
 
+    @contextmanager
+    def for_one_job(self) -> Iterator[None]:
+        """Free all scratch space that is taken inside this block, including that of the tables opened in it."""
+        opened_before = dict(self._raw)
+        try:
+            with short_lived_scratch():
+                yield
+        finally:
+            self._raw = opened_before
+
     def find(self, name: str) -> Location | None:
         """Where a table lies, or None if it is missing."""
         candidates = [self.root / f"{name}.{file_format}" for file_format in FILE_FORMATS]
@@ -62,10 +65,7 @@ class InputFolder:
         (location,) = self.require([name])
         if ".csv" not in location.uri.rstrip("/").rpartition("/")[2].lower():
             return self.spark.read.parquet(location.uri)
-        reader = self.spark.read.options(multiLine=self._multi_line, **CSV_DIALECT)
-        rows = reader.csv(location.uri)
-        # Of several files, one whose header differs from the others must fail instead of being misread.
-        return reader.csv(location.uri, rows.schema, enforceSchema=False) if len(rows.inputFiles()) > 1 else rows
+        return read_csv(self.spark, location.uri)
 
     def read(self, name: str, types: Mapping[str, str], other_headers: Iterable[tuple[str, str]] = ()) -> DataFrame:
         """The declared columns of a table, in their declared types. Other columns are ignored."""
@@ -110,10 +110,7 @@ class InputFolder:
         if self.find(dictionaries.DOMAIN_TABLE) is None:
             return dictionaries.DEFAULT_MAIL_DOMAINS
         domains = self.read(dictionaries.DOMAIN_TABLE, dictionaries.DOMAIN_TYPES)
-        rows = domains.take(dictionaries.MAX_MAIL_DOMAINS + 1)
-        if len(rows) > dictionaries.MAX_MAIL_DOMAINS:
-            raise ValueError(f"{dictionaries.DOMAIN_TABLE} has more than {dictionaries.MAX_MAIL_DOMAINS} rows")
-        return tuple(row.mail_domain for row in sorted(rows))
+        return tuple(row.mail_domain for row in sorted(domains.collect()))  # A setting; it does not grow with the data.
 
 
 def _converted(column: str, stored: str, wanted: str) -> Column:

@@ -7,10 +7,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scrubline.sources.inputs import CSV_DIALECT, FILE_FORMATS, InputFolder
+from scrubline.sources.inputs import FILE_FORMATS, InputFolder
 from scrubline.sources.storage import Location, scratch
 from scrubline.sources.tables import ROW, Table
 
+CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+
 # Spark's CSV writer would otherwise trim cells and write empty strings as two quotes.
 _LOSSLESS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 _WRITE_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, **_LOSSLESS, "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}}
@@ -47,7 +49,12 @@ class OutputFolder:
         return folder / f"table_name={part}" if part else folder
 
     def write(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
-        """Replace a table, or the part of it whose ``table_name`` is ``part``, and return the stored rows."""
+        """Replace a table, or the part of it whose ``table_name`` is ``part``, and return the stored rows.
+
+        CSV is for people, so its files and their rows follow the order of the source.
+        """
+        if self.file_format == "csv" and ROW in rows.columns:
+            rows = rows.orderBy(ROW)
         options = _WRITE_OPTIONS[self.file_format]
         rows.write.save(self.location(name, part).uri, self.file_format, mode="overwrite", **options)
         return self.read(name, rows.schema, part)
@@ -65,6 +72,10 @@ class OutputFolder:
         """Keep a small report about a run as ``_reports/<name>.json``."""
         (self.root / "_reports" / f"{name}.json").write_json(content)
 
+    def read_report(self, name: str) -> Any:
+        """A report that :meth:`write_report` has kept."""
+        return (self.root / "_reports" / f"{name}.json").read_json()
+
     def protect(self, inputs: InputFolder) -> None:
         """Refuse to write into a folder that holds the input, where an output could replace it."""
         for location in (inputs.root, *inputs.locations.values()):
