@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions.numbers import summable_sql
-from scrubline.incremental.deliveries import apply_delivery
-from scrubline.ledger.balances import BALANCE, SIGNED_QUANTITY, current_stock
+from scrubline.functions.exact import Exact
+from scrubline.incremental.deliveries import apply_delivery, seen_rows
+from scrubline.ledger.balances import BALANCE, CHANGE, SIGNED_QUANTITY, current_stock
 from scrubline.plans.catalog import plan
 from scrubline.plans.supply_chain import clean_movements
-from scrubline.rules.links import check_link
+from scrubline.rules.links import StoredIds, check_link
 from scrubline.sources.inputs import InputFolder
-from scrubline.sources.journal import Journal
+from scrubline.sources.journal import Journal, Lookup
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import INVENTORY, MOVEMENT_PURCHASE, MOVEMENTS, PURCHASES
 
@@ -30,17 +30,17 @@ _LATER_DAYS = (
 
 @dataclass(frozen=True)
 class Books:
-    """What bookings are judged against: each item's stock, a table of ``po_id`` values and the dictionaries."""
+    """What bookings are judged against: each item's stock, the purchase order ids and the dictionaries."""
 
     stock: DataFrame
-    purchases: DataFrame
+    purchases: StoredIds
     aliases: DataFrame
 
     @classmethod
     def of(cls, inputs: InputFolder) -> Books:
         """The books in a folder of raw tables."""
         stock = stage(current_stock(plan(inputs, INVENTORY).clean()), "stock")
-        return cls(stock, inputs.raw(PURCHASES), inputs.aliases)
+        return cls(stock, StoredIds(PURCHASES, inputs.raw(PURCHASES)), inputs.aliases)
 
 
 class DailyBalances:
@@ -51,7 +51,8 @@ class DailyBalances:
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self._journal = Journal(spark, target, {"days": _latest_statements})
+        lookups = {"days": Lookup("item_id", near="item_id"), **seen_rows(MOVEMENTS)}
+        self._journal = Journal(spark, target, {"days": _latest_statements}, lookups)
 
     def apply(self, delivery_id: str, raw: DataFrame, books: Books) -> bool:
         """Merge a delivery of stock movements unless it has been."""
@@ -60,23 +61,21 @@ class DailyBalances:
     def balances(self) -> DataFrame:
         """The balances as of the last delivery. Undated bookings shift them but have no day of their own."""
         dated = self._journal.read("days").where("movement_date IS NOT NULL")
-        return dated.selectExpr(*_DAY, "movement_rows", "double(net_qty) AS net_qty", "closing_balance")
+        return dated.selectExpr(*_DAY, "movement_rows", f"{CHANGE.double} AS net_qty", "closing_balance")
 
     def _restate(self, books: Books, new_rows: DataFrame, delivery_no: int) -> Mapping[str, DataFrame]:
         work = clean_movements(new_rows, books.aliases, remaining=new_rows)
-        bookings = work.apply(check_link, MOVEMENT_PURCHASE, books.purchases).rows.selectExpr(
-            *_DAY, "1L AS movement_rows", f"{summable_sql(SIGNED_QUANTITY)} AS net_qty"
-        )
+        checked = work.apply(check_link, MOVEMENT_PURCHASE, books.purchases).set(signed_qty=SIGNED_QUANTITY).rows
+        bookings = checked.select(*_DAY, F.expr("1L AS movement_rows"), *Exact.of("signed_qty").columns("change"))
         if delivery_no:
-            history = self._journal.read("days").join(new_rows.select("item_id").distinct(), "item_id", "left_semi")
-            bookings = bookings.unionByName(history.select(*bookings.columns))
-        days = bookings.groupBy(*_DAY).agg(
-            F.expr("sum(movement_rows) AS movement_rows"), F.expr(f"CAST(sum(net_qty) AS {BALANCE}) AS net_qty")
-        )
-        restated = days.join(books.stock, "item_id").selectExpr(
-            *days.columns,
-            f"double(stock_qty - ifnull(CAST(sum(net_qty) OVER ({_LATER_DAYS}) AS {BALANCE}), 0)) AS closing_balance",
-            f"{delivery_no} AS delivery_no",
+            bookings = bookings.unionByName(self._journal.read("days", matching=new_rows).select(*bookings.columns))
+        sums = [F.expr("sum(movement_rows) AS movement_rows"), *CHANGE.summed().columns("change")]
+        days = bookings.groupBy(*_DAY).agg(*sums)
+        closing = Exact("stock_qty") - CHANGE.each(f"ifnull(sum({{}}) OVER ({_LATER_DAYS}), 0)")
+        restated = (
+            days.join(books.stock, "item_id")
+            .select("*", *closing.columns("balance"))
+            .selectExpr(*days.columns, f"{BALANCE.double} AS closing_balance", f"{delivery_no} AS delivery_no")
         )
         return {"days": restated}
 

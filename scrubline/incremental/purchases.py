@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.incremental.deliveries import apply_delivery
+from scrubline.incremental.deliveries import apply_delivery, seen_rows
 from scrubline.operators.dedupe import COPIES
 from scrubline.plans.supply_chain import clean_purchases
 from scrubline.sources.journal import Journal
@@ -18,7 +18,7 @@ class LatestPurchases:
     """One clean row per purchase order, kept in the folder ``target``."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self._journal = Journal(spark, target, {"orders": _latest_versions})
+        self._journal = Journal(spark, target, {"orders": _latest_versions}, seen_rows(PURCHASES))
 
     def apply(self, delivery_id: str, raw: DataFrame) -> bool:
         """Merge a delivery unless it has been: new ids are inserted, and a later version replaces the whole row."""

@@ -16,15 +16,18 @@ def purchase_orders_upsert(spark: SparkSession, source: str, target: str | None
     """Each purchase order's latest clean version, merged into a stored table from successive deliveries."""
     inputs = InputFolder(spark, source)
     table = LatestPurchases(spark, OutputFolder.beside(inputs, target).root.uri)
-    for delivery_id, rows in as_deliveries(inputs.raw(PURCHASES)):
-        table.apply(delivery_id, rows)
+    with inputs.for_one_job():
+        for delivery_id, rows in as_deliveries(inputs.raw(PURCHASES)):
+            table.apply(delivery_id, rows)
     return table.orders()
 
 
 def ledger_late_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Daily stock balances, maintained from successive deliveries of bookings and restated for late ones."""
     inputs = InputFolder(spark, source)
-    table, books = DailyBalances(spark, OutputFolder.beside(inputs, target).root.uri), Books.of(inputs)
-    for delivery_id, rows in as_deliveries(inputs.raw(MOVEMENTS)):
-        table.apply(delivery_id, rows, books)
+    table = DailyBalances(spark, OutputFolder.beside(inputs, target).root.uri)
+    with inputs.for_one_job():
+        books = Books.of(inputs)
+        for delivery_id, rows in as_deliveries(inputs.raw(MOVEMENTS)):
+            table.apply(delivery_id, rows, books)
     return table.balances()

@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame
 
 from scrubline.operators.cleaning import Cleaning
 from scrubline.operators.joins import even_join
+from scrubline.sources.storage import stage
 from scrubline.sources.tables import Link, Table, links_from
 
 
-def check_link(work: Cleaning, link: Link, parent: DataFrame) -> Cleaning:
+class StoredIds:
+    """The distinct ids of a parent table, worked out once for the many batches that are checked against them."""
+
+    def __init__(self, table: Table, rows: DataFrame) -> None:
+        self.ids = stage(rows.select(table.id).distinct(), "ids")
+
+
+def check_link(work: Cleaning, link: Link, parent: DataFrame | StoredIds) -> Cleaning:
     """Flag rows whose key is null or no id of ``parent``, and mark them in ``link.marker``. The rows stay."""
     found = f"{link.column}_found"
-    ids = parent.select(link.parent.id).distinct().selectExpr(f"{link.parent.id} AS {link.column}", f"true AS {found}")
+    distinct = parent.ids if isinstance(parent, StoredIds) else parent.select(link.parent.id).distinct()
+    ids = distinct.selectExpr(f"{link.parent.id} AS {link.column}", f"true AS {found}")
     return (
         work.with_rows(even_join(work.rows, ids, [link.column], census=work.raw))
         .mark(link.marker, f"{found} IS NULL AND ({link.required_when or 'true'})")
@@ -22,7 +31,7 @@ def check_link(work: Cleaning, link: Link, parent: DataFrame) -> Cleaning:
     )
 
 
-def check_links(work: Cleaning, parents: Mapping[Table, DataFrame], skip_empty: bool = False) -> Cleaning:
+def check_links(work: Cleaning, parents: Mapping[Table, DataFrame | StoredIds], skip_empty: bool = False) -> Cleaning:
     """Check every link of the table. ``skip_empty`` passes over parents without rows instead of flagging all."""
     for link in links_from(work.table):
         skipped = skip_empty and parents[link.parent].isEmpty()

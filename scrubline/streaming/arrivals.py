@@ -40,15 +40,12 @@ class Inbox:
         files_per_batch: bounds the size of a batch.
         interval: how often to look for files, such as ``"1 minute"``. Without it the stream takes what is there
             and ends.
-        state_partitions: the partitions of the memory of seen rows, fixed at the first start. By default, the
-            session's shuffle partitions.
     """
 
     table: Table
     path: str
     files_per_batch: int = 1000
     interval: str | None = None
-    state_partitions: int | None = None
 
     @classmethod
     def backfill(cls, table: Table, raw: DataFrame, batches: int = BACKFILL_BATCHES) -> Inbox:
@@ -58,7 +55,7 @@ class Inbox:
         raw.write.mode("append").option("maxRecordsPerFile", math.ceil(raw.count() / batches)).parquet(folder.uri)
         files = sum(name.endswith(".parquet") for name in folder.names())
         files_per_batch = min(max(files // batches, 1), cls.files_per_batch)
-        return cls(table, folder.uri, files_per_batch, state_partitions=spark.sparkContext.defaultParallelism)
+        return cls(table, folder.uri, files_per_batch)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The arriving rows."""
@@ -82,7 +79,7 @@ def consume_distinct(
 
     A repeat can arrive years later, so there is no watermark. The state is a digest and a count per distinct row.
     It is a streaming count rather than ``dropDuplicates``, because copies then collapse before the shuffle and the
-    dropped rows are still there to be logged.
+    dropped rows are still there to be logged. It is spread over the session's shuffle partitions at the first start.
     """
     fields = inbox.table.fields
     digest = fingerprint(fields).alias("digest")
@@ -105,7 +102,7 @@ def consume_distinct(
 def _commit_once(journal: Journal, batch_id: int, changes: Callable[[], Changes]) -> None:
     """After a stop Spark replays the last batch, which may already be in the journal."""
     label = f"batch-{batch_id}"
-    if label not in journal.applied():
+    if not journal.has(label):
         journal.commit(label, changes())
 
 
@@ -114,16 +111,14 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(short_lived_scratch()(handle)).trigger(**trigger)
-    with _STARTING, _settings_for_start(journal.spark, inbox.state_partitions):
+    with _STARTING, _settings_for_start(journal.spark):
         return writer.option("checkpointLocation", (journal.root / "_progress").uri).start()
 
 
 @contextmanager
-def _settings_for_start(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+def _settings_for_start(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to differ only for that moment."""
     wanted = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    if state_partitions:
-        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
     before = {name: spark.conf.get(name, None) for name in wanted}
     try:
         for name, value in wanted.items():

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scrubline.functions.dates import year_month
+from scrubline.functions.exact import Exact
 from scrubline.functions.numbers import percent_sql
 from scrubline.labels import UNKNOWN_MONTH
 from scrubline.plans.supply_chain import clean_movements
-from scrubline.reports.movements import quantity_of
-from scrubline.rules.links import check_links
+from scrubline.rules.links import StoredIds, check_links
 from scrubline.sources.journal import Journal, Merge
 from scrubline.sources.tables import INVENTORY, MOVEMENT_ITEM, MOVEMENT_PURCHASE, PURCHASES
 from scrubline.streaming.arrivals import Changes, Inbox, consume, consume_distinct
@@ -41,13 +42,14 @@ class ItemFlowStream:
         def changes(rows: DataFrame, new_rows: DataFrame) -> Changes:
             movements = clean_movements(rows, aliases, new_rows).clean().where("item_id IS NOT NULL")
             months = movements.groupBy("item_id", _month())
-            return {"totals": months.agg(F.expr("count(*) AS movement_rows"), *map(quantity_of, _FLOWS))}
+            sums = (Exact.of("quantity").summed(f"movement_type = '{kind}'").columns(kind.lower()) for kind in _FLOWS)
+            return {"totals": months.agg(F.expr("count(*) AS movement_rows"), *chain.from_iterable(sums))}
 
         return consume_distinct(inbox, self._journal, changes)
 
     def totals(self) -> DataFrame:
         """The totals as of the last batch."""
-        quantities = (f"double({kind.lower()}_qty) AS {kind.lower()}_qty" for kind in _FLOWS)
+        quantities = (f"{Exact.named(kind.lower()).double} AS {kind.lower()}_qty" for kind in _FLOWS)
         return self._journal.read("totals").selectExpr("item_id", "movement_ym", "movement_rows", *quantities)
 
 
@@ -60,9 +62,10 @@ class QualityStream:
 
     def start(self, inbox: Inbox, aliases: DataFrame, inventory: DataFrame, purchases: DataFrame) -> StreamingQuery:
         """Start or resume. Bookings are checked against the ids in ``inventory`` and ``purchases``."""
+        parents = {INVENTORY: StoredIds(INVENTORY, inventory), PURCHASES: StoredIds(PURCHASES, purchases)}
 
         def changes(rows: DataFrame) -> Changes:
-            work = clean_movements(rows, aliases, rows).apply(check_links, {INVENTORY: inventory, PURCHASES: purchases})
+            work = clean_movements(rows, aliases, rows).apply(check_links, parents)
             counts = work.rows.groupBy("warehouse", _month()).agg(
                 F.expr("count(*) AS raw_rows"),
                 *(F.expr(f"count_if({marker}) AS {name}") for name, marker in _DEFECTS.items()),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scrubline.plans.shop import clean_orders
-from scrubline.rules.links import check_links
+from scrubline.rules.links import StoredIds, check_links
 from scrubline.sources.journal import Journal
 from scrubline.sources.tables import CUSTOMERS, ORDERS, PRODUCTS
 from scrubline.streaming.arrivals import Changes, Inbox, consume_distinct
@@ -20,9 +20,10 @@ class OrderStream:
 
     def start(self, inbox: Inbox, customers: DataFrame, products: DataFrame) -> StreamingQuery:
         """Start or resume. Orders are checked against the ids in ``customers`` and ``products``."""
+        parents = {CUSTOMERS: StoredIds(CUSTOMERS, customers), PRODUCTS: StoredIds(PRODUCTS, products)}
 
         def changes(rows: DataFrame, new_rows: DataFrame) -> Changes:
-            work = clean_orders(rows, new_rows).apply(check_links, {CUSTOMERS: customers, PRODUCTS: products}).staged()
+            work = clean_orders(rows, new_rows).apply(check_links, parents).staged()
             return {
                 ORDERS.clean_name: work.clean(count_flags_as="flag_entries"),
                 "audit_log": work.audit_log(),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from datetime import date
 from pathlib import Path
 
@@ -11,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from scrubline.jobs.queries import order_csv_ingest
+from scrubline.sources.csv_files import MalformedCsvError, read_csv
 from scrubline.sources.delivered_files import parse_files
 from scrubline.sources.inputs import InputFolder
-from scrubline.sources.journal import Journal
+from scrubline.sources.journal import Journal, Lookup
 from scrubline.sources.outputs import OutputFolder
 from scrubline.sources.storage import CHECKPOINT_SETTING, Location, scratch, short_lived_scratch
 from scrubline.sources.tables import MOVEMENTS, ORDERS, PRODUCTS, ROW, SALES
@@ -36,10 +38,36 @@ def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, as_if_large)
     for name, numbers in [("a.csv", range(0, 300)), ("b.csv", range(300, 2000))]:
         (folder / name).write_text("\n".join([",".join(PRODUCTS.fields), *(f"{n},,,,,," for n in numbers)]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        raw = InputFolder(spark, str(tmp_path), multi_line=False).raw(PRODUCTS)
+        raw = InputFolder(spark, str(tmp_path)).raw(PRODUCTS)
         assert tuples(raw, ROW, "product_id") == [(n + 2, str(n)) for n in range(2000)]
 
 
+def test_a_file_with_line_breaks_in_cells_is_split_between_tasks(spark, tmp_path, as_if_large):
+    generator = random.Random(1)
+    pieces = ["", "a", " ", ",", '"', "\n", "\n\n", "\r\n", "\\", "ạ", '",']
+    records = [["".join(generator.choices(pieces, k=3)) for _ in range(3)] for _ in range(1500)]
+    with open(tmp_path / "t.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([["a", "b", "c"], *records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = tuples(read_csv(spark, str(tmp_path / "t.csv")))
+    assert found == [(row, *(cell or None for cell in record)) for row, record in enumerate(records, start=2)]
+
+
+@pytest.mark.parametrize(
+    ("rows", "complaint"),
+    [
+        ('1,5" nail\n2,"open\n3,c\n4,d\n', "row 3: a quote is not closed"),
+        ('1,"two\nlines"\n\n2,"open\n3,"c"\n', "row 3: a quote is not closed"),
+        ('1,"a,b"\n2,b\n3,14,02\n', "row 4: there are more than 2 cells"),
+    ],
+)
+def test_csv_that_would_lose_data_is_refused_with_file_and_row(spark, tmp_path, rows, complaint):
+    # The broken rows are made up for the test.
+    (tmp_path / "t.csv").write_text(f"id,text\n{rows}")
+    with pytest.raises(MalformedCsvError, match=f"t.csv, {complaint}"):
+        read_csv(spark, str(tmp_path / "t.csv"))
+
+
 def test_files_with_unlike_headers_are_refused(spark, tmp_path):
     folder = tmp_path / f"{PRODUCTS.name}.csv"
     folder.mkdir()
@@ -98,14 +126,29 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_is_removed(spark):
 
 def test_journal_merges_compacts_and_hides_unfinished_steps(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), {"total": lambda rows: rows.selectExpr("sum(id) AS id")}, compact_every=2)
-    for n in range(1, 5):
+    for n in range(1, 8):
         journal.commit(f"day {n}/1", {"total": spark.range(n, n + 1), "all": spark.range(n, n + 1)})
     with pytest.raises(Exception, match="disk full"):
         failing = spark.range(1).where("raise_error('disk full') IS NULL")
         journal.commit("broken", {"total": spark.range(5, 6), "all": failing})
-    assert journal.applied() == [f"day {n}/1" for n in range(1, 5)]
-    assert tuples(journal.read("total")) == [(10,)] and journal.read("all").count() == 4
-    assert {Path(file).parent.name for file in journal.read("total").inputFiles()} == {"step=2", "step=3"}
+    assert journal.steps() == 7 and all(journal.has(f"day {n}/1") for n in range(1, 8)) and not journal.has("broken")
+    assert tuples(journal.read("total")) == [(28,)] and tuples(journal.read("all")) == [(n,) for n in range(1, 8)]
+    for table in ("total", "all"):
+        assert {Path(file).parent.name for file in journal.read(table).inputFiles()} == {"step=3", "step=5", "step=6"}
+
+
+def test_journal_reads_touched_buckets_only_and_never_lists_its_commits(spark, tmp_path, monkeypatch):
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder.uri) or names(folder))
+    journal = Journal(spark, str(tmp_path), lookups={"ids": Lookup("id", near="id DIV 100", buckets=8)})
+    journal.commit("first", {"ids": spark.range(2000)})
+    journal.commit("second", {"ids": spark.range(5, 6)})
+    (tmp_path / "_commits" / ".last.json.crc").unlink()
+    (tmp_path / "_commits" / "last.json").write_text("")
+    found = journal.read("ids", matching=spark.range(4, 6))
+    assert tuples(found) == [(4,), (5,), (5,)] and len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert journal.read("ids", matching=spark.range(0)).isEmpty() and journal.read("ids").count() == 2001
+    assert journal.has("first") and not any("_commits" in folder for folder in listed)
 
 
 def test_delivered_files_with_odd_headers(spark):
