@@ -29,7 +29,6 @@ class SupplierMatcher:
 
     Args:
         threshold: the least similarity that counts; with None, only identical forms match.
-        approximate: search more cheaply, at the risk of missing a few pairs.
         legal_words: the accent-free words that are left out of the comparison.
     """
 
@@ -37,11 +36,9 @@ class SupplierMatcher:
         self,
         suppliers: DataFrame,
         threshold: int | None = SIMILARITY_THRESHOLD,
-        approximate: bool = False,
         legal_words: Sequence[str] = LEGAL_WORDS,
     ) -> None:
         self._threshold = threshold
-        self._approximate = approximate
         # Rows without an id, or whose name is all legal words, take no part and have a null form.
         form = F.when(F.isnotnull("supplier_id"), F.nullif(match_form("supplier_name", legal_words), F.lit("")))
         self._names = stage(suppliers.select(ROW, "supplier_id", "supplier_name", form.alias("form")), "names")
@@ -59,7 +56,7 @@ class SupplierMatcher:
         if self._threshold is None:
             return self._heads.selectExpr("head AS id", "head AS other_id", "100 AS score").where("false")
         texts = self._heads.selectExpr("head AS id", "form AS text")
-        return stage(similar_pairs(texts, self._threshold, self._approximate), "links")
+        return stage(similar_pairs(texts, self._threshold), "links")
 
     @cached_property
     def _neighbours(self) -> DataFrame:
@@ -69,8 +66,10 @@ class SupplierMatcher:
         earlier = self._heads.selectExpr(
             "head AS earlier_row", "head_id AS earlier_supplier_id", "head_name AS earlier_name"
         )
-        near = both_ways.unionByName(itself).join(earlier, "earlier_row")
-        return stage(near.join(self._heads.drop("members"), "head"), "neighbours")
+        pairs = both_ways.unionByName(itself)
+        near = even_join(pairs, earlier, ["earlier_row"], "inner", spread_by=["head"])
+        near = even_join(near, self._heads.drop("members"), ["head"], "inner", spread_by=["earlier_row"], census=pairs)
+        return stage(near, "neighbours")
 
     def pairs(self) -> DataFrame:
         """Every row paired with each earlier head whose name is the same or nearly so."""
@@ -106,13 +105,14 @@ class SupplierMatcher:
 
     def flags(self) -> DataFrame:
         """:meth:`suspects` as ``FUZZY_DUPLICATE`` flags."""
+        note = quoted(f"{FLAG_NOTES['FUZZY_DUPLICATE']} %s, %s (similarity %d)")
         return self.suspects().selectExpr(
             ROW,
             "supplier_id AS row_id",
             "'FUZZY_DUPLICATE' AS flag_type",
             "'supplier_name' AS field",
             "supplier_name AS value",
-            f"concat({quoted(FLAG_NOTES['FUZZY_DUPLICATE'])}, ' ', other_supplier_id, ', ', other_name) AS note",
+            f"format_string({note}, other_supplier_id, other_name, score) AS note",
         )
 
     def clusters(self) -> DataFrame:

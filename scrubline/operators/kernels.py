@@ -14,28 +14,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def masked_hashes(texts: list[str], masks: np.ndarray) -> np.ndarray:
-    """For texts of one length, a hash of what each mask leaves of each text: one row per text, one column per mask.
+def masked_hashes(texts: list[str], masks: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """For texts of one length (rows) and masks (columns), a hash of the text's seed, the mask and what it leaves.
 
     ``masks`` has one row per class of characters; a character's class is its code point modulo their number.
     """
-    characters = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).reshape(len(texts), -1)
-    hashes = np.tile(np.arange(1, masks.shape[1] + 1, dtype=np.uint64), (len(texts), 1))
-    for column in characters.T:
+    hashes = seeds.view(np.uint64)[:, None] * _HASH_BASE + (2 ** np.arange(len(masks)) @ masks).astype(np.uint64)
+    for column in _code_points(texts).T:
         hashes = np.where(masks[column % len(masks)], hashes * _HASH_BASE + column[:, None], hashes)
     return hashes.view(np.int64)
 
 
-def common_subsequence(left: str, right: str) -> int:
-    """The length of the longest common subsequence, by the bit-vector method of Crochemore et al. (2001)."""
-    places: dict[str, int] = {}
-    for place, character in enumerate(left):
-        places[character] = places.get(character, 0) | 1 << place
-    everything = unmatched = (1 << len(left)) - 1
-    for character in right:
-        matches = unmatched & places.get(character, 0)
-        unmatched = ((unmatched + matches) | (unmatched - matches)) & everything
-    return len(left) - unmatched.bit_count()
+def common_subsequences(lefts: list[str], rights: list[str]) -> np.ndarray:
+    """The length of the longest common subsequence of each pair. The texts of either list are all equally long."""
+    columns = _code_points(rights)
+    lengths = np.zeros((len(rights), columns.shape[1] + 1), np.int32)
+    for characters in _code_points(lefts).T:
+        extended = np.maximum(lengths[:, 1:], lengths[:, :-1] + (columns == characters[:, None]))
+        np.maximum.accumulate(extended, axis=1, out=lengths[:, 1:])
+    return lengths[:, -1]
+
+
+def _code_points(texts: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).reshape(len(texts), len(texts[0]))
 
 
 def to_stars(edges: pd.DataFrame) -> pd.DataFrame:

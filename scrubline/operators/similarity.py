@@ -5,9 +5,11 @@ on it limits the insertions and deletions between two texts, and that limit give
 
 *Short texts* use covering masks (Pagh, SODA 2016). ``k`` edits touch at most ``k`` letters of the alphabet, and
 with those letters struck out the two texts are equal. Among the ``2 ** (k + 1) - 1`` words of a linear code, one
-is zero on any ``k`` letters, so the texts agree under one of that many masks. Each mask keeps about half of the
-alphabet over the whole text. Unlike a shared substring, a trade word that a third of all names have in common
-therefore makes no candidates.
+is zero on any ``k`` letters, so the texts agree under one of that many masks. From ten edits on, each half of the
+alphabet has its own code, as one half takes at most half of the edits.
+
+Texts that share trade words also agree under a mask that happens to strike out all the rest of them. Such a crowded
+bucket is split by a second set of masks, and if need be a third: one of each set covers the edits of a true pair too.
 
 *Long texts* would need too many masks and use the pigeonhole instead (Li et al., VLDB 2012): of ``k + 1``
 segments of the shorter text, one occurs unchanged near its own place in the longer.
@@ -19,26 +21,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scrubline.functions.text import quoted_list
-from scrubline.operators.frames import shuffle_partitions
-from scrubline.operators.joins import SAMPLE_FRACTION, salted_join
-from scrubline.operators.kernels import common_subsequence, masked_hashes
+from scrubline.operators.frames import shuffle_partitions, union_all
+from scrubline.operators.joins import SAMPLE_FRACTION, even_join, salted_join
+from scrubline.operators.kernels import common_subsequences, masked_hashes
 from scrubline.session import run_together
 from scrubline.sources.storage import stage
 
-# Two maximal shift-register sequences. Five shifts of each span a Gold code, all of whose words keep between 12
-# and 20 of 31 character classes.
-_SEQUENCES = ("1001011001111100011011101010000", "1111101110001010110100001100100")
-_SHIFTS = 5
-MAX_MASKED_EDITS = len(_SEQUENCES) * _SHIFTS - 1
-
-# Up to this many edits there are so few masks that the approximate search uses them all.
-_CHEAP_EDITS = 3
+# Codes as cyclic sequences, each with the number of its shifts that belong to the basis. The words of the Gold code
+# keep 12 to 20 of the 31 character classes. The other is a chain of BCH codes over 15 classes.
+_CLASSES = 31
+_GOLD_CODE = {"1001011001111100011011101010000": 5, "1111101110001010110100001100100": 5}
+_HALF_CODE = {"000100110101111": 4, "111111111111111": 1, "011011011011011": 2, "000110001100011": 3}
+MAX_UNSPLIT_EDITS = sum(_GOLD_CODE.values()) - 1
+MAX_MASKED_EDITS = 2 * sum(_HALF_CODE.values()) - 1
 
 # The 32 characters that are counted, and the 64-bit words over which the counts of short and long texts are spread.
 _COUNTED = "abcdefghijklmnopqrstuvwxyz 01234"
@@ -63,20 +66,20 @@ class _Budget:
         """The most edits between a text and any partner, which is when the partner is as long as it can be."""
         return 2 * self.slack * length // (200 - self.slack)
 
-    def typing_edits(self, length: int) -> int:
-        """The most edits between a text and a partner that is at most one character longer."""
-        return max(self.slack * (2 * length + 1) // 200, min(self.edits(length), _CHEAP_EDITS))
-
     def edits_sql(self, length: str) -> str:
         return f"int({2 * self.slack}L * {length} DIV {200 - self.slack})"
 
     def pair_edits_sql(self, length: str, other_length: str) -> str:
         return f"int({self.slack}L * ({length} + {other_length}) DIV 200)"
 
+    def longest(self, edits: int) -> int:
+        """The greatest length that allows no more than that many edits."""
+        return ((edits + 1) * (200 - self.slack) - 1) // (2 * self.slack)
+
     @property
     def longest_short(self) -> int:
         """The greatest length whose edits the masks can cover."""
-        return ((MAX_MASKED_EDITS + 1) * (200 - self.slack) - 1) // (2 * self.slack)
+        return self.longest(MAX_MASKED_EDITS)
 
     @property
     def segment_widths(self) -> tuple[int, int]:
@@ -85,14 +88,12 @@ class _Budget:
         return min(n // (self.edits(n) + 1) for n in lengths), (200 - self.slack) // (2 * self.slack) + 1
 
 
-def similar_pairs(texts: DataFrame, threshold: int = 90, approximate: bool = False) -> DataFrame:
+def similar_pairs(texts: DataFrame, threshold: int = 90) -> DataFrame:
     """Every pair of texts that scores at least ``threshold``, once, as ``id``, ``other_id`` and ``score``.
 
     Args:
         texts: a stored frame with a unique bigint ``id`` and a distinct, non-empty ``text``.
         threshold: a whole score from 70 to 100. Scores are rounded half-even.
-        approximate: use only the masks needed for texts whose lengths differ by one at most, a third fewer. Other
-            pairs can be missed if they use up all their edits on different letters. No pair or score is wrong.
     """
     if not 70 <= threshold <= 100:
         raise ValueError(f"threshold must be between 70 and 100, not {threshold}")
@@ -101,42 +102,87 @@ def similar_pairs(texts: DataFrame, threshold: int = 90, approximate: bool = Fal
     # Every text becomes hundreds of rows, so a task must get far fewer of them than a file split holds.
     spread = sized.repartition(min(texts.count() // _TEXTS_PER_TASK + 1, shuffle_partitions(texts.sparkSession)), "id")
     short, long = run_together(
-        [lambda: _masked_candidates(spread, budget, approximate), lambda: _segment_candidates(spread, budget)]
+        [lambda: _masked_candidates(spread, budget), lambda: _segment_candidates(spread, budget)]
     )
-    candidates = short.unionByName(long).distinct().join(sized, "id").join(_as_other(sized), "other_id")
+    ids = stage(short.unionByName(long).distinct(), "candidates")
+    candidates = even_join(ids, sized, ["id"], "inner", spread_by=["other_id"])
+    candidates = even_join(candidates, _as_other(sized), ["other_id"], "inner", spread_by=["id"], census=ids)
     # The edit distance never exceeds the insertions plus deletions, and the JVM can give up on it early.
     near = candidates.where(f"levenshtein(text, other_text, {budget.pair_edits_sql('size', 'other_size')}) >= 0")
     return _scored(near.select("id", "other_id", "text", "other_text")).where(f"score >= {threshold}")
 
 
-def covering_masks() -> np.ndarray:
-    """Which character classes (rows) each mask (column) keeps. The first ``2 ** (k + 1) - 1`` cover ``k`` edits."""
-    basis = np.array([np.roll(list(map(int, bits)), shift) for bits in _SEQUENCES for shift in range(_SHIFTS)])
-    combinations = np.arange(1, 2 ** len(basis))[:, None] >> np.arange(len(basis)) & 1
-    return (combinations @ basis % 2).T.astype(bool)
+def covering_masks(edits: int) -> np.ndarray:
+    """Which character classes (rows) each mask (column) keeps. Some mask strikes out any ``edits`` classes.
 
+    On either side of ``MAX_UNSPLIT_EDITS``, the masks for more edits include those for fewer.
+    """
 
-def _masked_candidates(texts: DataFrame, budget: _Budget, approximate: bool) -> DataFrame:
-    """Pairs that agree under a mask and whose shorter text is short."""
-    longest = budget.longest_short + MAX_MASKED_EDITS
-    edits = budget.typing_edits if approximate else budget.edits
-    covered = [min(edits(length), MAX_MASKED_EDITS) for length in range(longest + 1)]
-    masks = covering_masks()
-    short = _with_letter_counts(texts.where(f"size <= {longest}"), _SHORT_WORDS)
-    carried = {name: kind for name, kind in short.dtypes if name != "text"}
-    schema = ", ".join(f"{name} {kind}" for name, kind in {**carried, "bucket": "bigint"}.items())
+    def words(code: dict[str, int], dimensions: int, classes: slice) -> np.ndarray:
+        basis = [np.roll(list(map(int, bits)), shift) for bits, shifts in code.items() for shift in range(shifts)]
+        masks = np.zeros((_CLASSES, 2**dimensions - 1), bool)
+        combinations = np.arange(1, 2**dimensions)[:, None] >> np.arange(dimensions) & 1
+        masks[classes] = (combinations @ basis[:dimensions] % 2).T
+        return masks
+
+    if edits <= MAX_UNSPLIT_EDITS:
+        return words(_GOLD_CODE, edits + 1, slice(None))
+    return np.hstack([words(_HALF_CODE, (edits + 1 + half) // 2, slice(half, -1, 2)) for half in (0, 1)])
+
+
+def masked_buckets(texts: DataFrame, threshold: int) -> DataFrame:
+    """The rows in which texts with ``id``, ``text`` and ``size`` meet: similar ones share a ``bucket`` if one is short.
+
+    A bucket is crowded if it has more members than each of them has masks. Crowded buckets are split for as long as
+    their pairs outnumber the first set's rows and splitting halves them; a cluster of truly similar texts ends that.
+    """
+    budget = _Budget(threshold)
+    # The shorter text of a pair decides which kind of masks covers it, so lengths near the limit need both kinds.
+    kinds = [(0, MAX_UNSPLIT_EDITS), (budget.longest(MAX_UNSPLIT_EDITS), MAX_MASKED_EDITS)]
+    covered = (
+        f"IF(size > {above} AND size <= {budget.longest(most) + most}, least({budget.edits_sql('size')}, {most}), NULL)"
+        for above, most in kinds
+    )
+    crowded = _with_letter_counts(texts, _SHORT_WORDS).selectExpr(
+        "*", f"explode(array_compact(array({', '.join(covered)}))) AS edits", "0L AS bucket"
+    )
+    settled, tolerable, crowded_pairs = [], None, None
+    for level in count():
+        signed = stage(_signed(crowded, level), "buckets")
+        sizes = signed.groupBy("bucket").agg(F.expr("count(*) AS members"), F.expr("count(*) > max(masks) AS crowded"))
+        sizes = stage(sizes.where("members > 1"), "sizes")
+        pairs = {False: 0, True: 0, **dict(sizes.groupBy("crowded").agg(F.expr("sum(pow(members, 2))")).collect())}
+        if level and sum(pairs.values()) > crowded_pairs / 2:
+            return union_all([*settled, crowded.drop("text")])
+        tolerable, crowded_pairs = tolerable or signed.count(), pairs[True]
+        shared = even_join(signed, sizes, ["bucket"], "inner", spread_by=["id"])
+        if crowded_pairs <= tolerable:
+            return union_all([*settled, shared.select(*signed.columns)])
+        settled.append(shared.where("NOT crowded").select(*signed.columns))
+        crowded = shared.where("crowded").select(*signed.columns).join(texts.select("id", "text"), "id")
+
+
+def _signed(rows: DataFrame, level: int) -> DataFrame:
+    """Each row once per mask that covers its ``edits``, in the part of its ``bucket`` that agrees under the mask."""
+    classes = np.random.default_rng(level).permutation(_CLASSES) if level else slice(None)
+    masks = [covering_masks(edits)[classes] for edits in range(MAX_MASKED_EDITS + 1)]
+    carried = {name: kind for name, kind in rows.dtypes if name not in ("text", "bucket", "masks")}
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**carried, "masks": "int", "bucket": "bigint"}.items())
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             chunk_no = batch.groupby("size").cumcount() // _TEXTS_PER_CHUNK
-            for (size, _), chunk in batch.groupby(["size", chunk_no]):
-                hashes = masked_hashes(chunk["text"].tolist(), masks[:, : 2 ** (covered[size] + 1) - 1])
+            for (_, edits, _), chunk in batch.groupby(["size", "edits", chunk_no]):
+                hashes = masked_hashes(chunk["text"].tolist(), masks[edits], chunk["bucket"].to_numpy())
                 owners = {name: np.repeat(chunk[name].to_numpy(), hashes.shape[1]) for name in carried}
-                yield pd.DataFrame({**owners, "bucket": hashes.ravel()})
+                yield pd.DataFrame({**owners, "masks": hashes.shape[1], "bucket": hashes.ravel()})
+
+    return rows.mapInPandas(sign, schema)
 
-    # Most buckets hold one text and can go before the join. None holds more than one row of each text.
-    signed = short.mapInPandas(sign, schema).selectExpr("*", "count(*) OVER (PARTITION BY bucket) AS members")
-    shared = stage(signed.where("members > 1").drop("members"), "buckets")
+
+def _masked_candidates(texts: DataFrame, budget: _Budget) -> DataFrame:
+    """Pairs that agree under a mask and whose shorter text is short."""
+    shared = stage(masked_buckets(texts, budget.threshold).drop("edits", "masks"), "buckets")
     sample = shared.sample(SAMPLE_FRACTION, seed=0)
     return _bucket_pairs(shared, shared, sample, budget, _SHORT_WORDS).select("id", "other_id")
 
@@ -190,9 +236,9 @@ def _as_other(rows: DataFrame) -> DataFrame:
 def _scored(pairs: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            common = list(map(common_subsequence, batch["text"], batch["other_text"]))
-            characters = batch["text"].str.len() + batch["other_text"].str.len()
-            yield batch[["id", "other_id"]].assign(common=common, characters=characters)
+            for sizes, alike in batch.groupby([batch["text"].str.len(), batch["other_text"].str.len()]):
+                common = common_subsequences(alike["text"].tolist(), alike["other_text"].tolist())
+                yield alike[["id", "other_id"]].assign(common=common, characters=sum(sizes))
 
     measured = pairs.mapInPandas(measure, "id bigint, other_id bigint, common int, characters int")
     return measured.selectExpr("id", "other_id", "int(bround(200L * common / characters)) AS score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import string
 from fractions import Fraction
@@ -11,9 +12,10 @@ import numpy as np
 import pytest
 
 from scrubline.matching.queries import supplier_fuzzy_pairs, supplier_fuzzy_pairs_approx
-from scrubline.operators.kernels import common_subsequence
-from scrubline.operators.similarity import MAX_MASKED_EDITS, covering_masks, similar_pairs
-from tests.support import tuples
+from scrubline.operators.kernels import common_subsequences
+from scrubline.operators.similarity import MAX_MASKED_EDITS, covering_masks, masked_buckets, similar_pairs
+from scrubline.sources.tables import SUPPLIERS
+from tests.support import tuples, write_tables
 
 LETTERS = string.ascii_lowercase + string.digits + " đ😀"
 
@@ -27,11 +29,41 @@ def table_subsequence(left: str, right: str) -> int:
     return row[-1]
 
 
+def common_subsequence(left: str, right: str) -> int:
+    """The same by the bit-vector method of Crochemore et al. (2001), which is quick enough for all pairs."""
+    places: dict[str, int] = {}
+    for place, character in enumerate(left):
+        places[character] = places.get(character, 0) | 1 << place
+    everything = unmatched = (1 << len(left)) - 1
+    for character in right:
+        matches = unmatched & places.get(character, 0)
+        unmatched = ((unmatched + matches) | (unmatched - matches)) & everything
+    return len(left) - unmatched.bit_count()
+
+
+def all_similar(texts: list[str], threshold: int) -> list[tuple[int, int, int]]:
+    scored = (
+        (i, j, round(Fraction(200 * common_subsequence(a, b), len(a + b))))
+        for (i, a), (j, b) in itertools.combinations(enumerate(texts), 2)
+        if 200 * min(len(a), len(b)) >= (threshold - 1) * len(a + b)
+    )
+    return [pair for pair in scored if pair[2] >= threshold]
+
+
+def found_similar(spark, texts: list[str], threshold: int) -> list[tuple[int, int, int]]:
+    found = tuples(similar_pairs(spark.createDataFrame(list(enumerate(texts)), "id bigint, text string"), threshold))
+    return sorted((min(i, j), max(i, j), score) for i, j, score in found)
+
+
+def made_up_words(generator: random.Random, *lengths: int) -> str:
+    return " ".join("".join(generator.choices("abdefgijklmoqrsuvwxz", k=length)) for length in lengths)
+
+
 def families(threshold: int) -> list[str]:
     """Texts of many lengths, each with variants whose edits come close to the most that the threshold allows."""
     generator = random.Random(threshold)
     texts = {"a" * length for length in range(1, 60, 4)}
-    for length in [*range(1, 64), 90, 250]:
+    for length in [*range(1, 64), *range(80, 92), 250]:
         base = generator.choices(LETTERS, k=length)
         most = round(length * (201 - 2 * threshold) / (threshold - 0.5))
         for deleting in (0, 0, 0.3, 0.5, 0.5, 1):
@@ -51,29 +83,58 @@ def test_bit_vector_subsequence_equals_the_table():
     generator = random.Random(0)
     for _ in range(300):
         left, right = ("".join(generator.choices("abc ", k=generator.randrange(90))) for _ in range(2))
-        assert common_subsequence(left, right) == table_subsequence(left, right)
+        expected = table_subsequence(left, right)
+        assert common_subsequence(left, right) == common_subsequences([left], [right])[0] == expected
 
 
 def test_some_mask_strikes_out_any_few_letters():
-    masks, generator = covering_masks(), np.random.default_rng(0)
-    assert 12 <= masks.sum(axis=0).min() and masks.sum(axis=0).max() <= 20
-    for edits, _ in itertools.product(range(MAX_MASKED_EDITS + 1), range(200)):
-        touched = generator.choice(len(masks), edits, replace=False)
-        assert not masks[touched, : 2 ** (edits + 1) - 1].any(axis=0).all()
+    generator = np.random.default_rng(0)
+    assert 12 <= covering_masks(9).sum(axis=0).min() and covering_masks(9).sum(axis=0).max() <= 20
+    for edits in range(MAX_MASKED_EDITS + 1):
+        masks = covering_masks(edits)
+        for _ in range(200):
+            assert not masks[generator.choice(len(masks), edits, replace=False)].any(axis=0).all()
 
 
 @pytest.mark.parametrize("threshold", [75, 90, 97])
 def test_no_pair_is_lost_or_invented(spark, threshold):
     texts = families(threshold)
-    expected = set()
-    for (i, a), (j, b) in itertools.combinations(enumerate(texts), 2):
-        if 200 * min(len(a), len(b)) >= (threshold - 1) * len(a + b):
-            score = round(Fraction(200 * common_subsequence(a, b), len(a + b)))
-            if score >= threshold:
-                expected.add((i, j, score))
-    found = tuples(similar_pairs(spark.createDataFrame(list(enumerate(texts)), "id bigint, text string"), threshold))
+    expected = all_similar(texts, threshold)
     assert len(expected) > 200
-    assert sorted((min(i, j), max(i, j), score) for i, j, score in found) == sorted(expected)
+    assert found_similar(spark, texts, threshold) == expected
+
+
+def test_splitting_crowded_buckets_loses_no_pair(spark):
+    generator = random.Random(1)
+    texts = sorted({f"thuc pham {made_up_words(generator, generator.randint(2, 4))}" for _ in range(700)})
+    assert found_similar(spark, texts, 90) == all_similar(texts, 90)
+
+
+def meetings(spark, count: int, trade: str, *brand: int) -> int:
+    """How many rows meet in the join, for names that have nothing but their trade words in common."""
+    generator = random.Random(1)
+    names = (" ".join([trade, *("".join(generator.choices(LETTERS[:26], k=n)) for n in brand)]) for _ in range(count))
+    texts = spark.createDataFrame(list(enumerate(names)), "id bigint, text string").selectExpr("*", "len(text) AS size")
+    return masked_buckets(texts, 90).groupBy("bucket").count().selectExpr("sum(count * count)").first()[0]
+
+
+def test_meetings_due_to_trade_words_grow_far_slower_than_the_pairs(spark):
+    assert meetings(spark, 32_000, "thuc pham", 7) < 8**1.5 * meetings(spark, 4000, "thuc pham", 7)
+
+
+def test_long_names_do_not_all_meet_over_their_trade_words(spark):
+    assert meetings(spark, 2000, "thuong mai dich vu xuat nhap khau", 9, 9) < math.comb(2000, 2)
+
+
+def test_the_tolerant_search_finds_added_and_removed_words_and_scattered_errors(spark, tmp_path):
+    generator, names = random.Random(1), []
+    for words in (3, 7, 14) * 10:
+        base = made_up_words(generator, *[8] * words)
+        mistyped = "".join("z" if place % 14 == 3 else letter for place, letter in enumerate(base)) + "z"
+        names += [base, f"{base} {made_up_words(generator, 2 * words - 1)}", base[: -words - 1].strip(), mistyped]
+    suppliers = [{"row_original": n, "supplier_id": "S", "supplier_name": name} for n, name in enumerate(names)]
+    found = supplier_fuzzy_pairs_approx(spark, write_tables(tmp_path, {SUPPLIERS: suppliers}))
+    assert tuples(found, "earlier_row", "later_row", "score") == all_similar(names, 90)
 
 
 def test_low_thresholds_are_refused(spark):
