@@ -26,7 +26,6 @@ FLAG_NOTES = {
     "PRICE_ZERO": "Free of charge, or not entered?",
     "QTY_NEGATIVE": "The minus sign was dropped; confirm the direction",
     "REORDER_GT_MAX": "Even a full shelf would trigger a reorder",
-    "SALARY_ISSUE": "The salary is negative, missing or unusually high",
     "SHIP_BEFORE_ORDER": "Shipped before it was ordered; one of the dates is wrong",
     "STOCK_EXCEED_MAX": "More is in stock than the maximum allows",
     "STOCK_NEGATIVE": "Negative stock was set to 0; count the shelf",
@@ -34,3 +33,10 @@ FLAG_NOTES = {
     "WEIGHT_INVALID": "The weight is not above zero",
     "WEIGHT_UNPARSEABLE": "The weight is not a number",
 }
+
+# The notes of SALARY_ISSUE, by cause.
+SALARY_NOTES = {
+    "negative": "The salary is below zero and was left empty; confirm the real one",
+    "unreadable": "The salary is missing or not a number",
+    "high": "The salary is above the usual range; check its unit",
+}

@@ -13,7 +13,6 @@ from scrubline.operators.cleaning import DROPPED_DUPLICATE, FLAG_MEMBERS, LOG_ME
 from scrubline.operators.frames import union_all
 from scrubline.plans.staff import FLAG_LABELS
 from scrubline.session import map_together
-from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
 from scrubline.sources.tables import EMPLOYEES, ROW, SALES, SHOP, SUPPLY_CHAIN, Table
 
@@ -54,16 +53,16 @@ TRAILS = {
 }
 
 
-def count_outputs(inputs: InputFolder, outputs: OutputFolder, tables: Iterable[Table]) -> DataFrame:
+def count_outputs(outputs: OutputFolder, tables: Iterable[Table]) -> DataFrame:
     """For tables with a shared trail: their raw rows, and the clean rows, log entries and flags that are stored."""
-    tables = list(tables)
+    one_row = outputs.spark.range(0, 1, numPartitions=1)
 
     def tallies(table: Table) -> DataFrame:
         trail = TRAILS[table]
         log = outputs.read(trail.log_name, _trail_schema(LOG_MEMBERS), table.name)
         flags = outputs.read(trail.flag_name, _trail_schema(FLAG_MEMBERS), table.name)
         parts = [
-            (inputs.raw(table), "'raw'", "1"),
+            (one_row, "'raw'", outputs.read_report(table.name)["before_cleaning"]["raw_rows"]),
             (outputs.read_clean(table), "'clean'", "1"),
             (log, f"IF(action = '{DROPPED_DUPLICATE}', 'dropped', 'changed')", "1"),
             (flags.groupBy(ROW).count(), "'flagged'", "count"),
@@ -73,10 +72,8 @@ def count_outputs(inputs: InputFolder, outputs: OutputFolder, tables: Iterable[T
             for rows, kind, entries in parts
         )
 
-    names = f"explode(array({quoted_list(table.name for table in tables)})) AS table_name"
-    even_if_empty = inputs.spark.range(0, 1, numPartitions=1).selectExpr(names, "'' AS kind", "0L AS entries")
-    return union_all([*map_together(tallies, tables), even_if_empty]).groupBy("table_name").agg(
-        F.expr("count_if(kind = 'raw') AS raw_rows"),
+    return union_all(map_together(tallies, tables)).groupBy("table_name").agg(
+        F.expr("sum(IF(kind = 'raw', entries, 0)) AS raw_rows"),
         F.expr("count_if(kind = 'clean') AS clean_rows"),
         F.expr("count_if(kind = 'dropped') AS dropped_rows"),
         F.expr("count_if(kind IN ('dropped', 'changed')) AS log_entries"),

@@ -105,7 +105,7 @@ def supply_chain_resume(spark: SparkSession, source: str, target: str | None = N
     inputs = InputFolder(spark, source)
     outputs = OutputFolder.beside(inputs, target)
     redone = recovery_drill(inputs, outputs, stop_in=PURCHASES)
-    return count_outputs(inputs, outputs, SUPPLY_CHAIN).selectExpr(
+    return count_outputs(outputs, SUPPLY_CHAIN).selectExpr(
         f"int(array_position(array({quoted_list(table.name for table in SUPPLY_CHAIN)}), table_name)) AS stage",
         "table_name",
         f"NOT array_contains(array({quoted_list(table.name for table in redone)}), table_name) AS reused",
@@ -118,9 +118,11 @@ def supply_chain_resume(spark: SparkSession, source: str, target: str | None = N
 def supply_chain_analysis_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the four clean supply chain tables, write all reports on them, and return the key figures."""
     inputs = InputFolder(spark, source)
-    clean = OutputFolder.beside(inputs)
-    map_together(lambda table: clean.write(table.clean_name, plan(inputs, table).clean()), SUPPLY_CHAIN)
-    return run_analysis(InputFolder(spark, clean.root.uri), OutputFolder.beside(inputs, target))
+    outputs = OutputFolder.beside(inputs, target)
+    with inputs.for_one_job():
+        clean = OutputFolder.beside(inputs)
+        map_together(lambda table: clean.write(table.clean_name, plan(inputs, table).clean()), SUPPLY_CHAIN)
+        return run_analysis(InputFolder(spark, clean.root.uri), outputs)
 
 
 def clean_csv_export(
@@ -128,7 +130,9 @@ def clean_csv_export(
 ) -> DataFrame:
     """Export a clean table as UTF-8 CSV for analysts, and return it as read back with its types."""
     inputs = InputFolder(spark, source)
-    return OutputFolder.beside(inputs, target, "csv").write(table.clean_name, plan(inputs, table).clean())
+    outputs = OutputFolder.beside(inputs, target, "csv")
+    with inputs.for_one_job():
+        return outputs.write(table.clean_name, plan(inputs, table).clean())
 
 
 def order_csv_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -153,9 +157,11 @@ def dedupe_by_id(spark: SparkSession, source: str, target: str | None = None, ta
     """Keep only the first raw row of each id, with the number of rows dropped for it, and log those rows."""
     inputs = InputFolder(spark, source)
     outputs = OutputFolder.beside(inputs, target)
-    firsts = first_per_key(inputs.raw(table), table.id, [ROW, *table.fields[1:]])
-    kept = outputs.write(f"{table.name}_by_id", firsts.selectExpr(ROW, *table.fields, f"{COPIES} - 1 AS dropped_rows"))
-    outputs.write(f"{table.name}_by_id_log", Cleaning.of(table, inputs.raw(table), kept).audit_log())
+    with inputs.for_one_job():
+        firsts = first_per_key(inputs.raw(table), table.id, [ROW, *table.fields[1:]])
+        counted = firsts.selectExpr(ROW, *table.fields, f"{COPIES} - 1 AS dropped_rows")
+        kept = outputs.write(f"{table.name}_by_id", counted)
+        outputs.write(f"{table.name}_by_id_log", Cleaning.of(table, inputs.raw(table), kept).audit_log())
     return kept
 
 
@@ -168,4 +174,4 @@ def _clean_table(inputs: InputFolder, target: str | None, table: Table, strict:
 def _clean_group(inputs: InputFolder, target: str | None, tables: Sequence[Table], strict: bool) -> DataFrame:
     outputs = OutputFolder.beside(inputs, target)
     run_cleaning(inputs, outputs, tables, strict)
-    return count_outputs(inputs, outputs, tables)
+    return count_outputs(outputs, tables)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from scrubline.flag_notes import FLAG_NOTES
-from scrubline.functions.sql import half_even, plain, union
+from scrubline.flag_notes import FLAG_NOTES, SALARY_NOTES
+from scrubline.functions.sql import half_even, number, plain, union
 from scrubline.ledger.sql import BOOKINGS, EXACT_BALANCES, moved
 from scrubline.matching.sql import SUPPLIER_FUZZY_FLAGS
 from scrubline.plans.sql import AUDITED, clean, copy_no
@@ -27,16 +27,22 @@ from scrubline.sources.tables import (
 )
 
 _NOTES = "MAP {" + ", ".join(f"'{flag_type}': '{note}'" for flag_type, note in FLAG_NOTES.items()) + "}"
+_NOTE = f"""CASE WHEN flag_type <> 'SALARY_ISSUE' THEN ({_NOTES})[flag_type]
+                 WHEN {number("value")} < 0 THEN '{SALARY_NOTES["negative"]}'
+                 WHEN {number("value")} > 0 THEN '{SALARY_NOTES["high"]}'
+                 ELSE '{SALARY_NOTES["unreadable"]}' END"""
 
 _FINDINGS = {
     SUPPLIERS: f"""
         UNION ALL SELECT 'supplier_master', row_original, supplier_id, 'FUZZY_DUPLICATE',
                          'supplier_name', supplier_name,
                          '{FLAG_NOTES["FUZZY_DUPLICATE"]} ' || other_supplier_id || ', ' || other_name
+                         || ' (similarity ' || score || ')'
                   FROM ({SUPPLIER_FUZZY_FLAGS})""",
     MOVEMENTS: f"""
         UNION ALL SELECT 'stock_movements', row_original, movement_id, 'NEGATIVE_BALANCE', 'running_balance',
                          {plain(half_even("balance * 100") + " * 0.01")}, '{FLAG_NOTES["NEGATIVE_BALANCE"]}'
+                         || ' (opening balance ' || {plain("opening::VARCHAR::DOUBLE")} || ')'
                   FROM ({EXACT_BALANCES}) WHERE balance < 0""",
 }
 
@@ -57,7 +63,7 @@ def _log(tables: Iterable[Table]) -> str:
 def _flags(tables: Iterable[Table]) -> str:
     return union(
         f"""SELECT '{table.name}' AS table_name, row_original, row_id, entry[1] AS flag_type, entry[2] AS field,
-                   entry[3] AS value, ({_NOTES})[entry[1]] AS note
+                   entry[3] AS value, {_NOTE} AS note
             FROM (SELECT row_original, {table.id} AS row_id, unnest(flags) AS entry FROM ({AUDITED[table]}))
             WHERE entry IS NOT NULL {_FINDINGS.get(table, "")}"""
         for table in tables

@@ -47,11 +47,12 @@ class StagedRun:
             raise UnfinishedStageError(f"{table.name} has to wait for {', '.join(unfinished)}")
 
         cleaned = {link.parent: self.outputs.read_clean(link.parent) for link in links_from(table)}
-        assessed = assess(self.inputs, linked_plan(self.inputs, table, cleaned).staged(), cleaned)
-        if self.strict:
-            enforce(assessed.validation)
-        self._record(table).write_json({"version": None, "parents": parents})
-        publish(self.outputs, assessed)
+        with self.inputs.for_one_job():
+            assessed = assess(self.inputs, linked_plan(self.inputs, table, cleaned).staged(), cleaned)
+            if self.strict:
+                enforce(assessed.validation)
+            self._record(table).write_json({"version": None, "parents": parents})
+            publish(self.outputs, assessed)
         self._record(table).write_json({"version": uuid.uuid4().hex, "parents": parents})
 
     def run_remaining(self) -> list[Table]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scrubline.flag_notes import FLAG_NOTES
 from scrubline.functions.text import quoted
-from scrubline.operators.dedupe import COPIES, drop_repeats, first_per_key
+from scrubline.operators.dedupe import COPIES, drop_repeats, fingerprint, first_per_key
 from scrubline.operators.frames import evaluated_once, union_all
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import ROW, Table
@@ -20,6 +20,8 @@ DROPPED_DUPLICATE = "DROPPED_DUPLICATE"
 LOG_MEMBERS = ("field", "old_value", "new_value", "action")
 FLAG_MEMBERS = ("flag_type", "field", "value", "note")
 
+_DIGEST = "_digest"
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -34,6 +36,7 @@ class Cleaning:
         rows: the rows that remain after duplicates are removed, with working columns.
         markers: working columns that :meth:`staged` keeps beside the clean ones.
         findings: flags that come from comparing rows with each other, shaped like :meth:`flags`.
+        alike: the fields in which every removed row equals a remaining one, if there are such.
     """
 
     table: Table
@@ -44,11 +47,13 @@ class Cleaning:
     flag_entries: tuple[str, ...] = ()
     markers: tuple[str, ...] = ()
     findings: tuple[DataFrame, ...] = ()
+    alike: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, table: Table, raw: DataFrame, remaining: DataFrame | None = None) -> Cleaning:
         """Start with the ``remaining`` rows of ``raw``, by default all but exact repeats. The rest are logged."""
-        remaining = drop_repeats(raw, table.fields) if remaining is None else remaining
+        if remaining is None:
+            return cls.of(table, raw, drop_repeats(raw, table.fields))._with_copies_alike(table.fields)
         originals = (f"{field} AS raw_{field}" for field in table.fields)
         counted = (COPIES,) if COPIES in remaining.columns else ()
         return cls(table, raw, remaining.selectExpr("*", *originals), markers=counted)
@@ -56,7 +61,8 @@ class Cleaning:
     @classmethod
     def by_id(cls, table: Table, raw: DataFrame) -> Cleaning:
         """Start with the first row of each id, even where later rows differ from it."""
-        return cls.of(table, raw, first_per_key(raw, table.id, [ROW, *table.fields[1:]]))
+        firsts = first_per_key(raw, table.id, [ROW, *table.fields[1:]])
+        return cls.of(table, raw, firsts)._with_copies_alike((table.id,))
 
     def apply(self, rule: Callable[..., Cleaning], *args: Any, **kwargs: Any) -> Cleaning:
         """Chain a rule: any function that takes a cleaning as its first argument and returns one."""
@@ -129,8 +135,7 @@ class Cleaning:
 
     def audit_log(self) -> DataFrame:
         """One row per removed duplicate and logged entry."""
-        # Spark underestimates a single column of a wide table and would broadcast millions of row numbers.
-        duplicates = self.raw.join(self.rows.select(ROW).hint("merge"), ROW, "left_anti").selectExpr(
+        duplicates = self._removed().selectExpr(
             *self._identity(),
             f"{quoted(self.table.id)} AS field",
             f"{self.table.id} AS old_value",
@@ -168,6 +173,19 @@ class Cleaning:
         groups = union_all([codes, *found]).where("count > 0").groupBy("kind", "code")
         return groups.agg(F.expr("sum(count) AS entries"), F.expr("sum(affected_rows) AS affected_rows"))
 
+    def _with_copies_alike(self, fields: tuple[str, ...]) -> Cleaning:
+        marked = self.set({_DIGEST: F.when(F.col(COPIES) > 1, fingerprint(fields))}).new_section()
+        return replace(marked, markers=(*self.markers, _DIGEST), alike=fields)
+
+    def _removed(self) -> DataFrame:
+        """The raw rows that do not remain. Where it can be, that is asked of the few rows with copies only."""
+        if not self.alike:
+            # Spark underestimates a single column of a wide table and would broadcast millions of row numbers.
+            return self.raw.join(self.rows.select(ROW).hint("merge"), ROW, "left_anti")
+        copied = self.rows.where(f"{COPIES} > 1").selectExpr(_DIGEST, f"{ROW} AS _first")
+        # Neither side is grouped by the digest, so adaptive execution can split a large group of copies.
+        return self.raw.withColumn(_DIGEST, fingerprint(self.alike)).join(copied, _DIGEST).where(f"{ROW} <> _first")
+
     def _identity(self) -> tuple[str, ...]:
         return f"{quoted(self.table.name)} AS table_name", ROW, f"{self.table.id} AS row_id"
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from scrubline.flag_notes import SALARY_NOTES
 from scrubline.operators.cleaning import Cleaning
 from scrubline.rules import contacts, dates, numbers, text
 from scrubline.sources.tables import EMPLOYEES
@@ -60,15 +61,17 @@ def salary(work: Cleaning) -> Cleaning:
 
     The raw column holds plain VND despite its name. High salaries are flagged and left to the analysis.
     """
-    field, typed = "salary_k_vnd", "salary_k_vnd_read"
-    doubtful = f"({typed} BETWEEN 0 AND {HIGHEST_USUAL_SALARY}) IS NOT TRUE"
-    return (
+    field, raw, typed = "salary_k_vnd", "raw_salary_k_vnd", "salary_k_vnd_read"
+    causes = {"negative": "< 0", "unreadable": "IS NULL", "high": f"> {HIGHEST_USUAL_SALARY}"}
+    work = (
         work.apply(numbers.read, field)
         .set(salary_vnd=f"IF({typed} >= 0, {typed}, NULL)")
         .log("SALARY_NEGATIVE_NULLED", field, f"{typed} < 0", new="NULL")
         .log("SALARY_NULL_KEPT", field, f"{typed} IS NULL", new="NULL")
-        .flag("SALARY_ISSUE", "salary_vnd", doubtful, value=f"raw_{field}")
     )
+    for cause, test in causes.items():
+        work = work.flag("SALARY_ISSUE", "salary_vnd", f"{typed} {test}", value=raw, note=SALARY_NOTES[cause])
+    return work
 
 
 def _age(work: Cleaning, year: int) -> Cleaning:

@@ -10,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from scrubline.cli import main
-from scrubline.jobs.audits import expectation_report
-from scrubline.jobs.queries import dedupe_by_id
+from scrubline.jobs.audits import expectation_report, hr_flags, procurement_flags
+from scrubline.jobs.queries import clean_csv_export, dedupe_by_id, supply_chain_run
 from scrubline.jobs.stages import StagedRun
 from scrubline.operators.expectations import ExpectationError
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
+from scrubline.sources.storage import Location, scratch
 from scrubline.sources.tables import (
     CUSTOMERS,
+    EMPLOYEES,
     INVENTORY,
     MOVEMENTS,
     ORDERS,
@@ -124,3 +126,28 @@ def test_named_queries_are_listed_and_run(spark, tmp_path, capsys):
     assert "top_suppliers: The ten suppliers" in capsys.readouterr().out
     assert main(["query", "top_suppliers", "--source", write_tables(tmp_path, SUPPLY_ROWS)]) == 0
     assert "Sao Mai" in capsys.readouterr().out
+
+
+def test_a_job_with_a_target_leaves_no_scratch(spark, tmp_path):
+    shared = Location(spark, scratch(spark, "test").uri.rpartition("/")[0])
+    before = shared.names()
+    counts = supply_chain_run(spark, write_tables(tmp_path / "raw", SUPPLY_ROWS), str(tmp_path / "out"))
+    assert shared.names() == before and tuples(counts, "raw_rows") == [(1,), (1,), (1,), (2,)]
+
+
+def test_csv_exports_follow_the_source(spark, tmp_path, as_if_large):
+    source = write_tables(tmp_path / "raw", {PURCHASES: [{"po_id": f"P{n}"} for n in range(200)]})
+    clean_csv_export(spark, source, str(tmp_path / "out"))
+    files = sorted((tmp_path / "out" / "purchase_orders_clean.csv").glob("*.csv"))
+    rows = [row for file in files for row in pyarrow.csv.read_csv(file)["row_original"].to_pylist()]
+    assert len(files) > 1 and rows == list(range(2, 202))
+
+
+def test_flag_notes_give_the_cause(spark, tmp_path):
+    staff = [{"salary_k_vnd": salary} for salary in ("-1", "", "2e7")]
+    suppliers = [{"supplier_id": key, "supplier_name": f"sao mai {end}"} for key, end in [("A", "do"), ("B", "da")]]
+    source = write_tables(tmp_path, {**SUPPLY_ROWS, EMPLOYEES: staff, SUPPLIERS: suppliers})
+    notes = tuples(hr_flags(spark, source).where("flag_type = 'SALARY_ISSUE'"), "row_original", "note")
+    assert all(cause in note for cause, (_, note) in zip(["below zero", "missing", "above"], notes, strict=True))
+    doubles = procurement_flags(spark, source).where("flag_type = 'FUZZY_DUPLICATE' AND row_id = 'B'")
+    assert tuples(doubles, "note") == [("Possibly the same firm as A, Sao Mai Do (similarity 90)",)]
