@@ -1,3 +1,3 @@
 """Audited cleaning, reconciliation and reporting of hand-typed business tables on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

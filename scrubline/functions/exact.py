@@ -26,7 +26,7 @@ class Exact:
     @classmethod
     def of(cls, double: str) -> Exact:
         """A double of at most 1e15, taken as the decimal that it is written as. From 1e-7 on, that has no rest."""
-        small = f"CAST({double} AS DECIMAL(25,24))"
+        small = f"CAST({double} AS DECIMAL(27,24))"
         fraction = f"""CASE WHEN {double} = bigint({double}) THEN 0BD
                             WHEN abs({double}) < 1 THEN {small}
                             ELSE CAST({double} AS DECIMAL(31,16)) % 1BD END"""

@@ -146,7 +146,7 @@ def masked_buckets(texts: DataFrame, threshold: int) -> DataFrame:
     crowded = _with_letter_counts(texts, _SHORT_WORDS).selectExpr(
         "*", f"explode(array_compact(array({', '.join(covered)}))) AS edits", "0L AS bucket"
     )
-    settled, tolerable, crowded_pairs = [], None, None
+    settled, tolerable, crowded_pairs = [], 0, 0
     for level in count():
         signed = stage(_signed(crowded, level), "buckets")
         sizes = signed.groupBy("bucket").agg(F.expr("count(*) AS members"), F.expr("count(*) > max(masks) AS crowded"))
@@ -154,7 +154,9 @@ def masked_buckets(texts: DataFrame, threshold: int) -> DataFrame:
         pairs = {False: 0, True: 0, **dict(sizes.groupBy("crowded").agg(F.expr("sum(pow(members, 2))")).collect())}
         if level and sum(pairs.values()) > crowded_pairs / 2:
             return union_all([*settled, crowded.drop("text")])
-        tolerable, crowded_pairs = tolerable or signed.count(), pairs[True]
+        crowded_pairs = pairs[True]
+        if crowded_pairs and not level:
+            tolerable = signed.count()
         shared = even_join(signed, sizes, ["bucket"], "inner", spread_by=["id"])
         if crowded_pairs <= tolerable:
             return union_all([*settled, shared.select(*signed.columns)])

@@ -50,10 +50,10 @@ BOOKS = {
         ("M1", "A", "in", "4", "2024-01-13", "P1"),
         ("M1", "A", "in", "4", "2024-01-13", "P1"),
         ("M2", "B", "IN", "8", "2024-02-23", "P2"),
-        ("M3", "B", "return", "0.1", None, "P2"),
+        ("M3", "B", "return", "0.1", "soon", "P2"),
         ("M4", "A", "out", "-3", "2024-01-20", None),
         ("M5", "B", "out", "3", "2024-03-01", ""),
-        ("M6", "AA", "out", "3", None, "P9"),
+        ("M6", "AA", "out", "3", "soon", "P9"),
         ("M7", None, "lost", "2", "2024-03-02", None),
     ),
     SALES: records(
@@ -149,6 +149,7 @@ EXPECTED = {
         ("stock_movements", "item_id", "AA", 1, 8, None),
         ("stock_movements", "reference_po", "P9", 1, 8, None),
     ],
+    "profile_unreadable_cells": [("stock_movements", "movement_date", "soon", 2, 5)],
     "id_conflicts": [
         ("shop_customers", "C2", "email", 2, "an@EXAMPLE.org", None),
         ("shop_customers", "C2", "phone", 2, "123", "+84 900 000 001"),
