@@ -55,6 +55,13 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return extended.drop(*extended.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
+def sorted_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Rows in even, sorted ranges. Even rows that tie in ``order`` are spread, by the partition that they come from."""
+    origin = spare_name(rows, "origin")
+    ranges = rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin)
+    return ranges.sortWithinPartitions(*order).drop(origin)
+
+
 def select_by(rows: DataFrame, key: Mapping[str, Column], listed: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose numeric ``key`` is among the like-named columns of ``listed``; with ``left_anti``, the others.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.arrays import as_bytes, equal_runs, run_sums
-from scrubline.llm.columns import document_key, keyed_texts, spare_name, text_of, with_fields
+from scrubline.llm.columns import document_key, keyed_texts, sorted_ranges, spare_name, text_of, with_fields
 from scrubline.llm.tasks import Columns, map_batches, per_text
 from scrubline.sources.storage import stage, stage_result
 
@@ -133,9 +133,8 @@ def _hash_lines(texts: pa.Array, min_chars: int) -> Columns:
 
 def _later_occurrences(lines: DataFrame) -> DataFrame:
     """The lines outside the first document of their hash."""
-    order = ["high", "low", F.asc_nulls_last("doc_id"), "text_hash", "position"]
     lines = lines.select("high", "low", "doc_id", "text_hash", "position")
-    ranges = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = sorted_ranges(lines, "high", "low", F.asc_nulls_last("doc_id"), "position")
     streamed = stage(map_batches(ranges, _stream_range, f"{_LINE}, at_edge boolean"), "occurrences")
     edges = streamed.where("at_edge")
     # At most two hashes per range.

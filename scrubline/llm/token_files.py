@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.columns import keyed_texts
+from scrubline.llm.columns import keyed_texts, sorted_ranges
 from scrubline.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from scrubline.llm.tasks import SLICE_BYTES, Columns, map_batches, per_worker, text_slices
 from scrubline.llm.tokenizing import Encoder
@@ -64,8 +64,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | Path, end_id: in
             yield [shard], [offset], [len(ids)], [doc_ids], [list(map(len, documents))], [encode_block(ids)]
             offset += len(ids)
 
-    order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    shards = keyed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = sorted_ranges(keyed_texts(docs), F.asc_nulls_last("doc_id"), "text_hash")
     writer = map_batches(shards, write_shard, BLOCK).write.option("maxRecordsPerFile", BLOCKS_PER_FILE)
     writer.option("parquet.enable.dictionary", False).parquet(folder, compression="none")
 
