@@ -46,6 +46,11 @@ class Literal:
     quoted: bool
     targets: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def end(self) -> int:
+        """Where the literal ends in its text."""
+        return self.start + len(self.value)
+
 
 @dataclass(frozen=True)
 class _Term:
@@ -103,7 +108,9 @@ def _expression(text: str, place: int) -> tuple[list[_Term], int]:
     """
     terms: list[_Term] = []
     expects_operand = True
-    while (token := _TOKEN.match(text, place)) and not token["call"]:
+    while token := _TOKEN.match(text, place):
+        if token["call"]:
+            return terms, token.end()
         if token["string"]:
             fence = 3 if token["string"][:3] in ('"""', "'''") else 1
             terms += _interpolated(token["string"][fence:-fence], token.start("string") + fence, quoted=True)

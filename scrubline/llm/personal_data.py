@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from scrubline.llm.arrays import BARE_WORDS, bare_words, hash_all, window_hashes
 from scrubline.llm.bloom import bloom_filter, share
 from scrubline.llm.columns import document_key, keyed_texts, spare_name, text_of, with_fields
-from scrubline.llm.spans import SPANS, Span, redact
+from scrubline.llm.spans import SPANS, Span, coverage, redact
 from scrubline.llm.tasks import Columns, map_batches, per_text, text_slices
 from scrubline.operators.joins import even_join
 from scrubline.sources.storage import stage
@@ -177,9 +177,7 @@ def _mentions(text: str) -> tuple[list[Span], list[tuple]]:
     if not _ANY_SIGN.search(text):
         return [], []
     seeds = list(_seeds(text))
-    covered = bytearray(len(text))
-    for _, start, end in seeds:
-        covered[start:end] = b"\x01" * (end - start)
+    covered = coverage(text, seeds)
     others = [
         (None, *match.span())
         for match in _IDENTIFIER.finditer(text)

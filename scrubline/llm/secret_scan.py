@@ -10,14 +10,13 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.assignments import assigned_literals
 from scrubline.llm.columns import let, text_of, with_fields
-from scrubline.llm.spans import SPANS, Span
-from scrubline.llm.tasks import Columns, per_text
+from scrubline.llm.spans import SPANS, Span, coverage
+from scrubline.llm.tasks import per_text
 
 _ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 
@@ -44,7 +43,7 @@ PLACEHOLDERS = (
 )
 
 _TARGET = "struct<name: string, length: bigint>"
-_LITERAL = f"struct<start: bigint, value: string, quoted: boolean, targets: array<{_TARGET}>>"
+_LITERAL = f"struct<start: bigint, value: string, quoted: boolean, shaped: boolean, targets: array<{_TARGET}>>"
 _LEXED = f"base_spans {SPANS}, literals array<{_LITERAL}>"
 
 
@@ -60,8 +59,8 @@ def find_secrets(docs: DataFrame, names: Mapping[str, float] = SENSITIVE_NAMES,
 
     Returns:
         ``docs`` with these columns, which replace any of the same names: ``base_spans``, the leftmost matches of
-        each of the ``SHAPES`` that are long enough; ``literals``, with ``start``, ``end``, ``target`` and ``score``;
-        and ``added_spans``, those literals that lie inside no base span.
+        each of the ``SHAPES`` that are long enough; ``literals``, with ``start``, ``end``, ``target``, ``score``
+        and ``shaped``, which is true inside a base span; and ``added_spans``, the other literals.
 
         Of equally sensitive targets, the last in the alphabet is named. Null and empty texts have no spans, long ones
         are read whole, repeated rows are searched one by one, and an empty table gives an empty table.
@@ -75,23 +74,23 @@ def find_secrets(docs: DataFrame, names: Mapping[str, float] = SENSITIVE_NAMES,
             (literal["start"] + F.length(literal["value"])).alias("end"),
             best["name"].alias("target"),
             F.when(best["weight"] > 0, best["weight"] * _plausibility(literal)).alias("score"),
+            literal["shaped"].alias("shaped"),
         )
 
     def score_all(lexed: Column) -> Column:
         literals = F.transform(lexed["literals"], scored)
         return lexed.withField("literals", F.filter(literals, lambda literal: literal["score"] >= min_score))
 
-    return with_fields(docs, let(let(per_text(_lex, _LEXED, text_of()), score_all), _with_added_spans))
+    lexed = per_text(lambda texts: zip(*map(_lex, texts.to_pylist())), _LEXED, text_of())
+    return with_fields(docs, let(let(lexed, score_all), _with_added_spans))
 
 
 def _with_added_spans(found: Column) -> Column:
     def as_span(literal: Column) -> Column:
         return F.struct(F.lit("literal").alias("kind"), literal["start"].alias("start"), literal["end"].alias("end"))
 
-    def is_new(span: Column) -> Column:
-        return F.forall(found["base_spans"], lambda base: (span["start"] < base["start"]) | (base["end"] < span["end"]))
-
-    return found.withField("added_spans", F.filter(F.transform(found["literals"], as_span), is_new))
+    added = F.filter(found["literals"], lambda literal: ~literal["shaped"])
+    return found.withField("added_spans", F.transform(added, as_span))
 
 
 def _weight(name: Column, names: Mapping[str, float]) -> Column:
@@ -113,19 +112,15 @@ def _plausibility(literal: Column) -> Column:
     )
 
 
-def _lex(texts: pa.Array) -> Columns:
-    whole = texts.to_pylist()
-    literals = [
-        [(literal.start, literal.value, literal.quoted, list(literal.targets.items())) for literal in found]
-        for found in map(assigned_literals, whole)
-    ]
-    return [_shaped(text) for text in whole], literals
-
-
-def _shaped(text: str) -> list[Span]:
-    return [
+def _lex(text: str) -> tuple[list[Span], list[tuple]]:
+    spans = [
         (kind, *match.span())
         for kind, (shape, group, shortest) in SHAPES.items()
         for match in shape.finditer(text)
         if len(match[group]) >= shortest
     ]
+    covered = coverage(text, spans)
+    return spans, [
+        (one.start, one.value, one.quoted, covered.find(0, one.start, one.end) < 0, list(one.targets.items()))
+        for one in assigned_literals(text)
+    ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,6 +13,14 @@ Span = tuple[str, int, int]
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
+def coverage(text: str, spans: Iterable[Span]) -> bytearray:
+    """For each character of a text, 1 if it lies in one of the spans and else 0."""
+    covered = bytearray(len(text))
+    for _, start, end in spans:
+        covered[start:end] = b"\x01" * (end - start)
+    return covered
+
+
 def listing(spans: Column, kinds: Sequence[str]) -> Column:
     """Spans as ``kind:start:end``, joined by commas, ordered by start and then like ``kinds``."""
 

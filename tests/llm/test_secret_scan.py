@@ -71,3 +71,8 @@ def test_long_repeated_and_null_rows_with_clashing_columns(spark):
     found = find_secrets(docs).selectExpr("doc_id", "literals.target", "size(base_spans)", "size(added_spans)")
     assert tuples(found) == [(None, [], 0, 0), *[(1, ["pwd"], 0, 1)] * 2, (2, ["token"], 1, 0), (3, ["secret"], 0, 1)]
     assert find_secrets(frame(spark, [])).count() == 0
+
+
+def test_a_text_of_nothing_but_credentials_takes_linear_time(spark):
+    docs = frame(spark, [(1, "token = abcd1234\n" * 50_000), (2, "a=" * 200_000 + "f(")])
+    assert tuples(find_secrets(docs).selectExpr("size(literals)", "size(added_spans)")) == [(0, 0), (50_000, 0)]
