@@ -76,7 +76,7 @@ def _count_grams(docs: DataFrame, length: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches, 2 * SLICE_BYTES):
             grams, starts, lengths = byte_grams(pc.ascii_lower(batch["text"]))
-            grams = grams.view(np.int64)[ranges(starts, lengths)]
+            grams = grams.astype(np.int64)[ranges(starts, lengths)]
             grams &= 256**length - 1
             grams <<= 1
             grams |= np.repeat(batch["half"].to_numpy(), lengths)

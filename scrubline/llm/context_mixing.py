@@ -35,6 +35,7 @@ _MAP_BUCKETS = 4 * _MAX_LOGIT + 1
 # While a text is read, its mixer starts afresh from the trained weights after this many bytes.
 STRETCH = 1024
 READING_RATE = 0.002
+_STRETCHES_AT_ONCE = 1500
 
 # For each nibble: its bits as +1 and -1, and the node of the binary tree at which each is decided.
 _SHIFTS = np.arange(3, -1, -1)
@@ -81,11 +82,11 @@ class Contexts:
 
 
 def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """*Grams*, which are eight bytes as one number, and the range of those that end in each text's bytes and end."""
+    """A view of all *grams*, eight bytes as a big-endian number, and the range of those that end in each text."""
     encoded = as_bytes(texts)
     padded = _END * _HISTORY + (_END * (_HISTORY + 1)).join(encoded) + _END
     lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
-    grams = np.ndarray(len(padded) - _HISTORY, ">u8", padded, strides=1).astype(np.uint64)
+    grams = np.ndarray(len(padded) - _HISTORY, ">u8", padded, strides=1)
     return grams, np.cumsum(lengths + _HISTORY) - lengths - _HISTORY, lengths
 
 
@@ -136,34 +137,46 @@ def predict(
 
 
 def code_lengths(texts: pa.Array, predictors: Predictors, weights: np.ndarray, refinements: np.ndarray) -> np.ndarray:
-    """The bits that the model needs for each text and its end.
-
-    All stretches of all texts advance together, a byte per step. Each has its own copy of the weights, which takes a
-    gradient step after every byte, so no text has any effect on another.
-    """
+    """The bits that the model needs for each text and its end."""
     grams, firsts, lengths = byte_grams(texts)
     stretches = -(-lengths // STRETCH)
     offsets = STRETCH * ranges(np.zeros_like(stretches), stretches)
+    starts = np.repeat(firsts, stretches) + offsets
     sizes = np.minimum(np.repeat(lengths, stretches) - offsets, STRETCH)
-    longest_first = np.argsort(-sizes, kind="stable")
-    starts = (np.repeat(firsts, stretches) + offsets)[longest_first]
-
-    gate_count, predictor_count, _ = weights.shape
+    bits = np.empty(len(sizes))
+    for some in np.array_split(np.argsort(-sizes), -(-len(sizes) // _STRETCHES_AT_ONCE)):
+        bits[some] = _read_together(grams, starts[some], sizes[some], predictors, weights, refinements)
+    return run_sums(bits, stretches)
+
+
+def _read_together(
+    grams: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    predictors: Predictors,
+    weights: np.ndarray,
+    refinements: np.ndarray,
+) -> np.ndarray:
+    """The bits of some stretches, longest first, which advance together by a byte per step.
+
+    Each has its own copy of the weights, which takes a gradient step after every byte, so none affects another.
+    """
+    predictor_count = weights.shape[1]
     # The four weights of a nibble are moved as one 16-byte item.
-    own = np.tile(weights.astype(np.float32).ravel(), len(starts)).view(np.complex128)
-    homes = np.arange(len(starts)) * gate_count * predictor_count + np.arange(predictor_count)[:, None, None]
+    own = np.repeat(weights.astype(np.float32, order="C").view(np.complex128), len(starts))
+    homes = np.arange(predictor_count * len(starts)).reshape(predictor_count, 1, -1)
     bits = np.zeros((2, len(starts), 4), np.float32)
     for step, active in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1]):
-        current = grams.take(starts[:active] + step)
+        current = grams[starts[:active] + step].astype(np.uint64)
         odds, gates = predictors(current)
-        places = homes[..., :active] + gates * predictor_count
+        places = homes[..., :active] + gates * homes.size
         chosen = own.take(places).view(np.float32).reshape(odds.shape)
         probabilities, errors, _ = predict(current, odds, chosen, refinements)
         bits[:, :active] -= np.log2(probabilities)
         odds *= errors * np.float32(READING_RATE)
         chosen += odds
         own[places.ravel()] = chosen.view(np.complex128).ravel()
-    return run_sums(bits.sum(axis=(0, 2), dtype=np.float64)[np.argsort(longest_first)], stretches)
+    return bits.sum(axis=(0, 2), dtype=np.float64)
 
 
 class Learner:
