@@ -93,9 +93,9 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 bijection on unsigned 64-bit numbers (Steele et al., 2014)."""
     values = values + _GOLDEN_RATIO
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -20,8 +20,8 @@ from scrubline.sources.storage import short_lived_scratch, stage
 
 KEY = "high bigint, low bigint"
 
-# No filter exceeds 2**30 bits, or 128 MB. One that would need more lets more keys pass, but never misses its own.
-MAX_ADDRESS_BITS = 30
+# No filter exceeds 128 MB. One that would need more lets more keys pass, but never misses its own.
+MAX_BITS = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -38,19 +38,20 @@ class BloomFilter:
         for probe in range(self.probes):
             left = np.flatnonzero(passed)
             word, bit = self.address(high[left], low[left], probe)
-            passed[left] = self.words[word] & bit != 0
+            passed[left] = (self.words[word] & bit) != 0
         return passed
 
     def address(self, high: np.ndarray, low: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
         """The word that one probe of each key looks at, and the bit in it."""
-        place = scramble(scramble(high.view(np.uint64) + np.uint64(self.seed << 8 | probe)) ^ low.view(np.uint64))
-        return (place >> 6).view(np.int64) & len(self.words) - 1, np.uint64(1) << (place & 63)
+        place = scramble(scramble(high.view(np.uint64) + np.uint64((self.seed << 8) | probe)) ^ low.view(np.uint64))
+        return (place >> 6).view(np.int64) & (len(self.words) - 1), np.uint64(1) << (place & 63)
 
 
 def bloom_filter(keys: DataFrame, count: int, error: float, seed: int = 0) -> BloomFilter:
     """A filter of the ``count`` rows of ``keys`` that lets about the share ``error`` of all other keys pass."""
     probes = math.ceil(-math.log2(error))
-    size = 1 << min(max(math.ceil(count * probes / math.log(2)).bit_length(), 6), MAX_ADDRESS_BITS) - 6
+    bits = min(2 ** math.ceil(count * probes / math.log(2)).bit_length(), MAX_BITS)
+    size = max(bits // 64, 1)
     probes = min(probes, math.ceil(64 * size / max(count, 1) * math.log(2)))
 
     def addresses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

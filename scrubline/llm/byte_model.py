@@ -99,14 +99,14 @@ def _tables(grams: DataFrame, contexts: Contexts) -> tuple[np.ndarray, np.ndarra
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             found = batch["gram"].to_numpy().view(np.uint64)
-            for cell in (contexts.hasher()(found) << 4 | nibbles_of(found)).reshape(-1, len(found)):
+            for cell in ((contexts.hasher()(found) << 4) | nibbles_of(found)).reshape(-1, len(found)):
                 yield cell, batch["even"], batch["odd"]
 
     def pack(stripe: pa.Table) -> pa.Table:
         cell = stripe["cell"].to_numpy()
-        slots = cell >> 20 & (1 << stripe_bits) - 1
+        slots = (cell >> 20) & ((1 << stripe_bits) - 1)
         checks, counts = np.zeros(1 << stripe_bits, np.uint16), np.zeros((2, 1 << stripe_bits, 16))
-        checks[slots] = cell >> 4 & 0xFFFF
+        checks[slots] = (cell >> 4) & 0xFFFF
         counts[:, slots, cell & 15] = stripe["even"].to_numpy(), stripe["odd"].to_numpy()
         odds = np.stack([node_odds(part) for part in (*counts, counts.sum(axis=0))])
         return pa.table({"stripe": stripe["stripe"][:1], "checks": [checks.tobytes()], "odds": [odds.tobytes()]})
@@ -122,7 +122,7 @@ def _tables(grams: DataFrame, contexts: Contexts) -> tuple[np.ndarray, np.ndarra
     )
     checks, odds = np.zeros(1 << contexts.slot_bits, np.uint16), np.zeros((3, 1 << contexts.slot_bits, 15), np.int8)
     for row in owned.groupBy("stripe").applyInArrow(pack, "stripe bigint, checks binary, odds binary").collect():
-        slots = slice(row.stripe << stripe_bits, row.stripe + 1 << stripe_bits)
+        slots = slice(row.stripe << stripe_bits, (row.stripe + 1) << stripe_bits)
         checks[slots] = np.frombuffer(row.checks, np.uint16)
         odds[:, slots] = np.frombuffer(row.odds, np.int8).reshape(3, -1, 15)
     return checks, odds

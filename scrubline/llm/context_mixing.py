@@ -39,10 +39,10 @@ _STRETCHES_AT_ONCE = 1500
 
 # For each nibble: its bits as +1 and -1, and the node of the binary tree at which each is decided.
 _SHIFTS = np.arange(3, -1, -1)
-_SIGNS = (2 * (np.arange(16)[:, None] >> _SHIFTS & 1) - 1).astype(np.float32)
-_NODES = (np.arange(16, 32)[:, None] >> _SHIFTS + 1) - 1
+_SIGNS = (2 * ((np.arange(16)[:, None] >> _SHIFTS) & 1) - 1).astype(np.float32)
+_NODES = (np.arange(16, 32)[:, None] >> (_SHIFTS + 1)) - 1
 # For a high nibble plus 16 or a byte plus 256: the middle of the map's row for the bits before each of its last four.
-_MAP_ROWS = ((np.arange(512)[:, None] >> _SHIFTS + 1) * _MAP_BUCKETS + _MAP_BUCKETS / 2).astype(np.float32)
+_MAP_ROWS = ((np.arange(512)[:, None] >> (_SHIFTS + 1)) * _MAP_BUCKETS + _MAP_BUCKETS / 2).astype(np.float32)
 MAP_SIZE = 256 * _MAP_BUCKETS
 
 
@@ -92,7 +92,7 @@ def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def nibbles_of(grams: np.ndarray) -> np.ndarray:
     """The high and the low nibble of each gram's last byte."""
-    return grams.view(np.int64) >> np.array([[4], [0]]) & 15
+    return (grams.view(np.int64) >> np.array([[4], [0]])) & 15
 
 
 def node_odds(counts: np.ndarray) -> np.ndarray:
@@ -115,8 +115,8 @@ class Predictors:
         """Each predictor's log-odds for each bit of the last bytes, 0 if it lacks the context, and the gates."""
         contexts = self._hash(grams)
         slots = contexts >> 16
-        paths = self._paths.take(slots << 4 | nibbles_of(grams))
-        known = self._checks.take(slots) == contexts.astype(np.uint16) >> 1
+        paths = self._paths.take((slots << 4) | nibbles_of(grams))
+        known = self._checks.take(slots) == (contexts.astype(np.uint16) >> 1)
         paths *= known
         odds = paths.view(np.int8).astype(np.float32)
         odds *= np.float32(1 / _STEPS_PER_LOGIT)
@@ -128,7 +128,7 @@ def predict(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The probability given to each actual bit, the bit less the probability of a 1, and the map cell that was used."""
     mixed = np.einsum("p...,p...->...", weights, odds).clip(-_MAX_LOGIT, _MAX_LOGIT)
-    prefixes = (grams.view(np.int64) & 255 | 256) >> np.array([[4], [0]])
+    prefixes = ((grams.view(np.int64) & 255) | 256) >> np.array([[4], [0]])
     cells = (_MAP_ROWS.take(prefixes, axis=0) + mixed + mixed).astype(np.int32)
     signs = _SIGNS.take(prefixes & 15, axis=0)
     right = np.exp((mixed + refinements.take(cells)) * signs)

@@ -78,7 +78,7 @@ def encode_bitmap(dropped: list[int]) -> bytes:
     packed = bytearray()
     for run in (end - start for start, end in pairwise([0, *edges])):
         while run >= 0x80:
-            packed.append(run & 0x7F | 0x80)
+            packed.append((run & 0x7F) | 0x80)
             run >>= 7
         packed.append(run)
     return bytes(packed)
@@ -88,7 +88,7 @@ def kept_ranges(bitmap: bytes) -> list[slice]:
     """The runs of lines that a bitmap keeps."""
     runs, run, shift = [0], 0, 0
     for byte in bitmap:
-        run, shift = run | (byte & 0x7F) << shift, shift + 7
+        run, shift = run | ((byte & 0x7F) << shift), shift + 7
         if byte < 0x80:
             runs.append(run)
             run = shift = 0

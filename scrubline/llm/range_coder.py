@@ -33,7 +33,7 @@ _MIN_LANE_IDS = 256
 # 2**52, where the quotient of two doubles is exact after truncation.
 _DIGIT_BITS = 24
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
-_FIRST_RANGE = 1 << 2 * _DIGIT_BITS
+_FIRST_RANGE = 1 << (2 * _DIGIT_BITS)
 _LEAST_RANGE = 1 << 28
 
 _PAIR_SLOT_BITS = 18
@@ -47,7 +47,7 @@ class CorruptBlockError(ValueError):
 
 
 def encode_block(ids: np.ndarray) -> bytes:
-    """A self-contained block of unsigned 32-bit ids."""
+    """A self-contained block of token ids."""
     ids = np.ascontiguousarray(ids, "<u4")
     present = np.bincount(ids, minlength=1) > 0
     alphabet = np.flatnonzero(present)
@@ -109,7 +109,7 @@ def _encode_lanes(steps: np.ndarray, model: _Model) -> tuple[np.ndarray, np.ndar
 def _decode_lanes(digits: np.ndarray, lengths: np.ndarray, count: int, model: _Model) -> np.ndarray:
     steps = np.empty((count, len(lengths)), np.int32)
     place = np.cumsum(lengths) - lengths + 1
-    code = digits[place - 1].astype(np.int64) << _DIGIT_BITS | digits[place]
+    code = (digits[place - 1].astype(np.int64) << _DIGIT_BITS) | digits[place]
     width = np.full(len(lengths), _FIRST_RANGE)
     for step in range(count):
         model.predict()
@@ -121,7 +121,7 @@ def _decode_lanes(digits: np.ndarray, lengths: np.ndarray, count: int, model: _M
         narrow = (width < _LEAST_RANGE).astype(np.int64)
         shift = narrow * _DIGIT_BITS
         place += narrow
-        code = code << shift | narrow * digits.take(place)
+        code = (code << shift) | (narrow * digits.take(place))
         width <<= shift
     return steps
 
@@ -141,7 +141,7 @@ class _Model:
         self._table = np.zeros(self._size + (1 << _PAIR_SLOT_BITS), np.int32)
         self._slots = np.repeat([[0], [self._size]], lanes, axis=1)
         # Per gate, how often neither guess was right, that of order 1, that of order 2, and both.
-        self._outcomes = np.zeros((2 << 2 * _CONFIDENCE_BITS, 4), np.int64)
+        self._outcomes = np.zeros((2 << (2 * _CONFIDENCE_BITS), 4), np.int64)
         # Per gate, for the lanes at each refresh: the summed order-0 frequencies of both guesses, and the lanes.
         self._by_chance = np.zeros((3, len(self._outcomes)), np.int64)
         self._recent: list[tuple[np.ndarray, np.ndarray]] = []
@@ -150,12 +150,12 @@ class _Model:
 
     def predict(self) -> None:
         """Look up the guesses, and the weights that go with their confidence and agreement."""
-        self._entries = self._table.take(self._slots)
-        self._guesses, self._confidence = self._entries >> _CONFIDENCE_BITS, self._entries & _SUREST
+        entries = self._table.take(self._slots)
+        self._guesses, self._confidence = entries >> _CONFIDENCE_BITS, entries & _SUREST
         agree = self._guesses[0] == self._guesses[1]
-        self._gates = ((self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]) << 1 | agree).astype(np.intp)
+        self._gates = ((((self._confidence[0] << _CONFIDENCE_BITS) | self._confidence[1]) << 1) | agree).astype(np.intp)
         weights = self._weights.take(self._gates, axis=1)
-        self._scale = (1 << _DIGIT_BITS - self._frequency_bits) - weights[0] - weights[1]
+        self._scale = (1 << (_DIGIT_BITS - self._frequency_bits)) - weights[0] - weights[1]
         self._masses = weights << self._frequency_bits
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
@@ -180,12 +180,12 @@ class _Model:
         # A majority vote: a guess gains confidence when right, loses it when wrong, and is replaced at none.
         confidence = np.minimum(self._confidence + hits + hits - 1, _SUREST)
         guesses = self._guesses + (symbols - self._guesses) * (confidence < 1)
-        self._table.put(self._slots, guesses << _CONFIDENCE_BITS | np.maximum(confidence, 1))
+        self._table.put(self._slots, (guesses << _CONFIDENCE_BITS) | np.maximum(confidence, 1))
         pairs = self._slots[0] * 0x9E3779B1 + places * 0x85EBCA77
-        self._slots[1] = (pairs >> 32 - _PAIR_SLOT_BITS & (1 << _PAIR_SLOT_BITS) - 1) + self._size
+        self._slots[1] = ((pairs >> (32 - _PAIR_SLOT_BITS)) & ((1 << _PAIR_SLOT_BITS) - 1)) + self._size
         self._slots[0] = places
 
-        self._recent.append((places, self._gates << 2 | hits[0] | hits[1].view(np.uint8) << 1))
+        self._recent.append((places, (self._gates << 2) | hits[0] | (hits[1].view(np.uint8) << 1)))
         self._steps += 1
         if self._steps % _REFRESH_STEPS == 0 or _REFRESH_STEPS % self._steps == 0:
             self._refresh()
@@ -209,4 +209,4 @@ class _Model:
         rates = (right << self._frequency_bits) // (self._outcomes.sum(axis=1) + 2)
         chance = np.minimum(self._by_chance[:2] // np.maximum(self._by_chance[2], 1), rates)
         unexplained = (1 << self._frequency_bits) - chance.sum(axis=0)
-        self._weights = ((rates - chance << _DIGIT_BITS - self._frequency_bits) // unexplained).astype(np.int32)
+        self._weights = (((rates - chance) << (_DIGIT_BITS - self._frequency_bits)) // unexplained).astype(np.int32)

@@ -61,7 +61,7 @@ class Layout:
     def masks(self) -> list[int]:
         """For each choice of symbols that may be wrong, the bits of the others."""
         kept = combinations(range(self.length), self.length - self.errors)
-        return [sum((1 << self.bits) - 1 << place * self.bits for place in places) for places in kept]
+        return [sum(((1 << self.bits) - 1) << (place * self.bits) for place in places) for places in kept]
 
     def miss_probability(self, similarity: float) -> float:
         """The chance that sets of that Jaccard similarity have signatures beyond the radius."""
@@ -87,12 +87,12 @@ class Layout:
         """For each signature, one key per chunk and mask."""
         masked = (signatures[:, :, None] & np.array(self.masks)).reshape(len(signatures), -1).view(np.uint64)
         slots = np.arange(masked.shape[1], dtype=np.uint64)
-        return (scramble(masked ^ scramble(slots)) & ~np.uint64(SLOT_MASK) | slots).view(np.int64)
+        return ((scramble(masked ^ scramble(slots)) & ~np.uint64(SLOT_MASK)) | slots).view(np.int64)
 
     def distance(self, left: Column, right: Column) -> Column:
         """The number of symbols in which two signatures differ."""
-        tops = sum(1 << (place + 1) * self.bits - 1 for place in range(self.length))
-        rests = (1 << self.length * self.bits) - 1 - tops
+        tops = sum(1 << ((place + 1) * self.bits - 1) for place in range(self.length))
+        rests = (1 << (self.length * self.bits)) - 1 - tops
 
         def add(total: Column, difference: Column) -> Column:
             # Adding all ones to the lower bits of a symbol carries into its top bit unless they are all zero.
@@ -117,8 +117,8 @@ class Layout:
         smallest, permuted = np.zeros((len(sizes), len(factors)), np.uint64), np.empty_like(values)
         for place, factor in enumerate(factors):
             smallest[sizes > 0, place] = np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts)
-        symbols = (scramble(smallest) >> 64 - self.bits).view(np.int64).reshape(len(sizes), self.chunks, self.length)
-        return (symbols << self.bits * np.arange(self.length)).sum(axis=2)
+        symbols = (scramble(smallest) >> (64 - self.bits)).view(np.int64).reshape(len(sizes), self.chunks, self.length)
+        return (symbols << (self.bits * np.arange(self.length))).sum(axis=2)
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +133,7 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _parities(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    flipped = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + (shingles.view(np.int64) & PARITY_BITS - 1)
+    flipped = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + (shingles.view(np.int64) & (PARITY_BITS - 1))
     words = np.zeros(len(sizes) * PARITY_BITS // 64, np.int64)
     np.bitwise_xor.at(words, flipped >> 6, 1 << (flipped & 63))
     return words.reshape(len(sizes), -1)

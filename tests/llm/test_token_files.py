@@ -45,6 +45,14 @@ def test_each_order_contributes_to_the_compression():
     assert bits_per_id(by_two) < 0.7 < 5.8 < bits_per_id(CHANCE.permutation(by_two))
 
 
+def test_a_block_written_earlier_stays_readable():
+    block = bytes.fromhex(
+        "535243312c010000000000000100000019000000647130f5789ce366808017cc0c0c17d82134082fe06760000036150453c2"
+        "3f1ee560aa09e9c3fc3f1c2a0295987827cc93b23ce4a7d005ead0b738b4cb1f2e73ee92"
+    )
+    assert np.array_equal(decode_block(block), np.arange(300) ** 2 % 11 * 1000)
+
+
 def test_any_damage_to_a_block_is_noticed():
     # The damage is made up for the test.
     block = encode_block(np.arange(40))
