@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.operators.frames import evaluated_once
-from scrubline.sources.storage import stage
 
 # A hash table of this many keys of one or two numbers takes less than 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -65,9 +64,10 @@ def sorted_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
 def select_by(rows: DataFrame, key: Mapping[str, Column], listed: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose numeric ``key`` is among the like-named columns of ``listed``; with ``left_anti``, the others.
 
-    The list is counted first. Up to ``MAX_BROADCAST_KEYS`` it travels to the rows, beyond that both are shuffled.
+    The list, which should come from a stored table, is counted first. Up to ``MAX_BROADCAST_KEYS`` it travels to the
+    rows; beyond that, both are shuffled.
     """
     names = [spare_name(rows, f"listed_{name}") for name in key]
-    stored = stage(listed.select(*key).distinct().toDF(*names), "listed")
+    keys = listed.select(*key).toDF(*names)
     same = [value.eqNullSafe(F.col(name)) for value, name in zip(key.values(), names)]
-    return rows.join(F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored, same, how)
+    return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct(), same, how)

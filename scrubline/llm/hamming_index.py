@@ -29,7 +29,9 @@ _SIGNATURES_PER_BATCH = 1000
 
 
 def bucket_members(signatures: DataFrame, layout: Layout) -> DataFrame:
-    """The stored members of the index over ``node`` and ``signature``, with the ``centrality`` of each node.
+    """The stored members of the index over ``node`` and ``signature``.
+
+    Each has its node's ``centrality``, the summed size of its buckets, and one row of every node is ``primary``.
 
     The keys are sorted in ranges of key and node, so a frequent key is spread over many tasks. Nearly all keys belong
     to one node only, and end there.
@@ -47,7 +49,9 @@ def bucket_members(signatures: DataFrame, layout: Layout) -> DataFrame:
     shared = map_batches(ranges, partial(map, _shared), "bucket bigint, slot int, node bigint, size int")
     by_bucket = shared.repartition("node").groupBy("node", "bucket")
     members = by_bucket.agg(F.min("slot").alias("slot"), F.sum("size").alias("met"))
-    return stage(members.selectExpr("* EXCEPT (met)", "sum(met) OVER (PARTITION BY node) AS centrality"), "members")
+    centrality = "sum(met) OVER (PARTITION BY node) AS centrality"
+    primary = "bucket = min(bucket) OVER (PARTITION BY node) AS primary"
+    return stage(members.selectExpr("* EXCEPT (met)", centrality, primary), "members")
 
 
 def star_pairs(members: DataFrame) -> DataFrame:
@@ -57,14 +61,19 @@ def star_pairs(members: DataFrame) -> DataFrame:
     return stars.selectExpr("least(node, centre) AS left", "greatest(node, centre) AS right").distinct()
 
 
-def open_members(members: DataFrame) -> DataFrame:
-    """Of members with a ``component``, those whose bucket has several components.
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's node, which is the node itself if ``components`` does not list it."""
+    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Of stored members, those whose bucket has several of the ``components`` found so far.
 
-    Each is stored with its bucket's ``size``, its largest component ``main`` and the number of its ``outsiders``.
+    Each is stored with its ``component``, and its bucket's ``size``, largest component ``main`` and ``outsiders``.
     """
-    members = members.select("bucket", "slot", "node", "component")
+    placed = with_component(members.select("bucket", "slot", "node"), components)
     buckets = (
-        members.groupBy("bucket", "component")
+        placed.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(
@@ -73,7 +82,8 @@ def open_members(members: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
-    return stage(even_join(members, buckets.where("outsiders > 0"), ["bucket"], "inner", spread_by=["node"]), "open")
+    mixed = buckets.where("outsiders > 0")
+    return stage(even_join(placed, mixed, ["bucket"], "inner", spread_by=["node"], census=members), "open")
 
 
 def unite_overlapping(members: DataFrame) -> DataFrame:
@@ -82,14 +92,14 @@ def unite_overlapping(members: DataFrame) -> DataFrame:
     A large group of near copies and the documents just too far from it fill a bucket for every key, each with nearly
     the same members.
     """
-    nodes = stage(members.groupBy("main", "node", "component").agg(F.sum("outsiders").alias("meetings")), "united")
+    nodes = members.groupBy("main", "node", "component").agg(F.sum("outsiders").alias("meetings"))
     unions = nodes.groupBy("main").agg(
         F.count("*").alias("size"),
         F.expr("count_if(component <> main) AS outsiders"),
         F.expr("sum(double(meetings)) AS apart"),
     )
     unions = stage(unions.where("double(size) * outsiders < apart"), "unions")
-    united = even_join(nodes, unions, ["main"], "inner", spread_by=["node"])
+    united = even_join(nodes, unions, ["main"], "inner", spread_by=["node"], census=members)
     united = united.withColumns({"bucket": F.xxhash64("main"), "slot": F.lit(0)}).select(*members.columns)
     return even_join(members, unions, ["main"], "left_anti", spread_by=["node"]).unionByName(united)
 

@@ -7,6 +7,7 @@ is never looked at once its nodes are known to be connected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -18,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.columns import document_key, keyed_texts, select_by, spare_name, with_fields
-from scrubline.llm.hamming_index import bucket_members, crossing_pairs, open_members, star_pairs, unite_overlapping
+from scrubline.llm.hamming_index import (
+    bucket_members,
+    crossing_pairs,
+    open_members,
+    star_pairs,
+    unite_overlapping,
+    with_component,
+)
 from scrubline.llm.signatures import Layout, shingle_sets
 from scrubline.llm.tasks import Columns, map_batches, text_slices
 from scrubline.operators.components import connected_components
@@ -28,6 +36,8 @@ from scrubline.sources.storage import stage, stage_result
 # Counting the shingles of a document costs about as much as comparing its sketch with this many others.
 CROWDED = 1000
 
+_LINKS_PER_TASK = 100_000
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 5, similarity: float = 0.8, layout: Layout | None = None
@@ -77,10 +87,11 @@ class _Search:
         nodes = sets.agg(F.min("own").alias("first"), F.first(F.struct("size", "signature", "parity")).alias("sketch"))
         nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-        placed = stage(_with_component(nodes.drop("sketch"), self._components(nodes, texts)), "placed")
+        components = self._components(nodes, texts)
+        placed = with_component(nodes.drop("sketch"), components)
         leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
-        led = even_join(placed, leaders, ["component"], "inner", spread_by=["node"]).select("fingerprint", "leader")
-        rows = even_join(rows.drop("signature", "parity"), led, ["fingerprint"], spread_by=["doc_id", "text_hash"])
+        led = even_join(placed, leaders, ["component"], "inner", spread_by=["node"], census=components)
+        rows = even_join(rows, led, ["fingerprint"], spread_by=["doc_id", "text_hash"])
         return rows.selectExpr(
             "doc_id",
             "text_hash",
@@ -91,18 +102,19 @@ class _Search:
 
     def _components(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         members = bucket_members(nodes.select("node", "sketch.signature"), self.layout)
-        sketches = stage(_among(nodes, members), "sketches")
-        texts = _texts_of(sketches, texts)
-        sketches = sketches.select("node", "sketch")
+        candidates = stage(_among(nodes, members.where("primary")), "candidates")
+        sketches, texts = candidates.select("node", "sketch"), _texts_of(candidates, texts)
 
         stars = _with_both(stage(star_pairs(members), "pairs"), sketches)
         stars = stars.where(self._close(F.col("left_sketch"), F.col("right_sketch")))
-        components = connected_components(self._confirmed(stars, texts))
+        components = _connected(self._confirmed(stars, texts))
 
-        unsettled = self._without_loners(open_members(_with_component(members, components)), sketches, texts)
+        unsettled = open_members(members, components)
+        if not unsettled.where(_is_crowded()).isEmpty():
+            unsettled = open_members(self._without_loners(unsettled, sketches, texts), components)
         unsettled = stage(unite_overlapping(unsettled).join(sketches, "node"), "unsettled")
         links = self._confirmed(crossing_pairs(unsettled, self.layout, self._close), texts)
-        return components if links.isEmpty() else connected_components(components.union(links))
+        return components if links.isEmpty() else _connected(components.union(links))
 
     def _close(self, one: Column, other: Column) -> Column:
         """Whether two sketches are within the radius, and their sets could be similar.
@@ -128,12 +140,12 @@ class _Search:
         pairs = stage(pairs.select("left", "right"), "pairs")
         if pairs.isEmpty():
             return pairs
-        needed = stage(_among(texts, pairs.selectExpr("explode(array(left, right)) AS node")), "texts")
-        both = _with_both(pairs, needed).withColumnRenamed("left_text", "text").hint("rebalance")
+        needed = _among(texts, pairs.selectExpr("explode(array(left, right)) AS node"))
+        both = _with_both(pairs, needed).withColumnRenamed("left_text", "text")
         compare = partial(_compare, shingle=self.shingle)
         compared = map_batches(both, compare, "left bigint, right bigint, differing bigint, sizes bigint")
         links = compared.where(self._is_similar(F.col("differing"), F.col("sizes"))).select("left", "right")
-        return stage(links.hint("rebalance", "left"), "links")
+        return stage(links, "links")
 
     def _without_loners(self, members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """Take from crowded buckets the members that provably have no further link there.
@@ -142,11 +154,8 @@ class _Search:
         shingle that no other component in these buckets has will differ in any comparison, and a document with too
         many of those needs none.
         """
-        is_crowded = F.col("outsiders") > CROWDED
-        crowd = members.where(is_crowded)
-        if crowd.isEmpty():
-            return members
-        suspects = _among(texts, crowd).join(crowd.select("node", "component").distinct(), "node")
+        crowd = members.where(_is_crowded())
+        suspects = texts.join(crowd.select("node", "component").distinct(), "node")
         spread = partial(_shingle_rows, shingle=self.shingle)
         shingles = stage(map_batches(suspects, spread, "node bigint, component bigint, shingle bigint"), "shingles")
         common = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS common")).where("common")
@@ -158,7 +167,7 @@ class _Search:
         sizes = F.col("own") + F.greatest("smallest", "count")
         hopeful = even_join(sized, smallest, ["bucket"], "inner", spread_by=["node"])
         hopeful = hopeful.where(self._is_similar(sizes - 2 * F.col("count"), sizes)).select(*members.columns)
-        return open_members(stage(members.where(~is_crowded).union(hopeful), "members"))
+        return stage(members.where(~_is_crowded()).union(hopeful), "members")
 
 
 def _among(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -174,14 +183,19 @@ def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return stage(found.join(firsts.alias("n"), same).select("node", "text"), "texts")
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _is_crowded() -> Column:
+    return F.col("outsiders") > CROWDED
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """The components of stored links. Each batch is contracted on its own first, so full batches save passes."""
+    return connected_components(links.coalesce(math.ceil((links.count() or 1) / _LINKS_PER_TASK)))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add the one value that ``values`` has per ``node``, for the ``left`` and the ``right`` node of stored pairs."""
     joined = pairs
-    for side, other in (("left", "right"), ("right", "left")):
+    for side, other in (("right", "left"), ("left", "right")):
         named = values.toDF(side, f"{side}_{values.columns[1]}")
         joined = even_join(joined, named, [side], "inner", spread_by=[other], census=pairs)
     return joined
