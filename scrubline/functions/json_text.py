@@ -10,8 +10,9 @@ from scrubline.functions.text import quoted
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # The parser would pass numbers through a double. So each is wrapped in a string, between two of the code points that
-# Unicode reserves for a program's own use, and unwrapped again when its member is read.
+# Unicode reserves for a program's own use, and unwrapped again afterwards.
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_MAY_HOLD_NUMBERS = r":\s*+[-0-9\[]"
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?=\s*+[,}}\]])'
 _WRAPPING = '$1"\ufdd0$2\ufdd1"'
 _WRAPPED = f'"?\ufdd0({_NUMBER})\ufdd1"?'
@@ -24,18 +25,20 @@ def parse_sealed(text: str) -> Column:
     is only reached when nothing trails. Pass the result to :func:`unseal`.
     """
     wrapped = f"regexp_replace({text}, {quoted(_NEXT_NUMBER)}, {quoted(_WRAPPING)})"
-    sealed = f"""concat('[', {wrapped}, ',{{"seal":', xxhash64({text}), '}}]')"""
+    prepared = f"IF({text} RLIKE {quoted(_MAY_HOLD_NUMBERS)}, {wrapped}, {text})"
+    sealed = f"""concat('[', {prepared}, ',{{"seal":', xxhash64({text}), '}}]')"""
     return F.expr(f"IF(startswith({text}, '{{'), from_json({sealed}, 'array<map<string,string>>', {_STRICT}), NULL)")
 
 
 def unseal(parsed: str, text: str) -> Column:
     """The members of the object as a map, or null unless ``text`` was exactly one object."""
     intact = f"size({parsed}) = 2 AND get({parsed}, 1)['seal'] = CAST(xxhash64({text}) AS STRING)"
-    return F.expr(f"IF({intact}, get({parsed}, 0), NULL)")
+    members = F.get(parsed, 0)
+    unwrapped = F.transform_values(members, lambda _, value: F.regexp_replace(value, _WRAPPED, "$1"))
+    return F.when(F.expr(intact), F.when(F.col(text).rlike(_MAY_HOLD_NUMBERS), unwrapped).otherwise(members))
 
 
 def member(members: str, key: str, absent: str) -> Column:
     """The last value of ``key`` in a map column, or ``absent`` without the key or the map. JSON null stays null."""
     from_end = f"int(array_position(reverse(map_keys({members})), {quoted(key)}))"
-    value = F.expr(f"IF({from_end} > 0, element_at(map_values({members}), -{from_end}), {quoted(absent)})")
-    return F.regexp_replace(value, _WRAPPED, "$1")
+    return F.expr(f"IF({from_end} > 0, element_at(map_values({members}), -{from_end}), {quoted(absent)})")

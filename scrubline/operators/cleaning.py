@@ -142,7 +142,9 @@ class Cleaning:
             "CAST(NULL AS STRING) AS new_value",
             f"{quoted(DROPPED_DUPLICATE)} AS action",
         )
-        entries = self.rows.selectExpr(*self._identity(), f"inline({_all_entries(self.log_entries, LOG_MEMBERS)})")
+        # If both halves use the number of copies, Spark removes the repeats for them in one shuffle.
+        rows = self.rows.where(f"{COPIES} > 0") if self.alike else self.rows
+        entries = rows.selectExpr(*self._identity(), f"inline({_all_entries(self.log_entries, LOG_MEMBERS)})")
         return entries.unionByName(duplicates)
 
     def flags(self, labels: tuple[str, ...] = ()) -> DataFrame:
