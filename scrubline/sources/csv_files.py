@@ -20,7 +20,7 @@ FIRST_ROW = 2
 
 # All repetitions are possessive, so matching takes no stack however long a line is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\r]*+)'
+_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
 _WHOLE_RECORD = rf"(?:{_CELL},)*+{_CELL}\r?\z"
 _OPEN_RECORD = rf'(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
 _CONTINUATION = rf'{_QUOTED_TEXT}(?:\z|"\r?\z|",(?:{_WHOLE_RECORD}|{_OPEN_RECORD}))'
