@@ -129,6 +129,10 @@ def _stored(rows: DataFrame, folder: Location) -> DataFrame:
 
 
 def _checkpoint_root(spark: SparkSession) -> Location:
-    """The session's checkpoint folder. Where none is set, the warehouse is the one place known to be shared."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return Location(spark, root) if root else Location(spark, spark.conf.get("spark.sql.warehouse.dir")) / "scratch"
+    """The session's checkpoint folder or, where none is set, a folder in the warehouse."""
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return Location(spark, root)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return Location(spark, warehouse) / "scratch"

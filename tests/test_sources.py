@@ -124,6 +124,15 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_is_removed(spark):
     assert Location(spark, shared).contains(lasting)
 
 
+def test_without_a_checkpoint_folder_scratch_needs_a_warehouse_that_all_machines_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": tmp_path.as_uri()}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert Location(spark, str(tmp_path)).contains(scratch(spark, "test"))
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch(spark, "test")
+
+
 def test_journal_merges_compacts_and_hides_unfinished_steps(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), {"total": lambda rows: rows.selectExpr("sum(id) AS id")}, compact_every=2)
     for n in range(1, 8):

@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scrubline.cli import main
+from scrubline.sources.inputs import InputFolder
 from scrubline.sources.journal import Journal
 from scrubline.sources.tables import CUSTOMERS, INVENTORY, MOVEMENTS, ORDERS, PRODUCTS, PURCHASES, ROW
+from scrubline.streaming.arrivals import Inbox
 from scrubline.streaming.movements import ItemFlowStream, QualityStream
 from scrubline.streaming.orders import OrderStream
-from tests.support import arrow_table, tuples, write_tables
+from tests.support import arrow_table, raw_table, settings, tuples, write_tables
 
 MASTERS = {
     CUSTOMERS: [{"customer_id": "C"}],
@@ -74,3 +76,15 @@ def test_quality_is_published_after_every_batch(spark, tmp_path, deliver):
     assert tuples(stream.counts()) == [("W", "2024-05", 1, 0, 0, 0, 0, 0.0)]
     deliver("movement_quality", RECEIPT, RECEIPT, {**RECEIPT, "item_id": "?", "reference_po": "?", "quantity": "-1"})
     assert tuples(stream.counts()) == [("W", "2024-05", 4, 0, 1, 1, 1, 25.0)]
+
+
+def test_a_backfill_follows_the_shuffle_setting_and_reads_its_parents_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    masters = InputFolder(spark, write_tables(tmp_path / "masters", MASTERS))
+    customers = masters.raw(CUSTOMERS)
+    counted = customers.mapInArrow(lambda batches: reads.add(1) or batches, customers.schema)
+    inbox = Inbox.backfill(ORDERS, raw_table(spark, ORDERS, {"order_id": "1"}, {"order_id": "2"}), batches=2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        OrderStream(spark, str(tmp_path / "out")).start(inbox, counted, masters.raw(PRODUCTS)).awaitTermination()
+    assert len(list((tmp_path / "out" / "_progress" / "state" / "0").glob("[0-9]*"))) == 3
+    assert (Journal(spark, str(tmp_path / "out")).steps(), reads.value) == (2, 1)
