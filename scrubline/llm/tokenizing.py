@@ -53,7 +53,7 @@ class Encoder:
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """For each distinct piece, the bytes of its ids."""
         if self._memory_bytes > MAX_MEMORY_BYTES:
-            self._memory, self._memory_bytes = {}, 0
+            self._forget_newer_half()
         keys = as_bytes(pieces)
         known = pa.array(list(map(self._memory.get, keys)), pa.large_binary())
         new = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
@@ -67,6 +67,11 @@ class Encoder:
         order[new] = len(known) + np.arange(len(new))
         return pa.concat_arrays([known, learnt]).take(order)
 
+    def _forget_newer_half(self) -> None:
+        """Frequent pieces turn up early, so the later ones are the cheaper to lose."""
+        while self._memory_bytes > MAX_MEMORY_BYTES // 2:
+            self._memory_bytes -= sum(map(len, self._memory.popitem())) + _ENTRY_BYTES
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Pieces that meet at a safe cut share a call, and the tokens' lengths tell whose ids are whose."""
         data, offsets = flat_bytes(pieces)
