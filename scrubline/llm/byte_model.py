@@ -65,19 +65,19 @@ def train_byte_model(docs: DataFrame, contexts: Contexts = Contexts()) -> ByteMo
     eight bits.
     """
     with short_lived_scratch():
-        grams = stage(_count_grams(docs, max(contexts.orders) + 1), "grams")
+        grams = stage(_count_grams(docs, contexts.gram_mask), "grams")
         checks, (even, odd, whole) = _tables(grams, contexts)
         return ByteModel(contexts, checks, whole, *_train_mixer(grams, contexts, checks, {"even": odd, "odd": even}))
 
 
-def _count_grams(docs: DataFrame, length: int) -> DataFrame:
-    """Each ``gram`` of ``length`` bytes, with its counts in the ``even`` and the ``odd`` half of the texts."""
+def _count_grams(docs: DataFrame, mask: int) -> DataFrame:
+    """Each ``gram`` under ``mask``, with its counts in the ``even`` and the ``odd`` half of the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches, 2 * SLICE_BYTES):
             grams, starts, lengths = byte_grams(pc.ascii_lower(batch["text"]))
             grams = grams.astype(np.int64)[ranges(starts, lengths)]
-            grams &= 256**length - 1
+            grams &= mask
             grams <<= 1
             grams |= np.repeat(batch["half"].to_numpy(), lengths)
             grams.sort()

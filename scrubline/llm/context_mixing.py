@@ -6,13 +6,14 @@ position, and the number of predictors that know their context. An adaptive prob
 by what sums of that size have turned out to mean after the bits read so far. Mixer and map learn online, each
 prediction before its own bit.
 
-Tables are addressed by nibble, so that one lookup yields four bits. Arrays have the axes predictor, nibble, byte, bit.
+Tables are addressed by nibble, so that one lookup yields four bits. Arrays have the axes predictor, nibble and bit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,12 @@ STRETCH = 1024
 READING_RATE = 0.002
 _STRETCHES_AT_ONCE = 1500
 
-# For each nibble: its bits as +1 and -1, and the node of the binary tree at which each is decided.
+# For each nibble, the nodes of the binary tree at which its bits are decided.
 _SHIFTS = np.arange(3, -1, -1)
-_SIGNS = (2 * ((np.arange(16)[:, None] >> _SHIFTS) & 1) - 1).astype(np.float32)
 _NODES = (np.arange(16, 32)[:, None] >> (_SHIFTS + 1)) - 1
-# For a high nibble plus 16 or a byte plus 256: the middle of the map's row for the bits before each of its last four.
+# A *prefix* is a 1 followed by a byte's bits up to the end of one of its nibbles. For the bits of that nibble: their
+# values as +1 and -1, and the middle of the map's row for the bits before them.
+_SIGNS = (2 * ((np.arange(512)[:, None] >> _SHIFTS) & 1) - 1).astype(np.float32)
 _MAP_ROWS = ((np.arange(512)[:, None] >> (_SHIFTS + 1)) * _MAP_BUCKETS + _MAP_BUCKETS / 2).astype(np.float32)
 MAP_SIZE = 256 * _MAP_BUCKETS
 
@@ -67,6 +69,11 @@ class Contexts:
         """Gates, predictors, bits of a nibble."""
         return 2 * (len(self.orders) + 1), len(self.orders), 4
 
+    @property
+    def gram_mask(self) -> int:
+        """The bits of a gram that matter: its last byte and the longest context before it."""
+        return 256 ** (max(self.orders) + 1) - 1
+
     def hasher(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from grams to the contexts of their last byte: a slot followed by 16 check bits."""
         masks = np.array([[[256 ** (order + 1) - hidden] for hidden in (256, 16)] for order in self.orders], np.uint64)
@@ -106,34 +113,47 @@ class Predictors:
     """The table of all predictors: per slot, the check bits of the context that owns it and its :func:`node_odds`."""
 
     def __init__(self, contexts: Contexts, checks: np.ndarray, odds: np.ndarray) -> None:
+        self.gram_mask = contexts.gram_mask
         self._hash = contexts.hasher()
         self._checks = np.where(odds.any(axis=1), checks >> 1, _VACANT)
         self._paths = odds.take(_NODES.ravel(), axis=1).view(np.uint32).ravel()
         self._first_gates = np.array([[0], [len(contexts.orders) + 1]])
 
-    def __call__(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's log-odds for each bit of the last bytes, 0 if it lacks the context, and the gates."""
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
+        """Per gram, the packed :class:`Evidence` on both nibbles of its last byte."""
         contexts = self._hash(grams)
         slots = contexts >> 16
-        paths = self._paths.take((slots << 4) | nibbles_of(grams))
         known = self._checks.take(slots) == (contexts.astype(np.uint16) >> 1)
-        paths *= known
-        odds = paths.view(np.int8).astype(np.float32)
-        odds *= np.float32(1 / _STEPS_PER_LOGIT)
-        return odds.reshape(*paths.shape, 4), known.sum(axis=0, dtype=np.uint8) + self._first_gates
-
-
-def predict(
-    grams: np.ndarray, odds: np.ndarray, weights: np.ndarray, refinements: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The probability given to each actual bit, the bit less the probability of a 1, and the map cell that was used."""
-    mixed = np.einsum("p...,p...->...", weights, odds).clip(-_MAX_LOGIT, _MAX_LOGIT)
-    prefixes = ((grams.view(np.int64) & 255) | 256) >> np.array([[4], [0]])
-    cells = (_MAP_ROWS.take(prefixes, axis=0) + mixed + mixed).astype(np.int32)
-    signs = _SIGNS.take(prefixes & 15, axis=0)
-    right = np.exp((mixed + refinements.take(cells)) * signs)
-    wrong = 1 / (1 + right)
-    return right * wrong, wrong * signs, cells
+        paths = self._paths.take((slots << 4) | nibbles_of(grams)) * known
+        gates = known.sum(axis=0, dtype=np.uint8) + self._first_gates
+        prefixes = ((grams.view(np.int64) & 255) | 256) >> np.array([[4], [0]])
+        fields = np.concatenate([paths, [gates, prefixes]], dtype=np.uint32, casting="unsafe")
+        return fields.transpose(2, 0, 1).copy().view(np.uint64)[..., 0]
+
+
+class Evidence(NamedTuple):
+    """For some nibbles: every predictor's log-odds of each bit, 0 if it lacks the context, gates and prefixes."""
+
+    odds: np.ndarray
+    gates: np.ndarray
+    prefixes: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: np.ndarray) -> Evidence:
+        """From rows of :meth:`Predictors.look_up`, two nibbles each."""
+        fields = packed.T.copy().view(np.int32)
+        odds = fields[:-2].view(np.int8).astype(np.float32)
+        odds *= 1 / _STEPS_PER_LOGIT
+        return cls(odds.reshape(len(odds), -1, 4), fields[-2], fields[-1].astype(np.intp))
+
+    def predict(self, weights: np.ndarray, refinements: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The probability given to each actual bit, the bit less the probability of a 1, and the map cell used."""
+        mixed = np.einsum("pnb,pnb->nb", weights, self.odds).clip(-_MAX_LOGIT, _MAX_LOGIT)
+        cells = (_MAP_ROWS.take(self.prefixes, axis=0) + mixed + mixed).astype(np.intp)
+        signs = _SIGNS.take(self.prefixes, axis=0)
+        right = np.exp((mixed + refinements.take(cells)) * signs)
+        wrong = 1 / (1 + right)
+        return right * wrong, wrong * signs, cells
 
 
 def code_lengths(texts: pa.Array, predictors: Predictors, weights: np.ndarray, refinements: np.ndarray) -> np.ndarray:
@@ -159,24 +179,43 @@ def _read_together(
 ) -> np.ndarray:
     """The bits of some stretches, longest first, which advance together by a byte per step.
 
-    Each has its own copy of the weights, which takes a gradient step after every byte, so none affects another.
+    Each has its own copy of the weights, which takes a gradient step after every byte, so none affects another. The
+    predictors do not change meanwhile, so they are asked once about each distinct gram.
     """
-    predictor_count = weights.shape[1]
-    # The four weights of a nibble are moved as one 16-byte item.
-    own = np.repeat(weights.astype(np.float32, order="C").view(np.complex128), len(starts))
-    homes = np.arange(predictor_count * len(starts)).reshape(predictor_count, 1, -1)
-    bits = np.zeros((2, len(starts), 4), np.float32)
-    for step, active in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1]):
-        current = grams[starts[:active] + step].astype(np.uint64)
-        odds, gates = predictors(current)
-        places = homes[..., :active] + gates * homes.size
-        chosen = own.take(places).view(np.float32).reshape(odds.shape)
-        probabilities, errors, _ = predict(current, odds, chosen, refinements)
-        bits[:, :active] -= np.log2(probabilities)
-        odds *= errors * np.float32(READING_RATE)
-        chosen += odds
-        own[places.ravel()] = chosen.view(np.complex128).ravel()
-    return bits.sum(axis=(0, 2), dtype=np.float64)
+    active = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+    by_step = np.concatenate([grams[starts[:count] + step] for step, count in enumerate(active)], dtype=np.uint64)
+    distinct = pa.array(by_step & predictors.gram_mask).dictionary_encode()
+    packed = np.concatenate([predictors.look_up(some) for some in np.array_split(distinct.dictionary.to_numpy(), 32)])
+
+    mixer = _OwnWeights(weights, 2 * len(starts))
+    bits = np.zeros((2 * len(starts), 4), np.float32)
+    for codes in np.split(distinct.indices.to_numpy(), np.cumsum(active)[:-1]):
+        evidence = Evidence.unpack(packed.take(codes, axis=0))
+        chosen = mixer.select(evidence.gates)
+        probabilities, errors, _ = evidence.predict(chosen, refinements)
+        bits[: len(errors)] -= np.log2(probabilities)
+        chosen += np.multiply(evidence.odds, errors * READING_RATE, out=evidence.odds)
+    return bits.reshape(len(starts), -1).sum(axis=1, dtype=np.float64)
+
+
+class _OwnWeights:
+    """A copy of all weight sets for each of many readers. Sets are swapped only when a reader's gate changes."""
+
+    def __init__(self, weights: np.ndarray, readers: int) -> None:
+        # The four weights of a nibble are moved as one 16-byte item.
+        self._stored = np.repeat(weights.astype(np.float32, order="C").view(np.complex128), readers)
+        self._current = self._stored[: weights.shape[1] * readers].copy()
+        self._rows = readers * np.arange(weights.shape[1])[:, None]
+        self._gates = np.zeros(readers, np.int32)
+
+    def select(self, gates: np.ndarray) -> np.ndarray:
+        """The weights of the first readers at their ``gates``, to be changed in place."""
+        readers = np.flatnonzero(gates != self._gates[: len(gates)])
+        places = self._rows + readers
+        self._stored.put(places + self._gates[readers] * len(self._current), self._current.take(places))
+        self._gates[readers] = gates[readers]
+        self._current.put(places, self._stored.take(places + self._gates[readers] * len(self._current)))
+        return self._current.view(np.float32).reshape(len(self._rows), -1, 4)[:, : len(gates)]
 
 
 class Learner:
@@ -198,10 +237,10 @@ class Learner:
 
     def learn(self, grams: np.ndarray, counts: np.ndarray, predictors: Predictors) -> None:
         """Predict the last byte of grams that occur ``counts`` times, and then correct the parameters."""
-        odds, gates = predictors(grams)
-        sets = gates[..., None] * 4 + np.arange(4)
-        probabilities, errors, cells = predict(grams, odds, self._weights.T[:, sets], self._refinements)
-        slopes, bends = errors * counts[:, None], probabilities * (1 - probabilities) * counts[:, None]
+        evidence = Evidence.unpack(predictors.look_up(grams))
+        odds, sets, counts = evidence.odds, evidence.gates[:, None] * 4 + np.arange(4), np.repeat(counts, 2)[:, None]
+        probabilities, errors, cells = evidence.predict(self._weights.T[:, sets], self._refinements)
+        slopes, bends = errors * counts, probabilities * (1 - probabilities) * counts
 
         def per_set(values: np.ndarray) -> np.ndarray:
             return np.bincount(sets.ravel(), values.ravel(), len(self._weights))

@@ -11,7 +11,7 @@ import pytest
 
 from scrubline.llm import context_mixing
 from scrubline.llm.byte_model import train_byte_model
-from scrubline.llm.context_mixing import Contexts, Learner, Predictors, code_lengths
+from scrubline.llm.context_mixing import Contexts, Evidence, Learner, Predictors, code_lengths
 from scrubline.llm.queries import language_model_scores
 from scrubline.llm.word_model import train_word_model
 from tests.llm.support import ODD_TEXTS, by_id, folder_with, frame, lower_ascii, prose, table, with_clashes, words_of
@@ -83,10 +83,9 @@ def test_training_the_mixer_and_adapting_while_reading_both_save_bits(model, mon
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     grams = np.uint64(int.from_bytes(b"kalomi \0", "big")) + np.arange(256, dtype=np.uint64)
-    odds, gates = Predictors(SMALL, model.checks, model.odds)(grams)
-    weights = np.moveaxis(model.weights[gates], 2, 0)
-    probabilities, _, _ = context_mixing.predict(grams, odds, weights, model.refinements)
-    assert probabilities.prod(axis=(0, 2)).sum() == pytest.approx(1, abs=1e-5)
+    evidence = Evidence.unpack(Predictors(SMALL, model.checks, model.odds).look_up(grams))
+    probabilities, _, _ = evidence.predict(model.weights[evidence.gates].swapaxes(0, 1), model.refinements)
+    assert probabilities.reshape(256, 8).prod(axis=1).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_a_score_does_not_depend_on_the_other_texts(spark, model):
