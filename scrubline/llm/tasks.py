@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any, TypeVar
@@ -58,12 +60,13 @@ def per_worker(spark: SparkSession, build: Callable[[Any], Built], data: Any) ->
 
     Each Python worker builds the object once, keeps it from task to task, and lets go of it with the broadcast.
     """
-    shared = spark.sparkContext.broadcast({"data": data})
+    # Every executor keeps a Python broadcast on its disk as it is sent.
+    shared = spark.sparkContext.broadcast({"data": zlib.compress(pickle.dumps(data), level=1)})
 
     def built() -> Built:
         held = shared.value
         if "built" not in held:
-            held.update(built=build(held["data"]), data=None)
+            held.update(built=build(pickle.loads(zlib.decompress(held["data"]))), data=None)
         return held["built"]
 
     return built
