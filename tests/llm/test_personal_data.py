@@ -83,3 +83,10 @@ def test_redaction_of_repeated_null_and_long_rows(spark):
 def test_an_empty_corpus_has_no_personal_data(spark):
     found = find_personal_data(frame(spark, []))
     assert found.documents.count() == found.patterns.count() == 0
+
+
+def test_copies_add_no_support_and_a_tie_of_kinds_goes_to_the_last(spark):
+    texts = [f"{cue} {value}{n}" for n in range(3) for cue, value in [("mail", "a@b.c"), ("tel", "+49 30 555 010")]]
+    texts += ["mail user_77", "tel user_77", "host node_88", *["host 10.0.0.1"] * 9]
+    found = find_personal_data(frame(spark, enumerate(texts))).documents.selectExpr("doc_id", "inline(added_spans)")
+    assert tuples(found) == [(6, "phone", 5, 12), (7, "phone", 4, 11)]

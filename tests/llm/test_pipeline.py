@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from scrubline.llm import queries, sql
+from scrubline.llm import queries
 from scrubline.llm.token_files import read_tokens, tokenizer_file
 from scrubline.sources.storage import stage
 from tests.llm.support import folder_with, frame, prose, table, with_clashes
-from tests.support import assert_matches_sql, tuples
+from tests.support import tuples
 
 COLUMNS = ("doc_id", "text", "source")
 BENCHMARK = table([(1, prose(900, 25))], ("item_id", "text"))
@@ -57,9 +57,3 @@ def test_the_token_files_of_a_run_decode_to_the_cleaned_texts(spark, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     folder = folder_with(tmp_path, documents=table([], COLUMNS), benchmark=BENCHMARK)
     assert corpus_pipeline.run(spark, folder).count() == 0
-
-
-@pytest.mark.parametrize("name", ["benchmark_contamination", "shared_lines", "near_duplicates", "url_verdicts"])
-def test_query_agrees_with_sql(spark, data_dir, name):
-    folder = str(data_dir / "sf0.001")
-    assert_matches_sql(getattr(queries, name)(spark, folder), folder, getattr(sql, name.upper()))

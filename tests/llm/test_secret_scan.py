@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pytest
+
 from scrubline.llm.queries import secret_spans
 from scrubline.llm.secret_scan import KINDS, find_secrets
 from tests.llm.support import ODD_TEXTS, by_id, folder_with, frame, noise, table, with_clashes
@@ -76,3 +78,8 @@ def test_long_repeated_and_null_rows_with_clashing_columns(spark):
 def test_a_text_of_nothing_but_credentials_takes_linear_time(spark):
     docs = frame(spark, [(1, "token = abcd1234\n" * 50_000), (2, "a=" * 200_000 + "f(")])
     assert tuples(find_secrets(docs).selectExpr("size(literals)", "size(added_spans)")) == [(0, 0), (50_000, 0)]
+
+
+def test_the_most_sensitive_target_is_named_and_on_a_tie_the_last(spark):
+    found = find_secrets(frame(spark, [(1, 'salt = "p@ss word"; pwd = salt; pw = salt')]))
+    assert tuples(found.selectExpr("inline(literals)"), "target", "score") == [("pwd", pytest.approx(0.9 * 0.8))]
