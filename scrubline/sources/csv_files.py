@@ -41,15 +41,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     Raises:
         MalformedCsvError: for broken quoting, a row with more cells than the header, or headers that differ.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS offset",
-        "IF(_metadata.file_block_start = 0, trim(LEADING '\ufeff' FROM value), value) AS text",
-    )
-    one_line_each = lines.where(~_starts_as(_WHOLE_RECORD)).isEmpty()
-    records = _single_lines(lines) if one_line_each else _joined_lines(lines)
-    records = records.withColumn("text", F.rtrim("text", F.lit("\r")))
-
+    lines = _lines(spark, path)
+    records = _records(lines)
     first = records.where("place = 1").orderBy("file").first()
     header = next(csv.reader([first.text])) if first else []
     schema = ", ".join(f"cell_{place} string" for place in range(len(header) or 1))
@@ -72,6 +65,27 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumn("cells", cells(F.col("text"))).select(*([] if ROW in header else [ROW]), *named)
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of every record of one or more UTF-8 files, with its ``file`` and its ``place`` there, from 1.
+
+    Raises:
+        MalformedCsvError: for broken quoting.
+    """
+    return _records(_lines(spark, path))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The reader itself skips the byte order mark at the start of a file."""
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS offset", "value AS text")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    one_line_each = lines.where(~_starts_as(_WHOLE_RECORD)).isEmpty()
+    records = _single_lines(lines) if one_line_each else _joined_lines(lines)
+    return records.withColumn("text", F.rtrim("text", F.lit("\r")))
+
+
 def _single_lines(lines: DataFrame) -> DataFrame:
     """The ``text`` of each non-empty line and its ``place`` in its ``file``, without sorting the lines."""
     ticked = _ticked(lines.where(_NOT_EMPTY))
