@@ -1,7 +1,9 @@
-"""Work lists that follow from the analysis: what to order now, and which suppliers to talk to."""
+"""Work lists that follow from the analysis: what to order now, which suppliers to talk to, which items are at risk."""
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from scrubline.functions.numbers import percent_sql, whole_sum_sql
 from scrubline.functions.text import quoted_list
 from scrubline.labels import ACTIVE
 from scrubline.operators.dedupe import last_per_key
+from scrubline.operators.frames import evaluated_once
 from scrubline.operators.joins import even_join
 from scrubline.reports.inventory import valued
-from scrubline.reports.procurement import match_receipts
+from scrubline.reports.movements import ISSUED, as_flows, side_by_side
+from scrubline.reports.procurement import LONG_LEAD_DAYS, NOT_CANCELLED, PLAUSIBLE_LEAD, match_receipts, with_lead_time
 from scrubline.sources.storage import stage
 
 OPEN_STATUSES = ("pending", "approved")
@@ -53,3 +57,43 @@ def scorecard(purchases: DataFrame, movements: DataFrame) -> DataFrame:
         "with_returns_pct": percent_sql("count_if(receipt_rows > 0 AND returned_qty > 0)", delivered),
     }
     return orders.groupBy("supplier_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
+
+
+def supply_risks(inventory: DataFrame, purchases: DataFrame, movements: DataFrame, year: int) -> DataFrame:
+    """For every item: how long deliveries take, how long its reorder point lasts, and how much one supplier provides.
+
+    The reorder point is that of the item's last row, and is used up at the mean daily issues of ``year``. Cancelled
+    purchases do not count. Figures that have no rows or divide by 0 are null.
+    """
+    dated = evaluated_once(movements, "movement_year", F.year("movement_date")).where(F.col("movement_year") == year)
+    issues = side_by_side(as_flows(dated), ["item_id"], "OUT")
+    usage = issues.selectExpr("item_id", f"{ISSUED.double} / {365 + calendar.isleap(year)} AS daily_out_qty")
+    items = last_per_key(inventory, "item_id", ["category", "reorder_point"])
+    return items.join(_sourcing(purchases), "item_id", "left").join(usage, "item_id", "left").selectExpr(
+        "item_id",
+        "category",
+        "reorder_point",
+        "try_divide(lead_days, timed) AS mean_lead_days",
+        f"{percent_sql('slow', 'timed')} AS long_lead_pct",
+        "ifnull(daily_out_qty, 0) AS daily_out_qty",
+        "try_divide(reorder_point, daily_out_qty) AS cover_days",
+        "ifnull(suppliers, 0) AS supplier_count",
+        "leader.supplier_id AS top_supplier_id",
+        f"{percent_sql('leader.spend', 'spend')} + 0 AS top_supplier_pct",
+    )
+
+
+def _sourcing(purchases: DataFrame) -> DataFrame:
+    """Lead times and spending per item, summed per supplier first, with the ``leader``: the smallest id on a tie."""
+    sums = {
+        "lead_days": f"sum(lead_time_days) FILTER (WHERE {PLAUSIBLE_LEAD})",
+        "timed": f"count_if({PLAUSIBLE_LEAD})",
+        "slow": f"count_if({PLAUSIBLE_LEAD} AND lead_time_days > {LONG_LEAD_DAYS})",
+        "spend": whole_sum_sql("total_amount"),
+    }
+    placed = with_lead_time(purchases.where(NOT_CANCELLED)).groupBy("item_id", "supplier_id")
+    return placed.agg(*(F.expr(sql).alias(name) for name, sql in sums.items())).groupBy("item_id").agg(
+        *(F.sum(name).alias(name) for name in sums),
+        F.expr("count(supplier_id) AS suppliers"),
+        F.expr("min(struct(-spend AS rank, supplier_id, spend)) FILTER (WHERE supplier_id IS NOT NULL) AS leader"),
+    )

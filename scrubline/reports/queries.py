@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrubline.ledger.queries import REPORTING_YEAR
 from scrubline.matching.suppliers import SupplierMatcher
 from scrubline.operators.cleaning import Cleaning
 from scrubline.plans.catalog import clean_tables
@@ -133,6 +134,11 @@ def supplier_scorecard(spark: SparkSession, source: str) -> DataFrame:
     return follow_up.scorecard(*_clean(spark, source, PURCHASES, MOVEMENTS))
 
 
+def item_supply_risk(spark: SparkSession, source: str, year: int = REPORTING_YEAR) -> DataFrame:
+    """Each item's lead times against the days that its reorder point lasts, and its dependence on one supplier."""
+    return follow_up.supply_risks(*_clean(spark, source, INVENTORY, PURCHASES, MOVEMENTS), year)
+
+
 def sales_revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue per region from completed sales."""
     return sales.revenue_by_region(*_clean(spark, source, SALES))

@@ -186,3 +186,20 @@ SELECT supplier_id, count(*) AS po_count, avg(100 * (status = 'cancelled')::INT)
        avg(100 * (returned_qty > 0)::INT) FILTER (outcome <> 'none') AS with_returns_pct
 FROM ({PO_RECEIPT_MATCH}) JOIN (SELECT po_id, supplier_id FROM ({latest(PURCHASES)})) USING (po_id)
 WHERE supplier_id IS NOT NULL GROUP BY supplier_id"""
+
+ITEM_SUPPLY_RISK = f"""
+WITH placed AS (SELECT *, if(lead_time_days BETWEEN 1 AND 59, lead_time_days, NULL) AS lead_days
+                FROM ({TIMED_PURCHASES}) WHERE {_PLACED}),
+bought AS (SELECT item_id, avg(lead_days) AS mean_lead_days, avg(100 * (lead_days > 21)::INT) AS long_lead_pct,
+                  count(DISTINCT supplier_id) AS suppliers, sum(total_amount) AS spend
+           FROM placed GROUP BY item_id),
+leaders AS (SELECT item_id, supplier_id AS top_supplier_id, coalesce(sum(total_amount), 0) AS top_spend
+            FROM placed WHERE supplier_id IS NOT NULL GROUP BY item_id, supplier_id
+            QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY top_spend DESC, supplier_id) = 1),
+issued AS (SELECT item_id, {moved("OUT")}::DOUBLE / 366 AS daily
+           FROM ({BOOKINGS}) WHERE year(movement_date) = 2024 GROUP BY item_id)
+SELECT item_id, category, reorder_point, mean_lead_days, long_lead_pct, coalesce(daily, 0) AS daily_out_qty,
+       reorder_point / nullif(daily, 0) AS cover_days, coalesce(suppliers, 0) AS supplier_count, top_supplier_id,
+       100 * top_spend / nullif(spend, 0) AS top_supplier_pct
+FROM ({latest(INVENTORY)})
+LEFT JOIN bought USING (item_id) LEFT JOIN leaders USING (item_id) LEFT JOIN issued USING (item_id)"""
