@@ -15,7 +15,10 @@ from scrubline.incremental.balances import Books, DailyBalances
 from scrubline.incremental.purchases import LatestPurchases
 from scrubline.jobs.analysis import run_analysis
 from scrubline.jobs.cleaning import run_cleaning
+from scrubline.jobs.exchange import run_intake
+from scrubline.jobs.review import run_review
 from scrubline.jobs.stages import StagedRun, UnfinishedStageError
+from scrubline.jobs.trail_check import check_trail
 from scrubline.operators.expectations import ExpectationError
 from scrubline.session import build_session
 from scrubline.sources import tables
@@ -85,11 +88,29 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _intake(options: argparse.Namespace) -> None:
+    """Load CSV files as numbered raw tables, and quarantine the records that do not fit their header."""
+    receipt = run_intake(*_folders(options), _chosen_tables(options))
+    receipt.groupBy("table_name").pivot("outcome").count().fillna(0).orderBy("table_name").show(truncate=False)
+
+
 def _clean(options: argparse.Namespace) -> None:
     """Clean tables and write their clean rows, audit logs, flags and reports."""
     run_cleaning(*_folders(options), _chosen_tables(options), options.strict)
 
 
+def _review(options: argparse.Namespace) -> None:
+    """Write one work list of the flagged rows of raw tables."""
+    run_review(*_folders(options), _chosen_tables(options))
+
+
+def _trail(options: argparse.Namespace) -> None:
+    """Compare stored clean tables with the raw ones, and write the changes that no audit log records."""
+    inputs, reports = _folders(options)
+    cleaned = OutputFolder(inputs.spark, options.clean, options.clean_format)
+    check_trail(inputs, cleaned, reports, _chosen_tables(options))
+
+
 def _spreadsheet(options: argparse.Namespace) -> None:
     """Clean tables by the rules of the spreadsheet edition instead."""
     run_edition(*_folders(options), _chosen_tables(options))
@@ -159,8 +180,8 @@ def _present(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-def _chosen_tables(options: argparse.Namespace) -> set[tables.Table]:
-    return {table for name in options.tables for table in TABLE_GROUPS[name]}
+def _chosen_tables(options: argparse.Namespace) -> list[tables.Table]:
+    return list(dict.fromkeys(table for name in options.tables for table in TABLE_GROUPS[name]))
 
 
 def _folders(options: argparse.Namespace) -> tuple[InputFolder, OutputFolder]:
@@ -179,7 +200,12 @@ def _parser() -> argparse.ArgumentParser:
             add_options(subparser)
         return subparser
 
+    command("intake", _intake, _job_options, _format_option, _table_choice)
     command("clean", _clean, _job_options, _format_option, _strict_option, _table_choice)
+    command("review", _review, _job_options, _format_option, _table_choice)
+    trail = command("trail", _trail, _job_options, _format_option, _table_choice)
+    trail.add_argument("--clean", required=True, help="folder that the clean command has written")
+    trail.add_argument("--clean-format", choices=FILE_FORMATS, default="parquet")
     command("spreadsheet", _spreadsheet, _job_options, _format_option, _table_choice)
     stages = command("stages", _stages, _job_options, _format_option, _strict_option)
     stages.add_argument("--stage", type=int, choices=range(1, len(tables.SUPPLY_CHAIN) + 1))

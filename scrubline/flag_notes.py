@@ -37,6 +37,6 @@ FLAG_NOTES = {
 # The notes of SALARY_ISSUE, by cause.
 SALARY_NOTES = {
     "negative": "The salary is below zero and was left empty; confirm the real one",
-    "unreadable": "The salary is missing or not a number",
-    "high": "The salary is above the usual range; check its unit",
+    "missing": "The salary is missing or not a number",
+    "too_high": "The salary is above the usual range; check its unit",
 }

@@ -39,6 +39,10 @@ class Trail:
         """Replace the table's flags and return them as stored."""
         return outputs.write(self.flag_name, work.flags(self.flag_labels).drop("table_name"), self._part(work))
 
+    def read_log(self, outputs: OutputFolder, table: Table) -> DataFrame:
+        """The table's stored log entries."""
+        return outputs.read(self.log_name, _trail_schema(LOG_MEMBERS), table.name if self.shared else None)
+
     def _part(self, work: Cleaning) -> str | None:
         return work.table.name if self.shared else None
 
@@ -59,7 +63,7 @@ def count_outputs(outputs: OutputFolder, tables: Iterable[Table]) -> DataFrame:
 
     def tallies(table: Table) -> DataFrame:
         trail = TRAILS[table]
-        log = outputs.read(trail.log_name, _trail_schema(LOG_MEMBERS), table.name)
+        log = trail.read_log(outputs, table)
         flags = outputs.read(trail.flag_name, _trail_schema(FLAG_MEMBERS), table.name)
         parts = [
             (one_row, "'raw'", outputs.read_report(table.name)["before_cleaning"]["raw_rows"]),

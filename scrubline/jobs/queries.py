@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scrubline.functions.text import quoted_list
 from scrubline.jobs.analysis import run_analysis
 from scrubline.jobs.cleaning import run_cleaning
-from scrubline.jobs.layout import count_outputs
+from scrubline.jobs.exchange import run_hand_over
+from scrubline.jobs.layout import TRAILS, count_outputs
+from scrubline.jobs.review import run_review
 from scrubline.jobs.stages import recovery_drill
+from scrubline.jobs.trail_check import check_trail
 from scrubline.operators.cleaning import Cleaning
 from scrubline.operators.dedupe import COPIES, first_per_key
 from scrubline.plans.catalog import plan
@@ -24,6 +27,7 @@ from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import (
+    ALL_TABLES,
     CUSTOMERS,
     EMPLOYEES,
     INVENTORY,
@@ -125,6 +129,33 @@ def supply_chain_analysis_run(spark: SparkSession, source: str, target: str | No
         return run_analysis(InputFolder(spark, clean.root.uri), outputs)
 
 
+def all_tables_publish(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Clean all nine tables, publish them as CSV with logs and flags, and list where each row stands in the files."""
+    return run_hand_over(InputFolder(spark, source), target, strict=strict)
+
+
+def review_worklist(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write one work list of the flagged rows of all tables, with the causes and figures needed to decide each."""
+    inputs = InputFolder(spark, source)
+    return run_review(inputs, OutputFolder.beside(inputs, target))
+
+
+def audit_trail_check(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store all clean tables and audit logs, then count per column the changed cells that no log records."""
+    inputs = InputFolder(spark, source)
+    reports = OutputFolder.beside(inputs, target)
+    with inputs.for_one_job():
+        cleaned = OutputFolder.beside(inputs)
+
+        def store(table: Table) -> None:
+            work = plan(inputs, table).staged()
+            cleaned.write(table.clean_name, work.clean())
+            TRAILS[table].write_log(cleaned, work)
+
+        map_together(store, ALL_TABLES)
+        return check_trail(inputs, cleaned, reports)
+
+
 def clean_csv_export(
     spark: SparkSession, source: str, target: str | None = None, table: Table = PURCHASES
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from scrubline.flag_notes import FLAG_NOTES, SALARY_NOTES
-from scrubline.functions.sql import half_even, number, plain, union
+from scrubline.functions.sql import blank, half_even, number, plain, union
 from scrubline.ledger.sql import BOOKINGS, EXACT_BALANCES, moved
 from scrubline.matching.sql import SUPPLIER_FUZZY_FLAGS
 from scrubline.plans.sql import AUDITED, clean, copy_no
@@ -29,8 +29,8 @@ from scrubline.sources.tables import (
 _NOTES = "MAP {" + ", ".join(f"'{flag_type}': '{note}'" for flag_type, note in FLAG_NOTES.items()) + "}"
 _NOTE = f"""CASE WHEN flag_type <> 'SALARY_ISSUE' THEN ({_NOTES})[flag_type]
                  WHEN {number("value")} < 0 THEN '{SALARY_NOTES["negative"]}'
-                 WHEN {number("value")} > 0 THEN '{SALARY_NOTES["high"]}'
-                 ELSE '{SALARY_NOTES["unreadable"]}' END"""
+                 WHEN {number("value")} > 0 THEN '{SALARY_NOTES["too_high"]}'
+                 ELSE '{SALARY_NOTES["missing"]}' END"""
 
 _FINDINGS = {
     SUPPLIERS: f"""
@@ -195,3 +195,49 @@ CLEAN_CSV_EXPORT = f"SELECT * REPLACE ({', '.join(_WITHOUT_EMPTY)}) FROM ({PURCH
 DEDUPE_BY_ID = """
 SELECT *, count(*) OVER (PARTITION BY movement_id) - 1 AS dropped_rows FROM stock_movements
 QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY row_original) = 1"""
+
+ALL_TABLES_PUBLISH = union(
+    f"""SELECT '{table.name}' AS table_name, row_original, nullif({table.id}, '') AS row_id,
+               1 + row_number() OVER (ORDER BY row_original) AS export_row FROM ({clean(table)})"""
+    for table in ALL_TABLES
+)
+
+
+def _changed(table: Table, field: str) -> str:
+    old, new = f"typed.{field}", "tidy." + {"region": "clean_region", "salary_k_vnd": "salary_vnd"}.get(field, field)
+    if field not in table.numbers:
+        return f"{new}::VARCHAR IS DISTINCT FROM {old}"
+    return f"""CASE WHEN {number(old)} IS NULL THEN NOT ({blank(old)} AND {new} IS NULL)
+                    ELSE {new}::DOUBLE IS DISTINCT FROM {number(old)} END"""
+
+
+def _trail_check(table: Table) -> str:
+    return f"""
+SELECT '{table.name}' AS table_name, field AS column_name, count(*) FILTER (changed) AS changed_cells,
+       count(*) FILTER (changed AND logged) AS logged_cells, changed_cells - logged_cells AS unlogged_cells,
+       min(row_original) FILTER (changed AND logged IS NULL) AS first_unlogged_row
+FROM (SELECT unnest({list(table.fields)}) AS field)
+LEFT JOIN (SELECT row_original, unnest({list(table.fields)}) AS field,
+                  unnest([{", ".join(_changed(table, field) for field in table.fields)}]) AS changed
+           FROM {table.name} AS typed JOIN ({clean(table)}) AS tidy USING (row_original)) USING (field)
+LEFT JOIN (SELECT DISTINCT row_original, field, true AS logged FROM ({_log([table])})) USING (row_original, field)
+GROUP BY field"""
+
+
+AUDIT_TRAIL_CHECK = union(map(_trail_check, ALL_TABLES))
+
+REVIEW_WORKLIST = f"""
+SELECT * EXCLUDE (note), note
+FROM (SELECT table_name, row_original, row_id, count(*) AS flag_count,
+             string_agg(DISTINCT flag_type, ',' ORDER BY flag_type) AS flag_types,
+             max(CASE sign({number("value")}) WHEN -1 THEN 'negative' WHEN 1 THEN 'too_high' ELSE 'missing' END)
+                 FILTER (flag_type = 'SALARY_ISSUE') AS salary_cause,
+             string_agg(told, ' | ' ORDER BY told) AS note
+      FROM (SELECT *, flag_type || ', ' || field || ' = ' || coalesce(value, '(empty)') || ': ' || note AS told
+            FROM ({_flags([EMPLOYEES, *SHOP, *SUPPLY_CHAIN])}))
+      GROUP BY table_name, row_original, row_id)
+LEFT JOIN (SELECT 'supplier_master' AS table_name, row_original, other_supplier_id, other_name, score
+           FROM ({SUPPLIER_FUZZY_FLAGS})) USING (table_name, row_original)
+LEFT JOIN (SELECT 'stock_movements' AS table_name, row_original, {half_even("opening * 100")} / 100 AS opening_balance,
+                  {half_even("balance * 100")} / 100 AS running_balance
+           FROM ({EXACT_BALANCES}) WHERE balance < 0) USING (table_name, row_original)"""

@@ -6,6 +6,8 @@ never happened, so the opening balance is worked back: the stock minus everythin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,9 +77,9 @@ class Ledger:
             "balance < 0 AS is_negative",
         )
 
-    def flags(self) -> DataFrame:
-        """A ``NEGATIVE_BALANCE`` flag for every movement after which the balance is below zero."""
-        return negative_balance_flags(self.entries, shown=F.bround(F.expr(BALANCE.roundable), 2))
+    def flags(self, also: Sequence[str] = ()) -> DataFrame:
+        """A ``NEGATIVE_BALANCE`` flag for every movement that leaves the balance below zero, ``also`` with more SQL."""
+        return negative_balance_flags(self.entries, shown=F.bround(F.expr(BALANCE.roundable), 2), also=also)
 
     def shortfall_episodes(self) -> DataFrame:
         """One row per unbroken run of negative balances: the movement that began it, its depth and its end.
@@ -100,7 +102,7 @@ class Ledger:
         )
 
 
-def negative_balance_flags(entries: DataFrame, shown: Column) -> DataFrame:
+def negative_balance_flags(entries: DataFrame, shown: Column, also: Sequence[str] = ()) -> DataFrame:
     """Flags for the ledger ``entries`` that are below zero, with the number ``shown`` as their value."""
     note = quoted(f"{FLAG_NOTES['NEGATIVE_BALANCE']} (opening balance %s)")
     return entries.where("balance < 0").withColumn("shown", shown).selectExpr(
@@ -110,6 +112,7 @@ def negative_balance_flags(entries: DataFrame, shown: Column) -> DataFrame:
         "'running_balance' AS field",
         f"{plain_text_sql('shown')} AS value",
         f"format_string({note}, {plain_text_sql('opening')}) AS note",
+        *also,
     )
 
 

@@ -103,8 +103,8 @@ class SupplierMatcher:
         found = sides.groupBy("supplier_id").agg(F.min_by(F.struct(*details), F.struct("pair", "side")).alias("first"))
         return found.select("supplier_id", "first.*")
 
-    def flags(self) -> DataFrame:
-        """:meth:`suspects` as ``FUZZY_DUPLICATE`` flags."""
+    def flags(self, also: Sequence[str] = ()) -> DataFrame:
+        """:meth:`suspects` as ``FUZZY_DUPLICATE`` flags, ``also`` with some of their own columns."""
         note = quoted(f"{FLAG_NOTES['FUZZY_DUPLICATE']} %s, %s (similarity %d)")
         return self.suspects().selectExpr(
             ROW,
@@ -113,6 +113,7 @@ class SupplierMatcher:
             "'supplier_name' AS field",
             "supplier_name AS value",
             f"format_string({note}, other_supplier_id, other_name, score) AS note",
+            *also,
         )
 
     def clusters(self) -> DataFrame:

@@ -62,7 +62,7 @@ def salary(work: Cleaning) -> Cleaning:
     The raw column holds plain VND despite its name. High salaries are flagged and left to the analysis.
     """
     field, raw, typed = "salary_k_vnd", "raw_salary_k_vnd", "salary_k_vnd_read"
-    causes = {"negative": "< 0", "unreadable": "IS NULL", "high": f"> {HIGHEST_USUAL_SALARY}"}
+    causes = {"negative": "< 0", "missing": "IS NULL", "too_high": f"> {HIGHEST_USUAL_SALARY}"}
     work = (
         work.apply(numbers.read, field)
         .set(salary_vnd=f"IF({typed} >= 0, {typed}, NULL)")
