@@ -3,12 +3,14 @@
 The corpus is read once, into exact counts of its byte n-grams. The predictors' table and the mixer are both learnt
 from those counts, so the model does not depend on how the corpus is partitioned, and a passage that a third of the
 documents share is learnt from once, with its count. :mod:`scrubline.llm.context_mixing` has the arithmetic.
+
+Every context of the corpus is kept. The frequent ones are broadcast, and the others are joined to whatever needs them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,42 +19,72 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.arrays import equal_runs, ranges
-from scrubline.llm.columns import text_of
+from scrubline.llm.arrays import cut_bytes, equal_runs, flat_bytes, ranges
+from scrubline.llm.columns import spare_name, text_of
 from scrubline.llm.context_mixing import Contexts, Learner, Predictors, byte_grams, code_lengths, nibbles_of, node_odds
 from scrubline.llm.tasks import SLICE_BYTES, Columns, map_batches, per_text, per_worker, text_slices
-from scrubline.sources.storage import short_lived_scratch, stage
+from scrubline.operators.joins import even_join
+from scrubline.sources.storage import scratch, short_lived_scratch, stage
 
 GRAMS_PER_LEARNER = 200_000
 GRAMS_PER_STEP = 1024
 
-_STRIPE_BITS = 13
+_GRAMS_PER_STRIPE = 10_000
+_COST = "bits double, bits_per_byte double"
+_OTHER_HALF = {"even": "odd", "odd": "even"}
 
 
 @dataclass(frozen=True)
 class ByteModel:
-    """A trained model. Its size is fixed by ``contexts``, whatever the size of the corpus."""
+    """A trained model. Its frequent contexts are in ``checks`` and ``odds``, and all others are stored in ``rare``."""
 
     contexts: Contexts
     checks: np.ndarray
     odds: np.ndarray
     weights: np.ndarray
     refinements: np.ndarray
+    rare: DataFrame
+
+    def with_cost(self, docs: DataFrame, column: str = "text") -> DataFrame:
+        """``docs`` with the :meth:`score` of each text as ``cost``, for a model of any size.
+
+        Each text is joined to just the rare contexts that occur in it. Every row gets a result, repeated ones too, an
+        empty table gives none, and the new column replaces any of the same name.
+        """
+        spark, text = docs.sparkSession, text_of(column)
+        if self.rare.isEmpty():
+            return docs.withColumn("cost", self.score(spark, column))
+        common, parameters = self._broadcast(spark, self.checks, self.odds), (self.weights, self.refinements)
+
+        def measure(texts: pa.Array, entries: pa.Array) -> pa.Array:
+            parts = []
+            for batch in text_slices([pa.record_batch({"text": texts, "entries": entries})]):
+                rare = pa.Table.from_struct_array(batch["entries"].flatten())
+                cost = _cost(batch["text"], common().with_rare(*_arrays(rare, "whole")), parameters)
+                parts.append(pa.StructArray.from_arrays(cost, ["bits", "bits_per_byte"]))
+            return pa.concat_arrays(parts)
+
+        key, entries = spare_name(docs, "key"), spare_name(docs, "entries")
+        found = stage(_rare_per_text(docs.select(text.alias("text")), common, self.rare), "entries").toDF(key, entries)
+        joined = even_join(docs.withColumn(key, F.xxhash64(text)), found, [key], spread_by=["spark_partition_id()"])
+        return joined.withColumn("cost", F.arrow_udf(measure, _COST)(text, entries)).drop(key, entries)
 
     def score(self, spark: SparkSession, column: str = "text") -> Column:
         """A struct of the ``bits`` that a text and its end cost, with A to Z in lower case, and ``bits_per_byte``.
 
         The score depends on the text alone, so repeated rows score alike. A null text is an empty one, which costs
         its end, and the end counts as a byte. Long texts are read whole.
-        """
-        contexts, weights, refinements = self.contexts, self.weights, self.refinements
-        predictors = per_worker(spark, lambda table: Predictors(contexts, *table), (self.checks, self.odds))
 
-        def measure(texts: pa.Array) -> Columns:
-            bits = code_lengths(pc.ascii_lower(texts), predictors(), weights, refinements)
-            return bits, bits / (pc.binary_length(texts).to_numpy() + 1)
+        A column cannot join, so this broadcasts the rare contexts too. For a large model, use :meth:`with_cost`.
+        """
+        checks, odds = _arrays(self.rare.select("context", "whole").toArrow(), "whole")
+        predictors = self._broadcast(spark, np.concatenate([self.checks, checks]), np.concatenate([self.odds, odds]))
+        parameters = self.weights, self.refinements
+        return per_text(lambda texts: _cost(texts, predictors(), parameters), _COST, text_of(column))
 
-        return per_text(measure, "bits double, bits_per_byte double", text_of(column))
+    def _broadcast(self, spark: SparkSession, checks: np.ndarray, odds: np.ndarray) -> Callable[[], Predictors]:
+        contexts = self.contexts
+        return per_worker(spark, lambda table: Predictors(contexts, *table), (checks, odds))
 
 
 def train_byte_model(docs: DataFrame, contexts: Contexts = Contexts()) -> ByteModel:
@@ -64,10 +96,14 @@ def train_byte_model(docs: DataFrame, contexts: Contexts = Contexts()) -> ByteMo
     A null text is an empty one and teaches only its end; repeated rows count each. Without any row, every byte costs
     eight bits.
     """
+    spark = docs.sparkSession
+    folder = scratch(spark, "contexts")  # Made outside the block, because the model goes on reading it.
     with short_lived_scratch():
         grams = stage(_count_grams(docs, contexts.gram_mask), "grams")
-        checks, (even, odd, whole) = _tables(grams, contexts)
-        return ByteModel(contexts, checks, whole, *_train_mixer(grams, contexts, checks, {"even": odd, "odd": even}))
+        table = _context_odds(grams, contexts)
+        table.write.mode("append").parquet(folder.uri)
+        common, rare = _split(spark.read.schema(table.schema).parquet(folder.uri), 1 << contexts.slot_bits)
+        return ByteModel(contexts, *_arrays(common, "whole"), *_train_mixer(grams, contexts, common, rare), rare)
 
 
 def _count_grams(docs: DataFrame, mask: int) -> DataFrame:
@@ -89,66 +125,101 @@ def _count_grams(docs: DataFrame, mask: int) -> DataFrame:
     return _summed(map_batches(texts, count, "gram bigint, even bigint, odd bigint"), "gram")
 
 
-def _tables(grams: DataFrame, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
-    """The slots' check bits, and their odds by the even half, the odd half and all texts.
-
-    A slot belongs to the most frequent context that hashes to it.
-    """
-    stripe_bits = min(_STRIPE_BITS, contexts.slot_bits)
+def _context_odds(grams: DataFrame, contexts: Contexts) -> DataFrame:
+    """Each ``context``, its ``total`` count, and its odds by the ``even`` half, the ``odd`` half and the ``whole``."""
+    contexts_of = Contexts(tuple(set(contexts.orders))).finder()
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             found = batch["gram"].to_numpy().view(np.uint64)
-            for cell in ((contexts.hasher()(found) << 4) | nibbles_of(found)).reshape(-1, len(found)):
+            for cell in ((contexts_of(found) << 4) | nibbles_of(found)).reshape(-1, len(found)):
                 yield cell, batch["even"], batch["odd"]
 
     def pack(stripe: pa.Table) -> pa.Table:
         cell = stripe["cell"].to_numpy()
-        slots = (cell >> 20) & ((1 << stripe_bits) - 1)
-        checks, counts = np.zeros(1 << stripe_bits, np.uint16), np.zeros((2, 1 << stripe_bits, 16))
-        checks[slots] = (cell >> 4) & 0xFFFF
+        distinct, slots = np.unique(cell >> 4, return_inverse=True)
+        counts = np.zeros((2, len(distinct), 16), np.int64)
         counts[:, slots, cell & 15] = stripe["even"].to_numpy(), stripe["odd"].to_numpy()
-        odds = np.stack([node_odds(part) for part in (*counts, counts.sum(axis=0))])
-        return pa.table({"stripe": stripe["stripe"][:1], "checks": [checks.tobytes()], "odds": [odds.tobytes()]})
+        parts = {"even": counts[0], "odd": counts[1], "whole": counts.sum(axis=0)}
+        bounds = 15 * np.arange(len(distinct) + 1)
+        odds = {name: cut_bytes(node_odds(part).tobytes(), bounds).cast(pa.binary()) for name, part in parts.items()}
+        return pa.table({"context": distinct, "total": parts["whole"].sum(axis=1), **odds})
 
+    stripes = math.ceil((grams.count() or 1) / _GRAMS_PER_STRIPE)
     counted = _summed(map_batches(grams, cells, "cell bigint, even bigint, odd bigint"), "cell")
-    owned = (
-        counted.selectExpr("*", "cell >> 4 AS context", "cell >> 20 AS slot")
-        .repartition("slot")
-        .selectExpr("*", "sum(even + odd) OVER (PARTITION BY slot, context) AS total")
-        .selectExpr("*", "rank() OVER (PARTITION BY slot ORDER BY total DESC, context) AS place")
-        .where("place = 1")
-        .selectExpr("cell", "even", "odd", f"slot >> {stripe_bits} AS stripe")
-    )
-    checks, odds = np.zeros(1 << contexts.slot_bits, np.uint16), np.zeros((3, 1 << contexts.slot_bits, 15), np.int8)
-    for row in owned.groupBy("stripe").applyInArrow(pack, "stripe bigint, checks binary, odds binary").collect():
-        slots = slice(row.stripe << stripe_bits, (row.stripe + 1) << stripe_bits)
-        checks[slots] = np.frombuffer(row.checks, np.uint16)
-        odds[:, slots] = np.frombuffer(row.odds, np.int8).reshape(3, -1, 15)
-    return checks, odds
+    dealt = counted.selectExpr("*", f"pmod(xxhash64(cell >> 4), {stripes}) AS stripe").groupBy("stripe")
+    return dealt.applyInArrow(pack, "context bigint, total bigint, even binary, odd binary, whole binary")
+
+
+def _split(table: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
+    """The contexts of as many top bands of frequency as hold at most ``most`` of them, and all the others."""
+    band = F.floor(4 * F.log2("total"))
+    held = 0
+    for number, size in sorted(table.groupBy(band).count().collect(), reverse=True):
+        held += size
+        if held > most:
+            return table.where(band > number).drop("total").toArrow(), table.where(band <= number)
+    return table.drop("total").toArrow(), table.limit(0)
+
+
+def _arrays(table: pa.Table, odds: str) -> tuple[np.ndarray, np.ndarray]:
+    """Some contexts and one of their columns of odds, as :class:`Predictors` takes them."""
+    return table["context"].to_numpy(), flat_bytes(table[odds].combine_chunks())[0].view(np.int8).reshape(-1, 15)
+
+
+def _cost(texts: pa.Array, predictors: Predictors, parameters: tuple[np.ndarray, np.ndarray]) -> Columns:
+    bits = code_lengths(pc.ascii_lower(texts), predictors, *parameters)
+    return bits, bits / (pc.binary_length(texts).to_numpy() + 1)
+
+
+def _rare_per_text(texts: DataFrame, common: Callable[[], Predictors], rare: DataFrame) -> DataFrame:
+    """By the hash of a text, the ``entries`` of ``rare`` that it needs. Texts of one hash merely get more than that."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            grams, starts, lengths = byte_grams(pc.ascii_lower(batch["text"]))
+            places, lacking = common().missing(grams)
+            owners = np.searchsorted(starts, places, side="right") - 1
+            inside = places < (starts + lengths)[owners]
+            yield batch["key"].take(owners[inside]), lacking[inside]
+
+    asked = map_batches(texts.withColumn("key", F.xxhash64("text")), ask, "key bigint, context bigint").distinct()
+    found = even_join(stage(asked, "asked"), rare.select("context", "whole"), ["context"], "inner", spread_by=["key"])
+    return found.groupBy("key").agg(F.collect_list(F.struct("context", "whole")).alias("entries"))
 
 
 def _train_mixer(
-    grams: DataFrame, contexts: Contexts, checks: np.ndarray, unseen: dict[str, np.ndarray]
+    grams: DataFrame, contexts: Contexts, common: pa.Table, rare: DataFrame
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Deal the grams to learners of a fixed size, whose number grows with the corpus, and merge what they learn."""
+    """Deal the grams to learners of a fixed size, whose number grows with the corpus, and merge what they learn.
+
+    Each learner is also dealt the rare contexts of its grams.
+    """
 
     def unpack(tables: dict) -> dict[str, Predictors]:
         return {half: Predictors(contexts, *table) for half, table in tables.items()}
 
-    predictors = per_worker(grams.sparkSession, unpack, {half: (checks, odds) for half, odds in unseen.items()})
+    predictors = per_worker(grams.sparkSession, unpack, {half: _arrays(common, half) for half in _OTHER_HALF})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            places, lacking = predictors()["even"].missing(batch["gram"].to_numpy())  # Both halves have the same slots.
+            yield batch["learner"].take(places), lacking
 
-    def learn(share: pa.Table) -> pa.Table:
+    def learn(share: pa.Table, own: pa.Table) -> pa.Table:
+        unseen = {half: predictors()[other].with_rare(*_arrays(own, other)) for half, other in _OTHER_HALF.items()}
         learner = Learner(contexts)
         for batch in share.sort_by("ticket").combine_chunks().to_batches(GRAMS_PER_STEP):
-            for half, table in predictors().items():
+            for half, table in unseen.items():
                 learner.learn(batch["gram"].to_numpy().view(np.uint64), batch[half].to_numpy(), table)
         summary = learner.summary()
         return pa.table({"place": np.arange(len(summary)), "value": summary})
 
     learners = math.ceil((grams.count() or 1) / GRAMS_PER_LEARNER)
     shares = grams.selectExpr("*", "xxhash64(gram) AS ticket", f"pmod(xxhash64(gram), {learners}) AS learner")
-    summaries = shares.groupBy("learner").applyInArrow(learn, "place bigint, value double")
+    asked = map_batches(shares.select("learner", "gram"), ask, "learner bigint, context bigint").distinct()
+    found = asked.join(rare.select("context", *_OTHER_HALF), "context").groupBy("learner")
+    summaries = shares.groupBy("learner").cogroup(found).applyInArrow(learn, "place bigint, value double")
     sums = summaries.groupBy("place").sum("value").toArrow()
     untrained = Learner(contexts)
     total = untrained.summary()

@@ -11,6 +11,7 @@ Tables are addressed by nibble, so that one lookup yields four bits. Arrays have
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from scrubline.llm.arrays import as_bytes, ranges, run_sums, scramble
+from scrubline.llm.arrays import as_bytes, equal_runs, ranges, run_sums
 
 MAX_ORDER = 6
 
@@ -26,8 +27,9 @@ MAX_ORDER = 6
 _END = b"\xff"
 _HISTORY = 7
 
-# Check bits are compared without their last one, which leaves this value free for slots that know nothing.
-_VACANT = 0xFFFF
+# The factor is odd, so different contexts never have the same 64-bit hash.
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_GRAMS_AT_ONCE = 1 << 14
 
 _STEPS_PER_LOGIT = 10
 _MAX_LOGIT = 12
@@ -54,7 +56,8 @@ class Contexts:
 
     Attributes:
         orders: for each predictor, the number of preceding bytes that it sees.
-        slot_bits: the predictors share ``2 ** slot_bits`` slots, of 17 bytes when sent and 66 in memory.
+        slot_bits: up to ``2 ** slot_bits`` frequent contexts are broadcast, at 23 bytes each when sent and about 90 in
+            memory. All others are joined to where they are needed, so this changes the work but not the result.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 5)
@@ -74,18 +77,15 @@ class Contexts:
         """The bits of a gram that matter: its last byte and the longest context before it."""
         return 256 ** (max(self.orders) + 1) - 1
 
-    def hasher(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from grams to the contexts of their last byte: a slot followed by 16 check bits."""
+    def finder(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from grams to the contexts of their last byte: the bits seen, then four for order and nibble."""
         masks = np.array([[[256 ** (order + 1) - hidden] for hidden in (256, 16)] for order in self.orders], np.uint64)
-        factors = scramble(masks) | 1
+        kinds = np.array([[[2 * order], [2 * order + 1]] for order in self.orders], np.uint64)
+        return lambda grams: ((grams & masks) | kinds).view(np.int64)
 
-        def contexts(grams: np.ndarray) -> np.ndarray:
-            hashes = (grams | 1) & (masks | 1)  # The lowest bit is set so that no context hashes to 0.
-            hashes *= factors
-            hashes >>= 48 - self.slot_bits
-            return hashes.view(np.int64)
-
-        return contexts
+    def longest(self, grams: np.ndarray) -> np.ndarray:
+        """Of each gram's contexts, the one that contains all the others."""
+        return (grams.view(np.int64) & (self.gram_mask - 15)) | (2 * max(self.orders) + 1)
 
 
 def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,22 +109,77 @@ def node_odds(counts: np.ndarray) -> np.ndarray:
     return np.rint(_STEPS_PER_LOGIT * odds.clip(-_MAX_LOGIT, _MAX_LOGIT)).astype(np.int8)
 
 
+class _Slots:
+    """A hash table with a slot for each of its contexts, in the order of their hashes. Slot 0 knows nothing."""
+
+    def __init__(self, checks: np.ndarray, odds: np.ndarray) -> None:
+        hashes = checks.view(np.uint64) * _HASH_FACTOR
+        order = np.argsort(hashes)
+        order = order[equal_runs(hashes[order])[0]]
+        hashes, odds = hashes[order], np.pad(odds.take(order, axis=0), ((1, 0), (0, 0)))
+        bits = len(hashes).bit_length() + 1
+        self._shift = 64 - bits
+        self._hashes = np.concatenate([np.zeros(1, np.uint64), hashes, ~np.zeros(1, np.uint64)])
+        gaps = np.diff((hashes >> self._shift).view(np.int64), prepend=-1, append=(1 << bits) - 1)
+        self._firsts = np.repeat(np.arange(1, len(hashes) + 2, dtype=np.uint32), gaps)
+        self.known = odds.any(axis=1)
+        self.paths = odds.take(_NODES.ravel(), axis=1).view(np.uint32).ravel()
+
+    def find(self, contexts: np.ndarray) -> np.ndarray:
+        """The slot of each context, or 0. A hash's leading bits say where to begin probing."""
+        hashes = contexts.ravel().view(np.uint64) * _HASH_FACTOR
+        slots = self._firsts.take((hashes >> self._shift).view(np.int64)).astype(np.intp)
+        held = self._hashes.take(slots)
+        behind = np.flatnonzero(held < hashes)
+        while len(behind):
+            slots[behind] = following = slots.take(behind) + 1
+            held[behind] = probed = self._hashes.take(following)
+            behind = behind[probed < hashes.take(behind)]
+        slots *= held == hashes
+        return slots.reshape(contexts.shape)
+
+
 class Predictors:
-    """The table of all predictors: per slot, the check bits of the context that owns it and its :func:`node_odds`."""
+    """The table of all predictors. Per slot, ``checks`` has its whole context and ``odds`` its :func:`node_odds`."""
 
     def __init__(self, contexts: Contexts, checks: np.ndarray, odds: np.ndarray) -> None:
         self.gram_mask = contexts.gram_mask
-        self._hash = contexts.hasher()
-        self._checks = np.where(odds.any(axis=1), checks >> 1, _VACANT)
-        self._paths = odds.take(_NODES.ravel(), axis=1).view(np.uint32).ravel()
+        self._contexts_of, self._longest = contexts.finder(), contexts.longest
+        self._common = _Slots(checks, odds)
+        self._rare: _Slots | None = None
         self._first_gates = np.array([[0], [len(contexts.orders) + 1]])
 
+    def with_rare(self, checks: np.ndarray, odds: np.ndarray) -> Predictors:
+        """Predictors that share this table and also know the given contexts, which may repeat."""
+        extended = copy.copy(self)
+        extended._rare = _Slots(checks, odds)
+        return extended
+
+    def missing(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of grams, and their contexts, that a table of all contexts above some frequency lacks.
+
+        No context is more frequent than one that it contains, so a gram whose longest context is held lacks none.
+        """
+        places, lacking = [], []
+        for first in range(0, len(grams), _GRAMS_AT_ONCE):
+            some = grams[first : first + _GRAMS_AT_ONCE].astype(np.uint64)
+            unusual = np.flatnonzero(self._common.find(self._longest(some)) == 0)
+            contexts = self._contexts_of(some[unusual])
+            absent = np.nonzero(self._common.find(contexts) == 0)
+            places.append(first + unusual[absent[-1]])
+            lacking.append(contexts[absent])
+        return np.concatenate(places), np.concatenate(lacking)
+
     def look_up(self, grams: np.ndarray) -> np.ndarray:
         """Per gram, the packed :class:`Evidence` on both nibbles of its last byte."""
-        contexts = self._hash(grams)
-        slots = contexts >> 16
-        known = self._checks.take(slots) == (contexts.astype(np.uint16) >> 1)
-        paths = self._paths.take((slots << 4) | nibbles_of(grams)) * known
+        contexts, nibbles = self._contexts_of(grams), nibbles_of(grams)
+        slots = self._common.find(contexts)
+        known, paths = self._common.known.take(slots), self._common.paths.take((slots << 4) | nibbles)
+        if self._rare is not None:
+            absent = np.flatnonzero(slots == 0)
+            slots = self._rare.find(contexts.take(absent))
+            known.put(absent, self._rare.known.take(slots))
+            paths.put(absent, self._rare.paths.take((slots << 4) | nibbles.take(absent, mode="wrap")))
         gates = known.sum(axis=0, dtype=np.uint8) + self._first_gates
         prefixes = ((grams.view(np.int64) & 255) | 256) >> np.array([[4], [0]])
         fields = np.concatenate([paths, [gates, prefixes]], dtype=np.uint32, casting="unsafe")

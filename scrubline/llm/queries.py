@@ -86,7 +86,7 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     held_out = "crc32(string(doc_id)) % 5 <=> 1 AS held_out"
     docs = _documents(spark, source).selectExpr("doc_id", "text", held_out)
     training = docs.where("NOT held_out")
-    scored = train_word_model(training).score(docs.withColumn("cost", train_byte_model(training).score(spark)))
+    scored = train_word_model(training).score(train_byte_model(training).with_cost(docs))
     return scored.select(
         "doc_id",
         "held_out",

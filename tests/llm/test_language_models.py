@@ -95,6 +95,36 @@ def test_a_score_does_not_depend_on_the_other_texts(spark, model):
     assert [score for _, score in tuples(found)] == pytest.approx(alone, rel=1e-5)
 
 
+def test_every_context_keeps_its_own_counts_however_few_the_slots(spark):
+    texts = [prose(seed, 40) for seed in range(20)]
+    counts = {}
+    for text in texts:
+        padded = b"\xff" * 5 + text.encode() + b"\xff"
+        for place in range(5, len(padded)):
+            high, low = divmod(padded[place], 16)
+            for before in (padded[place - order : place] for order in SMALL.orders):
+                counts.setdefault((before, None), [0] * 16)[high] += 1
+                counts.setdefault((before, high), [0] * 16)[low] += 1
+    narrow = train_byte_model(frame(spark, enumerate(texts)), Contexts(slot_bits=8))
+    kept = [*(odds.tobytes() for odds in narrow.odds), *(bytes(row.whole) for row in narrow.rare.collect())]
+    assert 0 < len(narrow.checks) <= 2**8 < len(counts)
+    assert sorted(kept) == sorted(odds.tobytes() for odds in context_mixing.node_odds(np.array([*counts.values()])))
+
+
+@pytest.mark.parametrize("slot_bits", [0, 9])
+def test_byte_scores_are_the_same_whichever_contexts_are_broadcast(spark, model, as_if_large, slot_bits):
+    training = frame(spark, [(seed, prose(seed, 300)) for seed in range(200)])
+    narrow = train_byte_model(training, Contexts(slot_bits=slot_bits))
+    texts = [*ODD_TEXTS, prose(1, 300).upper(), prose(1000, 3000), "twice", "twice"]
+    expected = pytest.approx(bits(model, [lower_ascii(text) for text in texts]).tolist(), rel=1e-5)
+    docs = with_clashes(frame(spark, enumerate(texts)), "key", "entries", "cost")
+    assert [score for _, score in tuples(docs.select("doc_id", narrow.score(spark)["bits"]))] == expected
+    joined = narrow.with_cost(docs)
+    assert [score for _, score in tuples(joined.select("doc_id", "cost.bits"))] == expected
+    assert joined.columns == docs.columns
+    assert narrow.with_cost(frame(spark, [])).collect() == []
+
+
 def test_models_of_an_empty_corpus_know_nothing(spark):
     nothing, docs = frame(spark, []), frame(spark, [(1, "some words")])
     assert tuples(docs.select(train_byte_model(nothing, SMALL).score(spark)["bits_per_byte"])) == [(8.0,)]
