@@ -7,11 +7,8 @@ off in the middle is read as well as a whole file.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-
-# A value made of more literals than this is being built up as data, and is not passed on as a constant.
-MAX_FOLDED_LITERALS = 32
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 _TARGET = re.compile(
     r"""(?:name|key)=["'](?P<attribute>[\w.:-]{1,99})["'] \s+ value=       # <add key="a" value="b">
@@ -39,12 +36,13 @@ _PLACEHOLDER = re.compile(r"[$#]?\{\{?\s?([\w.-]{1,99})\s?\}\}?|\$([A-Za-z_]\w*)
 
 @dataclass(eq=False)
 class Literal:
-    """A piece of constant text, and for each name that it reaches, the length of the longest value it is part of."""
+    """A piece of constant text, and the name of the highest weight that it reaches."""
 
     start: int
     value: str
     quoted: bool
-    targets: dict[str, int] = field(default_factory=dict)
+    target: str | None = None
+    weight: float = 0.0
 
     @property
     def end(self) -> int:
@@ -60,35 +58,70 @@ class _Term:
     literal: Literal | None
 
 
-def assigned_literals(text: str) -> list[Literal]:
-    """The literals that are assigned to a name, directly or through constants, concatenation and interpolation.
+@dataclass(eq=False)
+class _Value:
+    """What one assignment assigns. It refers to the values of other constants, and does not copy their literals.
+
+    ``head`` only decides whether it is ``long_enough``: its first distinct literals, as many as it takes to tell.
+    """
+
+    operands: list[_Value | Literal]
+    head: list[Literal]
+    long_enough: bool
+
+
+def assigned_literals(text: str, weight_of: Callable[[str], float], min_length: int) -> list[Literal]:
+    """The literals that reach a name of some weight, directly or through constants, concatenation and interpolation.
 
     A name stands for its latest assignment. Before its first one it stands for its last, as in configuration files.
+    An assignment counts if its distinct literals have ``min_length`` characters together. Of names of equal weight,
+    the last in the alphabet is the target.
     """
     if not ("=" in text or ":" in text or "</" in text or "#define" in text):
         return []
     assignments = list(_assignments(text))
-    constants: dict[str, list[Literal]] = {}
+    constants: dict[str, _Value] = {}
     for name, terms in assignments:
-        constants[name] = _folded(terms, constants)
-    reached: dict[Literal, None] = {}
+        constants[name] = _value(terms, constants, min_length)
+    values: list[tuple[str, _Value]] = []
     for name, terms in assignments:
-        constants[name] = literals = _folded(terms, constants)
-        length = sum(len(literal.value) for literal in literals)
-        for literal in literals:
-            literal.targets[name] = max(length, literal.targets.get(name, 0))
-            reached[literal] = None
-    return list(reached)
-
-
-def _folded(terms: list[_Term], constants: dict[str, list[Literal]]) -> list[Literal]:
-    literals: list[Literal] = []
-    for term in terms:
-        if term.name not in constants:
-            literals += [term.literal] if term.literal else []
-        elif len(constants[term.name]) <= MAX_FOLDED_LITERALS:
-            literals += constants[term.name]
-    return list(dict.fromkeys(literals))
+        constants[name] = _value(terms, constants, min_length)
+        values.append((name, constants[name]))
+
+    weights = {name: weight_of(name) for name in constants}
+    targets = [(weights[name], name, value) for name, value in values if value.long_enough and weights[name] > 0]
+    # The best target goes first, so whatever it reaches is settled and need not be visited again.
+    settled: set[_Value | Literal] = set()
+    for weight, name, value in sorted(targets, key=lambda target: target[:2], reverse=True):
+        for literal in _unseen_literals(value, settled):
+            literal.target, literal.weight = name, weight
+    listed: set[_Value | Literal] = set()
+    return [literal for _, value in values for literal in _unseen_literals(value, listed) if literal.target]
+
+
+def _value(terms: list[_Term], constants: dict[str, _Value], min_length: int) -> _Value:
+    operands = [operand for term in terms if (operand := constants.get(term.name, term.literal))]
+    head: list[Literal] = []
+    length = 0
+    for operand in operands:
+        for literal in operand.head if isinstance(operand, _Value) else [operand]:
+            if length < min_length and literal.value and literal not in head:
+                head.append(literal)
+                length += len(literal.value)
+    return _Value(operands, head, length >= min_length)
+
+
+def _unseen_literals(value: _Value, seen: set[_Value | Literal]) -> Iterator[Literal]:
+    """The literals of ``value`` from left to right, but for what is in ``seen``. All that is visited is added to it."""
+    pending: list[_Value | Literal] = [value]
+    while pending:
+        if (operand := pending.pop()) in seen:
+            continue
+        seen.add(operand)
+        if isinstance(operand, _Value):
+            pending += reversed(operand.operands)
+        else:
+            yield operand
 
 
 def _assignments(text: str) -> Iterator[tuple[str, list[_Term]]]:

@@ -42,8 +42,7 @@ PLACEHOLDERS = (
     r"|false|undefined|required|optional|(os|process|self|this|env|config|settings)\.[\w.]+|[~.]*/.*|https?://[^@]*"
 )
 
-_TARGET = "struct<name: string, length: bigint>"
-_LITERAL = f"struct<start: bigint, value: string, quoted: boolean, shaped: boolean, targets: array<{_TARGET}>>"
+_LITERAL = "struct<start: bigint, value: string, quoted: boolean, shaped: boolean, target: string, weight: double>"
 _LEXED = f"base_spans {SPANS}, literals array<{_LITERAL}>"
 
 
@@ -54,7 +53,7 @@ def find_secrets(docs: DataFrame, names: Mapping[str, float] = SENSITIVE_NAMES,
     characters or more, times a factor for how much it looks like a credential itself.
 
     Args:
-        names: by regular expression for the end of a name, the weight of such names.
+        names: by Python regular expression for the end of a name, the weight of such names.
         min_score: the least score of a reported literal.
 
     Returns:
@@ -67,13 +66,11 @@ def find_secrets(docs: DataFrame, names: Mapping[str, float] = SENSITIVE_NAMES,
     """
 
     def scored(literal: Column) -> Column:
-        targets = F.filter(literal["targets"], lambda target: target["length"] >= MIN_LENGTH)["name"]
-        best = F.array_max(F.transform(targets, lambda name: F.struct(_weight(name, names), name.alias("name"))))
         return F.struct(
             literal["start"].alias("start"),
             (literal["start"] + F.length(literal["value"])).alias("end"),
-            best["name"].alias("target"),
-            F.when(best["weight"] > 0, best["weight"] * _plausibility(literal)).alias("score"),
+            literal["target"].alias("target"),
+            (literal["weight"] * _plausibility(literal)).alias("score"),
             literal["shaped"].alias("shaped"),
         )
 
@@ -81,7 +78,8 @@ def find_secrets(docs: DataFrame, names: Mapping[str, float] = SENSITIVE_NAMES,
         literals = F.transform(lexed["literals"], scored)
         return lexed.withField("literals", F.filter(literals, lambda literal: literal["score"] >= min_score))
 
-    lexed = per_text(lambda texts: zip(*map(_lex, texts.to_pylist())), _LEXED, text_of())
+    endings = {re.compile(f"({ending})_?[0-9]*$", re.ASCII): float(weight) for ending, weight in names.items()}
+    lexed = per_text(lambda texts: zip(*(_lex(text, endings) for text in texts.to_pylist())), _LEXED, text_of())
     return with_fields(docs, let(let(lexed, score_all), _with_added_spans))
 
 
@@ -93,10 +91,9 @@ def _with_added_spans(found: Column) -> Column:
     return found.withField("added_spans", F.transform(added, as_span))
 
 
-def _weight(name: Column, names: Mapping[str, float]) -> Column:
-    snake_case = F.lower(F.regexp_replace(name, "(?<=[a-z0-9])(?=[A-Z])|[.:-]", "_"))
-    weights = [F.when(snake_case.rlike(f"({ending})_?[0-9]*$"), weight) for ending, weight in names.items()]
-    return F.array_max(F.array(F.lit(0.0), *weights)).alias("weight")
+def _weight(name: str, endings: Mapping[re.Pattern, float]) -> float:
+    snake_case = re.sub("(?<=[a-z0-9])(?=[A-Z])|[.:-]", "_", name).lower()
+    return max((weight for ending, weight in endings.items() if ending.search(snake_case)), default=0.0)
 
 
 def _plausibility(literal: Column) -> Column:
@@ -112,7 +109,7 @@ def _plausibility(literal: Column) -> Column:
     )
 
 
-def _lex(text: str) -> tuple[list[Span], list[tuple]]:
+def _lex(text: str, endings: Mapping[re.Pattern, float]) -> tuple[list[Span], list[tuple]]:
     spans = [
         (kind, *match.span())
         for kind, (shape, group, shortest) in SHAPES.items()
@@ -121,6 +118,6 @@ def _lex(text: str) -> tuple[list[Span], list[tuple]]:
     ]
     covered = coverage(text, spans)
     return spans, [
-        (one.start, one.value, one.quoted, covered.find(0, one.start, one.end) < 0, list(one.targets.items()))
-        for one in assigned_literals(text)
+        (one.start, one.value, one.quoted, covered.find(0, one.start, one.end) < 0, one.target, one.weight)
+        for one in assigned_literals(text, lambda name: _weight(name, endings), MIN_LENGTH)
     ]

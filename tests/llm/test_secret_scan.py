@@ -83,3 +83,18 @@ def test_a_text_of_nothing_but_credentials_takes_linear_time(spark):
 def test_the_most_sensitive_target_is_named_and_on_a_tie_the_last(spark):
     found = find_secrets(frame(spark, [(1, 'salt = "p@ss word"; pwd = salt; pw = salt')]))
     assert tuples(found.selectExpr("inline(literals)"), "target", "score") == [("pwd", pytest.approx(0.9 * 0.8))]
+
+
+def test_a_constant_passes_on_all_its_literals_however_many(spark):
+    lines = [f"MadeUpKeyLine{number:03}" for number in range(50)]  # Made up for the test, in place of a PEM key.
+    added = "pem = " + " +\n".join(f'"{line}"' for line in lines)
+    appended = 'pem = ""\n' + "\n".join(f'pem += "{line}"' for line in lines)
+    found = find_secrets(frame(spark, enumerate(f"{code}\nprivate_key = pem" for code in (added, appended)))).collect()
+    reported = [[(row.text[one.start : one.end], one.target) for one in row.literals] for row in found]
+    assert reported == [[(line, "private_key") for line in lines]] * 2
+
+
+def test_many_literals_that_reach_many_names_take_linear_time(spark):
+    text = 's = ""\n' + "".join(f's += "q"\nsecret_{number:05} = s\n' for number in range(20_000))
+    found = find_secrets(frame(spark, [(1, text)])).selectExpr("size(literals)", "array_distinct(literals.target)")
+    assert tuples(found) == [(20_000, ["secret_19999"])]
