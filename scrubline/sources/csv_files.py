@@ -11,7 +11,9 @@ import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.operators.running import number_across, running_totals, slice_by_range
+from scrubline.operators.joins import even_join
+from scrubline.operators.running import number_across
+from scrubline.sources.csv_records import PIECE_SCHEMA, join_lines
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import ROW
 
@@ -41,7 +43,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     Raises:
         MalformedCsvError: for broken quoting, a row with more cells than the header, or headers that differ.
     """
-    lines = _lines(spark, path)
+    lines = read_lines(spark, path)
     records = _records(lines)
     first = records.where("place = 1").orderBy("file").first()
     header = next(csv.reader([first.text])) if first else []
@@ -71,11 +73,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Raises:
         MalformedCsvError: for broken quoting.
     """
-    return _records(_lines(spark, path))
+    return _records(read_lines(spark, path))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """The reader itself skips the byte order mark at the start of a file."""
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of every line, with its ``file`` and the ``offset`` of its split. Byte order marks are skipped."""
     lines = spark.read.text(path, lineSep="\n")
     return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS offset", "value AS text")
 
@@ -88,32 +90,63 @@ def _records(lines: DataFrame) -> DataFrame:
 
 def _single_lines(lines: DataFrame) -> DataFrame:
     """The ``text`` of each non-empty line and its ``place`` in its ``file``, without sorting the lines."""
-    ticked = _ticked(lines.where(_NOT_EMPTY))
+    # A task reads a file split in order, so the lines of a split get consecutive ticks.
+    ticked = stage(lines.where(_NOT_EMPTY).withColumn("tick", F.monotonically_increasing_id()), "lines")
     return number_across(ticked, ["offset"], "tick", "place", 1, within=["file"]).select("file", "place", "text")
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Like :func:`_single_lines` for records that may span lines.
+    """Like :func:`_single_lines` for records that may span lines. Only those that no one task could join are moved."""
+    pieces = record_pieces(lines)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "line", "text")))["text"], "\n")
+    straddling = stage(pieces.where("NOT whole").groupBy("file", "place").agg(text.alias("text")), "records")
+    return pieces.where(f"whole AND {_NOT_EMPTY}").select(*straddling.columns).union(straddling)
 
-    A line begins inside a cell after an odd number of lines that open or close one.
+
+def record_pieces(lines: DataFrame) -> DataFrame:
+    """The lines as their tasks have joined them, each piece with its record's ``place`` and whether it is ``whole``.
+
+    Broken quoting is refused here, as an open quote would make the rest of a file one record.
+    """
+    marks = {
+        "empty": ~F.expr(_NOT_EMPTY),
+        "turn": (F.regexp_count("text", F.lit('"')) % 2 == 1) & _starts_as(f"{_OPEN_RECORD}|{_CONTINUATION}"),
+        "fits_outside": _starts_as(f"{_WHOLE_RECORD}|{_OPEN_RECORD}"),
+        "fits_inside": _starts_as(_CONTINUATION),
+    }
+    pieces = stage(lines.withColumns(marks).mapInArrow(join_lines, PIECE_SCHEMA), "pieces")
+    splits = _split_readings(pieces)
+    _refuse(splits.selectExpr("file", "earlier + broken AS place"), F.when(F.isnotnull("place"), _BAD_QUOTES))
+    readings = splits.select("file", "offset", "begins_inside", "earlier")
+    return even_join(pieces, readings, ["file", "offset"], "inner", spread_by=["line"]).selectExpr(
+        "file",
+        "offset",
+        "line",
+        "text",
+        "earlier + IF(begins_inside, place_1, place_0) AS place",
+        "odd = begins_inside AND NOT turn AS whole",
+    )
+
+
+def _split_readings(pieces: DataFrame) -> DataFrame:
+    """For each split, whether it ``begins_inside`` a cell, its file's ``earlier`` records and its first ``broken`` one.
+
+    It does after an odd number of turns in the file's earlier splits. The windows see one row per split.
     """
-    odd_quotes = F.regexp_count("text", F.lit('"')) % 2 == 1
-    turns = odd_quotes & _starts_as(f"{_OPEN_RECORD}|{_CONTINUATION}")
-    sliced = slice_by_range(_ticked(lines.withColumn("turn", turns.cast("int"))), ["file"], ["offset", "tick"])
-    marked = running_totals(sliced, {"turns": "turn"}).selectExpr("*", "(turns - turn) % 2 = 1 AS inside")
-    wanted = stage(marked.where(f"inside OR {_NOT_EMPTY}"), "lines")
-    placed = running_totals(sliced.with_rows(wanted), {"place": "int(NOT inside)"})
-
-    # This comes before the lines are joined, as an open quote would make the rest of a file one record.
-    fits = F.when(F.col("inside"), _starts_as(_CONTINUATION)).otherwise(_starts_as(f"{_WHOLE_RECORD}|{_OPEN_RECORD}"))
-    _refuse(placed, F.when(~fits | F.expr("turns % 2 = 1 AND turns = turns_total"), _BAD_QUOTES))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "tick", "text")))["text"], "\n")
-    return stage(placed.groupBy("file", "place").agg(text.alias("text")), "records")
-
-
-def _ticked(lines: DataFrame) -> DataFrame:
-    """A task reads a file split in order, so the lines of a split get consecutive ticks."""
-    return stage(lines.withColumn("tick", F.monotonically_increasing_id()), "lines")
+    splits = pieces.groupBy("file", "offset").agg(
+        F.expr("count_if(turn) AS turns"),
+        *(F.expr(f"max(place_{reading}) AS records_{reading}") for reading in (0, 1)),
+        *(F.expr(f"min(place_{reading}) FILTER (WHERE broken_{reading}) AS misfit_{reading}") for reading in (0, 1)),
+    )
+    so_far = "OVER (PARTITION BY file ORDER BY offset)"
+    read = splits.selectExpr(
+        "*",
+        f"(sum(turns) {so_far} - turns) % 2 = 1 AS begins_inside",
+        f"sum(turns) {so_far} % 2 = 1 AND lead(offset) {so_far} IS NULL AS ends_open",
+    ).selectExpr("*", "IF(begins_inside, records_1, records_0) AS records")
+    broken = "coalesce(IF(begins_inside, misfit_1, misfit_0), IF(ends_open, records, NULL)) AS broken"
+    earlier = f"sum(records) {so_far} - records AS earlier"
+    return stage(read.selectExpr("file", "offset", "begins_inside", earlier, broken), "splits")
 
 
 def _starts_as(pattern: str) -> Column:
