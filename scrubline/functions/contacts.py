@@ -15,18 +15,23 @@ SUBSCRIBER_NUMBER = "[35789][0-9]{8}"
 COUNTRY_CODE = "84"
 
 
-def local_part(address: Cell, domains: Sequence[str]) -> Column:
+def local_part(address: Cell, domains: Sequence[str] | Column) -> Column:
     """The text before the first ``@``; without one, the text before the first of ``domains`` that has any.
 
-    Null if the address has neither.
+    Null if the address has neither. A column of domains is an array of texts in lower case.
     """
-    listed = F.from_json(F.lit(json.dumps([domain.lower() for domain in domains])), "array<string>")
-    lowered = F.lower(F.replace(address, F.lit("İ"), F.lit("i")))  # The one letter that lower case would lengthen.
-    starts = F.filter(F.transform(listed, lambda domain: F.instr(lowered, domain)), lambda start: start > 1)
+    if not isinstance(domains, Column):
+        domains = F.from_json(F.lit(json.dumps([domain.lower() for domain in domains])), "array<string>")
+    starts = F.filter(F.transform(domains, lambda domain: F.instr(lowered(address), domain)), lambda start: start > 1)
     before_domain = F.left(address, F.get(starts, 0) - 1)
     return F.when(F.contains(address, F.lit("@")), F.substring_index(address, "@", 1)).otherwise(before_domain)
 
 
+def lowered(address: Cell) -> Column:
+    """The address in lower case, with every letter in its place."""
+    return F.lower(F.replace(address, F.lit("İ"), F.lit("i")))  # The one letter that lower case would lengthen.
+
+
 def strip_phone(cell: Cell) -> Column:
     """The cell without white space, hyphens and dots."""
     return F.regexp_replace(cell, f"[{SPACE}.-]+", "")

@@ -2,21 +2,53 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scrubline.functions import decimals
 from scrubline.functions.text import SPACE, Cell, as_column, trim
 
 # Cells of this magnitude or more are typing accidents and count as unreadable.
-LIMIT = 1e15
-EXACT = "decimal(31,16)"
-SMALLEST_EXACT = 1e-16
+WHOLE_DIGITS = 15
+LIMIT = 10.0**WHOLE_DIGITS
+EXACT = f"decimal({WHOLE_DIGITS + 16},16)"
+
+# However wide a sum or product of decimals gets, Spark keeps this many places.
+SAFE_PLACES = 6
 
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 # Most cells are plain whole numbers below the limit, which need no further checks.
 _PLAIN = r"\A-?[0-9]{1,15}\z"
 
+# What a cast might round or refuse: a long run of digits, or an exponent that is negative or above 19.
+_BEYOND_CAST = r"[0-9]{17}|[eE](?!\+?[01]?[0-9](?![0-9]))"
+
+
+@dataclass(frozen=True)
+class Typed:
+    """A number as it was typed: the ``decimal`` that :func:`to_decimal` reads, and the ``text`` with all its digits."""
+
+    decimal: Column
+    text: Column
+
+    @classmethod
+    def of(cls, cell: Cell) -> Typed:
+        """The number in a text cell."""
+        return cls(to_decimal(cell), as_column(cell))
+
+    @classmethod
+    def whole(cls, number: Cell) -> Typed:
+        """A whole number that has been read or computed already."""
+        return cls(as_column(number), as_column(number).cast("string"))
+
+    @property
+    def is_long(self) -> Column:
+        """Whether arithmetic has to go back to the text; null for an unreadable cell."""
+        return self.decimal != F.round(self.decimal, SAFE_PLACES)
+
 
 def leading_number(cell: Cell) -> Column:
     """The number with which a cell starts, as text: ``15`` for ``15 kg``, empty if there is none."""
@@ -39,14 +71,12 @@ def to_double(cell: Cell) -> Column:
 def to_decimal(cell: Cell) -> Column:
     """The cell as a decimal with 16 places, or null. It accepts the same cells as :func:`to_double`.
 
-    Of a longer fraction, the first digit after the 15th that is not 0 takes the last place. Unlike rounding, that
-    makes no ties and no whole numbers, so the decimal rounds, truncates and compares just as the cell would.
+    A cell with more places, be they typed or due to its exponent, gives a decimal that rounds, truncates and compares
+    just as the cell would.
     """
-    text = F.regexp_replace(trim(cell), r"(\.[0-9]{15})0*+([1-9])[0-9]*+\z", "$1$2")
-    value = trim(cell).try_cast("double")
-    # A cell like 1e-99999999 keeps its sign but must not reach the decimal parser, which would write it out.
-    vanishing = (F.signum(value) * SMALLEST_EXACT).cast("string")
-    return _read(cell, EXACT, F.when(F.abs(value) < SMALLEST_EXACT, vanishing).otherwise(text).try_cast(EXACT))
+    text = trim(cell)
+    castable = F.when(text.rlike(_BEYOND_CAST), decimals.shortened(text, WHOLE_DIGITS)).otherwise(text)
+    return _read(cell, EXACT, castable.try_cast(EXACT))
 
 
 def _read(cell: Cell, kind: str, general: Column) -> Column:
@@ -66,22 +96,39 @@ def round_half_up(number: Column, places: int = 0) -> Column:
     return F.floor(number + F.expr(f"{5 / 10 ** (places + 1)}BD"), places)
 
 
-def times(exact: Column, whole: Column) -> Column:
-    """The product of a decimal and a bigint, null from 1e21 on.
+def times(number: Typed, whole: Column, less: int = 0) -> Column:
+    """``(number - less) * whole`` for a bigint ``whole``, null from 1e21 on. It rounds just as the exact product would.
 
-    The whole and the fractional part are multiplied apart. In one step Spark would cut the result to six
-    decimal places, which can turn a near tie into a tie before it is rounded.
+    The whole and the fractional part are multiplied apart, since no decimal type holds both products.
     """
     factor = whole.cast("decimal(19,0)")
-    units = exact.cast("bigint").cast("decimal(16,0)")
-    fraction = (exact - units).cast("decimal(16,16)")
-    return (units * factor).try_cast("decimal(21,0)") + fraction * factor
+    units = number.decimal.cast("bigint")
+    fraction = (number.decimal - units).cast("decimal(16,16)")
+    behind = F.when(number.is_long, decimals.fraction_times(number.text, whole)).otherwise(fraction * factor)
+    return ((units - less).cast("decimal(16,0)") * factor).try_cast("decimal(21,0)") + behind
+
+
+def after_discount(amount: Column, discount_pct: Typed, places: int = 0) -> Column:
+    """A whole amount less a percentage, rounded half-even to ``places <= 0``; null on overflow.
+
+    An unreadable percentage counts as 0.
+    """
+    discount = Typed(F.coalesce(discount_pct.decimal, F.lit(0)), discount_pct.text)
+    return (F.bround(times(discount, amount, less=100), places - 2) / -100).try_cast("bigint")
+
+
+def near_product(total: Typed, price: Typed, quantity: Column, percent: int) -> Column:
+    """Whether a total is within ``percent`` of a positive price times a whole quantity; null if any is unreadable."""
+    short_total, short_price = (number.decimal.try_cast(f"decimal(22,{SAFE_PLACES})") for number in (total, price))
+    product = short_price * quantity.cast(f"decimal({WHOLE_DIGITS},0)")
 
+    def against(share: int) -> Column:
+        return decimals.compare_multiples(total.text, F.lit(100), price.text, quantity * share)
 
-def after_discount(amount: Column, discount_pct: Column, places: int = 0) -> Column:
-    """A whole amount less a percentage, rounded half-even to ``places <= 0``; null on overflow."""
-    hundredths = F.bround(times(100 - discount_pct, amount), places - 2)
-    return (hundredths / 100).try_cast("bigint")
+    is_long = total.decimal.isNotNull() & price.decimal.isNotNull() & (total.is_long | price.is_long)
+    by_limbs = (against(100 - percent) >= 0) & (against(100 + percent) <= 0)
+    by_decimals = F.try_multiply(F.abs(short_total - product), F.lit(100)) <= product * percent
+    return F.when(is_long, by_limbs).otherwise(by_decimals)
 
 
 def plain_text_sql(number: str) -> str:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +10,11 @@ from scrubline.operators.components import connected_components
 from scrubline.operators.joins import even_join
 from scrubline.rules import contacts
 from scrubline.sources.storage import stage
+from scrubline.sources.dictionaries import MailDomains
 from scrubline.sources.tables import CUSTOMERS
 
 
-def identity_clusters(raw: DataFrame, mail_domains: Sequence[str]) -> DataFrame:
+def identity_clusters(raw: DataFrame, mail_domains: MailDomains) -> DataFrame:
     """Every customer id with the smallest id and the size of the cluster that shared contacts put it in.
 
     Each account is linked to the first owner of its contact, not to all of them, so a filler phone number costs

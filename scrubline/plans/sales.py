@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scrubline.functions.dates import DateLayouts
-from scrubline.functions.numbers import after_discount, round_half_even
+from scrubline.functions.numbers import round_half_even
 from scrubline.labels import UNKNOWN_CUSTOMER
 from scrubline.operators.cleaning import Cleaning
 from scrubline.rules import dates, numbers, text
@@ -26,8 +25,7 @@ def clean_sales(raw: DataFrame, aliases: DataFrame) -> Cleaning:
         .apply(numbers.read_exact, "amount", "quantity", "discount_pct")
         .set(typed_amount=round_half_even("amount_read"), quantity="bigint(quantity_read)")
         .apply(amount_against_status)
-        .apply(numbers.zero_if_unreadable, "discount_pct")
-        .set(amount_after_discount=after_discount(F.col("amount"), F.expr("ifnull(discount_pct_read, 0)")))
+        .apply(numbers.discount, "amount")
     )
 
 

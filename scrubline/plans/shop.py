@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.numbers import after_discount, comma_to_point, to_decimal
+from scrubline.functions.numbers import comma_to_point
 from scrubline.functions.text import quoted, trim_to_null
 from scrubline.labels import UNKNOWN_STATUS
 from scrubline.operators.cleaning import Cleaning
 from scrubline.rules import contacts, dates, numbers, text
+from scrubline.sources.dictionaries import MailDomains
 from scrubline.sources.tables import CUSTOMERS, ORDERS, PRODUCTS
 
 HIGHEST_USUAL_PRICE = 100_000_000
@@ -23,7 +22,7 @@ SHIPPING_ORDER = dates.DateOrder(
 TOTAL_PENDING = "(tính lại từ unit_price × qty)"
 
 
-def clean_customers(raw: DataFrame, aliases: DataFrame, mail_domains: Sequence[str]) -> Cleaning:
+def clean_customers(raw: DataFrame, aliases: DataFrame, mail_domains: MailDomains) -> Cleaning:
     """Standardise the names, contacts, tiers and dates of shop accounts."""
     return (
         Cleaning.of(CUSTOMERS, raw)
@@ -41,7 +40,7 @@ def clean_products(raw: DataFrame) -> Cleaning:
         Cleaning.of(PRODUCTS, raw)
         .apply(product_status)
         .apply(numbers.read_exact, "price_vnd", "stock_qty")
-        .set(weight_kg_read=to_decimal(comma_to_point("weight_kg")))
+        .apply(numbers.read_exact_from, {"weight_kg": comma_to_point("weight_kg")})
         .set(
             price_vnd="bigint(bround(price_vnd_read))",
             stock_qty="bigint(ifnull(stock_qty_read, 0))",
@@ -69,10 +68,9 @@ def clean_orders(raw: DataFrame, remaining: DataFrame | None = None) -> Cleaning
         .set(quantity="bigint(quantity_read)")
         .apply(flag_unit_price)
         .new_section()
-        .apply(numbers.total, "total_amount", price="unit_price_vnd_read", quantity="quantity")
+        .apply(numbers.total, "total_amount", price=numbers.typed("unit_price_vnd"), quantity="quantity")
         .apply(numbers.whole_or_zero, "unit_price_vnd")
-        .apply(numbers.zero_if_unreadable, "discount_pct")
-        .set(amount_after_discount=after_discount(F.col("total_amount"), F.expr("ifnull(discount_pct_read, 0)"), -2))
+        .apply(numbers.discount, "total_amount", places=-2)
         .new_section()
         .apply(contacts.address, "shipping_address")
     )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from scrubline.flag_notes import SALARY_NOTES
 from scrubline.operators.cleaning import Cleaning
 from scrubline.rules import contacts, dates, numbers, text
+from scrubline.sources.dictionaries import MailDomains
 from scrubline.sources.tables import EMPLOYEES
 
 # The year in which ages were recorded; tenure is counted up to its first day.
@@ -27,7 +26,7 @@ MIDDLE_SCORE = 3
 FLAG_LABELS = ("emp_id", "full_name")
 
 
-def clean_staff(raw: DataFrame, aliases: DataFrame, mail_domains: Sequence[str], year: int = CENSUS_YEAR) -> Cleaning:
+def clean_staff(raw: DataFrame, aliases: DataFrame, mail_domains: MailDomains, year: int = CENSUS_YEAR) -> Cleaning:
     """Repair every record, then fill impossible performance scores with the median of the whole staff."""
     return (
         repair_records(raw, aliases, mail_domains, year)
@@ -36,9 +35,7 @@ def clean_staff(raw: DataFrame, aliases: DataFrame, mail_domains: Sequence[str],
     )
 
 
-def repair_records(
-    raw: DataFrame, aliases: DataFrame, mail_domains: Sequence[str], year: int = CENSUS_YEAR
-) -> Cleaning:
+def repair_records(raw: DataFrame, aliases: DataFrame, mail_domains: MailDomains, year: int = CENSUS_YEAR) -> Cleaning:
     """The rules that look at one record at a time. All flags come from these."""
     return (
         Cleaning.of(EMPLOYEES, raw)
@@ -47,7 +44,7 @@ def repair_records(
         .apply(text.person_name, "full_name")
         .apply(contacts.email, "email", mail_domains)
         .new_section()
-        .apply(numbers.read, "birth_year", "age", "leave_days")
+        .apply(numbers.read_exact, "birth_year", "age", "leave_days")
         .set(birth_year="bigint(birth_year_read)")
         .apply(_age, year)
         .apply(salary)

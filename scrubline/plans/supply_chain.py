@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.numbers import plain_text_sql
+from scrubline.functions.numbers import Typed, plain_text_sql
 from scrubline.functions.text import is_blank, lookup_key
 from scrubline.labels import ACTIVE, INACTIVE, NO, YES
 from scrubline.operators.cleaning import Cleaning
 from scrubline.rules import contacts, dates, numbers, text
+from scrubline.sources.dictionaries import MailDomains
 from scrubline.sources.tables import INVENTORY, MOVEMENTS, PURCHASES, SUPPLIERS
 
 # Payment terms and the keywords that reveal them, in the order in which they are tried.
@@ -28,7 +27,7 @@ DELIVERY_ORDER = dates.DateOrder(
 )
 
 
-def clean_suppliers(raw: DataFrame, mail_domains: Sequence[str]) -> Cleaning:
+def clean_suppliers(raw: DataFrame, mail_domains: MailDomains) -> Cleaning:
     """Standardise the names, contacts, payment terms and activity of suppliers."""
     return Cleaning.of(SUPPLIERS, raw).apply(standardize_supplier).apply(contacts.email, "email", mail_domains)
 
@@ -62,7 +61,7 @@ def clean_purchases(raw: DataFrame, remaining: DataFrame | None = None) -> Clean
         .apply(numbers.whole_or_zero, "unit_cost_vnd")
         .set(quantity="bigint(ifnull(quantity_read, 0))", status=lookup_key("status"))
         .apply(numbers.flag_not_positive, "unit_cost_vnd", "COST", "unit_cost_vnd", value="unit_cost_vnd")
-        .apply(numbers.total, "total_amount", price="unit_cost_vnd", quantity="quantity")
+        .apply(numbers.total, "total_amount", price=Typed.whole("unit_cost_vnd"), quantity="quantity")
     )
 
 

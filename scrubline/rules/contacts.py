@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scrubline.functions import contacts, json_text
 from scrubline.functions.text import fold_accents, trim_to_null
 from scrubline.labels import UNKNOWN
 from scrubline.operators.cleaning import Cleaning
+from scrubline.operators.substrings import with_first_inner_entry
+from scrubline.sources.dictionaries import MailDomains
 
 EMAIL_ACTIONS = ("EMAIL_NULL", "EMAIL_BROKEN", "EMAIL_AT_INSERTED", "EMAIL_DIACRITIC_REMOVED")
 ADDRESS_PARTS = ("street", "district", "city")
 
 
-def email(work: Cleaning, field: str, domains: Sequence[str], flag_blank: bool = True) -> Cleaning:
+def email(work: Cleaning, field: str, domains: MailDomains, flag_blank: bool = True) -> Cleaning:
     """Strip case and accents from the local part, and restore a missing ``@`` before one of ``domains``.
 
-    Adds ``<field>_action`` and ``<field>_valid``.
+    A table of domains is joined to the addresses that lack an ``@``. Adds ``<field>_action`` and ``<field>_valid``.
     """
     address, local, folded = f"{field}_trimmed", f"{field}_local", f"{field}_folded"
     has_at = f"contains({address}, '@')"
@@ -25,9 +28,14 @@ def email(work: Cleaning, field: str, domains: Sequence[str], flag_blank: bool =
                       WHEN {local} IS NULL THEN 'EMAIL_BROKEN'
                       WHEN NOT {has_at} THEN 'EMAIL_AT_INSERTED'
                       WHEN {folded} <> {local} THEN 'EMAIL_DIACRITIC_REMOVED' END"""
+    work = work.set({address: trim_to_null(field)})
+    if isinstance(domains, DataFrame):
+        broken = F.when(~F.expr(has_at), contacts.lowered(address))
+        listed = domains.selectExpr("try_order AS rank", "lower(mail_domain) AS entry")
+        work = work.with_rows(with_first_inner_entry(work.rows, broken, listed, f"{field}_domain"))
+        domains = F.array(f"{field}_domain")
     work = (
-        work.set({address: trim_to_null(field)})
-        .set({local: contacts.local_part(address, domains)})
+        work.set({local: contacts.local_part(address, domains)})
         .set({folded: fold_accents(local), f"{field}_valid": f"{local} IS NOT NULL"})
         .set({field: f"coalesce({repaired}, {address}, {field})", f"{field}_action": action})
     )

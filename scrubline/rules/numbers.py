@@ -5,9 +5,21 @@ They work on ``<field>_read``, the number as it was typed, which :func:`read` or
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrubline.functions.numbers import plain_text_sql, round_half_even, times, to_decimal, to_double
+from scrubline.functions.numbers import (
+    Typed,
+    after_discount,
+    near_product,
+    plain_text_sql,
+    round_half_even,
+    times,
+    to_decimal,
+    to_double,
+)
 from scrubline.functions.text import trim
 from scrubline.labels import HOME_CURRENCY, MISLABELLED_CURRENCY
 from scrubline.operators.cleaning import Cleaning
@@ -24,7 +36,18 @@ def read(work: Cleaning, *fields: str) -> Cleaning:
 
 def read_exact(work: Cleaning, *fields: str) -> Cleaning:
     """Add ``<field>_read`` as a decimal, for numbers that are rounded or multiplied afterwards."""
-    return work.set({f"{field}_read": to_decimal(f"raw_{field}") for field in fields})
+    return work.apply(read_exact_from, {field: F.col(f"raw_{field}") for field in fields})
+
+
+def read_exact_from(work: Cleaning, cells: Mapping[str, Column]) -> Cleaning:
+    """Like :func:`read_exact` for cells that are prepared first, by field. They are kept as ``<field>_text``."""
+    work = work.set({f"{field}_text": cell for field, cell in cells.items()})
+    return work.set({f"{field}_read": to_decimal(f"{field}_text") for field in cells})
+
+
+def typed(field: str) -> Typed:
+    """A field that has been read exactly, with all its digits."""
+    return Typed(F.col(f"{field}_read"), F.col(f"{field}_text"))
 
 
 def whole_or_zero(work: Cleaning, *fields: str) -> Cleaning:
@@ -88,21 +111,26 @@ def currency(work: Cleaning, field: str = "currency") -> Cleaning:
     )
 
 
-def check_total(work: Cleaning, field: str, price: str, quantity: str) -> Cleaning:
+def check_total(work: Cleaning, field: str, price: Typed, quantity: str) -> Cleaning:
     """Compare a total with price times quantity, where both are positive, and log those that are off or unreadable.
 
-    ``price`` is a decimal column and ``quantity`` a whole one. Adds ``<field>_due``, the unrounded total to keep.
+    ``quantity`` is a whole column. Adds ``<field>_due``, the unrounded total to keep.
     """
-    product, wrong = f"{field}_product", f"{field}_wrong"
-    close = f"abs({field}_read - {product}) * 100 <= {product} * {TOTAL_TOLERANCE_PCT}"
+    wrong, count = f"{field}_wrong", F.col(quantity)
+    close = F.coalesce(near_product(typed(field), price, count, TOTAL_TOLERANCE_PCT), F.lit(False))
     return (
-        work.set({product: times(F.col(price), F.col(quantity))})
-        .set({wrong: f"{price} > 0 AND {quantity} > 0 AND ({close}) IS NOT TRUE"})
-        .set({f"{field}_due": f"IF({wrong}, {product}, ifnull({field}_read, 0))"})
+        work.set({wrong: (price.decimal > 0) & (count > 0) & ~close})
+        .set({f"{field}_due": F.when(F.col(wrong), times(price, count)).otherwise(F.expr(f"ifnull({field}_read, 0)"))})
         .log("TOTAL_RECALCULATED", field, wrong)
     )
 
 
-def total(work: Cleaning, field: str, price: str, quantity: str) -> Cleaning:
+def total(work: Cleaning, field: str, price: Typed, quantity: str) -> Cleaning:
     """Repair a total as :func:`check_total` finds it, and round it half-even to a whole number."""
     return work.apply(check_total, field, price, quantity).set({field: round_half_even(f"{field}_due")})
+
+
+def discount(work: Cleaning, amount: str, places: int = 0, field: str = "discount_pct") -> Cleaning:
+    """Derive ``amount_after_discount`` from the whole column ``amount``. An unreadable discount means none."""
+    discounted = after_discount(F.col(amount), typed(field), places)
+    return work.apply(zero_if_unreadable, field).set(amount_after_discount=discounted)

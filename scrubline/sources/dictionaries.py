@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,12 @@ ALIAS_TYPES = {"field_name": "string", "spelling": "string", "canonical": "strin
 DOMAIN_TABLE = "mail_domains"
 DOMAIN_TYPES = {"try_order": "bigint", "mail_domain": "string"}
 
+# A few domains in the order in which they are tried, or any number of them as a table with ``DOMAIN_TYPES``.
+MailDomains = Sequence[str] | DataFrame
+
+# Searching an address for more domains than this costs more than joining its pieces to them.
+MAX_LISTED_DOMAINS = 500
+
 # For each field, its standard values and their known spellings in lower case.
 DEFAULT_ALIASES = {
     "region": {
@@ -20,6 +26,13 @@ DEFAULT_ALIASES = {
         "Đà Nẵng": ("dn", "da nang", "đà nẵng"),
         "Hải Phòng": ("hp", "hai phong", "hải phòng"),
     },
+    "salesperson": {
+        "Lê Minh Cường": ("le minh cuong", "le minh cường"),
+        "Nguyễn Văn An": ("nguyen van an",),
+        "Trần Thị Bình": ("tran thi binh",),
+        "Phạm Thị Dung": ("pham thi dung",),
+        "Hoàng Văn Em": ("hoang van em",),
+    },
     "gender": {"Nam": ("nam", "male", "m"), "Nữ": ("nữ", "nu", "female", "f")},
     "education": {
         "THPT": ("thpt",),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,12 +39,18 @@ class InputFolder:
     @contextmanager
     def for_one_job(self) -> Iterator[None]:
         """Free all scratch space that is taken inside this block, including that of the tables opened in it."""
-        opened_before = dict(self._raw)
+        before = {**vars(self), "_raw": dict(self._raw)}
         try:
             with short_lived_scratch():
                 yield
         finally:
-            self._raw = opened_before
+            self.__dict__ = before
+
+    def with_raw(self, tables: Mapping[Table, DataFrame]) -> InputFolder:
+        """The same folder with other rows standing in for some of its raw tables."""
+        other = copy(self)
+        other._raw = {**self._raw, **tables}
+        return other
 
     def find(self, name: str) -> Location | None:
         """Where a table lies, or None if it is missing."""
@@ -60,16 +67,23 @@ class InputFolder:
             raise FileNotFoundError(f"Tables missing from {self.root}: {', '.join(missing)}")
         return list(found.values())
 
-    def scan(self, name: str) -> DataFrame:
-        """A table with the columns and types that its files have; CSV columns are text."""
+    def scan(self, name: str, part: str | None = None) -> DataFrame:
+        """A table, or the ``part`` of a shared one, with the columns and types of its files; CSV columns are text."""
         (location,) = self.require([name])
+        path = (location / f"table_name={part}" if part else location).uri
         if ".csv" not in location.uri.rstrip("/").rpartition("/")[2].lower():
-            return self.spark.read.parquet(location.uri)
-        return read_csv(self.spark, location.uri)
-
-    def read(self, name: str, types: Mapping[str, str], other_headers: Iterable[tuple[str, str]] = ()) -> DataFrame:
+            return self.spark.read.parquet(path)
+        return read_csv(self.spark, path)
+
+    def read(
+        self,
+        name: str,
+        types: Mapping[str, str],
+        other_headers: Iterable[tuple[str, str]] = (),
+        part: str | None = None,
+    ) -> DataFrame:
         """The declared columns of a table, in their declared types. Other columns are ignored."""
-        rows = self.scan(name)
+        rows = self.scan(name, part)
         stored = dict(rows.dtypes)
         headers = {column: header for header, column in other_headers if header in stored}
         headers.update({column: column for column in types if column in stored})
@@ -105,12 +119,13 @@ class InputFolder:
         return self.read(dictionaries.ALIAS_TABLE, dictionaries.ALIAS_TYPES)
 
     @cached_property
-    def mail_domains(self) -> tuple[str, ...]:
-        """The folder's known mail domains in the order in which they are tried, or the default ones."""
+    def mail_domains(self) -> dictionaries.MailDomains:
+        """The folder's known mail domains, or the default ones. A long table of them is left on the cluster."""
         if self.find(dictionaries.DOMAIN_TABLE) is None:
             return dictionaries.DEFAULT_MAIL_DOMAINS
         domains = self.read(dictionaries.DOMAIN_TABLE, dictionaries.DOMAIN_TYPES)
-        return tuple(row.mail_domain for row in sorted(domains.collect()))  # A setting; it does not grow with the data.
+        firsts = domains.orderBy(*dictionaries.DOMAIN_TYPES).take(dictionaries.MAX_LISTED_DOMAINS + 1)
+        return domains if len(firsts) > dictionaries.MAX_LISTED_DOMAINS else tuple(row.mail_domain for row in firsts)
 
 
 def _converted(column: str, stored: str, wanted: str) -> Column:

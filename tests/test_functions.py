@@ -10,8 +10,6 @@ import random
 from decimal import Decimal
 from fractions import Fraction
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +19,6 @@ from scrubline.functions.exact import Exact
 from scrubline.labels import UNKNOWN
 from scrubline.operators.cleaning import Cleaning
 from scrubline.rules.contacts import unpack_address
-from scrubline.sources.inputs import InputFolder
 from scrubline.sources.tables import ORDERS, ROW
 from tests.support import apply_to, raw_table, settings, tuples
 
@@ -76,10 +73,8 @@ def test_numbers_in_addresses_keep_their_text(spark):
     assert [street for _, street in tuples(rows, ROW, "addr_street")] == streets[:4] + [UNKNOWN] * 4
 
 
-def test_thousands_of_domains_need_no_larger_plan(spark, tmp_path):
-    domains = [f"host{n}.example" for n in range(5000)]
-    pq.write_table(pa.table({"try_order": range(5000), "mail_domain": domains}), tmp_path / "mail_domains.parquet")
-    listed = InputFolder(spark, str(tmp_path)).mail_domains
+def test_thousands_of_domains_need_no_larger_plan(spark):
+    listed = [f"host{n}.example" for n in range(5000)]
     assert apply_to(spark, lambda cell: contacts.local_part(cell, listed), ["anHOST4999.example"]) == ["an"]
     many, one = (str(contacts.local_part("cell", some)) for some in (listed, listed[:1]))
     assert many.count("(") == one.count("(")
@@ -88,7 +83,7 @@ def test_thousands_of_domains_need_no_larger_plan(spark, tmp_path):
 def test_zero_has_no_sign_and_tiny_numbers_keep_theirs(spark):
     assert list(map(str, apply_to(spark, numbers.to_double, ["-0", "-0.0", "-1e-999"]))) == ["0.0"] * 3
     tiny = apply_to(spark, numbers.to_decimal, ["-1e-30", "1e-30", "1e-99999999"])
-    assert tiny[0] < 0 < tiny[1] and tiny[2] == 0
+    assert tiny[0] < 0 < tiny[1] == tiny[2]
 
 
 def test_rounding_goes_by_the_typed_digits(spark):
@@ -103,7 +98,7 @@ def test_discounts_are_exact(spark, places):
     discounts = ["0", "5", "7.5", "50", "16.666666666666668", "33.3333333333333333", "100", "150", "-5", "9e14"]
     cases = list(itertools.product(amounts, discounts))
     rows = spark.createDataFrame(cases, "amount bigint, discount string")
-    result = rows.select(numbers.after_discount(F.col("amount"), numbers.to_decimal("discount"), places))
+    result = rows.select(numbers.after_discount(F.col("amount"), numbers.Typed.of("discount"), places))
     exact = [round(amount * (100 - Fraction(discount)) / 100, places) for amount, discount in cases]
     assert [row[0] for row in result.collect()] == [value if abs(value) < 2**63 else None for value in exact]
 
