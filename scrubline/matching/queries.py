@@ -23,12 +23,8 @@ def supplier_fuzzy_pairs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def supplier_fuzzy_pairs_approx(spark: SparkSession, source: str) -> DataFrame:
-    """Similar supplier names for callers who could do without 5% of the pairs, though not with false ones.
-
-    Each mask of the exact search is the only one to cover some edits, so leaving out more than 5% of the masks would
-    lose more than 5% of some kind of pairs. That saving is not worth a second search, and no pair is left out.
-    """
-    return supplier_fuzzy_pairs(spark, source)
+    """A cheaper search for very large supplier lists, which may miss 5% of the similar pairs but invents none."""
+    return SupplierMatcher(_named_suppliers(spark, source), tolerance=0.05).pairs()
 
 
 def supplier_fuzzy_flags(spark: SparkSession, source: str) -> DataFrame:

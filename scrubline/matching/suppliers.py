@@ -15,6 +15,7 @@ from scrubline.operators.components import connected_components
 from scrubline.operators.frames import evaluated_once
 from scrubline.operators.joins import even_join
 from scrubline.operators.similarity import similar_pairs
+from scrubline.operators.spot_check import most_similar_pairs
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import ROW
 
@@ -30,6 +31,7 @@ class SupplierMatcher:
     Args:
         threshold: the least similarity that counts; with None, only identical forms match.
         legal_words: the accent-free words that are left out of the comparison.
+        tolerance: the share of the pairs of different forms that may be missed, in return for a cheaper search.
     """
 
     def __init__(
@@ -37,8 +39,10 @@ class SupplierMatcher:
         suppliers: DataFrame,
         threshold: int | None = SIMILARITY_THRESHOLD,
         legal_words: Sequence[str] = LEGAL_WORDS,
+        tolerance: float = 0,
     ) -> None:
         self._threshold = threshold
+        self._tolerance = tolerance
         # Rows without an id, or whose name is all legal words, take no part and have a null form.
         form = F.when(F.isnotnull("supplier_id"), F.nullif(match_form("supplier_name", legal_words), F.lit("")))
         self._names = stage(suppliers.select(ROW, "supplier_id", "supplier_name", form.alias("form")), "names")
@@ -55,7 +59,9 @@ class SupplierMatcher:
         """Pairs of similar heads, each once, as ``id``, ``other_id`` and ``score``."""
         if self._threshold is None:
             return self._heads.selectExpr("head AS id", "head AS other_id", "100 AS score").where("false")
-        texts = self._heads.selectExpr("head AS id", "form AS text")
+        texts = self._heads.selectExpr("head AS id", "form AS text", "members AS weight")
+        if self._tolerance:
+            return stage(most_similar_pairs(texts, self._threshold, self._tolerance), "links")
         return stage(similar_pairs(texts, self._threshold), "links")
 
     @cached_property

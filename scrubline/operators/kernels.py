@@ -1,4 +1,4 @@
-"""The three steps that run in Python, each on one bounded Arrow batch inside a Spark task."""
+"""The steps of matching that run in Python, each on one bounded Arrow batch inside a Spark task."""
 
 from __future__ import annotations
 
@@ -25,6 +25,12 @@ def masked_hashes(texts: list[str], masks: np.ndarray, seeds: np.ndarray) -> np.
     return hashes.view(np.int64)
 
 
+def hash_fractions(hashes: np.ndarray) -> np.ndarray:
+    """Each 64-bit hash as an evenly spread number from 0 to below 1."""
+    mixed = hashes.view(np.uint64) * _HASH_BASE
+    return ((mixed ^ (mixed >> 32)) * _HASH_BASE >> 11) * 2.0**-53
+
+
 def common_subsequences(lefts: list[str], rights: list[str]) -> np.ndarray:
     """The length of the longest common subsequence of each pair. The texts of either list are all equally long."""
     columns = _code_points(rights)

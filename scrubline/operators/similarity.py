@@ -11,8 +11,7 @@ alphabet has its own code, as one half takes at most half of the edits.
 Texts that share trade words also agree under a mask that happens to strike out all the rest of them. Such a crowded
 bucket is split by a second set of masks, and if need be a third: one of each set covers the edits of a true pair too.
 
-*Long texts* would need too many masks and use the pigeonhole instead (Li et al., VLDB 2012): of ``k + 1``
-segments of the shorter text, one occurs unchanged near its own place in the longer.
+*Long texts* would need too many masks, and meet over their rarest pieces instead; see ``rare_pieces``.
 
 Both joins also compare letter counts, packed into a few words, so that most chance meetings end inside the join.
 """
@@ -28,10 +27,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.text import quoted_list
+from scrubline.operators.edit_budget import Budget, as_other, bucket_pairs, with_letter_counts
 from scrubline.operators.frames import shuffle_partitions, union_all
-from scrubline.operators.joins import SAMPLE_FRACTION, even_join, salted_join
-from scrubline.operators.kernels import common_subsequences, masked_hashes
+from scrubline.operators.joins import even_join
+from scrubline.operators.kernels import common_subsequences, hash_fractions, masked_hashes
+from scrubline.operators.rare_pieces import piece_candidates
 from scrubline.session import run_together
 from scrubline.sources.storage import stage
 
@@ -43,49 +43,24 @@ _HALF_CODE = {"000100110101111": 4, "111111111111111": 1, "011011011011011": 2,
 MAX_UNSPLIT_EDITS = sum(_GOLD_CODE.values()) - 1
 MAX_MASKED_EDITS = 2 * sum(_HALF_CODE.values()) - 1
 
-# The 32 characters that are counted, and the 64-bit words over which the counts of short and long texts are spread.
-_COUNTED = "abcdefghijklmnopqrstuvwxyz 01234"
-_SHORT_WORDS, _LONG_WORDS = 1, 4
-
-_TEXTS_PER_TASK = 2000
+_TEXTS_PER_TASK = 500
 _TEXTS_PER_CHUNK = 500
 
 
 @dataclass(frozen=True)
-class _Budget:
-    """How many insertions and deletions a score of ``threshold`` allows. Half a point less still rounds up."""
-
-    threshold: int
-
-    @property
-    def slack(self) -> int:
-        """The edits allowed per 200 characters of both texts together."""
-        return 201 - 2 * self.threshold
+class Coverage:
+    """Which part of the search over short texts to run; by default all of it.
 
-    def edits(self, length: int) -> int:
-        """The most edits between a text and any partner, which is when the partner is as long as it can be."""
-        return 2 * self.slack * length // (200 - self.slack)
+    Attributes:
+        edits: cover no more than this many edited letters, at most ``MAX_UNSPLIT_EDITS``.
+        share: take only the buckets whose hash, as a fraction, lies in this half-open range.
+    """
 
-    def edits_sql(self, length: str) -> str:
-        return f"int({2 * self.slack}L * {length} DIV {200 - self.slack})"
+    edits: int | None = None
+    share: tuple[float, float] = (0, 1)
 
-    def pair_edits_sql(self, length: str, other_length: str) -> str:
-        return f"int({self.slack}L * ({length} + {other_length}) DIV 200)"
 
-    def longest(self, edits: int) -> int:
-        """The greatest length that allows no more than that many edits."""
-        return ((edits + 1) * (200 - self.slack) - 1) // (2 * self.slack)
-
-    @property
-    def longest_short(self) -> int:
-        """The greatest length whose edits the masks can cover."""
-        return self.longest(MAX_MASKED_EDITS)
-
-    @property
-    def segment_widths(self) -> tuple[int, int]:
-        """The narrowest and the widest segment that a long text can have."""
-        lengths = range(self.longest_short + 1, 2 * self.longest_short + 2)
-        return min(n // (self.edits(n) + 1) for n in lengths), (200 - self.slack) // (2 * self.slack) + 1
+EVERYTHING = Coverage()
 
 
 def similar_pairs(texts: DataFrame, threshold: int = 90) -> DataFrame:
@@ -95,21 +70,46 @@ def similar_pairs(texts: DataFrame, threshold: int = 90) -> DataFrame:
         texts: a stored frame with a unique bigint ``id`` and a distinct, non-empty ``text``.
         threshold: a whole score from 70 to 100. Scores are rounded half-even.
     """
-    if not 70 <= threshold <= 100:
-        raise ValueError(f"threshold must be between 70 and 100, not {threshold}")
-    budget = _Budget(threshold)
-    sized = texts.selectExpr("id", "text", "length(text) AS size")
-    # Every text becomes hundreds of rows, so a task must get far fewer of them than a file split holds.
-    spread = sized.repartition(min(texts.count() // _TEXTS_PER_TASK + 1, shuffle_partitions(texts.sparkSession)), "id")
-    short, long = run_together(
-        [lambda: _masked_candidates(spread, budget), lambda: _segment_candidates(spread, budget)]
-    )
-    ids = stage(short.unionByName(long).distinct(), "candidates")
-    candidates = even_join(ids, sized, ["id"], "inner", spread_by=["other_id"])
-    candidates = even_join(candidates, _as_other(sized), ["other_id"], "inner", spread_by=["id"], census=ids)
-    # The edit distance never exceeds the insertions plus deletions, and the JVM can give up on it early.
-    near = candidates.where(f"levenshtein(text, other_text, {budget.pair_edits_sql('size', 'other_size')}) >= 0")
-    return _scored(near.select("id", "other_id", "text", "other_text")).where(f"score >= {threshold}")
+    return Search(texts, threshold).all_pairs()
+
+
+class Search:
+    """The steps of :func:`similar_pairs`. Candidates are an ``id`` and the ``other_id`` of a text no shorter."""
+
+    def __init__(self, texts: DataFrame, threshold: int) -> None:
+        self.budget = Budget(threshold)
+        self.longest_short = self.budget.longest(MAX_MASKED_EDITS)
+        self.texts = texts.selectExpr("id", "text", "length(text) AS size")
+        self.count, self._long_count = self.texts.selectExpr("count(*)", f"count_if({self._is_long})").first()
+        # Every text becomes hundreds of rows, so a task must get far fewer of them than a file split holds.
+        tasks = min(self.count // _TEXTS_PER_TASK + 1, shuffle_partitions(texts.sparkSession))
+        self._spread = self.texts.repartition(tasks, "id")
+
+    def all_pairs(self) -> DataFrame:
+        """Every similar pair with its ``score``."""
+        return self.confirmed(union_all(run_together([self.short_candidates, self.long_candidates])).distinct())
+
+    def short_candidates(self, coverage: Coverage = EVERYTHING) -> DataFrame:
+        """Pairs that agree under a mask. They include the similar ones whose shorter text is short."""
+        shared = stage(masked_buckets(self._spread, self.budget.threshold, coverage).drop("edits", "masks"), "buckets")
+        return bucket_pairs(shared, shared, self.budget)
+
+    def long_candidates(self) -> DataFrame:
+        """Pairs of long texts, the similar ones among them."""
+        return piece_candidates(self._spread.where(self._is_long), self.budget, self._long_count)
+
+    def confirmed(self, candidates: DataFrame) -> DataFrame:
+        """The distinct ``candidates`` that are similar, with their ``score`` and any further columns of theirs."""
+        ids = stage(candidates, "candidates")
+        pairs = even_join(ids, self.texts, ["id"], "inner", spread_by=["other_id"])
+        pairs = even_join(pairs, as_other(self.texts), ["other_id"], "inner", spread_by=["id"], census=ids)
+        # The edit distance never exceeds the insertions plus deletions, and the JVM can give up on it early.
+        near = pairs.where(f"levenshtein(text, other_text, {self.budget.pair_edits_sql('size', 'other_size')}) >= 0")
+        return _scored(near.select(*ids.columns, "text", "other_text")).where(f"score >= {self.budget.threshold}")
+
+    @property
+    def _is_long(self) -> str:
+        return f"size > {self.longest_short}"
 
 
 def covering_masks(edits: int) -> np.ndarray:
@@ -130,25 +130,26 @@ def covering_masks(edits: int) -> np.ndarray:
     return np.hstack([words(_HALF_CODE, (edits + 1 + half) // 2, slice(half, -1, 2)) for half in (0, 1)])
 
 
-def masked_buckets(texts: DataFrame, threshold: int) -> DataFrame:
+def masked_buckets(texts: DataFrame, threshold: int, coverage: Coverage = EVERYTHING) -> DataFrame:
     """The rows in which texts with ``id``, ``text`` and ``size`` meet: similar ones share a ``bucket`` if one is short.
 
     A bucket is crowded if it has more members than each of them has masks. Crowded buckets are split for as long as
     their pairs outnumber the first set's rows and splitting halves them; a cluster of truly similar texts ends that.
     """
-    budget = _Budget(threshold)
+    budget = Budget(threshold)
     # The shorter text of a pair decides which kind of masks covers it, so lengths near the limit need both kinds.
     kinds = [(0, MAX_UNSPLIT_EDITS), (budget.longest(MAX_UNSPLIT_EDITS), MAX_MASKED_EDITS)]
+    kinds = [(above, budget.longest(most) + most, most) for above, most in kinds]
     covered = (
-        f"IF(size > {above} AND size <= {budget.longest(most) + most}, least({budget.edits_sql('size')}, {most}), NULL)"
-        for above, most in kinds
+        f"IF(size > {above} AND size <= {longest}, least({budget.edits_sql('size')}, {most}), NULL)"
+        for above, longest, most in (kinds if coverage.edits is None else [(0, kinds[-1][1], coverage.edits)])
     )
-    crowded = _with_letter_counts(texts, _SHORT_WORDS).selectExpr(
+    crowded = with_letter_counts(texts, words=1).selectExpr(
         "*", f"explode(array_compact(array({', '.join(covered)}))) AS edits", "0L AS bucket"
     )
     settled, tolerable, crowded_pairs = [], 0, 0
     for level in count():
-        signed = stage(_signed(crowded, level), "buckets")
+        signed = stage(_signed(crowded, level, EVERYTHING.share if level else coverage.share), "buckets")
         sizes = signed.groupBy("bucket").agg(F.expr("count(*) AS members"), F.expr("count(*) > max(masks) AS crowded"))
         sizes = stage(sizes.where("members > 1"), "sizes")
         pairs = {False: 0, True: 0, **dict(sizes.groupBy("crowded").agg(F.expr("sum(pow(members, 2))")).collect())}
@@ -164,7 +165,7 @@ def masked_buckets(texts: DataFrame, threshold: int) -> DataFrame:
         crowded = shared.where("crowded").select(*signed.columns).join(texts.select("id", "text"), "id")
 
 
-def _signed(rows: DataFrame, level: int) -> DataFrame:
+def _signed(rows: DataFrame, level: int, share: tuple[float, float]) -> DataFrame:
     """Each row once per mask that covers its ``edits``, in the part of its ``bucket`` that agrees under the mask."""
     classes = np.random.default_rng(level).permutation(_CLASSES) if level else slice(None)
     masks = [covering_masks(edits)[classes] for edits in range(MAX_MASKED_EDITS + 1)]
@@ -176,71 +177,23 @@ def _signed(rows: DataFrame, level: int) -> DataFrame:
             chunk_no = batch.groupby("size").cumcount() // _TEXTS_PER_CHUNK
             for (_, edits, _), chunk in batch.groupby(["size", "edits", chunk_no]):
                 hashes = masked_hashes(chunk["text"].tolist(), masks[edits], chunk["bucket"].to_numpy())
-                owners = {name: np.repeat(chunk[name].to_numpy(), hashes.shape[1]) for name in carried}
-                yield pd.DataFrame({**owners, "masks": hashes.shape[1], "bucket": hashes.ravel()})
+                fractions = hash_fractions(hashes)
+                taken = (share[0] <= fractions) & (fractions < share[1])
+                owners = {name: np.repeat(chunk[name].to_numpy(), taken.sum(axis=1)) for name in carried}
+                yield pd.DataFrame({**owners, "masks": hashes.shape[1], "bucket": hashes[taken]})
 
     return rows.mapInPandas(sign, schema)
 
 
-def _masked_candidates(texts: DataFrame, budget: _Budget) -> DataFrame:
-    """Pairs that agree under a mask and whose shorter text is short."""
-    shared = stage(masked_buckets(texts, budget.threshold).drop("edits", "masks"), "buckets")
-    sample = shared.sample(SAMPLE_FRACTION, seed=0)
-    return _bucket_pairs(shared, shared, sample, budget, _SHORT_WORDS).select("id", "other_id")
-
-
-def _segment_candidates(texts: DataFrame, budget: _Budget) -> DataFrame:
-    """Pairs of long texts in which a segment of the shorter occurs near its own place in the longer."""
-    narrowest, widest = budget.segment_widths
-
-    def substrings(rows: DataFrame) -> DataFrame:
-        widths = rows.selectExpr("*", f"explode(sequence({narrowest}, {widest})) AS width")
-        pieces = "regexp_extract_all(text, concat('(?s)(?=(.{', width, '})).'), 1)"
-        return widths.selectExpr("* EXCEPT (text, width)", f"posexplode({pieces}) AS (start, bucket)")
-
-    long = _with_letter_counts(texts.where(f"size > {budget.longest_short}"), _LONG_WORDS)
-    segments = (
-        long.selectExpr("*", f"{budget.edits_sql('size')} AS edits")
-        .selectExpr("*", "explode(sequence(0L, edits)) AS segment")
-        .selectExpr("*", "segment * size DIV (edits + 1) AS start", "(segment + 1) * size DIV (edits + 1) AS stop")
-        .selectExpr("* EXCEPT (text, stop)", "substring(text, start + 1, stop - start) AS bucket")
-    )
-    sample = substrings(long.sample(SAMPLE_FRACTION, seed=0))
-    pairs = _bucket_pairs(segments, substrings(long), sample, budget, _LONG_WORDS)
-    # Some intact segment has no more edits before it, nor after it, than there are segments on that side.
-    shift_before, shift_after = "abs(other_start - start)", "abs((other_size - other_start) - (size - start))"
-    return pairs.where(f"{shift_before} <= segment AND {shift_after} <= edits - segment").select("id", "other_id")
-
-
-def _with_letter_counts(texts: DataFrame, words: int) -> DataFrame:
-    """Add ``counts_0`` and so on. Each letter's count is a Johnson code, so one edit flips one bit at most."""
-    width = 64 * words // len(_COUNTED)
-    ones = f"(shiftleft(1L, (size - length(replace(text, letter))) % {2 * width}) - 1)"
-    append = f"(word, letter) -> shiftleft(word, {width}) | (({ones} ^ shiftright({ones}, {width})) & {2**width - 1})"
-    return texts.selectExpr(
-        "*", *(f"aggregate(array({quoted_list(_COUNTED[n::words])}), 0L, {append}) AS counts_{n}" for n in range(words))
-    )
-
-
-def _bucket_pairs(shorter: DataFrame, longer: DataFrame, sample: DataFrame, budget: _Budget, words: int) -> DataFrame:
-    """Join on ``bucket``, with crowded buckets spread over all tasks. Keep pairs of like lengths and letter counts."""
-    pairs = salted_join(shorter, _as_other(longer), ["bucket"], "inner", spread_by=["id"], sample=sample)
-    ordered = "size < other_size OR (size = other_size AND id < other_id)"
-    flipped = " + ".join(f"bit_count(counts_{n} ^ other_counts_{n})" for n in range(words))
-    allowed = budget.pair_edits_sql("size", "other_size")
-    return pairs.where(f"({ordered}) AND greatest(other_size - size, {flipped}) <= {allowed}")
-
-
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(column if column == "bucket" else f"other_{column}" for column in rows.columns))
-
-
 def _scored(pairs: DataFrame) -> DataFrame:
+    """The pairs with a ``score`` in place of ``text`` and ``other_text``."""
+    carried = {name: kind for name, kind in pairs.dtypes if name not in ("text", "other_text")}
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**carried, "common": "int", "characters": "int"}.items())
+
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for sizes, alike in batch.groupby([batch["text"].str.len(), batch["other_text"].str.len()]):
                 common = common_subsequences(alike["text"].tolist(), alike["other_text"].tolist())
-                yield alike[["id", "other_id"]].assign(common=common, characters=sum(sizes))
+                yield alike[list(carried)].assign(common=common, characters=sum(sizes))
 
-    measured = pairs.mapInPandas(measure, "id bigint, other_id bigint, common int, characters int")
-    return measured.selectExpr("id", "other_id", "int(bround(200L * common / characters)) AS score")
+    return pairs.mapInPandas(measure, schema).selectExpr(*carried, "int(bround(200L * common / characters)) AS score")

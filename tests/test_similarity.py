@@ -12,6 +12,8 @@ import numpy as np
 import pytest
 
 from scrubline.matching.queries import supplier_fuzzy_pairs, supplier_fuzzy_pairs_approx
+from scrubline.operators import rare_pieces
+from scrubline.operators.edit_budget import Budget
 from scrubline.operators.kernels import common_subsequences
 from scrubline.operators.similarity import MAX_MASKED_EDITS, covering_masks, masked_buckets, similar_pairs
 from scrubline.sources.tables import SUPPLIERS
@@ -126,6 +128,66 @@ def test_long_names_do_not_all_meet_over_their_trade_words(spark):
     assert meetings(spark, 2000, "thuong mai dich vu xuat nhap khau", 9, 9) < math.comb(2000, 2)
 
 
+TRADE = "thuong mai dich vu xuat nhap khau dau tu phat trien ky thuat co dien lanh va vat lieu xay dung"
+
+
+def long_families(threshold: int) -> list[str]:
+    """Long names with and without trade words, each with variants whose edits spoil as many pieces as they can."""
+    generator, texts = random.Random(threshold), set()
+    shortest = Budget(threshold).longest(MAX_MASKED_EDITS) + 1
+    for length in range(shortest, shortest + 90, 3):
+        base = [*TRADE[: generator.choice([0, 33, 78])], *generator.choices(LETTERS, k=length)][:length]
+        for deleting, width in itertools.product((0, 0.5, 1), (4, 6)):
+            variant, starts = list(base), generator.sample(range(0, length - width + 1, width), length // width)
+            for place in (start + offset for start in starts for offset in (1, 3)):
+                texts_so_far = "".join(variant)
+                variant[place] = "" if generator.random() < deleting else "_" + variant[place]
+                common = sum(map(bool, variant))
+                if 400 * common < (2 * threshold - 1) * (length + len("".join(variant))):
+                    break
+            texts.update(["".join(base), texts_so_far])
+        padding = "_" * int(length * (Budget(threshold).growth - 1))
+        texts.update([padding + "".join(base), "".join(base) + padding])
+    return sorted(texts)
+
+
+@pytest.mark.parametrize("threshold", [90, 95])
+def test_the_rarest_pieces_of_long_names_lose_no_pair(spark, monkeypatch, threshold):
+    def even_if_costlier(keys):
+        return choose(keys.where("width > 0"))
+
+    choose = rare_pieces._rarest
+    monkeypatch.setattr(rare_pieces, "_rarest", even_if_costlier)
+    monkeypatch.setattr(rare_pieces, "FEW_TEXTS", 0)
+    texts = long_families(threshold)
+    expected = all_similar(texts, threshold)
+    assert len(expected) > 200
+    assert found_similar(spark, texts, threshold) == expected
+
+
+def test_long_names_that_are_nearly_all_trade_words_lose_no_pair(spark):
+    generator = random.Random(1)
+    texts = [f"{TRADE[:88]} {made_up_words(generator, 9, 9)}" for _ in range(rare_pieces.FEW_TEXTS + 1)]
+    assert found_similar(spark, texts, 90) == all_similar(texts, 90) != []
+
+
+def long_meetings(spark, count: int, own_words: int) -> int:
+    """How many rows meet in the join, for names of 108 characters that begin with the same trade words."""
+    generator = random.Random(1)
+    names = (f"{TRADE[: 108 - 10 * own_words]} {made_up_words(generator, *[9] * own_words)}" for _ in range(count))
+    texts = spark.createDataFrame(list(enumerate(names)), "id bigint, text string").selectExpr("*", "len(text) AS size")
+    sought, listed = (rows.groupBy("bucket").count() for rows in rare_pieces.piece_buckets(texts, Budget(90)))
+    return sought.toDF("bucket", "sought").join(listed, "bucket").selectExpr("sum(sought * count)").first()[0]
+
+
+def test_meetings_of_long_names_pass_over_their_trade_words(spark):
+    assert long_meetings(spark, 2000, own_words=8) < 6 * long_meetings(spark, 500, own_words=8)
+
+
+def test_long_names_without_rare_pieces_meet_once_from_either_side(spark):
+    assert long_meetings(spark, 500, own_words=3) <= 500**2
+
+
 def test_the_tolerant_search_finds_added_and_removed_words_and_scattered_errors(spark, tmp_path):
     generator, names = random.Random(1), []
     for words in (3, 7, 14) * 10:
