@@ -20,7 +20,7 @@ DROPPED_DUPLICATE = "DROPPED_DUPLICATE"
 LOG_MEMBERS = ("field", "old_value", "new_value", "action")
 FLAG_MEMBERS = ("flag_type", "field", "value", "note")
 
-_DIGEST = "_digest"
+_HASH, _DIGEST = "_hash", "_digest"
 
 
 @dataclass(frozen=True)
@@ -176,17 +176,19 @@ class Cleaning:
         return groups.agg(F.expr("sum(count) AS entries"), F.expr("sum(affected_rows) AS affected_rows"))
 
     def _with_copies_alike(self, fields: tuple[str, ...]) -> Cleaning:
-        marked = self.set({_DIGEST: F.when(F.col(COPIES) > 1, fingerprint(fields))}).new_section()
-        return replace(marked, markers=(*self.markers, _DIGEST), alike=fields)
+        digests = {_HASH: F.xxhash64(*fields), _DIGEST: fingerprint(fields)}
+        marked = self.set({name: F.when(F.col(COPIES) > 1, digest) for name, digest in digests.items()}).new_section()
+        return replace(marked, markers=(*self.markers, *digests), alike=fields)
 
     def _removed(self) -> DataFrame:
         """The raw rows that do not remain. Where it can be, that is asked of the few rows with copies only."""
         if not self.alike:
             # Spark underestimates a single column of a wide table and would broadcast millions of row numbers.
             return self.raw.join(self.rows.select(ROW).hint("merge"), ROW, "left_anti")
-        copied = self.rows.where(f"{COPIES} > 1").selectExpr(_DIGEST, f"{ROW} AS _first")
-        # Neither side is grouped by the digest, so adaptive execution can split a large group of copies.
-        return self.raw.withColumn(_DIGEST, fingerprint(self.alike)).join(copied, _DIGEST).where(f"{ROW} <> _first")
+        copied = self.rows.where(f"{COPIES} > 1").selectExpr(_HASH, _DIGEST, f"{ROW} AS _first")
+        # Neither side is grouped by the hash, so adaptive execution can split a large group of copies.
+        suspects = self.raw.withColumn(_HASH, F.xxhash64(*self.alike)).join(copied, _HASH).where(f"{ROW} <> _first")
+        return evaluated_once(suspects, "_own_digest", fingerprint(self.alike)).where(f"_own_digest = {_DIGEST}")
 
     def _identity(self) -> tuple[str, ...]:
         return f"{quoted(self.table.name)} AS table_name", ROW, f"{self.table.id} AS row_id"
