@@ -69,6 +69,11 @@ def cut_bytes(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def as_lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.Array:
+    """Consecutive runs of ``values`` as Arrow lists."""
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)], values)
+
+
 def bare_words(texts: pa.Array) -> Words:
     """The words of texts without regard to ASCII case and punctuation."""
     data, offsets = flat_bytes(texts)

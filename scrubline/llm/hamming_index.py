@@ -1,8 +1,9 @@
 """The buckets of a multi-index over signatures, and the pairs that have to be compared in them.
 
 Signatures that share a key form a *bucket*, and a bucket may hold a third of the corpus. So no step gathers a bucket
-in one task, and none lists its pairs. Members first meet one central member only, which links a group of near copies
-at linear cost. After that, only members that are still in different components meet, tile by tile.
+in one task, and none lists its pairs. Under one key per chunk, members first meet one central member only, which links
+a group of near copies at linear cost. All keys are then sorted together with the components found so far. A bucket of
+one component ends there, and in the others only members of different components meet, tile by tile.
 
 A frame of *members* has ``bucket``, ``slot`` and ``node``.
 """
@@ -17,38 +18,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.arrays import equal_runs, scramble
+from scrubline.llm.arrays import as_lists, equal_runs, run_sums, scramble
+from scrubline.llm.distinct_sets import with_component
 from scrubline.llm.signatures import SLOT_MASK, Layout
 from scrubline.llm.tasks import Columns, map_batches
 from scrubline.operators.joins import even_join
 from scrubline.sources.storage import stage
 
+Closeness = Callable[[Column, Column], Column]
+
 TILE = 256
 
 _SIGNATURES_PER_BATCH = 1000
 
 
-def bucket_members(signatures: DataFrame, layout: Layout) -> DataFrame:
-    """The stored members of the index over ``node`` and ``signature``.
+def star_members(signatures: DataFrame, layout: Layout) -> DataFrame:
+    """The stored members of the buckets that ``node`` and ``signature`` have under the first key of each chunk.
 
     Each has its node's ``centrality``, the summed size of its buckets, and one row of every node is ``primary``.
-
-    The keys are sorted in ranges of key and node, so a frequent key is spread over many tasks. Nearly all keys belong
-    to one node only, and end there.
     """
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for first in range(0, len(batch), _SIGNATURES_PER_BATCH):
-                part = batch.slice(first, _SIGNATURES_PER_BATCH)
-                found = layout.keys(part["signature"].flatten().to_numpy().reshape(len(part), -1))
-                yield found.ravel(), np.repeat(part["node"].to_numpy(), found.shape[1])
-
-    entries = map_batches(signatures, keys, "key bigint, node bigint")
-    ranges = entries.repartitionByRange("key", "node").sortWithinPartitions("key")
-    shared = map_batches(ranges, partial(map, _shared), "bucket bigint, slot int, node bigint, size int")
-    by_bucket = shared.repartition("node").groupBy("node", "bucket")
-    members = by_bucket.agg(F.min("slot").alias("slot"), F.sum("size").alias("met"))
+    parts = _bucket_parts(signatures.withColumn("component", F.col("node")), layout, every=len(layout.masks))
+    by_bucket = parts.withColumnRenamed("component", "node").repartition("node").groupBy("node", "bucket")
+    members = by_bucket.agg(F.min("slot").alias("slot"), F.sum("seen").alias("met"))
     centrality = "sum(met) OVER (PARTITION BY node) AS centrality"
     primary = "bucket = min(bucket) OVER (PARTITION BY node) AS primary"
     return stage(members.selectExpr("* EXCEPT (met)", centrality, primary), "members")
@@ -61,9 +52,30 @@ def star_pairs(members: DataFrame) -> DataFrame:
     return stars.selectExpr("least(node, centre) AS left", "greatest(node, centre) AS right").distinct()
 
 
-def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's node, which is the node itself if ``components`` does not list it."""
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def contested_members(signatures: DataFrame, components: DataFrame, layout: Layout) -> DataFrame:
+    """The stored members of the buckets, under all keys, that hold several of the ``components``.
+
+    A large group of near copies and the documents just too far from it fill a bucket for every key, each with nearly
+    the same members. Wherever that saves comparisons, all buckets with the same largest component become one, which
+    holds that whole component once.
+    """
+    parts = _bucket_parts(with_component(signatures, components), layout, every=1)
+    parts = stage(parts.groupBy("bucket", "component", "nodes").agg(F.min("slot").alias("slot")), "parts")
+    mixed = _mixed_buckets(parts.groupBy("bucket", "component").agg(F.sum(F.size("nodes")).alias("count")))
+    parts = stage(even_join(parts, mixed, ["bucket"], "inner", spread_by=["nodes"]), "parts")
+
+    outside = parts.where("component <> main").selectExpr("main", "size", "explode(nodes) AS node")
+    outside = outside.groupBy("main", "node").agg(F.expr("sum(double(size)) AS meetings"))
+    whole = components.selectExpr("component AS main", "node")
+    everyone = stage(outside.unionByName(whole, allowMissingColumns=True), "unions")
+    unions = everyone.groupBy("main").agg(F.expr("(count(*) + 1D) * count(meetings) < sum(meetings) AS cheaper"))
+    unions = stage(unions.where("cheaper").select("main"), "unions")
+
+    united = even_join(everyone, unions, ["main"], "left_semi", spread_by=["node"]).select("main", "node")
+    united = united.union(unions.selectExpr("main", "main AS node"))
+    apart = even_join(parts, unions, ["main"], "left_anti", spread_by=["bucket", "nodes"])
+    members = apart.selectExpr("bucket", "slot", "explode(nodes) AS node")
+    return stage(members.union(united.selectExpr("xxhash64(main)", "0", "node")), "members")
 
 
 def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -72,44 +84,41 @@ def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     Each is stored with its ``component``, and its bucket's ``size``, largest component ``main`` and ``outsiders``.
     """
     placed = with_component(members.select("bucket", "slot", "node"), components)
-    buckets = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.sum("count").alias("size"),
-            F.max_by("component", F.struct("count", "component")).alias("main"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-    )
-    mixed = buckets.where("outsiders > 0")
+    mixed = _mixed_buckets(placed.groupBy("bucket", "component").count())
     return stage(even_join(placed, mixed, ["bucket"], "inner", spread_by=["node"], census=members), "open")
 
 
-def unite_overlapping(members: DataFrame) -> DataFrame:
-    """Make one bucket of all :func:`open_members` with the same ``main``, wherever that saves comparisons.
+def crossing_pairs(members: DataFrame, layout: Layout, close: Closeness) -> DataFrame:
+    """The ``left`` and ``right`` nodes of different components that share a bucket and are ``close``.
 
-    A large group of near copies and the documents just too far from it fill a bucket for every key, each with nearly
-    the same members.
+    ``members`` are :func:`open_members` with a struct ``sketch``. A pair is passed over in all buckets after that of
+    its first key.
     """
-    nodes = members.groupBy("main", "node", "component").agg(F.sum("outsiders").alias("meetings"))
-    unions = nodes.groupBy("main").agg(
-        F.count("*").alias("size"),
-        F.expr("count_if(component <> main) AS outsiders"),
-        F.expr("sum(double(meetings)) AS apart"),
+    one, other = F.col("a.sketch"), F.col("b.sketch")
+    pairs = (
+        _in_tiles(members, members)
+        .where("b.component = b.main OR a.node < b.node")
+        .where(close(one, other) & ~layout.share_earlier_key(one["signature"], other["signature"], F.col("a.slot")))
     )
-    unions = stage(unions.where("double(size) * outsiders < apart"), "unions")
-    united = even_join(nodes, unions, ["main"], "inner", spread_by=["node"], census=members)
-    united = united.withColumns({"bucket": F.xxhash64("main"), "slot": F.lit(0)}).select(*members.columns)
-    return even_join(members, unions, ["main"], "left_anti", spread_by=["node"]).unionByName(united)
+    return pairs.selectExpr("least(a.node, b.node) AS left", "greatest(a.node, b.node) AS right").distinct()
 
 
-def crossing_pairs(members: DataFrame, layout: Layout, close: Callable[[Column, Column], Column]) -> DataFrame:
-    """The ``left`` and ``right`` nodes of different components that share a bucket and are ``close``.
+def nearest_pairs(members: DataFrame, layout: Layout, close: Closeness, draw: int) -> DataFrame:
+    """Each outsider with the nearest ``close`` one of about ``TILE`` members that are drawn from each of its buckets.
+
+    This connects, at linear cost, the outsiders that have links to a fair share of a large group.
+    """
+    drawn = members.where(F.pmod(F.xxhash64("node", F.lit(draw)), "size") < TILE)
+    one, other = F.col("a.sketch"), F.col("b.sketch")
+    pairs = _in_tiles(*(rows.withColumn("size", F.lit(TILE)) for rows in (members, drawn))).where(close(one, other))
+    nearest = F.min_by("b.node", layout.distance(one["signature"], other["signature"]))
+    return pairs.groupBy(F.col("a.node").alias("left")).agg(nearest.alias("right"))
+
+
+def _in_tiles(members: DataFrame, partners: DataFrame) -> DataFrame:
+    """The outsiders ``a`` among ``members`` with the ``partners`` ``b`` of other components in their bucket.
 
-    ``members`` are :func:`open_members` with a struct ``sketch``. A bucket's outsiders and all its members are each
-    dealt into blocks of about ``TILE``, and a task sees one block of either at a time. A pair is passed over in all
-    buckets after that of its first key.
+    Both are dealt into blocks of about ``TILE``, and a task sees one block of either at a time.
     """
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -121,27 +130,58 @@ def crossing_pairs(members: DataFrame, layout: Layout, close: Callable[[Column,
         )
 
     outsiders = dealt(members.where("component <> main"), "outsiders", "size").alias("a")
-    everyone = dealt(members, "size", "outsiders").alias("b")
-    one, other = F.col("a.sketch"), F.col("b.sketch")
-    pairs = (
-        outsiders.join(everyone.hint("merge"), ["bucket", "outsiders_block", "size_block"])
-        .where("a.component <> b.component AND (b.component = b.main OR a.node < b.node)")
-        .where(close(one, other) & ~layout.share_earlier_key(one["signature"], other["signature"], F.col("a.slot")))
+    everyone = dealt(partners, "size", "outsiders").alias("b")
+    tiles = outsiders.join(everyone.hint("merge"), ["bucket", "outsiders_block", "size_block"])
+    return tiles.where("a.component <> b.component")
+
+
+def _mixed_buckets(counts: DataFrame) -> DataFrame:
+    """From the ``count`` of each bucket and component, the ``size``, ``main`` and ``outsiders`` of those with any."""
+    buckets = counts.groupBy("bucket").agg(
+        F.sum("count").alias("size"),
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    return pairs.selectExpr("least(a.node, b.node) AS left", "greatest(a.node, b.node) AS right").distinct()
+    return buckets.where("outsiders > 0")
+
+
+def _bucket_parts(signatures: DataFrame, layout: Layout, every: int) -> DataFrame:
+    """The ``nodes`` that each ``component`` has in each ``bucket``, in one or a few rows, under ``every`` so many keys.
+
+    The keys are sorted in ranges of key and node, so a frequent key is spread over many tasks. Nearly all keys belong
+    to one component only, and end there.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for first in range(0, len(batch), _SIGNATURES_PER_BATCH):
+                part = batch.slice(first, _SIGNATURES_PER_BATCH)
+                found = layout.keys(part["signature"].flatten().to_numpy().reshape(len(part), -1))[:, ::every]
+                owners = (np.repeat(part[name].to_numpy(), found.shape[1]) for name in ("node", "component"))
+                yield found.ravel(), *owners
+
+    entries = map_batches(signatures, keys, "key bigint, node bigint, component bigint")
+    ranges = entries.repartitionByRange("key", "node").sortWithinPartitions("key")
+    schema = "bucket bigint, slot int, component bigint, nodes array<bigint>, seen int"
+    return map_batches(ranges, partial(map, _shared), schema)
 
 
 def _shared(batch: pa.RecordBatch) -> Columns:
-    """Of entries in key order, those that are not alone with their key, or lie at an end and so may not be.
+    """Of entries in key order, those whose key has several components, or lies at an end and so may have.
 
-    A bucket that lies wholly inside the batch is named after its members, so that the many keys that two near copies
-    share become one bucket.
+    They become one row per key and component. A bucket that lies wholly inside the batch is named after its members,
+    so that the many keys that two near copies share become one bucket. ``seen`` is its size in this batch.
     """
-    keys, nodes = batch["key"].to_numpy(), batch["node"].to_numpy()
+    keys, nodes, components = (column.to_numpy() for column in batch.columns)
     starts, sizes = equal_runs(keys)
-    buckets = np.add.reduceat(scramble(nodes.view(np.uint64)), starts).view(np.int64)
-    buckets[[0, -1]] = keys[[0, -1]]
-    wanted = sizes > 1
+    wanted = np.minimum.reduceat(components, starts) < np.maximum.reduceat(components, starts)
     wanted[[0, -1]] = True
-    rows, sizes = np.repeat(wanted, sizes), sizes[wanted]
-    return np.repeat(buckets[wanted], sizes), keys[rows] & SLOT_MASK, nodes[rows], np.repeat(sizes, sizes)
+    rows, sizes = np.flatnonzero(np.repeat(wanted, sizes)), sizes[wanted]
+    rows = rows[np.lexsort((nodes[rows], components[rows], keys[rows]))]
+    keys, nodes, components = keys[rows], nodes[rows], components[rows]
+
+    buckets = run_sums(scramble(nodes.view(np.uint64)), sizes).view(np.int64)
+    buckets[[0, -1]] = keys[[0, -1]]
+    firsts, counts = equal_runs(keys, components)
+    owners = np.repeat(np.arange(len(sizes)), sizes)[firsts]
+    return buckets[owners], keys[firsts] & SLOT_MASK, components[firsts], as_lists(nodes, counts), sizes[owners]

@@ -7,36 +7,43 @@ is never looked at once its nodes are known to be connected.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.columns import document_key, keyed_texts, select_by, spare_name, with_fields
+from scrubline.llm.columns import document_key, keyed_texts, select_by, spare_name
+from scrubline.llm.distinct_sets import (
+    DistinctSets,
+    among,
+    as_ratio,
+    connected,
+    is_similar,
+    packed_shingles,
+    without_loners,
+)
 from scrubline.llm.hamming_index import (
-    bucket_members,
+    contested_members,
     crossing_pairs,
+    nearest_pairs,
     open_members,
+    star_members,
     star_pairs,
-    unite_overlapping,
-    with_component,
 )
 from scrubline.llm.signatures import Layout, shingle_sets
 from scrubline.llm.tasks import Columns, map_batches, text_slices
-from scrubline.operators.components import connected_components
 from scrubline.operators.joins import even_join
+from scrubline.session import run_together
 from scrubline.sources.storage import stage, stage_result
 
 # Counting the shingles of a document costs about as much as comparing its sketch with this many others.
-CROWDED = 1000
-
-_LINKS_PER_TASK = 100_000
+CROWDED = 250
 
 
 def near_duplicate_groups(
@@ -57,8 +64,7 @@ def near_duplicate_groups(
         group by itself. Long texts are read whole. Rows are grouped by their text, whether their id is repeated or
         null; null ids come last. Other columns are not read, and an empty table gives no rows.
     """
-    ratio = Fraction(similarity).limit_denominator(10_000)
-    search = _Search(shingle, ratio, layout or Layout.for_similarity(similarity))
+    search = _Search(shingle, as_ratio(similarity), layout or Layout.for_similarity(similarity))
     return stage_result(docs.sparkSession, "groups", partial(search.groups, keyed_texts(docs)))
 
 
@@ -74,6 +80,19 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return alone.union(copies.dropDuplicates([name]).drop(name))
 
 
+@dataclass(frozen=True)
+class _Candidates:
+    """The stored ``sketches`` and ``texts``, by ``node``, of the nodes that are about to be compared."""
+
+    sketches: DataFrame
+    texts: DataFrame
+
+    @classmethod
+    def of(cls, sets: DistinctSets, members: DataFrame) -> _Candidates:
+        nodes = stage(among(sets.nodes, members), "candidates")
+        return cls(nodes.select("node", "sketch"), stage(sets.with_texts(nodes).select("node", "text"), "texts"))
+
+
 @dataclass(frozen=True)
 class _Search:
     shingle: int
@@ -81,40 +100,51 @@ class _Search:
     layout: Layout
 
     def groups(self, texts: DataFrame) -> DataFrame:
-        sketched = stage(with_fields(texts, self.layout.sketch(F.col("text"), self.shingle)).drop("text"), "sketches")
-        rows = sketched.withColumn("own", F.expr("struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"))
-        sets = rows.where("size > 0").groupBy("fingerprint")
-        nodes = sets.agg(F.min("own").alias("first"), F.first(F.struct("size", "signature", "parity")).alias("sketch"))
-        nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-        components = self._components(nodes, texts)
-        placed = with_component(nodes.drop("sketch"), components)
-        leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
-        led = even_join(placed, leaders, ["component"], "inner", spread_by=["node"], census=components)
-        rows = even_join(rows, led, ["fingerprint"], spread_by=["doc_id", "text_hash"])
-        return rows.selectExpr(
-            "doc_id",
-            "text_hash",
-            "size AS n_shingles",
-            "ifnull(leader, own).doc_id AS component_id",
-            "ifnull(leader = own, true) AS leads",
+        sets = DistinctSets.of(texts, self.layout.sketch(F.col("text"), self.shingle))
+        signatures = sets.nodes.select("node", "sketch.signature")
+        components = self._link_stars(sets, star_members(signatures, self.layout))
+        return sets.groups(self._link_rest(sets, contested_members(signatures, components, self.layout), components))
+
+    def _link_stars(self, sets: DistinctSets, members: DataFrame) -> DataFrame:
+        candidates, pairs = run_together(
+            [lambda: _Candidates.of(sets, members.where("primary")), lambda: stage(star_pairs(members), "pairs")]
         )
+        stars = _with_both(pairs, candidates.sketches).where(self._close(F.col("left_sketch"), F.col("right_sketch")))
+        return connected(self._confirmed(stars, candidates.texts))
 
-    def _components(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-        members = bucket_members(nodes.select("node", "sketch.signature"), self.layout)
-        candidates = stage(_among(nodes, members.where("primary")), "candidates")
-        sketches, texts = candidates.select("node", "sketch"), _texts_of(candidates, texts)
+    def _link_rest(self, sets: DistinctSets, contested: DataFrame, components: DataFrame) -> DataFrame:
+        candidates, members = run_together(
+            [lambda: _Candidates.of(sets, contested), partial(open_members, contested, components)]
+        )
+        members, components = self._thin_crowds(members, components, candidates)
+        pairs = crossing_pairs(stage(members.join(candidates.sketches, "node"), "unsettled"), self.layout, self._close)
+        return _merged(components, self._confirmed(pairs, candidates.texts))
 
-        stars = _with_both(stage(star_pairs(members), "pairs"), sketches)
-        stars = stars.where(self._close(F.col("left_sketch"), F.col("right_sketch")))
-        components = _connected(self._confirmed(stars, texts))
+    def _thin_crowds(
+        self, members: DataFrame, components: DataFrame, candidates: _Candidates
+    ) -> tuple[DataFrame, DataFrame]:
+        """Settle most outsiders of crowded buckets at linear cost, for as long as that halves their number.
 
-        unsettled = open_members(members, components)
-        if not unsettled.where(_is_crowded()).isEmpty():
-            unsettled = open_members(self._without_loners(unsettled, sketches, texts), components)
-        unsettled = stage(unite_overlapping(unsettled).join(sketches, "node"), "unsettled")
-        links = self._confirmed(crossing_pairs(unsettled, self.layout, self._close), texts)
-        return components if links.isEmpty() else _connected(components.union(links))
+        Those with too many shingles of their own leave, and those with many links find one in a sample.
+        """
+        waiting = _crowded_outsiders(members)
+        for draw in count():
+            if not waiting:
+                break
+            sets = candidates.texts.join(candidates.sketches, "node")
+            sets = sets.select("node", "sketch.size", packed_shingles(F.col("text"), self.shingle).alias("shingles"))
+            hopeful = without_loners(members.where(_is_crowded()), "bucket", sets, self.similarity)
+            members = open_members(stage(members.where(~_is_crowded()).union(hopeful), "members"), components)
+            if not _crowded_outsiders(members):
+                break
+            crowd = stage(members.where(_is_crowded()).join(candidates.sketches, "node"), "crowd")
+            links = self._confirmed(nearest_pairs(crowd, self.layout, self._close, draw), candidates.texts)
+            components = _merged(components, links)
+            members = open_members(members, components)
+            before, waiting = waiting, _crowded_outsiders(members)
+            if waiting > before / 2:
+                break
+        return members, components
 
     def _close(self, one: Column, other: Column) -> Column:
         """Whether two sketches are within the radius, and their sets could be similar.
@@ -125,71 +155,34 @@ class _Search:
         differing = F.aggregate(flips, F.lit(0), lambda total, count: total + count)
         sizes = one["size"] + other["size"]
         return (
-            self._is_similar(F.abs(one["size"] - other["size"]), sizes)
-            & self._is_similar(differing, sizes)
+            is_similar(F.abs(one["size"] - other["size"]), sizes, self.similarity)
+            & is_similar(differing, sizes, self.similarity)
             & (self.layout.distance(one["signature"], other["signature"]) <= self.layout.radius)
         )
 
-    def _is_similar(self, differing: Column, sizes: Column) -> Column:
-        """The threshold in whole numbers, from the size of the symmetric difference and the sum of both sizes."""
-        shared, whole = self.similarity.as_integer_ratio()
-        return differing * (whole + shared) <= sizes * (whole - shared)
-
     def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The stored pairs whose full shingle sets are similar enough."""
         pairs = stage(pairs.select("left", "right"), "pairs")
         if pairs.isEmpty():
             return pairs
-        needed = _among(texts, pairs.selectExpr("explode(array(left, right)) AS node"))
+        needed = among(texts, pairs.selectExpr("explode(array(left, right)) AS node"))
         both = _with_both(pairs, needed).withColumnRenamed("left_text", "text")
         compare = partial(_compare, shingle=self.shingle)
         compared = map_batches(both, compare, "left bigint, right bigint, differing bigint, sizes bigint")
-        links = compared.where(self._is_similar(F.col("differing"), F.col("sizes"))).select("left", "right")
-        return stage(links, "links")
-
-    def _without_loners(self, members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-        """Take from crowded buckets the members that provably have no further link there.
-
-        A passage or template that many documents share fills buckets with documents that are otherwise unlike. Each
-        shingle that no other component in these buckets has will differ in any comparison, and a document with too
-        many of those needs none.
-        """
-        crowd = members.where(_is_crowded())
-        suspects = texts.join(crowd.select("node", "component").distinct(), "node")
-        spread = partial(_shingle_rows, shingle=self.shingle)
-        shingles = stage(map_batches(suspects, spread, "node bigint, component bigint, shingle bigint"), "shingles")
-        common = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS common")).where("common")
-        shared = even_join(shingles, common, ["shingle"], "left_semi", spread_by=["node"]).groupBy("node").count()
-
-        figures = sketches.selectExpr("node", "sketch.size AS own").join(shared, "node")
-        sized = stage(crowd.join(figures, "node"), "crowd")
-        smallest = sized.groupBy("bucket").agg(F.min("own").alias("smallest"))
-        sizes = F.col("own") + F.greatest("smallest", "count")
-        hopeful = even_join(sized, smallest, ["bucket"], "inner", spread_by=["node"])
-        hopeful = hopeful.where(self._is_similar(sizes - 2 * F.col("count"), sizes)).select(*members.columns)
-        return stage(members.where(~_is_crowded()).union(hopeful), "members")
-
-
-def _among(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    return select_by(rows, {"node": F.col("node")}, listed)
-
-
-def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The stored ``node`` and ``text`` of the first document of each node."""
-    firsts = nodes.selectExpr("node", "first.doc_id", "first.text_hash")
-    key = {name: F.col(name) for name in document_key()}
-    found = select_by(texts, key, firsts).dropDuplicates(list(key)).alias("t")
-    same = F.expr("t.doc_id <=> n.doc_id AND t.text_hash = n.text_hash")
-    return stage(found.join(firsts.alias("n"), same).select("node", "text"), "texts")
+        links = compared.where(is_similar(F.col("differing"), F.col("sizes"), self.similarity))
+        return stage(links.select("left", "right"), "links")
 
 
 def _is_crowded() -> Column:
     return F.col("outsiders") > CROWDED
 
 
-def _connected(links: DataFrame) -> DataFrame:
-    """The components of stored links. Each batch is contracted on its own first, so full batches save passes."""
-    return connected_components(links.coalesce(math.ceil((links.count() or 1) / _LINKS_PER_TASK)))
+def _crowded_outsiders(members: DataFrame) -> int:
+    return members.where(_is_crowded() & F.expr("component <> main")).count()
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    return components if links.isEmpty() else connected(components.union(links))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -209,9 +202,3 @@ def _compare(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[Column
         lefts, rights = texts.indices.to_numpy().reshape(2, -1)
         differing = [len(np.setxor1d(sets[one], sets[other], assume_unique=True)) for one, other in zip(lefts, rights)]
         yield batch["left"], batch["right"], differing, sizes[lefts] + sizes[rights]
-
-
-def _shingle_rows(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[Columns]:
-    for batch in text_slices(batches):
-        shingles, sizes = shingle_sets(batch["text"], shingle)
-        yield *(np.repeat(batch[name].to_numpy(), sizes) for name in ("node", "component")), shingles.view(np.int64)

@@ -78,8 +78,8 @@ class Layout:
 
         def sketch(texts: pa.Array) -> Columns:
             shingles, sizes = shingle_sets(texts, shingle)
-            fingerprints = [xxhash.xxh3_128_digest(one) for one in np.split(shingles, np.cumsum(sizes)[:-1])]
-            return sizes, fingerprints, _lists(self._signatures(shingles, sizes)), _lists(_parities(shingles, sizes))
+            summaries = self._signatures(shingles, sizes), _parities(shingles, sizes)
+            return sizes, fingerprints(shingles, sizes), *map(_lists, summaries)
 
         return per_text(sketch, _SKETCH, text)
 
@@ -132,6 +132,11 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[new], run_sums(new, counts)
 
 
+def fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """A 128-bit hash of each of the :func:`shingle_sets`."""
+    return [xxhash.xxh3_128_digest(one) for one in np.split(shingles, np.cumsum(sizes)[:-1])]
+
+
 def _parities(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     flipped = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + (shingles.view(np.int64) & (PARITY_BITS - 1))
     words = np.zeros(len(sizes) * PARITY_BITS // 64, np.int64)

@@ -48,10 +48,12 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches in runs of whole rows whose ``text`` column holds about ``size`` bytes."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of whole rows whose ``column`` holds about ``size`` bytes."""
     for batch in batches:
-        for part in _slices(batch["text"], size):
+        for part in _slices(batch[column], size):
             yield batch[part]
 
 

@@ -15,17 +15,32 @@ from tests.llm.support import ODD_TEXTS, frame, lower_ascii, prose, with_clashes
 from tests.support import tuples
 
 
-def brute_force(texts, shingle, percent):
+def all_links(texts, shingle, percent):
+    """The size of every text's set, and the similarity of every linked pair, from comparing all pairs."""
+
     def shingles(words):
         return {tuple(words[first : first + shingle]) for first in range(max(len(words) - shingle + 1, 1))} - {()}
 
+    numbers = {}
     sets = [shingles(words_of(lower_ascii(text))) for text in texts]
+    bits = [sum(1 << numbers.setdefault(one, len(numbers)) for one in own) for own in sets]
+    links = {}
+    for one, other in combinations(range(len(texts)), 2):
+        common = (bits[one] & bits[other]).bit_count()
+        union = len(sets[one]) + len(sets[other]) - common
+        if common and 100 * common >= percent * union:
+            links[one, other] = common / union
+    return list(map(len, sets)), links
+
+
+def brute_force(texts, shingle, percent):
+    sizes, links = all_links(texts, shingle, percent)
     component = list(range(len(texts)))
-    for (one, left), (other, right) in combinations(enumerate(sets), 2):
-        if component[one] != component[other] and left and 100 * len(left & right) >= percent * len(left | right):
+    for one, other in links:
+        if component[one] != component[other]:
             low, high = sorted((component[one], component[other]))
             component = [low if label == high else label for label in component]
-    return [(place, len(own), component[place]) for place, own in enumerate(sets)]
+    return list(zip(range(len(texts)), sizes, component))
 
 
 def edited(text, edits, chance):
@@ -79,6 +94,47 @@ def test_large_groups_and_shared_templates_cost_no_pairs(spark, monkeypatch):
     assert meetings[0] < 0.01 * math.comb(1500, 2)
 
 
+def copies_of_copies(count, chance):
+    texts = [prose(1, 150)]
+    while len(texts) < count:
+        texts.append(edited(chance.choice(texts), 1, chance))
+    return texts
+
+
+@pytest.fixture
+def work(monkeypatch):
+    """The most bucket members that any step lists one by one, and the meetings in the last step."""
+    figures = {"members": 0}
+
+    def count_members(members, components):
+        figures["members"] = max(figures["members"], members.count())
+        return hamming_index.open_members(members, components)
+
+    def count_meetings(members, layout, close):
+        figures["meetings"] = members.agg(F.sum("outsiders")).first()[0] or 0
+        return hamming_index.crossing_pairs(members, layout, close)
+
+    monkeypatch.setattr(near_dedup, "open_members", count_members)
+    monkeypatch.setattr(near_dedup, "crossing_pairs", count_meetings)
+    return figures
+
+
+def test_a_large_loose_group_is_listed_once_and_not_under_each_of_its_keys(spark, work):
+    chance = random.Random(1)
+    texts = copies_of_copies(2000, chance) + [edited(prose(1, 150), 9, chance) for _ in range(20)]
+    found = near_duplicate_groups(frame(spark, enumerate(texts)), shingle=3, similarity=0.85)
+    assert tuples(found, "component_id") == [(0,)] * 2000 + [(place,) for place in range(2000, 2020)]
+    assert work["members"] < 2 * len(texts)
+
+
+def test_documents_just_beside_a_large_group_do_not_all_meet_its_members(spark, work):
+    chance = random.Random(1)
+    texts = [edited(prose(1, 200), 1 + 5 * (place % 2), chance) for place in range(1200)]
+    found = near_duplicate_groups(frame(spark, enumerate(texts)), shingle=3, similarity=0.85)
+    assert tuples(found, "doc_id", "n_shingles", "component_id") == brute_force(texts, 3, 85)
+    assert work["meetings"] < 100 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     long, tie = prose(1, 400_000), "a b c d e f g h"
     rows = [(4, long), (3, f"{long} more"), (None, long), (None, "only nulls"), (None, "ONLY nulls"), (9, tie)]
