@@ -1,6 +1,7 @@
 """Each corpus operator on a folder's whole tables, with a compact row per document or page for comparing runs.
 
-The folder holds ``documents`` (doc_id, text, source), ``benchmark`` (item_id, text) and ``pages`` (page_id, url).
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``pages`` (page_id, url).
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from scrubline.llm import mixing, personal_data, secret_scan
 from scrubline.llm.byte_model import train_byte_model
 from scrubline.llm.decontamination import find_contamination
+from scrubline.llm.filter_audit import audit_orders, judge_documents
+from scrubline.llm.jaccard_join import similar_groups
 from scrubline.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from scrubline.llm.near_dedup import near_duplicate_groups
 from scrubline.llm.quality import assess_quality
@@ -125,6 +128,17 @@ def token_index(spark: SparkSession, source: str, target: str | None = None) ->
     return export_tokens(_documents(spark, source), target)
 
 
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """Per language, order of the five filters and step, the documents that stay, go, and were gone already."""
+    return audit_orders(judge_documents(_documents(spark, source)), InputFolder(spark, source).scan("labels"))
+
+
+def jaccard_components(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the smallest id that it reaches by an exact join at 90% shared three-word shingles."""
+    groups = similar_groups(_documents(spark, source), shingle=3, similarity=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def standard_rates(sizes: DataFrame) -> DataFrame:
     """The repetition rates of a mix of 150% of the corpus, by ``SOURCE_WEIGHTS``, with no source more than twice."""
     return mixing.repetition_rates(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS), MIX_BUDGET, MAX_REPEATS)

@@ -45,7 +45,7 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged GROUP BY doc_id
 """
 
-NEAR_DUPLICATES = r"""
+_SHINGLE_COMPONENTS = r"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -61,7 +61,7 @@ WITH RECURSIVE split AS (
 ), links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM members a JOIN members b USING (shingle) WHERE a.doc_id <> b.doc_id
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= {percent} * (a.size + b.size - count(*))
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
@@ -70,6 +70,41 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
 
+NEAR_DUPLICATES = _SHINGLE_COMPONENTS.format(percent=85)
+
+JACCARD_COMPONENTS = f"SELECT doc_id, n_shingles, component_id FROM ({_SHINGLE_COMPONENTS.format(percent=90)})"
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), split AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^ \t-\r]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM split LEFT JOIN labels USING (doc_id)
+), played AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+        translate(failed, filter_order[:step - 1], '') <> failed AS gone
+    FROM judged, orders, range(1, 6) AS steps(step) WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step, count(*) FILTER (NOT gone AND NOT fails) AS kept,
+    count(*) FILTER (NOT gone AND fails) AS removed, count(*) FILTER (gone AND fails) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (NOT gone AND fails AND quality = 1) AS good_lost,
+    count(*) FILTER (NOT gone AND fails AND toxic = 1) AS toxic_lost,
+    sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley
+FROM played GROUP BY part, filter_order, step, letter
+"""
+
 URL_VERDICTS = r"""
 WITH rules(verdict, host, path) AS (
     VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),

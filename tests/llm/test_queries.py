@@ -19,6 +19,7 @@ COLUMNS = {
     "quality_verdicts": "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept lost_share",
     "language_model_scores": "doc_id held_out n_tokens n_known train_tokens base_score score bits_per_byte",
     "near_duplicates": "doc_id n_shingles component_id kept",
+    "jaccard_components": "doc_id n_shingles component_id",
     "source_mix": "doc_id size source_size target taken source copies",
     "url_verdicts": "page_id host path rule verdict",
     "token_index": "doc_id start n_tokens ids_crc32",
@@ -63,7 +64,7 @@ def test_every_row_of_an_odd_table_gets_a_full_result(name, outputs):
     assert with_nulls <= {"doc_id", "page_id", "component_id", "source", "rule"}
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "shared_lines", "near_duplicates", "url_verdicts"])
+@pytest.mark.parametrize("name", [name for name in vars(queries) if hasattr(sql, name.upper())])
 def test_query_agrees_with_sql(spark, data_dir, name):
     folder = str(data_dir / "sf0.01")
     assert_matches_sql(getattr(queries, name)(spark, folder), folder, getattr(sql, name.upper()))
