@@ -12,8 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubline.incremental.balances import Books, DailyBalances
+from scrubline.incremental.flags import FlagHistory
 from scrubline.incremental.purchases import LatestPurchases
-from scrubline.jobs.analysis import run_analysis
+from scrubline.jobs.aliases import run_suggestions
+from scrubline.jobs.analysis import run_analysis, run_shop_analysis
 from scrubline.jobs.cleaning import run_cleaning
 from scrubline.jobs.exchange import run_intake
 from scrubline.jobs.review import run_review
@@ -47,13 +49,15 @@ QUERY_MODULES = (
     "spreadsheet.queries",
 )
 
-# How to read the main table that each stream or merge keeps in its folder.
+# How to read the main table that each stream, merge or history keeps in its folder.
 STORED_TABLES: dict[str, Query] = {
     "orders": lambda spark, folder: OrderStream(spark, folder).clean(),
     "item_flow": lambda spark, folder: ItemFlowStream(spark, folder).totals(),
     "movement_quality": lambda spark, folder: QualityStream(spark, folder).counts(),
     "purchases": lambda spark, folder: LatestPurchases(spark, folder).orders(),
     "balances": lambda spark, folder: DailyBalances(spark, folder).balances(),
+    "flags": lambda spark, folder: FlagHistory(spark, folder).flags(),
+    "flag_changes": lambda spark, folder: FlagHistory(spark, folder).changes(),
 }
 
 TABLE_GROUPS = {
@@ -104,6 +108,18 @@ def _review(options: argparse.Namespace) -> None:
     run_review(*_folders(options), _chosen_tables(options))
 
 
+def _history(options: argparse.Namespace) -> None:
+    """Merge the flags of the raw tables, as one run, into a stored history of flags."""
+    inputs, outputs = _folders(options)
+    applied = FlagHistory(inputs.spark, outputs.root.uri).apply(options.run_id, inputs, _chosen_tables(options))
+    print(f"{options.run_id}: {'recorded' if applied else 'already recorded'}")
+
+
+def _aliases(options: argparse.Namespace) -> None:
+    """Write the spellings that the dictionaries lack, and proposed dictionary rows for them."""
+    run_suggestions(*_folders(options)).orderBy("cells", ascending=False).show(truncate=False)
+
+
 def _trail(options: argparse.Namespace) -> None:
     """Compare stored clean tables with the raw ones, and write the changes that no audit log records."""
     inputs, reports = _folders(options)
@@ -126,8 +142,11 @@ def _stages(options: argparse.Namespace) -> None:
 
 
 def _analyze(options: argparse.Namespace) -> None:
-    """Write the supply chain reports from a folder of clean tables."""
-    run_analysis(*_folders(options)).show(vertical=True)
+    """Write the supply chain's or the shop's reports from a folder of clean tables."""
+    if options.group == "shop":
+        run_shop_analysis(*_folders(options)).where("level = 'all'").show(vertical=True)
+    else:
+        run_analysis(*_folders(options)).show(vertical=True)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -157,7 +176,7 @@ def _merge(options: argparse.Namespace) -> None:
 
 
 def _current(options: argparse.Namespace) -> None:
-    """Show or export the table that a stream or merge keeps in the source folder, as of its last batch."""
+    """Show or export the table that a stream, merge or history keeps in the source folder, as of its last batch."""
     _present(STORED_TABLES[options.name](build_session(options.master), options.source), options)
 
 
@@ -203,13 +222,17 @@ def _parser() -> argparse.ArgumentParser:
     command("intake", _intake, _job_options, _format_option, _table_choice)
     command("clean", _clean, _job_options, _format_option, _strict_option, _table_choice)
     command("review", _review, _job_options, _format_option, _table_choice)
+    history = command("history", _history, _job_options, _table_choice)
+    history.add_argument("--run-id", required=True, help="a name under which the run is recorded once")
+    command("aliases", _aliases, _job_options, _format_option)
     trail = command("trail", _trail, _job_options, _format_option, _table_choice)
     trail.add_argument("--clean", required=True, help="folder that the clean command has written")
     trail.add_argument("--clean-format", choices=FILE_FORMATS, default="parquet")
     command("spreadsheet", _spreadsheet, _job_options, _format_option, _table_choice)
     stages = command("stages", _stages, _job_options, _format_option, _strict_option)
     stages.add_argument("--stage", type=int, choices=range(1, len(tables.SUPPLY_CHAIN) + 1))
-    command("analyze", _analyze, _job_options, _format_option)
+    analyze = command("analyze", _analyze, _job_options, _format_option)
+    analyze.add_argument("group", nargs="?", choices=["supply_chain", "shop"], default="supply_chain")
 
     stream = command("stream", _stream, _job_options)
     stream.add_argument("job", choices=["orders", "item_flow", "movement_quality"])

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubline.incremental.balances import Books, DailyBalances
-from scrubline.incremental.deliveries import as_deliveries
+from scrubline.incremental.deliveries import as_deliveries, as_snapshots
+from scrubline.incremental.flags import FlagHistory
 from scrubline.incremental.purchases import LatestPurchases
+from scrubline.jobs.review import FLAGGED_TABLES
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
 from scrubline.sources.tables import MOVEMENTS, PURCHASES
@@ -31,3 +33,13 @@ def ledger_late_restatement(spark: SparkSession, source: str, target: str | None
         for delivery_id, rows in as_deliveries(inputs.raw(MOVEMENTS)):
             table.apply(delivery_id, rows, books)
     return table.balances()
+
+
+def review_flag_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Every flag of three runs on the growing tables, and whether it is new, still open, resolved or back again."""
+    inputs = InputFolder(spark, source)
+    history = FlagHistory(spark, OutputFolder.beside(inputs, target).root.uri)
+    with inputs.for_one_job():
+        for run_id, snapshot in as_snapshots(inputs, FLAGGED_TABLES):
+            history.apply(run_id, snapshot)
+    return history.flags()

@@ -1,17 +1,19 @@
-"""The analysis job: all supply chain reports from the stored clean tables, without cleaning again."""
+"""The analysis jobs: reports from the stored clean tables, without cleaning again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scrubline.reports import headline, inventory, movements, procurement, suppliers
+from scrubline.jobs.layout import SHOP_TRAIL
+from scrubline.reports import headline, inventory, movements, procurement, shop, suppliers
 from scrubline.session import map_together, run_together
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
 from scrubline.sources.storage import short_lived_scratch, stage
-from scrubline.sources.tables import SUPPLY_CHAIN
+from scrubline.sources.tables import ORDERS, ROW, SHOP, SUPPLY_CHAIN
 
 HEADLINE_NAME = "supply_chain_headline"
+SHOP_REPORT_NAME = "shop_revenue"
 
 
 @short_lived_scratch()
@@ -52,3 +54,16 @@ def run_analysis(stored: InputFolder, outputs: OutputFolder) -> DataFrame:
     written = dict(zip(reports, map_together(lambda name: outputs.write(name, reports[name]()), reports)))
     figures = headline.key_figures(purchases, items, flows, written["top_suppliers"], written["monthly_po_value"])
     return outputs.write(HEADLINE_NAME, figures)
+
+
+@short_lived_scratch()
+def run_shop_analysis(stored: InputFolder, outputs: OutputFolder) -> DataFrame:
+    """Write the shop's revenue and buyers with all subtotals, replacing an earlier report, and return it as stored.
+
+    If clean tables or their flags are missing from ``stored``, it fails before any work and names them all.
+    """
+    outputs.protect(stored)
+    stored.require([*(table.clean_name for table in SHOP), SHOP_TRAIL.flag_name])
+    customers, products, orders = map_together(stored.clean, SHOP)
+    flags = stored.read(SHOP_TRAIL.flag_name, {ROW: "bigint", "flag_type": "string"}, part=ORDERS.name)
+    return outputs.write(SHOP_REPORT_NAME, shop.revenue_cube(orders, flags, products, customers))

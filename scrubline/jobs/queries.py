@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubline.functions.text import quoted_list
-from scrubline.jobs.analysis import run_analysis
+from scrubline.jobs.aliases import run_suggestions
+from scrubline.jobs.analysis import run_analysis, run_shop_analysis
 from scrubline.jobs.cleaning import run_cleaning
 from scrubline.jobs.exchange import run_hand_over
 from scrubline.jobs.layout import TRAILS, count_outputs
@@ -20,7 +21,7 @@ from scrubline.jobs.stages import recovery_drill
 from scrubline.jobs.trail_check import check_trail
 from scrubline.operators.cleaning import Cleaning
 from scrubline.operators.dedupe import COPIES, first_per_key
-from scrubline.plans.catalog import plan
+from scrubline.plans.catalog import linked_plan, plan
 from scrubline.session import map_together, run_together
 from scrubline.sources.delivered_files import loaded_table, parse_files, quarantined
 from scrubline.sources.inputs import InputFolder
@@ -129,6 +130,28 @@ def supply_chain_analysis_run(spark: SparkSession, source: str, target: str | No
         return run_analysis(InputFolder(spark, clean.root.uri), outputs)
 
 
+def shop_analysis_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the clean shop tables and their flags, then report revenue and buyers by month, category and tier."""
+    inputs = InputFolder(spark, source)
+    outputs = OutputFolder.beside(inputs, target)
+    with inputs.for_one_job():
+        cleaned = OutputFolder.beside(inputs)
+
+        def store(table: Table) -> None:
+            work = linked_plan(inputs, table).staged()
+            cleaned.write(table.clean_name, work.clean())
+            TRAILS[table].write_flags(cleaned, work)
+
+        map_together(store, SHOP)
+        return run_shop_analysis(InputFolder(spark, cleaned.root.uri), outputs)
+
+
+def value_aliases_suggest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """List the spellings that the dictionaries lack, and write proposed dictionary rows for somebody to confirm."""
+    inputs = InputFolder(spark, source)
+    return run_suggestions(inputs, OutputFolder.beside(inputs, target))
+
+
 def all_tables_publish(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Clean all nine tables, publish them as CSV with logs and flags, and list where each row stands in the files."""
     return run_hand_over(InputFolder(spark, source), target, strict=strict)

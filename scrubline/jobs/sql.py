@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from scrubline.flag_notes import FLAG_NOTES, SALARY_NOTES
-from scrubline.functions.sql import blank, half_even, number, plain, union
+from scrubline.functions.sql import SPACE, blank, half_even, number, plain, titled, trimmed, union
+from scrubline.jobs.aliases import ALIAS_FIELDS
 from scrubline.ledger.sql import BOOKINGS, EXACT_BALANCES, moved
 from scrubline.matching.sql import SUPPLIER_FUZZY_FLAGS
-from scrubline.plans.sql import AUDITED, clean, copy_no
+from scrubline.plans.sql import AUDITED, clean, copy_no, latest
 from scrubline.reports.sql import MONTHLY_PO_VALUE, TIMED_PURCHASES, TOP_SUPPLIERS, VALUED_ITEMS
 from scrubline.sources.tables import (
     ALL_TABLES,
@@ -107,6 +108,7 @@ FROM ({_flags([EMPLOYEES])}) JOIN ({HR_CLEAN}) USING (row_original)"""
 ECOMMERCE_FLAGS = _flags(SHOP)
 PROCUREMENT_FLAGS = _flags([SUPPLIERS, INVENTORY, PURCHASES])
 MOVEMENT_FLAGS = _flags([MOVEMENTS])
+ALL_FLAGS = _flags([EMPLOYEES, *SHOP, *SUPPLY_CHAIN])
 
 ECOMMERCE_RUN = _counts(SHOP)
 SUPPLY_CHAIN_RUN = _counts(SUPPLY_CHAIN)
@@ -241,3 +243,50 @@ LEFT JOIN (SELECT 'supplier_master' AS table_name, row_original, other_supplier_
 LEFT JOIN (SELECT 'stock_movements' AS table_name, row_original, {half_even("opening * 100")} / 100 AS opening_balance,
                   {half_even("balance * 100")} / 100 AS running_balance
            FROM ({EXACT_BALANCES}) WHERE balance < 0) USING (table_name, row_original)"""
+
+SHOP_ANALYSIS_RUN = f"""
+WITH facts AS (
+    SELECT coalesce(strftime(order_date, '%Y-%m'), 'Không xác định') AS m, coalesce(category, 'Không xác định') AS c,
+           coalesce(membership_tier, 'Không xác định') AS t, o.customer_id, amount_after_discount AS amount,
+           o.row_original IN (SELECT row_original FROM ({_flags([ORDERS])})
+                              WHERE flag_type IN ('PRICE_INVALID', 'PRICE_OUTLIER', 'CURRENCY_UNKNOWN')) AS doubtful
+    FROM ({ORDERS_CLEAN}) o LEFT JOIN ({latest(PRODUCTS)}) USING (product_id)
+    LEFT JOIN ({latest(CUSTOMERS)}) USING (customer_id)
+)
+SELECT ['mct', 'mc', 'mt', 'm', 'ct', 'c', 't', 'all'][grouping(m, c, t) + 1] AS level, coalesce(m, '*') AS order_ym,
+       coalesce(c, '*') AS category, coalesce(t, '*') AS membership_tier, count(*) AS order_rows,
+       count(DISTINCT customer_id) AS buyers,
+       try_cast(coalesce(sum(amount) FILTER (NOT doubtful), 0) AS BIGINT) AS revenue,
+       count(*) FILTER (doubtful) AS doubtful_rows,
+       try_cast(coalesce(sum(amount) FILTER (doubtful), 0) AS BIGINT) AS doubtful_amount
+FROM facts GROUP BY CUBE (m, c, t) HAVING count(*) > 0"""
+
+
+def _bare(text: str) -> str:
+    return f"regexp_replace(replace(strip_accents(lower({text})), 'đ', 'd'), '{SPACE}+', ' ', 'g')"
+
+
+_SPELLED_CELLS = union(
+    f"""SELECT '{field}' AS field_name, lower({trimmed(field)}) AS spelling, {_bare("spelling")} AS bare,
+               nfc_normalize({titled(field)}) AS name
+        FROM {table.name} WHERE NOT {blank(field)}"""
+    for table, fields in ALIAS_FIELDS.items()
+    for field in fields
+)
+
+VALUE_ALIASES_SUGGEST = f"""
+WITH spelled AS ({_SPELLED_CELLS}), unlisted AS (
+    SELECT field_name, spelling, bare, count(*) AS cells
+    FROM spelled ANTI JOIN value_aliases USING (field_name, spelling) GROUP BY ALL
+), judged AS (
+    SELECT *, (SELECT list(DISTINCT canonical) FROM value_aliases a WHERE a.field_name = u.field_name
+               AND u.bare IN ({_bare("a.spelling")}, {_bare("a.canonical")})) AS standards,
+           (SELECT name FROM spelled s WHERE s.field_name = 'salesperson' AND s.field_name = u.field_name
+            AND s.bare = u.bare AND strlen(name) > length(name)
+            GROUP BY name ORDER BY count(*) DESC, name LIMIT 1) AS usual
+    FROM unlisted u
+)
+SELECT field_name, spelling, cells, if(len(standards) > 1, NULL, coalesce(standards[1], usual)) AS suggestion,
+       CASE WHEN len(standards) > 1 THEN 'ambiguous' WHEN len(standards) = 1 THEN 'dictionary'
+            WHEN usual IS NOT NULL THEN 'usage' ELSE 'none' END AS basis
+FROM judged"""
