@@ -95,6 +95,15 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return combined
 
 
+def hash_runs(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Like :func:`window_hashes`, for just the runs that begin at ``firsts`` and have these ``lengths``."""
+    combined = np.zeros(len(firsts), np.uint64)
+    for shift in range(lengths.max(initial=0)):
+        extended = combined * _GOLDEN_RATIO + hashes.take(firsts + shift, mode="clip")
+        combined = np.where(shift < lengths, extended, combined)
+    return combined
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 bijection on unsigned 64-bit numbers (Steele et al., 2014)."""
     values = values + _GOLDEN_RATIO

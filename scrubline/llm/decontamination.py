@@ -1,45 +1,43 @@
 """Finding passages of evaluation sets in a corpus, with one Aho-Corasick automaton and one scan of each text.
 
 Both sides are normalised to their words: runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower
-case. A *window* is a run of consecutive words of a test question or answer. An automaton of all windows would hold
-every word ten times, so it holds each item once, cut into pieces of half a window. Every window contains a whole
-piece, and the few windows around each piece that the scan reports are then looked up exactly.
+case. A *window* is a run of consecutive words of a test question or answer. The automaton of ``word_automaton``
+proposes windows, whose 64-bit hashes are looked up among those of the benchmark: in sorted arrays inside the scan if
+these are small enough to broadcast, and else by a join. Either way, no text is shuffled or stored.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from scrubline.llm.arrays import BARE_WORDS, as_bytes
-from scrubline.llm.columns import spare_name, text_of, with_fields
-from scrubline.llm.tasks import per_worker
+from scrubline.llm.arrays import as_lists, ranges
+from scrubline.llm.bloom import bloom_filter, share
+from scrubline.llm.columns import document_key, keyed_texts, select_by, spare_name, text_of, with_fields
+from scrubline.llm.tasks import Columns, map_batches, per_text, per_worker
+from scrubline.llm.word_automaton import ITEM_SCHEMA, SYMBOLS, WordAutomaton, describe_items, with_offsets
 from scrubline.operators.frames import evaluated_once
+from scrubline.operators.joins import even_join
 from scrubline.sources.storage import stage
 
 WINDOW = 10
 
-# An automaton and its windows take about eighty times the bytes of their items.
-MAX_AUTOMATON_BYTES = 1 << 22
+# The most that the hashes and item ids of a benchmark's windows may measure to be broadcast.
+MAX_WINDOW_BYTES = 1 << 26
 
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-_PASSAGE_FIELDS = ("first_word", "n_words", "start", "end")
-_FINDINGS = pa.struct(
-    {
-        "n_words": pa.int64(),
-        "n_hit": pa.int64(),
-        "items": pa.list_(pa.string()),
-        "passages": pa.list_(pa.struct(dict.fromkeys(_PASSAGE_FIELDS, pa.int64()))),
-    }
-)
+# Beyond this many patterns, the automaton tells only half of the symbols apart, which leaves it 1.1 million at most.
+MAX_PATTERNS = 1 << 21
+
+_PLACE = ("first", "length", "start", "end")
+_PASSAGE = "struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>"
+_FINDINGS = f"n_words bigint, n_hit bigint, items array<string>, passages array<{_PASSAGE}>"
 
 
 def find_contamination(
@@ -47,27 +45,27 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = WINDOW,
-    max_bytes: int = MAX_AUTOMATON_BYTES,
+    max_bytes: int = MAX_WINDOW_BYTES,
 ) -> DataFrame:
-    """Add to every document the benchmark passages that it holds. The corpus is not shuffled.
+    """The benchmark passages that every document holds.
 
     Args:
         benchmark: ``item_id`` and the text columns ``fields``, such as a question and its answer.
         window: the words in a window. A field with fewer words, but not none, is one window.
-        max_bytes: the size of the items in one broadcast automaton. A benchmark that measures more is dealt into
-            several automata, which scan the corpus in turn and give the same result.
+        max_bytes: windows that measure more are joined instead of broadcast, with the same result.
 
     Returns:
-        ``docs`` with these columns, which replace any of the same names: ``n_words``; ``n_hit``, the words inside
-        any occurrence of a window; ``items``, the ids of the items with such a window, as sorted strings; and
-        ``passages``, each run of hit words with its ``start`` and ``end`` in code points of the original text.
+        Per input row ``doc_id``, ``text_hash`` and ``n_words``; ``n_hit``, the words inside any occurrence of a window;
+        ``items``, the ids of the items with such a window, as sorted strings; and ``passages``, each run of hit words
+        with its ``start`` and ``end`` in code points of the original text.
 
         Null and empty texts have no words, on either side, and long ones are read whole. A window that several items
-        share counts for them all; an item without an id hits words but is not listed. Repeated items count once,
-        and repeated documents get a row each. An empty benchmark hits nothing, and an empty corpus gives no rows.
+        share counts for them all; an item without an id hits words but is not listed. Repeated items count once, and
+        repeated documents get a row each. Other columns are not read. An empty benchmark hits nothing, and an empty
+        corpus gives no rows.
     """
-    name = spare_name(docs, "findings")
-    return with_fields(_with_findings(docs, name, benchmark, fields, window, max_bytes), F.col(name)).drop(name)
+    search, texts = _Search.of(benchmark, fields, window), keyed_texts(docs)
+    return search.by_join(texts) if search.size > max_bytes else with_fields(texts, search.by_broadcast()).drop("text")
 
 
 def drop_contaminated(
@@ -75,94 +73,103 @@ def drop_contaminated(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = WINDOW,
-    max_bytes: int = MAX_AUTOMATON_BYTES,
+    max_bytes: int = MAX_WINDOW_BYTES,
 ) -> DataFrame:
     """The documents in which :func:`find_contamination` hits no word, with all their columns unchanged."""
+    search = _Search.of(benchmark, fields, window)
+    if search.size > max_bytes:
+        hit = search.by_join(keyed_texts(docs)).where("n_hit > 0").select(*document_key())
+        return select_by(docs, document_key(), stage(hit, "contaminated"), "left_anti")
     name = spare_name(docs, "findings")
-    return _with_findings(docs, name, benchmark, fields, window, max_bytes).where(F.col(name)["n_hit"] == 0).drop(name)
-
-
-def _with_findings(
-    docs: DataFrame, name: str, benchmark: DataFrame, fields: Sequence[str], window: int, max_bytes: int
-) -> DataFrame:
-    texts = F.explode(F.array(*map(text_of, fields)))
-    items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).distinct()
-    (size,) = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()
-    parts = math.ceil((size or 1) / max_bytes)
-    docs = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS)))
-    for part in range(parts):
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        docs = evaluated_once(stage(docs, "scanned") if part else docs, name, _scan(dealt, window, F.col(name)))
-    return docs
-
-
-def _scan(items: DataFrame, window: int, earlier: Column) -> Column:
-    scanner = per_worker(items.sparkSession, lambda table: _Scanner(table, window), items.toArrow())
-
-    def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        return pa.array(map(scanner().findings, as_bytes(texts), findings.to_pylist()), _FINDINGS)
-
-    return F.arrow_udf(scan, from_arrow_type(_FINDINGS))(text_of(), earlier)
-
-
-class _Scanner:
-    """The automaton over the pieces of some items, and the items of each window."""
-
-    def __init__(self, items: pa.Table, window: int) -> None:
-        self._items: dict[bytes, list[str | None]] = defaultdict(list)
-        self._automaton = ahocorasick.Automaton()
-        for item, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
-            if words := text.encode().translate(BARE_WORDS).split():
-                self._add(item, words, window)
-        self._automaton.make_automaton()
-
-    def _add(self, item: str | None, words: list[bytes], window: int) -> None:
-        length, piece = (window, (window + 1) // 2) if len(words) > window else (len(words), len(words))
-        for first in range(len(words) - length + 1):
-            self._items[b" ".join(words[first : first + length])].append(item)
-        for first in range(0, len(words) - piece + 1, piece):
-            pattern = _spelled(words[first : first + piece])
-            self._automaton.add_word(pattern, {(piece, length), *self._automaton.get(pattern, ())})
-
-    def findings(self, text: bytes, earlier: dict | None) -> dict:
-        """What a text holds of these items, united with what other automata have found in it."""
-        words = text.translate(BARE_WORDS).split()
-        hits = [(run["first_word"], run["n_words"]) for run in earlier["passages"]] if earlier else []
-        windows = set()
-        for first, length in self._windows_around_pieces(words):
-            if (window := b" ".join(words[first : first + length])) in self._items:
-                hits.append((first, length))
-                windows.add(window)
-        items = set(earlier["items"] if earlier else ()).union(*(self._items[window] for window in windows))
-        passages = _passages(hits, text) if hits else []
-        n_hit = sum(length for _, length, _, _ in passages)
-        return {"n_words": len(words), "n_hit": n_hit, "items": sorted(items - {None}), "passages": passages}
-
-    def _windows_around_pieces(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        if not self._items:
-            return
-        normalised = _spelled(words)
-        place = words_before = 0
-        for end, shapes in self._automaton.iter(normalised):
-            words_before += normalised.count(" ", place, end)
-            place = end
-            for piece, length in shapes:
-                for first in range(max(words_before - length, 0), min(words_before - piece, len(words) - length) + 1):
-                    yield first, length
-
-
-def _spelled(words: list[bytes]) -> str:
-    """Words with a blank on either side of each, so that patterns match whole words. One character is one byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _passages(hits: list[tuple[int, int]], text: bytes) -> list[tuple[int, int, int, int]]:
-    """Merge the windows that touch, and map their words back to code points of the original text."""
-    runs: list[list[int]] = []
-    for first, length in sorted(hits):
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], first + length)
-        else:
-            runs.append([first, first + length])
-    places = [word.span() for word in _WORD.finditer(text.decode())]
-    return [(first, last - first, places[first][0], places[last - 1][1]) for first, last in runs]
+    return evaluated_once(docs, name, search.by_broadcast()).where(F.col(name)["n_hit"] == 0).drop(name)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A benchmark's automaton, the ``hash`` and ``item`` of its ``windows``, and the ``size`` of those in bytes."""
+
+    automaton: Callable[[], WordAutomaton]
+    windows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, fields: Sequence[str], window: int) -> _Search:
+        texts = F.explode(F.array(*map(text_of, fields)))
+        items = benchmark.select(F.col("item_id").cast("string").alias("item"), texts.alias("text"))
+        described = per_text(partial(describe_items, window=window), ITEM_SCHEMA, F.col("text"))
+        items = stage(with_fields(items, described).drop("text").where("length > 0"), "items")
+        measure = "ifnull(sum(size(windows) * (12L + ifnull(octet_length(item), 0))), 0)"
+        size, lengths = items.selectExpr(measure, "collect_set(length)").first()
+
+        symbols, patterns = len(SYMBOLS), items.selectExpr("explode(patterns) AS pattern").distinct()
+        if len(listed := patterns.limit(MAX_PATTERNS + 1).toArrow()) > MAX_PATTERNS:
+            symbols //= 2
+            listed = patterns.select(F.translate("pattern", SYMBOLS, 2 * SYMBOLS[:symbols])).distinct().toArrow()
+
+        def build(table: pa.Table) -> WordAutomaton:
+            return WordAutomaton((pattern.as_py() for pattern in table[0]), symbols, lengths)
+
+        windows = items.selectExpr("explode(windows) AS hash", "item")
+        return cls(per_worker(benchmark.sparkSession, build, listed), windows, size)
+
+    def by_broadcast(self) -> Column:
+        """The findings of the column ``text``, as a struct."""
+
+        def columns(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
+            return table["hash"].to_numpy(), table["item"].combine_chunks()
+
+        automaton = self.automaton
+        listed = per_worker(self.windows.sparkSession, columns, self.windows.distinct().toArrow().sort_by("hash"))
+
+        def scan(texts: pa.Array) -> Columns:
+            (counts, proposed), (hashes, items) = automaton().scan(texts), listed()
+            low, high = (np.searchsorted(hashes, proposed["hash"].to_numpy(), side) for side in ("left", "right"))
+            hits = proposed.append_column("items", as_lists(items.take(ranges(low, high - low)), high - low))
+            return counts, *_findings(_by_text(hits.filter(high > low), texts))
+
+        return per_text(scan, _FINDINGS, text_of())
+
+    def by_join(self, keyed: DataFrame) -> DataFrame:
+        """The keys and findings of keyed texts. A Bloom filter of bounded size spares the join most chance reports."""
+        known = bloom_filter(self.windows.selectExpr("hash AS high", "hash AS low"), self.windows.count(), error=1e-3)
+        automaton, shared = self.automaton, share(keyed.sparkSession, [known])
+
+        def scan(texts: pa.Array) -> Columns:
+            counts, proposed = automaton().scan(texts)
+            hashes = proposed["hash"].to_numpy()
+            return counts, _by_text(proposed.filter(shared()[0].contains(hashes, hashes)), texts)
+
+        proposal = "struct<first: bigint, length: bigint, hash: bigint, start: bigint, end: bigint>"
+        scanned = with_fields(keyed, per_text(scan, f"n_words bigint, proposed array<{proposal}>", F.col("text")))
+        scanned = stage(scanned.drop("text").withColumn("row", F.monotonically_increasing_id()), "proposals")
+
+        listed = stage(self.windows.distinct(), "windows")
+        hits = even_join(scanned.select("row", F.inline("proposed")), listed, ["hash"], "inner", spread_by=["row"])
+        hits = hits.groupBy("row").agg(F.collect_list(F.struct(*_PLACE, F.array("item").alias("items"))).alias("hits"))
+        found = scanned.join(hits, "row", "left").select(*document_key(), "n_words", "hits")
+        summarize = partial(map, lambda batch: (*batch.columns[:-1], *_findings(batch["hits"])))
+        return map_batches(found, summarize, f"doc_id bigint, text_hash bigint, {_FINDINGS}")
+
+
+def _by_text(windows: pa.Table, texts: pa.Array) -> pa.Array:
+    """A list of structs for each text: its windows, with their offsets in it."""
+    located = with_offsets(windows, texts)
+    fields = [column.combine_chunks() for column in located.columns[1:]]
+    counts = np.bincount(located["row"].to_numpy(), minlength=len(texts))
+    return as_lists(pa.StructArray.from_arrays(fields, located.column_names[1:]), counts)
+
+
+def _findings(hits: pa.Array) -> Iterable[Sequence]:
+    """``n_hit``, ``items`` and ``passages`` of each text, from the list of the benchmark's windows in it."""
+
+    def summarize(windows: list[dict]) -> tuple[int, list[str], list[tuple]]:
+        runs: list[list[int]] = []
+        for first, length, start, end in sorted(map(itemgetter(*_PLACE), windows)):
+            if not runs or first > runs[-1][0] + runs[-1][1]:
+                runs.append([first, length, start, end])
+            elif end > runs[-1][3]:
+                runs[-1][1], runs[-1][3] = first + length - runs[-1][0], end
+        items = {item for window in windows for item in window["items"]} - {None}
+        return sum(length for _, length, _, _ in runs), sorted(items), list(map(tuple, runs))
+
+    return zip(*(summarize(windows) if windows else (0, [], []) for windows in hits.to_pylist()))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from scrubline.llm import decontamination
 from scrubline.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import ODD_TEXTS, frame, lower_ascii, noise, prose, with_clashes
 from tests.support import tuples
@@ -26,8 +27,9 @@ def brute_force(text, items, window):
     return len(words), len(hit), sorted(str(item) for item in found - {None})
 
 
-@pytest.mark.parametrize(("window", "max_bytes"), [(10, 1 << 20), (7, 500)])
-def test_findings_equal_a_brute_force_search(spark, window, max_bytes):
+@pytest.mark.parametrize(("window", "max_bytes"), [(10, 1 << 20), (7, 500), (3, 0)])
+def test_findings_equal_a_brute_force_search(spark, monkeypatch, window, max_bytes):
+    monkeypatch.setattr(decontamination, "MAX_PATTERNS", max_bytes)
     pieces = ["a ", "A, ", "é\n", "é_", "a-"]
     items = list(enumerate(text for text in noise(1, pieces, 40, 25) if len(text) > 10))
     items += [items[0], (100, items[1][1]), (101, "two"), (77, None), (78, "?!"), (None, "x")]
@@ -57,3 +59,15 @@ def test_dropping_keeps_repeats_null_rows_and_other_columns(spark):
     assert tuples(kept, "doc_id", "n_hit") == [(None, "theirs"), (1, "theirs"), (1, "theirs")]
     assert tuples(find_contamination(docs, frame(spark, [], ITEM)), "n_hit") == [(0,)] * 4
     assert find_contamination(frame(spark, []), benchmark).count() == 0
+
+
+def test_a_benchmark_too_large_to_broadcast_takes_one_scan_and_stores_no_text(spark, monkeypatch):
+    stored, store, reads = [], decontamination.stage, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(decontamination, "stage", lambda rows, name: stored.extend(rows.columns) or store(rows, name))
+    benchmark = frame(spark, [(item, prose(item, 40)) for item in range(3000)], ITEM)
+    docs = frame(spark, [(place, f"{prose(5000 + place, 30)} {prose(place, 9 + place % 2)}") for place in range(200)])
+    counted = docs.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), docs.schema)
+    found = find_contamination(counted, benchmark, max_bytes=1000)
+    assert tuples(found.where("n_hit = 10"), "doc_id", "items") == [(place, [str(place)]) for place in range(1, 200, 2)]
+    assert reads.value == 200 and "text" not in stored
+    assert tuples(drop_contaminated(docs, benchmark, max_bytes=1000), "doc_id") == [(n,) for n in range(0, 200, 2)]
