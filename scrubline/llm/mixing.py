@@ -37,7 +37,7 @@ def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def repetition_rates(
-    sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: float, seeds: Sequence[int] = range(16)
+    sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: float, seed: int = 0
 ) -> DataFrame:
     """Per source: ``source_size``, ``target``, ``rate`` and the ``seed`` of its draws.
 
@@ -48,8 +48,8 @@ def repetition_rates(
         budget: the words of the mix, as a multiple of the corpus's. The sources share it by weight.
         max_repeats: no target exceeds this multiple of its source's size. The excess is shared among the other
             sources by weight, until none is above.
-        seeds: each source draws with the seed that brings it closest to its target, the smallest one on a tie. This
-            matters for sources of a few documents, which a single seed can leave far off.
+        seed: picks one of the possible mixes. A source meets its target on average, and the more closely the more
+            documents it has.
 
     A source without words has target and rate 0, and an empty corpus has no sources.
     """
@@ -64,22 +64,24 @@ def repetition_rates(
     level = _words_per_weight(sources, budget, max_repeats)
     target = F.least(F.col("source_size") * float(max_repeats), F.col("weight") * level)
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-    rates = sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
-
-    drawn = _with_rates(sizes, rates, "plan").select("size", "ticket", "plan.*")
-    taken = {seed: F.sum(F.col("size") * _copies(F.col("ticket"), F.col("rate"), F.lit(seed))) for seed in seeds}
-    trials = [F.struct(F.abs(words - F.col("target")), F.lit(seed).alias("seed")) for seed, words in taken.items()]
-    return stage(drawn.groupBy(*rates.columns).agg(F.array_min(F.array(*trials))["seed"].alias("seed")), "rates")
+    return sources.withColumns({"target": target, "rate": rate, "seed": F.lit(seed)}).drop("weight")
 
 
 def count_copies(sizes: DataFrame, rates: DataFrame) -> DataFrame:
-    """The rows of :func:`measure` with their source's columns of ``rates`` and the ``copies`` that the mix holds."""
+    """The rows of :func:`measure` with their source's columns of ``rates`` and the ``copies`` that the mix holds.
+
+    Null is a source like any other, and a source that ``rates`` lacks is left out. Rows with the same id and text, null
+    or not, draw alike and are counted each. An empty table gives no rows.
+    """
     planned = with_fields(_with_rates(sizes, rates, "plan"), F.col("plan")).drop("plan")
     return planned.withColumn("copies", _copies(F.col("ticket"), F.col("rate"), F.col("seed")))
 
 
 def mix(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Every document as often as :func:`count_copies` says, with all its columns unchanged, whatever their names."""
+    """Every document as often as :func:`count_copies` says, with all its columns unchanged, whatever their names.
+
+    Null, empty and long texts are drawn like any other, each repeated row gets its copies, and an empty table stays so.
+    """
     name = spare_name(docs, "plan")
     copies = _copies(_ticket(), F.col(name)["rate"], F.col(name)["seed"])
     return _with_rates(docs, rates, name).withColumn(name, F.explode(F.array_repeat(F.lit(0), copies))).drop(name)

@@ -72,3 +72,12 @@ def test_the_mix_holds_the_counted_copies_however_it_is_partitioned(spark, as_if
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     docs = frame(spark, [], COLUMNS)
     assert mixing.mix(docs, standard_rates(mixing.measure(docs))).count() == 0
+
+
+def test_the_extra_copy_comes_with_a_probability_equal_to_the_fraction(spark):
+    rows = [(place, "five words in each text", f"source {place:04}") for place in range(3000)]
+    sizes = mixing.measure(frame(spark, rows, COLUMNS))
+    drawn = mixing.count_copies(sizes, standard_rates(sizes)).groupBy("rate").avg("copies")
+    assert [rate for rate, _ in tuples(drawn)] == pytest.approx([5 / 6, 5 / 3, 2])
+    for rate, mean in tuples(drawn):
+        assert abs(mean - rate) <= 3 * math.sqrt(rate % 1 * (1 - rate % 1) / 1000)
