@@ -25,6 +25,9 @@ REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 MAX_LOSS = 0.4
 
+# The lengths of a line that was broken at a margin.
+WRAPPED_LENGTHS = (30, 120)
+
 # Phrases of site furniture. They condemn a short line only, as a long one may well be about them.
 NAVIGATION_PHRASES = ("skip to content", "skip to main content", "back to top", "next page", "previous page")
 BOILERPLATE_PHRASES = (
@@ -84,7 +87,8 @@ def assess_quality(
     """Add the cleaned text of every document, its statistics and the verdict.
 
     Args:
-        rules: by name, conditions under which a line goes. Lines without a word always stay.
+        rules: by name, conditions under which a line goes. Lines without a word always stay, and so do those of
+            hard-wrapped prose: lines that are only ``unpunctuated`` because their sentence ends on a later one.
         max_loss: the largest share of its characters that a kept document may lose.
 
     Returns:
@@ -140,7 +144,7 @@ def _assessment(text: Column, rules: Mapping[str, LineRule], max_loss: float) ->
         )
 
     measured = F.struct(
-        F.transform(F.split(text, "\n"), judge_line).alias("lines"),
+        let(F.transform(F.split(text, "\n"), judge_line), _spare_wrapped).alias("lines"),
         per_text(_word_statistics, "n_words bigint, word_chars bigint, n_repeat_words bigint", text).alias("words"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("symbols"),
         F.length(text).alias("length"),
@@ -148,6 +152,26 @@ def _assessment(text: Column, rules: Mapping[str, LineRule], max_loss: float) ->
     return let(measured, judge_document)
 
 
+def _spare_wrapped(lines: Column) -> Column:
+    """Acquit each run of unpunctuated lines of ``WRAPPED_LENGTHS`` that leads up to a passing line of no more."""
+    shortest, longest = WRAPPED_LENGTHS
+
+    def may_run_on(line: Column) -> Column:
+        return line["failed"].eqNullSafe(unpunctuated.__name__) & F.length(line["text"]).between(shortest, longest)
+
+    def mark(line: Column) -> Column:
+        ends = line["failed"].isNull() & (F.length(line["text"]) <= longest) & line["text"].rlike(_WORD_CHARACTER)
+        return F.when(may_run_on(line), "r").when(ends, "e").otherwise("-")
+
+    def acquit(line: Column, verdict: Column) -> Column:
+        return line.withField("failed", F.when(verdict != "e", line["failed"]))
+
+    # Read backwards, an end spreads over the run that follows it.
+    backwards = F.regexp_replace(F.reverse(F.array_join(F.transform(lines, mark), "")), r"(?:(?<=e)|\G(?!\A))r", "e")
+    spared = F.zip_with(lines, F.split(F.reverse(backwards), ""), acquit)
+    return F.when(F.exists(lines, may_run_on), spared).otherwise(lines)
+
+
 def _short_with(line: Column, phrases: tuple[str, ...], longest: int) -> Column:
     return (F.length(line) <= longest) & line.rlike(f"(?i){'|'.join(phrases)}")
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
 
 from scrubline.llm.quality import assess_quality, clean_documents
@@ -44,6 +45,15 @@ def test_each_rule_removes_its_line_and_leaves_the_prose(spark):
     ]
 
 
+def test_hard_wrapped_prose_stays_and_lines_that_lead_to_no_sentence_end_go(spark):
+    paragraph = " ".join(f"{prose(seed, 45).replace('.', '')}." for seed in range(4))
+    wrapped = [textwrap.fill(paragraph, width) for width in (50, 72, 120)]
+    keywords = "red shoes blue shoes buy shoes cheap shoes\n" * 2
+    texts = [*wrapped, f"{keywords}\nMenu\n{wrapped[1]}\n{keywords.strip()}", f"{keywords}{paragraph}"]
+    found = assess_quality(frame(spark, enumerate(texts)))
+    assert tuples(found, "doc_id", "clean_text") == list(enumerate([*wrapped, f"\n{wrapped[1]}", paragraph]))
+
+
 def test_a_loss_at_the_limit_passes_and_one_above_it_does_not(spark):
     sentence = "One two three four five six seven eight nine ten and twelve"[:58] + "."
     found = by_id(assess_quality(frame(spark, [(39, f"{sentence}\n{'x' * 39}"), (40, f"{sentence}\n{'x' * 40}")])))
