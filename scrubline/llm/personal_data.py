@@ -38,12 +38,15 @@ _CARD = re.compile(r"[0-9][0-9]*(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _ANY_SIGN = re.compile(r"[0-9@(\[]")
+
+# Disguised addresses, runs of digits, and tokens with a digit or an @, all of any length. The last branch consumes a
+# chain of colons that is none of these, since the search would otherwise start over after each of them.
 _IDENTIFIER = re.compile(
-    r"""(?<![\w@.+-]) (?:
-          [\w.+-]{1,64} \ ?[(\[]at[)\]]\ ? [\w-]{1,63} (?: (?: \. | \ ?[(\[]dot[)\]]\ ? ) [\w-]{1,63} ){1,5}
-        | \(?[0-9] (?: [\ ().-]{0,2} [0-9] ){6,24}
-        | (?=[\w.:-]{0,62}[0-9@]) [\w@] [\w.:@-]{4,62} \w
-    ) (?![\w@])""",
+    r"""(?<![\w@.+-]) (?: (?P<identifier>
+          [\w.+-]++ \ ?[(\[]at[)\]]\ ? [\w-]++ (?: (?: \. | \ ?[(\[]dot[)\]]\ ? ) [\w-]++ )+
+        | \(?[0-9] (?: [\ ().-]{0,2} [0-9] ){6,}
+        | (?=[\w@]) (?=[\w.:-]*[0-9@]) [\w@] [\w.:@-]{4,} \w
+    ) (?![\w@]) | [\w@] (?: [\w.@-]*+ : )++ )""",
     re.VERBOSE,
 )
 _DATE_OR_QUANTITY = re.compile(
@@ -181,15 +184,19 @@ def _mentions(text: str) -> tuple[list[Span], list[tuple]]:
     others = [
         (None, *match.span())
         for match in _IDENTIFIER.finditer(text)
-        if covered.find(1, *match.span()) < 0 and not _DATE_OR_QUANTITY.fullmatch(match[0])
+        if match["identifier"] and covered.find(1, *match.span()) < 0 and not _DATE_OR_QUANTITY.fullmatch(match[0])
     ]
+    mentions = sorted(seeds + others, key=lambda span: span[1])
+    # Every mention has a word, so the words of a pattern lie within as many mentions before it.
+    horizons = [0] * max(PATTERN_WORDS) + [start for _, start, _ in mentions]
     return seeds, [
-        (start, end, kind, text[start:end].lower(), _patterns(text, start)) for kind, start, end in seeds + others
+        (start, end, kind, text[start:end].lower(), _patterns(text[horizon:start]))
+        for (kind, start, end), horizon in zip(mentions, horizons)
     ]
 
 
-def _patterns(text: str, start: int) -> list[tuple[int, bytes]]:
-    words = text[max(start - 100, 0) : start].encode().translate(BARE_WORDS).split()
+def _patterns(before: str) -> list[tuple[int, bytes]]:
+    words = before.encode().translate(BARE_WORDS).rsplit(maxsplit=max(PATTERN_WORDS))
     phrases = [words[-size:] for size in PATTERN_WORDS if size <= len(words)]
     keys = (window_hashes(hash_all(phrase), len(phrase)).view(np.int64).item() for phrase in phrases)
     return list(zip(keys, map(b" ".join, phrases)))

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+from collections import defaultdict
+
+import pytest
 
 from scrubline.llm.personal_data import KINDS, Bootstrapping, find_personal_data
 from scrubline.llm.queries import personal_data_spans
@@ -90,3 +94,38 @@ def test_copies_add_no_support_and_a_tie_of_kinds_goes_to_the_last(spark):
     texts += ["mail user_77", "tel user_77", "host node_88", *["host 10.0.0.1"] * 9]
     found = find_personal_data(frame(spark, enumerate(texts))).documents.selectExpr("doc_id", "inline(added_spans)")
     assert tuples(found) == [(6, "phone", 5, 12), (7, "phone", 4, 11)]
+
+
+def test_identifiers_and_the_way_back_to_their_pattern_may_be_of_any_length(spark):
+    long = ["u7" * 40, "k9" * 50_000, " ".join("1234567890" * 4), f"{'a' * 70}(at){'b' * 70}{'(dot)c' * 7}"]
+    texts = [f"Reach me under {'- ' * 200}{identifier} today." for identifier in long]
+    texts += [f"Reach me under n{place}@example.org" for place in range(9)]
+    texts += [f"(1) {piece * 100_000}" for piece in ("a:", ":", "a:@", "a(dot)")] + ["123456，" * 20_000]
+    spans = find_personal_data(frame(spark, enumerate(texts))).documents.selectExpr("doc_id", "inline(added_spans)")
+    assert [texts[doc_id][start:end] for doc_id, _, start, end in tuples(spans)] == long
+
+
+def test_discovery_equals_a_plain_iteration_over_the_graph(spark):
+    chance, settings = random.Random(3), Bootstrapping()
+    seeds = [f"n{place}@example.org" for place in range(40)]
+    values = seeds + [f"user_{place:03}" for place in range(60)]
+    cues = [(f"{chance.choice('xy')} cue{'s' * level}", level) for level in chance.choices(range(10), k=500)]
+    after = [values[8 * level :][:35] + [None] * (400 if level == 1 else 5) for level in range(10)]
+    lines = [(cue, chance.choice(after[level])) for cue, level in cues]
+
+    following = defaultdict(list)
+    for cue, value in lines:
+        for pattern in (cue, cue[2:]):
+            following[pattern].append(value)
+    specific = {words: set(all_) - {None} for words, all_ in following.items() if all_.count(None) <= 0.8 * len(all_)}
+    known = dict.fromkeys(seeds, 1.0)
+    for _ in range(settings.iterations):
+        scores = {words: sum(known.get(one, 0) for one in own) / (len(own) + 1) for words, own in specific.items()}
+        believed = {w: score for w, score in scores.items() if score >= 0.5 and len(specific[w] & known.keys()) >= 3}
+        introduced = {one: believed[words] for words in sorted(believed, key=believed.get) for one in specific[words]}
+        known = introduced | dict.fromkeys(seeds, 1.0)
+
+    found = find_personal_data(frame(spark, enumerate(f"{cue} {value or 'nothing'}" for cue, value in lines)), settings)
+    expected = [(place,) for place, (_, value) in enumerate(lines) if value in known and value not in seeds]
+    assert dict(tuples(found.patterns, "words", "confidence")) == pytest.approx(believed)
+    assert expected and tuples(found.documents.where("size(added_spans) = 1"), "doc_id") == expected
