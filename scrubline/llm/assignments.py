@@ -1,7 +1,8 @@
 """Lexing the assignments in source code and configuration into literals and the names that they end up in.
 
 The lexer needs no language to be named, and starts afresh at every assignment, so that code quoted in prose or cut
-off in the middle is read as well as a whole file.
+off in the middle is read as well as a whole file. Names and values may be of any length: repetitions are possessive,
+which keeps the scan linear.
 """
 
 from __future__ import annotations
@@ -11,27 +12,40 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 _TARGET = re.compile(
-    r"""(?:name|key)=["'](?P<attribute>[\w.:-]{1,99})["'] \s+ value=       # <add key="a" value="b">
-      | < (?P<element>[\w.:-]{1,99}) > (?=[^<>\s]+</)                     # <a>b</a>
-      | \#define [ \t]+ (?P<macro>\w{1,99}) [ \t]
-      | (?<![\w.-]) (?P<name>-{0,2}[A-Za-z_][\w.-]{0,99}) ["']? \]? [ \t]*
-        (?: :[ \t]* [\w.&\[\]]{1,40} [ \t]+ =(?!=)                        # a: str = b
-          | :[ \t]+ &(?P<anchor>\w{1,99}) (?=[ \t])                       # a: &c b
+    r"""(?:name|key)=["'](?P<attribute>[\w.:-]++)["'] \s++ value=          # <add key="a" value="b">
+      | < (?P<element>[\w.:-]++) > (?=[^<>\s]++</)                        # <a>b</a>
+      | \#define [ \t]++ (?P<macro>\w++) [ \t]
+      | (?<![\w.-]) (?P<name>-{0,2}[A-Za-z_][\w.-]*+) ["']? \]? [ \t]*+
+        (?: :[ \t]*+ [\w.&\[\]]++ [ \t]++ =(?!=)                          # a: str = b
+          | :[ \t]++ &(?P<anchor>\w++) (?=[ \t])                          # a: &c b
           | := | => | \+?=(?!=) | :(?![:/]) )""",
     re.VERBOSE,
 )
 _TOKEN = re.compile(
-    r"""[ \t]* (?:
-        [bfruBFRU@]{0,2} (?P<string> "{3}[\s\S]*?"{3} | '{3}[\s\S]*?'{3}
-                                   | "[^"\\\n]*(?:\\.[^"\\\n]*)*" | '[^'\\\n]*(?:\\.[^'\\\n]*)*' | `[^`]*` )
-      | (?P<link> (?: \+ | \.{1,2}(?=\s) | \\\r?\n | \|\| | \?\? | or\b | \( ) \s* )
-      | (?P<lookup> [\w.]{0,40} (?:[gG]et|[fF]etch|env) \w{0,20} \( \s* (?:"[^"\n]*"|'[^'\n]*') \s* [,)] )
-      | (?P<wrapper> (?:new\ )? \w{0,20} (?:[sS]tr|String|[bB]ytes|String::from) \( )
-      | (?P<word> (?: [^\s"'`,;()<>{}\[\]&$] | \$\{[^}\s]{1,200}\} | \$ )+ ) (?P<call>[(\[])?
-    )""",
+    r"""[bfruBFRU@]{0,2} (?P<string> "{3}[\s\S]*?"{3} | '{3}[\s\S]*?'{3}
+                                   | "[^"\\\n]*+(?:\\.[^"\\\n]*+)*+" | '[^'\\\n]*+(?:\\.[^'\\\n]*+)*+' | `[^`]*+` )
+      | (?P<link> \+ | \.{1,2}(?=\s) | \\(?=\r?\n) | \|\| | \?\? | or\b )
+      | (?P<close> \) )
+      | (?P<open> \(
+          | (?>[\w.]*?(?:[gG]et|[fF]etch|env)) [\w.]*+ \( \s*+ (?:"[^"\n]*+"|'[^'\n]*+') \s*+ (?:,|(?=\)))
+          | (?:new\ )? (?: \w++(?:(?<=[sS]tr)|(?<=String)|(?<=[bB]ytes)) | String::from ) \( )
+      | (?P<word> (?: [^\s"'`,;()<>{}\[\]&$]++ | \$\{[^{}\s]++\} | \$ )++ ) (?P<call>[(\[])?""",
     re.VERBOSE,
 )
-_PLACEHOLDER = re.compile(r"[$#]?\{\{?\s?([\w.-]{1,99})\s?\}\}?|\$([A-Za-z_]\w*)")
+_FENCES = ('"""', "'''")
+_PLACEHOLDER = re.compile(r"[$#]?\{\{?\s?([\w.-]++)\s?\}\}?|\$([A-Za-z_]\w*)")
+
+# What may lie between two tokens: blanks, or a line break with any comments before it.
+_GAP = re.compile(r"(?:[ \t]*+(?:(?<=\s)(?:#|//)[ \t][^\n=:]*+)?\r?\n)*+(?P<indent>[ \t]*+)")
+
+# The start of a line that assigns something itself, and so does not continue the line before.
+_NEXT_TARGET = re.compile(r"""(?:[+-][ \t]*+)?(["']?)\$?[\w.-]++\1[ \t]*+(?:\+?=(?!=)|:(?![:/]))""")
+
+# The names before the last one in ``a, b, c =``, from the start of their statement.
+_EARLIER_TARGETS = re.compile(r"\s*+(?:(?:var|let|const|local)\s++)?\[?((?:\$?[\w.]++[ \t]*+,[ \t]*+)++)\$?")
+
+_BLOCK_HEADER = re.compile(r"[ \t]++[|>][0-9+-]{0,2}[ \t]*+\r?\n")
+_BLOCK_LINE = re.compile(r"(?:[ \t]*+\r?\n)*+(?P<indent>[ \t]*+)(?P<value>[^\r\n]++)(?<!: [|>])(?<!: [|>][+-])\r?\n?")
 
 
 @dataclass(eq=False)
@@ -128,36 +142,86 @@ def _assignments(text: str) -> Iterator[tuple[str, list[_Term]]]:
     place = 0
     while target := _TARGET.search(text, place):
         name = target[target.lastgroup]
-        terms, place = _expression(text, target.end())
+        earlier, place = _earlier_targets(text, place, target), target.end()
+        for other in earlier:
+            terms, place = _expression(text, place, in_list=True)
+            if not text.startswith(",", place := _GAP.match(text, place).end()):
+                break  # One value that is unpacked: it may end up in the last name.
+            yield other, terms
+            place += 1
+        else:
+            terms, place = _block_scalar(text, target) or _expression(text, place)
         yield name, [_Term(name, None), *terms] if target[0].endswith("+=") else terms
         if target["anchor"]:
             yield target["name"], terms
 
 
-def _expression(text: str, place: int) -> tuple[list[_Term], int]:
+def _earlier_targets(text: str, unread: int, target: re.Match) -> list[str]:
+    """The names that precede ``target`` in a statement like ``user, password = ...``."""
+    start = max(text.rfind(mark, max(unread - 1, 0), target.start()) for mark in "\n;") + 1
+    is_statement = target[0].endswith("=") and (start or not unread)
+    listed = is_statement and _EARLIER_TARGETS.fullmatch(text, start, target.start())
+    return re.findall(r"[\w.]+", listed[1]) if listed else []
+
+
+def _block_scalar(text: str, target: re.Match) -> tuple[list[_Term], int] | None:
+    """The lines that are indented under ``key: |``, and where they begin, as they may hold assignments of their own.
+
+    A block ends at the header of an inner one, so no line is read for more than one key.
+    """
+    if not (target["anchor"] or target[0].endswith(":")) or not (header := _BLOCK_HEADER.match(text, target.end())):
+        return None
+    column = target.start() - text.rfind("\n", 0, target.start()) - 1
+    terms, place = [], header.end()
+    while (line := _BLOCK_LINE.match(text, place)) and len(line["indent"]) > column:
+        terms.append(_Term(None, Literal(line.start("value"), line["value"], quoted=True)))
+        place = line.end()
+    return terms, header.end()
+
+
+def _expression(text: str, place: int, in_list: bool = False) -> tuple[list[_Term], int]:
     """The operands of the right-hand side that begins at ``place``, and where it ends.
 
     The default of an environment lookup is an operand, but the variable's name and other calls' arguments are not.
     """
+    if in_list and text.startswith(("[", "("), opening := _GAP.match(text, place).end()):
+        place = opening + 1
     terms: list[_Term] = []
-    expects_operand = True
-    while token := _TOKEN.match(text, place):
+    last, depth = None, 0
+    while token := _TOKEN.match(text, (gap := _GAP.match(text, place)).end()):
+        if "\n" in gap[0] and not _continues(token, gap, last, depth):
+            break
+        if token["word"] and last in ("string", "word", "close") or token["close"] and not depth:
+            break
         if token["call"]:
             return terms, token.end()
         if token["string"]:
-            fence = 3 if token["string"][:3] in ('"""', "'''") else 1
+            fence = 3 if token["string"][:3] in _FENCES else 1
             terms += _interpolated(token["string"][fence:-fence], token.start("string") + fence, quoted=True)
-        elif token["word"] and not expects_operand:
-            break
         elif token["word"] and "$" in token["word"]:
             terms += _interpolated(token["word"], token.start("word"), quoted=False)
         elif token["word"]:
             bare = None if terms else Literal(token.start("word"), token["word"].rstrip("."), quoted=False)
             terms.append(_Term(token["word"].lstrip("*"), bare))
-        expects_operand, place = not (token["string"] or token["word"]), token.end()
+        last, depth, place = token.lastgroup, depth + bool(token["open"]) - bool(token["close"]), token.end()
     return terms, place
 
 
+def _continues(token: re.Match, gap: re.Match, last: str | None, depth: int) -> bool:
+    """Whether a token on a new line belongs to an expression whose ``last`` token was of that kind.
+
+    It does inside brackets and beside an operator. A value may also begin there if it is quoted or indented, unless it
+    is the docstring after a colon.
+    """
+    text = token.string
+    if _NEXT_TARGET.match(text, token.start()):
+        return False
+    if last:
+        return depth > 0 or "link" in (last, token.lastgroup)
+    is_docstring = text[gap.start() - 1] == ":" and (token["string"] or "").startswith(_FENCES)
+    return bool(token["string"] or gap["indent"]) and gap[0].count("\n") == 1 and not is_docstring
+
+
 def _interpolated(value: str, start: int, quoted: bool) -> Iterator[_Term]:
     """Split a value at ``${name}`` and its kin. ``$name`` is literal text unless there is such a constant."""
     done = 0

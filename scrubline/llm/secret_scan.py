@@ -38,8 +38,9 @@ MIN_LENGTH = 6
 
 # Values that stand in for a credential or say where one is kept.
 PLACEHOLDERS = (
-    r"[x*.#_-]+|<.*>|%.*|(your|enter|insert)[ _-].*|change_?me|example|placeholder|redacted|todo|none|null|nil|true"
-    r"|false|undefined|required|optional|(os|process|self|this|env|config|settings)\.[\w.]+|[~.]*/.*|https?://[^@]*"
+    r"[x*.#_-]+|<.*>|%\w+%|%(\(\w+\))?[a-z]|(your|enter|insert)[ _-].*|change_?me|example|placeholder|redacted|todo"
+    r"|none|null|nil|true|false|undefined|required|optional|(os|process|self|this|env|config|settings)\.[\w.]+"
+    r"|(~|\.\.?|/(dev|etc|home|mnt|opt|path|root|run|srv|tmp|usr|var))/[\w./-]*|/[\w./-]*\.[a-z]+|https?://[^@]*"
 )
 
 _LITERAL = "struct<start: bigint, value: string, quoted: boolean, shaped: boolean, target: string, weight: double>"

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
 
+from scrubline.llm.assignments import assigned_literals
 from scrubline.llm.queries import secret_spans
 from scrubline.llm.secret_scan import KINDS, find_secrets
 from tests.llm.support import ODD_TEXTS, by_id, folder_with, frame, noise, table, with_clashes
@@ -26,6 +28,20 @@ LITERALS = {
     '<Password>hunt3r2</Password><add key="ApiKey" value="no way!"/>': ["hunt3r2", "no way!"],
     '#define WIFI_PSK "home sweet"\nconnect(host="example.org", passwd="let me in")': ["home sweet", "let me in"],
     'private_key = """first\nsecond"""': ["first\nsecond"],
+    'private_key = (\n  "line one"  # first\n  "line two"\n  "line 3"\n)\n"no"': ["line one", "line two", "line 3"],
+    'secret = "left part"\n    + "right part"\n"a docstring"': ["left part", "right part"],
+    'password =\n    "next line!"': ["next line!"],
+    "tls:\n  private_key: |-\n    BEGIN KEY\n\n    Zm9vYmFy\n  port: 443443": ["BEGIN KEY", "Zm9vYmFy"],
+    "app.yaml: |\n  secret: >\n    inner value\n  PWD=s3cr3t!": ["inner value", "s3cr3t!"],
+    'user, password = "bob smith", "c0rrect h@rse 99"': ["c0rrect h@rse 99"],
+    'x = 1; const [pwd, user] = ["c0rrect h@rse", "bob smith"]': ["c0rrect h@rse"],
+    'connect(host, password="let me in", "other thing")': ["let me in"],
+    'private_key = "/k9Zq81/Xa+7"; pwd = "%Tr0ub4dor&3xyz"': ["/k9Zq81/Xa+7", "%Tr0ub4dor&3xyz"],
+    f'{"very_" * 24}_pwd: {"Long." * 20}Type = "long name!"': ["long name!"],
+    f'{"a" * 300} = "far away!"; token = {"b." * 40}getenv("T", "${{{"a" * 300}}}")': ["far away!"],
+    'user = "bob smith"\n+password = "in a diff"': ["in a diff"],
+    'PASSWORD=\nUSER=admin123\n"token":\n  "expires": "next week"\nclass Secret:\n    """A docstring."""': [],
+    'private_key = "/etc/keys/server"; secret = "~/.ssh/id_rsa"; pwd = "%DB_PASSWORD%"; token = "%(token)s"': [],
     'password = getpass("Your password: ")': [],
     'password = "changeme"; token = "<your token>"; secret = "********"; pwd = "abc"': [],
     'password_hint = "my first pet"; tokenizer = "byte-level"; bypass = "the north road"': [],
@@ -98,3 +114,26 @@ def test_many_literals_that_reach_many_names_take_linear_time(spark):
     text = 's = ""\n' + "".join(f's += "q"\nsecret_{number:05} = s\n' for number in range(20_000))
     found = find_secrets(frame(spark, [(1, text)])).selectExpr("size(literals)", "array_distinct(literals.target)")
     assert tuples(found) == [(20_000, ["secret_19999"])]
+
+
+def test_propagation_equals_running_random_programs():
+    chance, names = random.Random(1), ["a", "b", "c", "pwd"]
+    layouts = [("", " + ", ""), ("", "\n  + ", ""), ("(\n  ", " +\n  ", "\n)"), ("\n  ", " + \\\n", "")]
+    for _ in range(500):
+        values, reached, lines = {}, set(), []
+        for step, name in enumerate(names + chance.choices(names, k=8)):
+            operands = [chance.choice([f'"text {step} {n}"', *values]) for n in range(chance.randint(1, 3))]
+            operator = chance.choice(["=", "+="]) if name in values else "="
+            assigned = set().union(*(values.get(operand, {operand.strip('"')}) for operand in operands))
+            values[name] = assigned | values[name] if operator == "+=" else assigned
+            reached |= values[name] if name == "pwd" else set()
+            opening, between, closing = chance.choice(layouts)
+            lines.append(f"{name} {operator} {opening}{between.join(operands)}{closing}")
+        found = assigned_literals("\n".join(lines), lambda name: name == "pwd", min_length=1)
+        assert {literal.value for literal in found} == reached, lines
+
+
+@pytest.mark.parametrize("piece", ["a", "a.", "a, ", "a: ", "a=\n", "a=(", "${", "a: |\n ", "<a>", "get", "\n", " #"])
+def test_no_repetition_makes_the_lexer_quadratic(piece):
+    text = f'x = {piece * 100_000};;\npwd = "the end!"'
+    assert [one.value for one in assigned_literals(text, lambda name: name == "pwd", min_length=1)] == ["the end!"]
