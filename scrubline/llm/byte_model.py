@@ -46,15 +46,17 @@ class ByteModel:
     rare: DataFrame
 
     def with_cost(self, docs: DataFrame, column: str = "text") -> DataFrame:
-        """``docs`` with the :meth:`score` of each text as ``cost``, for a model of any size.
+        """``docs`` with ``cost``, the ``bits`` and ``bits_per_byte`` of each text with A to Z in lower case.
 
-        Each text is joined to just the rare contexts that occur in it. Every row gets a result, repeated ones too, an
-        empty table gives none, and the new column replaces any of the same name.
+        Each text is joined to just the rare contexts that occur in it, so the model may be of any size. The cost
+        depends on the text alone, and repeated rows get a result each. The end of a text counts as a byte, and is all
+        that a null or empty text costs. Long texts are read whole, an empty table gives no rows, and the new column
+        replaces any of the same name.
         """
         spark, text = docs.sparkSession, text_of(column)
-        if self.rare.isEmpty():
-            return docs.withColumn("cost", self.score(spark, column))
         common, parameters = self._broadcast(spark, self.checks, self.odds), (self.weights, self.refinements)
+        if self.rare.isEmpty():
+            return docs.withColumn("cost", per_text(lambda texts: _cost(texts, common(), parameters), _COST, text))
 
         def measure(texts: pa.Array, entries: pa.Array) -> pa.Array:
             parts = []
@@ -69,19 +71,6 @@ class ByteModel:
         joined = even_join(docs.withColumn(key, F.xxhash64(text)), found, [key], spread_by=["spark_partition_id()"])
         return joined.withColumn("cost", F.arrow_udf(measure, _COST)(text, entries)).drop(key, entries)
 
-    def score(self, spark: SparkSession, column: str = "text") -> Column:
-        """A struct of the ``bits`` that a text and its end cost, with A to Z in lower case, and ``bits_per_byte``.
-
-        The score depends on the text alone, so repeated rows score alike. A null text is an empty one, which costs
-        its end, and the end counts as a byte. Long texts are read whole.
-
-        A column cannot join, so this broadcasts the rare contexts too. For a large model, use :meth:`with_cost`.
-        """
-        checks, odds = _arrays(self.rare.select("context", "whole").toArrow(), "whole")
-        predictors = self._broadcast(spark, np.concatenate([self.checks, checks]), np.concatenate([self.odds, odds]))
-        parameters = self.weights, self.refinements
-        return per_text(lambda texts: _cost(texts, predictors(), parameters), _COST, text_of(column))
-
     def _broadcast(self, spark: SparkSession, checks: np.ndarray, odds: np.ndarray) -> Callable[[], Predictors]:
         contexts = self.contexts
         return per_worker(spark, lambda table: Predictors(contexts, *table), (checks, odds))

@@ -88,9 +88,43 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     assert probabilities.reshape(256, 8).prod(axis=1).sum() == pytest.approx(1, abs=1e-5)
 
 
+def bit_by_bit(model, text):
+    """The cost of a text from plain counts of the training texts and the model's mixer, one bit at a time."""
+
+    def steps(text):
+        padded = b"\xff" * max(SMALL.orders) + text.encode() + b"\xff"
+        for place in range(max(SMALL.orders), len(padded)):
+            yield [padded[place - order : place] for order in SMALL.orders], 256 + padded[place]
+
+    whole_bytes = Counter((one, byte) for seed in range(200) for some, byte in steps(prose(seed, 300)) for one in some)
+    counts = Counter()
+    for (context, byte), count in whole_bytes.items():
+        counts.update({(context, byte >> shift): count for shift in range(9)})
+
+    total = 0.0
+    for place, (contexts, byte) in enumerate(steps(text)):
+        if place % context_mixing.STRETCH == 0:
+            weights = model.weights.copy()
+        for bit in range(8):
+            prefix, actual, nibble = byte >> (8 - bit), byte >> (7 - bit) & 1, bit // 4
+            ratios = [(counts[one, 2 * prefix + 1] + 0.25) / (counts[one, 2 * prefix] + 0.25) for one in contexts]
+            odds = np.log(ratios).clip(-12, 12).round(1)
+            gate = nibble * (len(contexts) + 1) + sum(counts[one, byte >> (8 - 4 * nibble)] > 0 for one in contexts)
+            mixed = (weights[gate, :, bit % 4] @ odds).clip(-12, 12)
+            one = 1 / (1 + math.exp(-mixed - model.refinements[int(49 * prefix + 24.5 + 2 * mixed)]))
+            total -= math.log2(one if actual else 1 - one)
+            weights[gate, :, bit % 4] += context_mixing.READING_RATE * (actual - one) * odds
+    return total
+
+
+def test_scores_equal_those_of_a_scalar_coder(model):
+    text = prose(1000, 200) + prose(1001, 100)[::-1] + " Xq 😀"
+    assert bits(model, [text])[0] == pytest.approx(bit_by_bit(model, text), rel=1e-4)
+
+
 def test_a_score_does_not_depend_on_the_other_texts(spark, model):
     texts = [text or "" for text in (*ODD_TEXTS, prose(1, 5000), prose(2, 10), "y" * 1023, "y" * 1024)]
-    found = frame(spark, enumerate([None, *texts[1:]])).select("doc_id", model.score(spark)["bits"])
+    found = model.with_cost(frame(spark, enumerate([None, *texts[1:]]))).select("doc_id", "cost.bits")
     alone = [bits(model, [lower_ascii(text)])[0] for text in texts]
     assert [score for _, score in tuples(found)] == pytest.approx(alone, rel=1e-5)
 
@@ -115,10 +149,9 @@ def test_every_context_keeps_its_own_counts_however_few_the_slots(spark):
 def test_byte_scores_are_the_same_whichever_contexts_are_broadcast(spark, model, as_if_large, slot_bits):
     training = frame(spark, [(seed, prose(seed, 300)) for seed in range(200)])
     narrow = train_byte_model(training, Contexts(slot_bits=slot_bits))
-    texts = [*ODD_TEXTS, prose(1, 300).upper(), prose(1000, 3000), "twice", "twice"]
+    texts = [*ODD_TEXTS, prose(1, 300).upper(), prose(1000, 3000 if slot_bits == 0 else 400_000), "twice", "twice"]
     expected = pytest.approx(bits(model, [lower_ascii(text) for text in texts]).tolist(), rel=1e-5)
     docs = with_clashes(frame(spark, enumerate(texts)), "key", "entries", "cost")
-    assert [score for _, score in tuples(docs.select("doc_id", narrow.score(spark)["bits"]))] == expected
     joined = narrow.with_cost(docs)
     assert [score for _, score in tuples(joined.select("doc_id", "cost.bits"))] == expected
     assert joined.columns == docs.columns
@@ -127,6 +160,6 @@ def test_byte_scores_are_the_same_whichever_contexts_are_broadcast(spark, model,
 
 def test_models_of_an_empty_corpus_know_nothing(spark):
     nothing, docs = frame(spark, []), frame(spark, [(1, "some words")])
-    assert tuples(docs.select(train_byte_model(nothing, SMALL).score(spark)["bits_per_byte"])) == [(8.0,)]
+    assert tuples(train_byte_model(nothing, SMALL).with_cost(docs), "cost.bits_per_byte") == [(8.0,)]
     assert tuples(train_word_model(nothing).score(docs)) == [(1, 3, 0, 0, 0.0)]
     assert train_word_model(docs).score(nothing).count() == 0
