@@ -6,13 +6,19 @@ by that set, and the orders are played through on these few counts.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.llm.arrays import as_bytes, flat_bytes
 from scrubline.llm.columns import text_of
+from scrubline.llm.tasks import Columns
 from scrubline.llm.term_matrix import term_matrix
 from scrubline.operators.joins import even_join
 from scrubline.sources.storage import stage, stage_result
@@ -31,6 +37,8 @@ FILTERS = {
     "E": "doc_id > first_id OR (doc_id IS NULL AND first_id IS NOT NULL)",
 }
 
+_DESCRIPTION = "doc_id bigint, part string, n_characters int, n_capitals int, has_symbol boolean, digest binary"
+
 
 def judge_documents(docs: DataFrame, part: str = "lang") -> DataFrame:
     """Per row of ``docs``, its ``doc_id``, its ``part`` and the letters of the ``FILTERS`` that it has ``failed``.
@@ -41,18 +49,11 @@ def judge_documents(docs: DataFrame, part: str = "lang") -> DataFrame:
     A null text or part is an empty one, and long texts are read whole. A null id comes after all others, and rows with
     the same id are not copies of each other. Other columns are not read, and an empty table gives no rows.
     """
-    text = text_of()
-    label = F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        text_of(part).alias("part"),
-        F.length(text).alias("n_characters"),
-        (F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))).alias("n_capitals"),
-        text.rlike(f"[{SYMBOLS}]").alias("has_symbol"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-    )
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_of(part).alias("part"), "text")
 
     def compute() -> DataFrame:
-        figures = stage(term_matrix(docs, label).row_figures().select("label.*", "n_words", "n_distinct"), "figures")
+        matrix = term_matrix(rows, _describe, _DESCRIPTION)
+        figures = stage(matrix.row_figures().select("label.*", "n_words", "n_distinct"), "figures")
         copied = figures.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         judged = even_join(figures, copied.where("copies > 1"), ["digest"], spread_by=["doc_id"])
         failed = F.concat_ws("", *(F.when(F.expr(fails), letter) for letter, fails in FILTERS.items()))
@@ -102,3 +103,13 @@ def audit_orders(verdicts: DataFrame, labels: DataFrame, filters: Sequence[str]
         *(F.expr(f"sum(IF({condition}, {counted}, 0)) AS {name}") for name, (counted, condition) in measures.items())
     )
     return totals.selectExpr("*", "sum(removed) OVER (PARTITION BY part, substring(filter_order, step, 1)) AS shapley")
+
+
+def _describe(batch: pa.RecordBatch) -> Columns:
+    """What the filters need to know of documents besides their words."""
+    texts = batch["text"]
+    data, offsets = flat_bytes(texts)
+    capitals = np.diff(np.searchsorted(np.flatnonzero((data >= ord("A")) & (data <= ord("Z"))), offsets))
+    has_symbol = pc.match_substring_regex(texts, f"[{SYMBOLS}]")
+    digests = [hashlib.sha256(text).digest() for text in as_bytes(texts)]
+    return batch["doc_id"], batch["part"], pc.utf8_length(texts), capitals, has_symbol, digests

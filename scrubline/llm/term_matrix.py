@@ -1,30 +1,36 @@
 """A sparse document-term matrix in shards of compressed sparse rows, over one dictionary for the whole corpus.
 
-The texts are scanned once. Each shard first numbers its own distinct words, so only those go through the shuffle that
-builds the dictionary, and even the commonest word makes one row per shard. The global numbers then return to their
-shards. The dictionary is never collected or broadcast.
+The texts are scanned once. Each shard first numbers its own distinct words, so only those go to the dictionary, and
+even the commonest word goes once per shard. The dictionary is built in as many hash buckets as the measured size of
+these words calls for. The global numbers then return to their shards. Nothing is collected or broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, fields
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from scrubline.llm.arrays import Words, as_lists, run_sums
+from scrubline.llm.arrays import Words, as_bytes, as_lists, hash_all, run_sums
 from scrubline.llm.columns import text_of
 from scrubline.llm.tasks import Columns, map_batches, text_slices
+from scrubline.operators.frames import shuffle_partitions
 from scrubline.sources.storage import stage
 
 # The text behind one shard. Larger shards send fewer words to the dictionary, and take more memory.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 22
 
-# Words are ranked within this many hash buckets, whose ranks are interleaved to give the terms.
-DICTIONARY_BUCKETS = 1 << 16
+# The words that all shards together send to one bucket of the dictionary.
+BUCKET_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -41,12 +47,12 @@ class Csr:
         return cls(*(_unpacked(shard[field.name]) for field in fields(cls)))
 
     @classmethod
-    def counting(cls, codes: np.ndarray, lengths: np.ndarray, terms: np.ndarray) -> Csr:
-        """The matrix of texts of these ``lengths`` whose words are ``terms[codes]``. Terms ascend within a row."""
-        ascending, ranks = np.unique(terms, return_inverse=True)
-        cells, counts = np.unique(np.repeat(np.arange(len(lengths)) << 32, lengths) | ranks[codes], return_counts=True)
-        indptr = np.searchsorted(cells, np.arange(len(lengths) + 1) << 32)
-        return cls(indptr, ascending[cells & 0xFFFFFFFF], counts)
+    def counting(cls, terms: np.ndarray, lengths: np.ndarray) -> Csr:
+        """The matrix of texts of these ``lengths`` whose words, end to end, are ``terms``. They ascend within a row."""
+        bits = int(terms.max(initial=0)).bit_length()
+        rows = np.arange(len(lengths) + 1) << bits
+        cells, counts = np.unique(np.repeat(rows[:-1], lengths) | terms, return_counts=True)
+        return cls(np.searchsorted(cells, rows), cells & ((1 << bits) - 1), counts)
 
     @property
     def nonzeros(self) -> np.ndarray:
@@ -64,7 +70,7 @@ class TermMatrix:
     """How often each document has each word.
 
     Attributes:
-        dictionary: every distinct ``word`` and its ``term``. Terms depend on the vocabulary alone, and have gaps.
+        dictionary: every distinct ``word`` and its ``term``. Terms count from 0, with a few gaps.
         shards: ``shard``, the ``labels`` of its rows, and the packed arrays that :meth:`Csr.of` reads. It is computed
             anew for each use, so store it if there are several.
     """
@@ -85,39 +91,74 @@ class TermMatrix:
         return map_batches(self.shards, figures, f"label {label}, n_words bigint, n_distinct bigint")
 
 
-def term_matrix(docs: DataFrame, label: Column, shard_bytes: int = SHARD_BYTES) -> TermMatrix:
-    """Count the words of every text: the runs between ASCII white space, as they are written.
+def term_matrix(
+    rows: DataFrame, label: Callable[[pa.RecordBatch], Columns], label_schema: str, shard_bytes: int = SHARD_BYTES
+) -> TermMatrix:
+    """Count the words of every ``text``: the runs between ASCII white space, as they are written.
 
-    Every input row, repeated or not, is a row of the matrix and carries its ``label``, which may be null. A null or
-    empty text is an empty row, and a long one is read whole. Columns other than ``text`` and those of the label are not
-    read, and an empty table has neither words nor shards.
+    Args:
+        label: gives, for a batch of ``rows``, the columns of ``label_schema`` that their matrix rows are to carry.
+
+    Every input row, repeated or not, is a row of the matrix. A null or empty text is an empty row, and a long one is
+    read whole. Other columns are seen by ``label`` only, and an empty table has neither words nor shards.
     """
-    labelled = docs.select(label.alias("label"), text_of().alias("text"))
-    labels = f"labels array<{labelled.schema['label'].dataType.simpleString()}>"
+    labels, label_fields = f"labels array<struct<{label_schema}>>", to_arrow_schema(StructType.fromDDL(label_schema))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches, shard_bytes):
-            words = Words.of(batch["text"])
-            lists = (as_lists(values, [len(values)]) for values in (batch["label"], words.vocabulary))
-            yield *lists, [_packed(words.codes)], [_packed(words.counts)]
+            words, own = Words.of(batch["text"]), pa.record_batch(list(label(batch)), schema=label_fields)
+            arrays = [_packed(words.codes)], [_packed(words.counts)]
+            vocabulary = _joined(words.vocabulary, [len(words.vocabulary)])
+            yield as_lists(own.to_struct_array(), [len(own)]), vocabulary, *arrays
 
-    encoded = map_batches(labelled, encode, f"{labels}, vocabulary array<string>, codes binary, lengths binary")
+    texts = rows.withColumn("text", text_of())
+    encoded = map_batches(texts, encode, f"{labels}, vocabulary string, codes binary, lengths binary")
     encoded = stage(encoded.withColumn("shard", F.monotonically_increasing_id()), "words")
-
-    rank = "dense_rank() OVER (PARTITION BY bucket ORDER BY word)"
-    numbered = (
-        encoded.selectExpr("shard AS owner", "posexplode(vocabulary) AS (code, word)")
-        .selectExpr("*", f"pmod(hash(word), {DICTIONARY_BUCKETS}) AS bucket")
-        .selectExpr("owner", "code", "word", f"({rank} - 1L) * {DICTIONARY_BUCKETS} + bucket AS term")
-    )
-    paired = encoded.drop("vocabulary").groupBy("shard").cogroup(numbered.drop("word").groupBy("owner"))
+    (size,) = encoded.selectExpr("ifnull(sum(octet_length(vocabulary)), 0)").first()
+    buckets = max(math.ceil(size / BUCKET_BYTES), shuffle_partitions(rows.sparkSession))
+
+    sent = "owner bigint, bucket bigint, words string, places array<int>"
+    by_bucket = map_batches(encoded.select("shard", "vocabulary"), partial(_deal, buckets), sent).groupBy("bucket")
+    dictionary = by_bucket.applyInArrow(lambda part: _number(part, buckets)[0], "word string, term bigint")
+    returned = "owner bigint, places array<int>, terms array<bigint>"
+    numbered = by_bucket.applyInArrow(lambda part: _number(part, buckets)[1], returned)
+    paired = encoded.drop("vocabulary").groupBy("shard").cogroup(numbered.groupBy("owner"))
     shards = paired.applyInArrow(_as_csr, f"shard bigint, {labels}, indptr binary, terms binary, counts binary")
-    return TermMatrix(numbered.select("word", "term").distinct(), shards)
+    return TermMatrix(dictionary, shards)
+
+
+def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """For each shard and bucket, the shard's words in it and their places in its vocabulary."""
+    for batch in batches:
+        for row in range(len(batch)):
+            vocabulary = Words.of(batch["vocabulary"][row : row + 1]).vocabulary
+            bucket_of = (hash_all(as_bytes(vocabulary)) % buckets).view(np.int64)
+            places, (used, counts) = np.argsort(bucket_of), np.unique(bucket_of, return_counts=True)
+            owners = pa.repeat(batch["shard"][row], len(used))
+            yield owners, used, _joined(vocabulary.take(places), counts), as_lists(places, counts)
+
+
+def _number(part: pa.Table, buckets: int) -> tuple[pa.Table, pa.Table]:
+    """The dictionary of one bucket, and the terms of the words that each shard has sent to it.
+
+    The words' ranks are interleaved with those of the other buckets, so a retried task gives the same terms.
+    """
+    words = Words.of(part["words"].combine_chunks())
+    terms = (pc.rank(words.vocabulary).to_numpy().view(np.int64) - 1) * buckets + part["bucket"][0].as_py()
+    numbered = part.select(["owner", "places"]).append_column("terms", as_lists(terms[words.codes], words.counts))
+    return pa.table({"word": words.vocabulary, "term": terms}), numbered
+
+
+def _joined(words: pa.Array, counts: np.ndarray | list[int]) -> pa.Array:
+    return pc.binary_join(as_lists(words, counts), pa.scalar(" ", words.type))
 
 
 def _as_csr(shard: pa.Table, numbered: pa.Table) -> pa.Table:
     codes, lengths = (_unpacked(shard[name][0].as_py()) for name in ("codes", "lengths"))
-    matrix = Csr.counting(codes, lengths, numbered.sort_by("code")["term"].to_numpy())
+    places, returned = (pc.list_flatten(numbered[name]).to_numpy() for name in ("places", "terms"))
+    terms = np.empty_like(returned)
+    terms[places] = returned
+    matrix = Csr.counting(terms[codes], lengths)
     arrays = {name: [_packed(values)] for name, values in vars(matrix).items()}
     return pa.table({"shard": shard["shard"], "labels": shard["labels"], **arrays})
 

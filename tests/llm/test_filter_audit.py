@@ -4,8 +4,6 @@ import random
 from collections import Counter
 from itertools import pairwise, permutations
 
-from pyspark.sql import functions as F
-
 from scrubline.llm.filter_audit import audit_orders, judge_documents
 from scrubline.llm.term_matrix import Csr, term_matrix
 from tests.llm.support import ODD_TEXTS, frame, noise, prose, with_clashes, words_of
@@ -21,12 +19,13 @@ def numbered_words(count, distinct):
 
 def test_shards_and_dictionary_give_back_the_word_counts_of_every_text(spark, as_if_large):
     texts = [*ODD_TEXTS, *noise(1, ["a", "A", "é", " ", "\n", "😀", "\xa0"], 300, 40), prose(1, 100_000), "so " * 70_000]
-    matrix = term_matrix(frame(spark, enumerate([None] * 60 + texts)), F.col("doc_id"), shard_bytes=500)
+    docs = frame(spark, enumerate([None] * 60 + texts))
+    matrix = term_matrix(docs, lambda batch: [batch["doc_id"]], "doc_id bigint", shard_bytes=500)
     dictionary = tuples(matrix.dictionary, "term", "word")
     words, found = dict(dictionary), {}
     for shard in (shards := matrix.shards.collect()):
         csr = Csr.of(shard)
-        for doc_id, (first, last) in zip(shard.labels, pairwise(csr.indptr), strict=True):
+        for (doc_id,), (first, last) in zip(shard.labels, pairwise(csr.indptr), strict=True):
             assert list(csr.terms[first:last]) == sorted(set(csr.terms[first:last]))
             found[doc_id] = dict(zip(map(words.get, csr.terms[first:last]), csr.counts[first:last]))
     assert len(shards) > 10 and len(dictionary) == len(words) == len(set(words.values()))
