@@ -121,7 +121,7 @@ def without_loners(members: DataFrame, group: str, sets: DataFrame, similarity:
 
     Args:
         members: a stored table with ``group``, ``node``, ``component`` and ``main``, the component that stays whole.
-        sets: a stored table with one row per ``node``, its ``size`` and its packed ``shingles``.
+        sets: a stored table with one row per ``node`` and its packed ``shingles``.
     """
     suspects = members.groupBy("node", "component").agg(F.expr("any(component <> main) AS outside")).join(sets, "node")
     owners = stage(map_batches(suspects, _owners, "shingle bigint, component bigint, node bigint"), "shingles")
@@ -129,8 +129,9 @@ def without_loners(members: DataFrame, group: str, sets: DataFrame, similarity:
     common = owners.groupBy("shingle").agg(F.expr(several)).where("common")
     private = even_join(owners.where("node IS NOT NULL"), common, ["shingle"], "left_anti", spread_by=["node"])
 
-    figures = sets.select("node", "size").join(private.groupBy("node").count(), "node", "left")
-    figures = figures.selectExpr("node", "size AS own", "size - ifnull(count, 0) AS shareable")
+    figures = sets.selectExpr("node", "length(shingles) DIV 8 AS own")
+    figures = figures.join(private.groupBy("node").count(), "node", "left")
+    figures = figures.selectExpr("node", "own", "own - ifnull(count, 0) AS shareable")
     sized = stage(members.join(figures, "node"), "crowd")
     smallest = sized.groupBy(group).agg(F.min("own").alias("smallest"))
     sizes = F.col("own") + F.greatest("smallest", "shareable")
@@ -139,7 +140,7 @@ def without_loners(members: DataFrame, group: str, sets: DataFrame, similarity:
 
 
 def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each shingle of a slice with its component, null if it has several, and else once more for each outside node."""
+    """Each shingle of a slice with its component, or null for several. A single component lists its outside nodes."""
     for batch in text_slices(batches, column="shingles"):
         shingles, sizes = unpacked(batch["shingles"])
         order = np.argsort(shingles)
@@ -149,6 +150,7 @@ def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         )
         starts, counts = equal_runs(shingles)
         several = np.minimum.reduceat(components, starts) < np.maximum.reduceat(components, starts)
+        listed = outside & ~np.repeat(several, counts)
+        yield shingles[listed], components[listed], nodes[listed]
+        starts, several = starts[~listed[starts]], several[~listed[starts]]
         yield shingles[starts], pa.array(components[starts], mask=several), pa.nulls(len(starts), pa.int64())
-        doubtful = outside & ~np.repeat(several, counts)
-        yield shingles[doubtful], components[doubtful], nodes[doubtful]

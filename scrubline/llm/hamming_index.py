@@ -29,6 +29,7 @@ Closeness = Callable[[Column, Column], Column]
 
 TILE = 256
 
+_OPEN = ("bucket", "slot", "node", "component", "size", "main", "outsiders")
 _SIGNATURES_PER_BATCH = 1000
 
 
@@ -39,7 +40,7 @@ def star_members(signatures: DataFrame, layout: Layout) -> DataFrame:
     """
     parts = _bucket_parts(signatures.withColumn("component", F.col("node")), layout, every=len(layout.masks))
     by_bucket = parts.withColumnRenamed("component", "node").repartition("node").groupBy("node", "bucket")
-    members = by_bucket.agg(F.min("slot").alias("slot"), F.sum("seen").alias("met"))
+    members = by_bucket.agg(F.min("slot").alias("slot"), F.sum("size").alias("met"))
     centrality = "sum(met) OVER (PARTITION BY node) AS centrality"
     primary = "bucket = min(bucket) OVER (PARTITION BY node) AS primary"
     return stage(members.selectExpr("* EXCEPT (met)", centrality, primary), "members")
@@ -53,29 +54,27 @@ def star_pairs(members: DataFrame) -> DataFrame:
 
 
 def contested_members(signatures: DataFrame, components: DataFrame, layout: Layout) -> DataFrame:
-    """The stored members of the buckets, under all keys, that hold several of the ``components``.
+    """The :func:`open_members` of the buckets under all keys, which are never listed one by one before they are open.
 
     A large group of near copies and the documents just too far from it fill a bucket for every key, each with nearly
-    the same members. Wherever that saves comparisons, all buckets with the same largest component become one, which
-    holds that whole component once.
+    the same members. Wherever that saves comparisons, all buckets with the same ``main`` become one, which holds that
+    whole component once.
     """
-    parts = _bucket_parts(with_component(signatures, components), layout, every=1)
-    parts = stage(parts.groupBy("bucket", "component", "nodes").agg(F.min("slot").alias("slot")), "parts")
-    mixed = _mixed_buckets(parts.groupBy("bucket", "component").agg(F.sum(F.size("nodes")).alias("count")))
-    parts = stage(even_join(parts, mixed, ["bucket"], "inner", spread_by=["nodes"]), "parts")
-
-    outside = parts.where("component <> main").selectExpr("main", "size", "explode(nodes) AS node")
-    outside = outside.groupBy("main", "node").agg(F.expr("sum(double(size)) AS meetings"))
-    whole = components.selectExpr("component AS main", "node")
-    everyone = stage(outside.unionByName(whole, allowMissingColumns=True), "unions")
-    unions = everyone.groupBy("main").agg(F.expr("(count(*) + 1D) * count(meetings) < sum(meetings) AS cheaper"))
-    unions = stage(unions.where("cheaper").select("main"), "unions")
-
-    united = even_join(everyone, unions, ["main"], "left_semi", spread_by=["node"]).select("main", "node")
-    united = united.union(unions.selectExpr("main", "main AS node"))
+    parts = _mixed_parts(with_component(signatures, components), layout)
+    outside = parts.where("component <> main").selectExpr("main", "component", "size", "explode(nodes) AS node")
+    outside = outside.groupBy("main", "component", "node").agg(F.expr("sum(double(size)) AS meetings"))
+    inside = components.withColumn("main", F.col("component"))
+    everyone = stage(outside.unionByName(inside, allowMissingColumns=True), "unions")
+    figures = ("count(*) + 1 AS size", "count(meetings) AS outsiders", "sum(meetings) AS apart")
+    unions = everyone.groupBy("main").agg(*map(F.expr, figures))
+    unions = stage(unions.where("double(size) * outsiders < apart"), "unions")
+
+    # The node that a component is named after has no row in ``components``.
+    namesakes = unions.selectExpr("*", "main AS component", "main AS node")
+    united = even_join(everyone.drop("meetings"), unions, ["main"], "inner", spread_by=["node"]).unionByName(namesakes)
+    united = united.withColumns({"bucket": F.xxhash64("main"), "slot": F.lit(0)})
     apart = even_join(parts, unions, ["main"], "left_anti", spread_by=["bucket", "nodes"])
-    members = apart.selectExpr("bucket", "slot", "explode(nodes) AS node")
-    return stage(members.union(united.selectExpr("xxhash64(main)", "0", "node")), "members")
+    return stage(apart.withColumn("node", F.explode("nodes")).select(*_OPEN).union(united.select(*_OPEN)), "open")
 
 
 def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -145,11 +144,22 @@ def _mixed_buckets(counts: DataFrame) -> DataFrame:
     return buckets.where("outsiders > 0")
 
 
+def _mixed_parts(signatures: DataFrame, layout: Layout) -> DataFrame:
+    """The stored :func:`_bucket_parts` of the buckets with several components, with the figures of the whole bucket."""
+    parts = _bucket_parts(signatures, layout, every=1)
+    parts = stage(parts.groupBy(*parts.drop("slot").columns).agg(F.min("slot").alias("slot")), "parts")
+    cut = parts.where("NOT whole").drop("size", "main", "outsiders")
+    mixed = _mixed_buckets(cut.groupBy("bucket", "component").agg(F.sum(F.size("nodes")).alias("count")))
+    mended = stage(even_join(cut, mixed, ["bucket"], "inner", spread_by=["nodes"]), "parts")
+    return parts.where("whole").unionByName(mended)
+
+
 def _bucket_parts(signatures: DataFrame, layout: Layout, every: int) -> DataFrame:
     """The ``nodes`` that each ``component`` has in each ``bucket``, in one or a few rows, under ``every`` so many keys.
 
     The keys are sorted in ranges of key and node, so a frequent key is spread over many tasks. Nearly all keys belong
-    to one component only, and end there.
+    to one component only, and end there. A bucket's ``size``, ``main`` and ``outsiders`` are as one batch sees them,
+    which is all there is if the bucket lies ``whole`` inside it.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -162,15 +172,15 @@ def _bucket_parts(signatures: DataFrame, layout: Layout, every: int) -> DataFram
 
     entries = map_batches(signatures, keys, "key bigint, node bigint, component bigint")
     ranges = entries.repartitionByRange("key", "node").sortWithinPartitions("key")
-    schema = "bucket bigint, slot int, component bigint, nodes array<bigint>, seen int"
-    return map_batches(ranges, partial(map, _shared), schema)
+    per_bucket = "bucket bigint, whole boolean, size bigint, main bigint, outsiders bigint"
+    return map_batches(ranges, partial(map, _shared), f"{per_bucket}, slot int, component bigint, nodes array<bigint>")
 
 
 def _shared(batch: pa.RecordBatch) -> Columns:
     """Of entries in key order, those whose key has several components, or lies at an end and so may have.
 
     They become one row per key and component. A bucket that lies wholly inside the batch is named after its members,
-    so that the many keys that two near copies share become one bucket. ``seen`` is its size in this batch.
+    so that the many keys that two near copies share become one bucket.
     """
     keys, nodes, components = (column.to_numpy() for column in batch.columns)
     starts, sizes = equal_runs(keys)
@@ -180,8 +190,12 @@ def _shared(batch: pa.RecordBatch) -> Columns:
     rows = rows[np.lexsort((nodes[rows], components[rows], keys[rows]))]
     keys, nodes, components = keys[rows], nodes[rows], components[rows]
 
-    buckets = run_sums(scramble(nodes.view(np.uint64)), sizes).view(np.int64)
-    buckets[[0, -1]] = keys[[0, -1]]
+    whole = np.ones(len(sizes), bool)
+    whole[[0, -1]] = False
+    buckets = np.where(whole, run_sums(scramble(nodes.view(np.uint64)), sizes).view(np.int64), keys[sizes.cumsum() - 1])
     firsts, counts = equal_runs(keys, components)
-    owners = np.repeat(np.arange(len(sizes)), sizes)[firsts]
-    return buckets[owners], keys[firsts] & SLOT_MASK, components[firsts], as_lists(nodes, counts), sizes[owners]
+    keys, components = keys[firsts], components[firsts]
+    _, parts = equal_runs(keys)
+    largest = np.lexsort((components, counts, keys))[parts.cumsum() - 1]
+    per_bucket = buckets, whole, sizes, components[largest], sizes - counts[largest]
+    return *(np.repeat(figure, parts) for figure in per_bucket), keys & SLOT_MASK, components, as_lists(nodes, counts)

@@ -7,11 +7,11 @@ is never looked at once its nodes are known to be connected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,9 @@ from scrubline.sources.storage import stage, stage_result
 # Counting the shingles of a document costs about as much as comparing its sketch with this many others.
 CROWDED = 250
 
+# Linking through a sample takes a pass of its own, which costs more than all the tiles of a bucket up to this size.
+WORTH_SAMPLING = 4096
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 5, similarity: float = 0.8, layout: Layout | None = None
@@ -112,39 +115,31 @@ class _Search:
         stars = _with_both(pairs, candidates.sketches).where(self._close(F.col("left_sketch"), F.col("right_sketch")))
         return connected(self._confirmed(stars, candidates.texts))
 
-    def _link_rest(self, sets: DistinctSets, contested: DataFrame, components: DataFrame) -> DataFrame:
-        candidates, members = run_together(
-            [lambda: _Candidates.of(sets, contested), partial(open_members, contested, components)]
-        )
-        members, components = self._thin_crowds(members, components, candidates)
-        pairs = crossing_pairs(stage(members.join(candidates.sketches, "node"), "unsettled"), self.layout, self._close)
+    def _link_rest(self, sets: DistinctSets, members: DataFrame, components: DataFrame) -> DataFrame:
+        candidates, crowded = _Candidates.of(sets, members), F.col("outsiders") > CROWDED
+        crowd, components = self._thinned(members.where(crowded), components, candidates)
+        unsettled = stage(members.where(~crowded).unionByName(crowd).join(candidates.sketches, "node"), "unsettled")
+        pairs = crossing_pairs(unsettled, self.layout, self._close)
         return _merged(components, self._confirmed(pairs, candidates.texts))
 
-    def _thin_crowds(
-        self, members: DataFrame, components: DataFrame, candidates: _Candidates
-    ) -> tuple[DataFrame, DataFrame]:
-        """Settle most outsiders of crowded buckets at linear cost, for as long as that halves their number.
+    def _thinned(self, crowd: DataFrame, components: DataFrame, candidates: _Candidates) -> tuple[DataFrame, DataFrame]:
+        """Settle most outsiders of crowded buckets at linear cost, and return what is left with the new components.
 
-        Those with too many shingles of their own leave, and those with many links find one in a sample.
+        Those with too many shingles of their own leave. Those with many links find one in a sample, and samples are
+        drawn for as long as each halves the outsiders.
         """
-        waiting = _crowded_outsiders(members)
-        for draw in count():
-            if not waiting:
-                break
-            sets = candidates.texts.join(candidates.sketches, "node")
-            sets = sets.select("node", "sketch.size", packed_shingles(F.col("text"), self.shingle).alias("shingles"))
-            hopeful = without_loners(members.where(_is_crowded()), "bucket", sets, self.similarity)
-            members = open_members(stage(members.where(~_is_crowded()).union(hopeful), "members"), components)
-            if not _crowded_outsiders(members):
-                break
-            crowd = stage(members.where(_is_crowded()).join(candidates.sketches, "node"), "crowd")
-            links = self._confirmed(nearest_pairs(crowd, self.layout, self._close, draw), candidates.texts)
-            components = _merged(components, links)
-            members = open_members(members, components)
-            before, waiting = waiting, _crowded_outsiders(members)
-            if waiting > before / 2:
-                break
-        return members, components
+        if crowd.isEmpty():
+            return crowd, components
+        shingles = packed_shingles(F.col("text"), self.shingle).alias("shingles")
+        sets = stage(among(candidates.texts, crowd).select("node", shingles), "sets")
+        crowd = open_members(stage(without_loners(crowd, "bucket", sets, self.similarity), "crowd"), components)
+        before, is_waiting = math.inf, f"size > {WORTH_SAMPLING} AND outsiders > {CROWDED} AND component <> main"
+        while 0 < (waiting := crowd.where(is_waiting).count()) <= before / 2:
+            sketched = stage(crowd.join(candidates.sketches, "node"), "crowd")
+            pairs = nearest_pairs(sketched, self.layout, self._close, draw=waiting)
+            components = _merged(components, self._confirmed(pairs, candidates.texts))
+            before, crowd = waiting, open_members(crowd, components)
+        return crowd, components
 
     def _close(self, one: Column, other: Column) -> Column:
         """Whether two sketches are within the radius, and their sets could be similar.
@@ -173,14 +168,6 @@ class _Search:
         return stage(links.select("left", "right"), "links")
 
 
-def _is_crowded() -> Column:
-    return F.col("outsiders") > CROWDED
-
-
-def _crowded_outsiders(members: DataFrame) -> int:
-    return members.where(_is_crowded() & F.expr("component <> main")).count()
-
-
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     return components if links.isEmpty() else connected(components.union(links))
 

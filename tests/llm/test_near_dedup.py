@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubline.llm import hamming_index, near_dedup
+from scrubline.llm.distinct_sets import with_component
 from scrubline.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from scrubline.llm.signatures import Layout
 from tests.llm.support import ODD_TEXTS, frame, lower_ascii, prose, with_clashes, words_of
@@ -72,6 +73,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 def test_tiles_of_crowded_buckets_find_every_link_on_their_own(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(hamming_index, "TILE", 16)
     monkeypatch.setattr(near_dedup, "CROWDED", 5)
+    monkeypatch.setattr(near_dedup, "WORTH_SAMPLING", 32)
     monkeypatch.setattr(near_dedup, "star_pairs", lambda rows: hamming_index.star_pairs(rows).where("left % 4 = 0"))
     texts = varied_corpus()
     found = near_duplicate_groups(frame(spark, enumerate(texts)), shingle=3, similarity=0.85)
@@ -103,18 +105,24 @@ def copies_of_copies(count, chance):
 
 @pytest.fixture
 def work(monkeypatch):
-    """The most bucket members that any step lists one by one, and the meetings in the last step."""
-    figures = {"members": 0}
+    """The rows that are joined to their component, the members listed under all keys, and their meetings."""
+    figures = {"joined": 0}
 
-    def count_members(members, components):
-        figures["members"] = max(figures["members"], members.count())
-        return hamming_index.open_members(members, components)
+    def count_joined(rows, components):
+        figures["joined"] += rows.count()
+        return with_component(rows, components)
+
+    def count_members(*given):
+        members = hamming_index.contested_members(*given)
+        figures["members"] = members.count()
+        return members
 
     def count_meetings(members, layout, close):
         figures["meetings"] = members.agg(F.sum("outsiders")).first()[0] or 0
         return hamming_index.crossing_pairs(members, layout, close)
 
-    monkeypatch.setattr(near_dedup, "open_members", count_members)
+    monkeypatch.setattr(hamming_index, "with_component", count_joined)
+    monkeypatch.setattr(near_dedup, "contested_members", count_members)
     monkeypatch.setattr(near_dedup, "crossing_pairs", count_meetings)
     return figures
 
@@ -124,7 +132,7 @@ def test_a_large_loose_group_is_listed_once_and_not_under_each_of_its_keys(spark
     texts = copies_of_copies(2000, chance) + [edited(prose(1, 150), 9, chance) for _ in range(20)]
     found = near_duplicate_groups(frame(spark, enumerate(texts)), shingle=3, similarity=0.85)
     assert tuples(found, "component_id") == [(0,)] * 2000 + [(place,) for place in range(2000, 2020)]
-    assert work["members"] < 2 * len(texts)
+    assert work["joined"] == len(texts) and work["members"] < 2 * len(texts)
 
 
 def test_documents_just_beside_a_large_group_do_not_all_meet_its_members(spark, work):
