@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return documents with the columns they were given, whatever their names, and an empty table passes through
 every stage. Long texts are always read whole.
+
+The stages that run Python lower the session's Arrow batch size. Executors and their Python workers keep the memory of
+the largest batch they have seen, and in a chain of stages that adds up.
 """
 
 from __future__ import annotations
@@ -20,12 +23,15 @@ from scrubline.llm.queries import export_tokens, standard_rates
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.storage import stage_result
 
+ARROW_BATCH_BYTES = 1 << 21
+
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that are not prose, and documents that fail the quality rules; ``n_chars`` follows the text.
 
     Null and empty texts go. Repeated rows and nulls in other columns make no difference.
     """
+    _use_small_batches(spark)
     kept = clean_documents(docs)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else kept
 
@@ -35,11 +41,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Of repeated rows one stays. Texts without words are like no other.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, near_duplicate_groups(docs, shingle=5, similarity=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter one; null texts stay."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, InputFolder(spark, sf_dir).scan("benchmark"))
 
 
@@ -50,6 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
     """Write every row, copies included, to token files and return their index. A null text is the end id alone."""
+    _use_small_batches(spark)
     return export_tokens(docs, target)
 
 
@@ -73,3 +82,8 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     for name, function in filters:
         docs = stage_result(spark, name, partial(function, spark, docs, sf_dir))
     return export(spark, docs, sf_dir, target)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """The setting has to outlast the call, as a stage's result is computed only when it is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
