@@ -1,98 +1,174 @@
 """A lossless prefix filter for long texts, on the pieces of each that the fewest other texts have.
 
-``k`` edits cannot put two into each of ``k // 2 + 1`` separate pieces of a text, whichever pieces those are. A piece
-with one edit at most equals a piece of the partner once a character is left out of either. So every text is *listed*
-under all its pieces with one character left out, and is *sought* under its rarest pieces only, which passes over the
-trade words that it shares with others. A key also holds the text's band of lengths and the piece's rough position.
-
-A text with too few rare pieces would meet the same partners under many keys. It is sought under the empty piece
-instead, and so meets each text of its lengths once.
+``k`` edits cannot put more than ``g`` into each of ``k // (g + 1) + 1`` separate pieces of a text, whichever pieces
+those are. A piece with ``g`` edits at most equals a piece of the partner once ``g`` characters, its *gaps*, are left
+out of either. So every text is *listed* under all its pieces with gaps, and is *sought* under its rarest pieces only,
+which passes over the trade words that it shares with others.
+
+A key also holds a band of lengths and a rough position. A text is sought once in each band that its partners can have,
+with the edits that this band allows. It begins with the empty piece, under which it meets each text of the band once,
+and goes on to pieces with one gap and then two only while it meets too many. With more gaps a text needs fewer pieces,
+so wider and rarer ones fit between its trade words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.operators.edit_budget import Budget, bucket_pairs, with_letter_counts
+from scrubline.operators.frames import union_all
 from scrubline.operators.joins import even_join
 from scrubline.sources.storage import stage
 
-# Wider pieces are rarer, but fewer of them fit between the trade words. Each text takes the width that suits it best.
-WIDTHS = (4, 5, 6)
+# The widths of pieces by their gaps. Wider pieces are rarer, but fewer of them fit between the trade words.
+WIDTHS = {1: (4, 5, 6), 2: (5, 6, 7)}
 
-# Up to this many texts have fewer pairs than they would have keys.
+# Meeting up to this many texts is cheaper than making the keys that would tell them apart. A further gap takes
+# a pass of its own with some thousand keys per text, so it has to save this many times more.
 FEW_TEXTS = 300
+_COST_OF_A_GAP = 10
+
+# The lengths that the partners of one text can have are cut into about this many bands.
+_BANDS = 4
 
 _COUNT_WORDS = 4
 
+# What tells the pieces of one text apart.
+_PIECE = ("band", "gaps", "width", "needed", "start")
+
 
 def piece_candidates(texts: DataFrame, budget: Budget, count: int) -> DataFrame:
     """Pairs of ``id`` and ``other_id`` that include all similar ones among ``count`` texts with ``size``."""
-    return bucket_pairs(*piece_buckets(texts, budget, WIDTHS if count > FEW_TEXTS else ()), budget)
+    return bucket_pairs(*piece_buckets(texts, budget, WIDTHS if count > FEW_TEXTS else {}), budget)
 
 
-def piece_buckets(texts: DataFrame, budget: Budget, widths: Sequence[int] = WIDTHS) -> tuple[DataFrame, DataFrame]:
+def piece_buckets(
+    texts: DataFrame, budget: Budget, widths: Mapping[int, Sequence[int]] = WIDTHS
+) -> tuple[DataFrame, DataFrame]:
     """The rows under which texts are sought, and those under which they are listed.
 
     A text is sought in some ``bucket`` in which any similar text of at least its own ``size`` is listed.
     """
     counted = with_letter_counts(texts, _COUNT_WORDS)
     carried = [name for name in counted.columns if name != "text"]
-    keys = _keys(counted, budget, widths)
-    listed = stage(_in_buckets(keys, budget, longest="size", reach="0").select(*carried, "bucket"), "pieces")
-
-    # Half of a shift that edits cause is taken up by measuring from the middle, and the gap adds one character.
-    apart = keys.where("start % greatest(width, 1) = 0")
-    sought = _in_buckets(apart, budget, longest="size + edits", reach="IF(width > 0, edits + 2, 0)")
-    if widths:
-        sizes = stage(listed.groupBy("bucket").agg(F.expr("count(*) AS members")), "sizes")
-        sought = _rarest(even_join(sought, sizes, ["bucket"], "inner", spread_by=["id"], census=listed))
-    return stage(sought.select(*carried, "bucket"), "pieces"), listed
+    banded = counted.selectExpr("*", f"{_band('size', budget)} AS band")
+    partners = stage(banded, "texts")
+    if not widths:
+        sides = _probes(partners.drop("band"), budget), partners
+        return tuple(rows.select(*carried, F.xxhash64("band").alias("bucket")) for rows in sides)
+    probes = _probes(counted, budget)
+    sought, listed = [], [partners.withColumn("bucket", F.xxhash64("band"))]
+    chosen = stage(_whole_bands(probes.drop("text"), partners), "pieces")
+    for gaps in sorted(widths):
+        is_crowded = F.col("cost") > FEW_TEXTS * _COST_OF_A_GAP ** (gaps - 1)
+        crowded = chosen.where(is_crowded)
+        bands = [band for (band,) in crowded.select("band").distinct().collect()]
+        if not bands:
+            break
+        sought.append(chosen.where(~is_crowded))
+        # Keys are made in the partitions of ``texts``, as one file split would hold far too many texts for a task.
+        listing = _listed_keys(banded.where(F.col("band").isin(bands)), budget, gaps, widths[gaps])
+        listed.append(stage(listing.select(*carried, "bucket"), "pieces"))
+        waiting = probes.join(crowded.select("id", "band").distinct(), ["id", "band"], "left_semi")
+        keys = _sought_keys(waiting, budget, gaps, widths[gaps]).select(*carried, *_PIECE, "bucket")
+        pieces = _measured(keys, listed[-1])
+        chosen = stage(_rarest(pieces.unionByName(crowded.select(*pieces.columns))), "pieces")
+    sought = [pieces.withColumn("bucket", F.explode("buckets")) for pieces in (*sought, chosen)]
+    return tuple(union_all([rows.select(*carried, "bucket") for rows in side]) for side in (sought, listed))
+
+
+def _band(length: str, budget: Budget) -> str:
+    """SQL for the band of a length. Bands widen geometrically, so all lengths together have under 10,000."""
+    return f"floor({_BANDS} * log({budget.growth}, {length}))"
+
+
+def _longest_in_band(budget: Budget) -> str:
+    return f"ceil(pow({budget.growth}, (band + 1) / {_BANDS}))"
+
+
+def _probes(texts: DataFrame, budget: Budget) -> DataFrame:
+    """Each text once per ``band`` that a partner of at least its size can have, with the ``edits`` allowed there."""
+    most = budget.edits_sql("size")
+    bands = f"sequence({_band('size', budget)}, {_band(f'size + {most}', budget)})"
+    edits = f"least({most}, {budget.pair_edits_sql('size', _longest_in_band(budget))})"
+    return texts.selectExpr("*", f"explode({bands}) AS band").selectExpr("*", f"{edits} AS edits")
+
+
+def _whole_bands(probes: DataFrame, partners: DataFrame) -> DataFrame:
+    """Probes under the empty piece, whose ``cost`` is all texts of the band. Those of empty bands end here."""
+    sizes = F.broadcast(partners.groupBy("band").agg(F.expr("count(*) AS met")))
+    empty_piece = ("0 AS gaps", "0 AS width", "1L AS needed", "0 AS start", "array(xxhash64(band)) AS buckets")
+    return probes.join(sizes, "band").selectExpr("*", *empty_piece, "met AS cost")
+
+
+def _listed_keys(partners: DataFrame, budget: Budget, gaps: int, widths: Sequence[int]) -> DataFrame:
+    """All keys of texts, each once: a piece that begins with a gap repeats a key of the next piece."""
+    keys = _keys(_pieces(partners, widths), gaps).where("skipped = 0 AND length(key) = width - gaps")
+    return _in_buckets(keys, budget, reach="0")
+
+
+def _sought_keys(probes: DataFrame, budget: Budget, gaps: int, widths: Sequence[int]) -> DataFrame:
+    """The keys of pieces that lie end to end, in the widths of which as many fit as are ``needed``."""
+    pieces = _pieces(probes.selectExpr("*", f"edits DIV {gaps + 1} + 1 AS needed"), widths)
+    apart = pieces.where("needed * width <= size AND start % width = 0 AND start + width <= size")
+    return _in_buckets(_keys(apart, gaps), budget, reach="edits")
+
+
+def _pieces(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The ``piece`` of every ``width`` at every ``start``. The end of the text cuts the last ones short."""
+    pieces = "regexp_extract_all(text, concat('(?s)(?=(.{1,', width, '})).'), 1)"
+    sized = texts.withColumn("width", F.explode(F.lit(list(widths))))
+    return sized.selectExpr("* EXCEPT (text)", f"posexplode({pieces}) AS (start, piece)")
+
+
+def _keys(pieces: DataFrame, gaps: int) -> DataFrame:
+    """Every ``key`` that is left of a piece without ``gaps`` characters, of which ``skipped`` stood before it.
+
+    Gaps are made from right to left, so that each choice of them comes up once.
+    """
+    keys = pieces.selectExpr("* EXCEPT (piece)", "piece AS key", "width + 1 AS gap", "0 AS skipped", f"{gaps} AS gaps")
+    for first in range(gaps, 0, -1):
+        keys = (
+            keys.selectExpr("* EXCEPT (gap)", f"explode(sequence({first}, gap - 1)) AS gap")
+            .withColumn("key", F.expr("overlay(key PLACING '' FROM gap FOR 1)"))
+            .withColumn("skipped", F.expr(f"skipped + int(gap = {first})"))
+        )
+    return keys
 
 
-def _keys(texts: DataFrame, budget: Budget, widths: Sequence[int]) -> DataFrame:
-    """Every piece of every width with each of its characters left out, and the empty piece.
+def _in_buckets(keys: DataFrame, budget: Budget, reach: str) -> DataFrame:
+    """Each key in the ``bucket`` of every cell of places within ``reach`` of its own, which are three at most.
 
-    ``place`` is twice the distance of the piece's ``start`` from the middle of the text.
+    A key's place is twice the distance of its first character from the middle of the text. An edit on either side of
+    it moves it by one.
     """
-    pieces = "IF(width > 0, regexp_extract_all(text, concat('(?s)(?=(.{', width, '})).'), 1), array(''))"
-    return (
-        texts.selectExpr("*", f"{budget.edits_sql('size')} AS edits")
-        .withColumn("width", F.explode(F.lit([0, *widths])))
-        .selectExpr("*", "IF(width > 0, edits DIV 2 + 1, 1) AS needed")
-        .where("needed * width <= size")
-        .selectExpr("* EXCEPT (text)", f"posexplode({pieces}) AS (start, piece)")
-        .selectExpr("*", "explode(sequence(1, greatest(width, 1))) AS gap")
-        .selectExpr("*", "overlay(piece PLACING '' FROM gap FOR 1) AS key", "2L * start - size * sign(width) AS place")
-    )
-
+    longest = _longest_in_band(budget)
+    place, cell_width = "2L * (start + skipped) - size", f"({budget.pair_edits_sql(longest, longest)} + 1)"
+    cells = ", ".join(f"floor(({place} {sign} {reach}) / {cell_width})" for sign in "-+")
+    placed = keys.selectExpr("*", f"explode(sequence({cells})) AS cell")
+    return placed.selectExpr("*", "xxhash64(key, gaps, band, cell) AS bucket")
 
-def _in_buckets(keys: DataFrame, budget: Budget, longest: str, reach: str) -> DataFrame:
-    """Each key for all lengths from its text's to ``longest``, and all positions within ``reach`` of its own.
 
-    Bands and cells are so wide that either range spans two of them at most.
-    """
-    bands = (f"floor(log({budget.growth}, {length}))" for length in ("size", longest))
-    cell_width = f"ceil({2 * (budget.growth - 1)} * pow({budget.growth}, band + 1) + 5)"
-    cells = (f"floor((place {sign} {reach}) / {cell_width})" for sign in "-+")
-    return (
-        keys.selectExpr("*", f"explode(sequence({', '.join(bands)})) AS band")
-        .selectExpr("*", f"explode(sequence({', '.join(cells)})) AS cell")
-        .selectExpr("*", "xxhash64(key, band, cell) AS bucket")
-    )
+def _measured(keys: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per piece, with its ``buckets`` in which anything is ``listed`` and the rows ``met`` there."""
+    sizes = stage(listed.groupBy("bucket").agg(F.expr("count(*) AS members")), "sizes")
+    sized = even_join(keys, sizes, ["bucket"], "left", spread_by=["id"], census=listed)
+    filled = F.expr("collect_set(bucket) FILTER (WHERE members > 0) AS buckets")
+    by_piece = sized.repartition("id").groupBy(*keys.drop("bucket").columns)
+    return by_piece.agg(filled, F.expr("ifnull(sum(members), 0) AS met"))
 
 
-def _rarest(keys: DataFrame) -> DataFrame:
-    """Of keys with their buckets' ``members``, those of the ``needed`` pieces of one width that meet the fewest."""
+def _rarest(pieces: DataFrame) -> DataFrame:
+    """For each text and band, the ``needed`` pieces of one shape that meet the fewest rows, their ``cost``."""
+    shape = "PARTITION BY id, band, gaps, width"
     return (
-        keys.repartition("id")
-        .selectExpr("*", "sum(members) OVER (PARTITION BY id, width, start) AS met")
-        .selectExpr("*", "dense_rank() OVER (PARTITION BY id, width ORDER BY met, start) AS rarity")
+        pieces.repartition("id")
+        .selectExpr("*", f"row_number() OVER ({shape} ORDER BY met, start) AS rarity")
         .where("rarity <= needed")
-        .selectExpr("*", "sum(members) OVER (PARTITION BY id, width) AS cost")
-        .selectExpr("*", "min_by(width, struct(cost, width)) OVER (PARTITION BY id) AS cheapest")
-        .where("width = cheapest")
+        .selectExpr("*", f"sum(met) OVER ({shape}) AS cost")
+        .selectExpr("*", "min(struct(cost, gaps, width)) OVER (PARTITION BY id, band) AS cheapest")
+        .where("struct(cost, gaps, width) = cheapest")
     )

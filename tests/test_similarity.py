@@ -131,15 +131,16 @@ def test_long_names_do_not_all_meet_over_their_trade_words(spark):
 TRADE = "thuong mai dich vu xuat nhap khau dau tu phat trien ky thuat co dien lanh va vat lieu xay dung"
 
 
-def long_families(threshold: int) -> list[str]:
+def long_families(threshold: int, gaps: int) -> list[str]:
     """Long names with and without trade words, each with variants whose edits spoil as many pieces as they can."""
     generator, texts = random.Random(threshold), set()
+    widths, offsets = {1: ((4, 6), (1, 3)), 2: ((5, 7), (0, 2, 4))}[gaps]
     shortest = Budget(threshold).longest(MAX_MASKED_EDITS) + 1
     for length in range(shortest, shortest + 90, 3):
         base = [*TRADE[: generator.choice([0, 33, 78])], *generator.choices(LETTERS, k=length)][:length]
-        for deleting, width in itertools.product((0, 0.5, 1), (4, 6)):
+        for deleting, width in itertools.product((0, 0.5, 1), widths):
             variant, starts = list(base), generator.sample(range(0, length - width + 1, width), length // width)
-            for place in (start + offset for start in starts for offset in (1, 3)):
+            for place in (start + offset for start in starts for offset in offsets):
                 texts_so_far = "".join(variant)
                 variant[place] = "" if generator.random() < deleting else "_" + variant[place]
                 common = sum(map(bool, variant))
@@ -152,14 +153,16 @@ def long_families(threshold: int) -> list[str]:
 
 
 @pytest.mark.parametrize("threshold", [90, 95])
-def test_the_rarest_pieces_of_long_names_lose_no_pair(spark, monkeypatch, threshold):
+@pytest.mark.parametrize("gaps", [1, 2])
+def test_the_rarest_pieces_of_long_names_lose_no_pair(spark, monkeypatch, threshold, gaps):
     def even_if_costlier(keys):
         return choose(keys.where("width > 0"))
 
     choose = rare_pieces._rarest
     monkeypatch.setattr(rare_pieces, "_rarest", even_if_costlier)
     monkeypatch.setattr(rare_pieces, "FEW_TEXTS", 0)
-    texts = long_families(threshold)
+    monkeypatch.setattr(rare_pieces, "WIDTHS", {gaps: rare_pieces.WIDTHS[gaps]})
+    texts = long_families(threshold, gaps)
     expected = all_similar(texts, threshold)
     assert len(expected) > 200
     assert found_similar(spark, texts, threshold) == expected
@@ -184,6 +187,24 @@ def test_meetings_of_long_names_pass_over_their_trade_words(spark):
     assert long_meetings(spark, 2000, own_words=8) < 6 * long_meetings(spark, 500, own_words=8)
 
 
+def test_two_gaps_tell_apart_names_that_are_nearly_half_trade_words(spark, monkeypatch):
+    monkeypatch.setattr(rare_pieces, "FEW_TEXTS", 0)
+    assert long_meetings(spark, 500, own_words=6) < 0.4 * 500**2
+
+
+def test_names_that_settle_on_different_pieces_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(rare_pieces, "FEW_TEXTS", 12)
+    generator, texts = random.Random(2), set()
+    for own_words in (4, 6, 8) * 40:
+        name = [*f"{TRADE[: 108 - 10 * own_words]} {made_up_words(generator, *[9] * own_words)}"]
+        texts.add("".join(name))
+        for place in generator.sample(range(108 - 10 * own_words, 108), 21):
+            name[place] = generator.choice(["", f"😀{name[place]}"])
+        texts.add("".join(name))
+    expected = all_similar(sorted(texts), 90)
+    assert len(expected) >= 120 and found_similar(spark, sorted(texts), 90) == expected
+
+
 def test_long_names_without_rare_pieces_meet_once_from_either_side(spark):
     assert long_meetings(spark, 500, own_words=3) <= 500**2
 
