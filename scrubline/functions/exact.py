@@ -55,6 +55,14 @@ class Exact:
         """An aggregate: the sum over the rows that meet ``where``, 0 if there are none."""
         return self.each(f"ifnull(sum({{}}) FILTER (WHERE {where}), 0)")
 
+    def lowest(self, name: str) -> Column:
+        """An aggregate: the least of the numbers, as a struct ``name`` of its :meth:`columns`."""
+        # Many rests together can outweigh the last decimal place.
+        grown = f"CAST({self.rest} AS DECIMAL(27,24))"
+        fraction = f"CAST(IF({self.rest} = 0, {self.fraction}, {self.fraction} + {grown}) AS {PART_TYPES['fraction']})"
+        comparable = Exact(self.whole, fraction, f"IF({self.rest} = 0, 0, {self.rest} - double({grown}))").carried
+        return F.min_by(F.struct(*self.columns(name)), F.struct(*comparable.columns(name))).alias(name)
+
     def __add__(self, other: Exact) -> Exact:
         return self.each("{} + {}", other)
 

@@ -6,7 +6,8 @@ never happened, so the opening balance is worked back: the stock minus everythin
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from scrubline.functions.exact import Exact
 from scrubline.functions.numbers import plain_text_sql
 from scrubline.functions.text import quoted
 from scrubline.operators.dedupe import last_per_key
-from scrubline.operators.running import SLICE, running_totals, slice_by_range
+from scrubline.operators.running import SLICE, running_totals, slice_by_range, totals_within_slices
 from scrubline.sources.storage import stage
 from scrubline.sources.tables import MOVEMENT_PURCHASE, ROW
 
@@ -45,9 +46,6 @@ class Ledger:
 
     Attributes:
         stock: the recorded stock of each item.
-        entries: the movements that name an item, with ``sequence_no`` and the exact ``CHANGE``, ``OPENING`` and
-            ``BALANCE``. The last two are also there as the doubles ``opening`` and ``balance``, and are null for items
-            that inventory does not know.
     """
 
     def __init__(self, movements: DataFrame, inventory: DataFrame) -> None:
@@ -56,13 +54,56 @@ class Ledger:
         sliced = slice_by_range(bookings, ["item_id"], [F.asc_nulls_last("movement_date"), ROW])
         self._sliced = sliced.with_rows(sliced.rows.select("*", *Exact.of("signed_qty").columns("change")))
         self.stock = current_stock(inventory)
-        self.entries = (
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The movements that name an item, with ``sequence_no`` and the exact ``CHANGE``, ``OPENING`` and ``BALANCE``.
+
+        The last two are also there as the doubles ``opening`` and ``balance``, and are null for items that inventory
+        does not know.
+        """
+        return (
             running_totals(self._sliced, {"sequence_no": "1", **CHANGE.parts("moved")}, per_group=self.stock)
             .select("*", *(Exact("stock_qty") - Exact.named("moved", "_total")).columns("opening"))
             .select("*", *(OPENING + Exact.named("moved")).columns("balance"))
             .selectExpr("*", f"{OPENING.double} AS opening", f"{BALANCE.double} AS balance")
         )
 
+    def by_item(self, sums: Mapping[str, Exact]) -> DataFrame:
+        """For every item that is stocked or moved: ``stock_qty``, ``OPENING``, its ``lowest`` balance and ``sums``.
+
+        ``sums`` are made by :meth:`Exact.summed`, and are 0 without movements. The balances are null unless the item is
+        both stocked and moved.
+
+        No movement's balance is worked out. Each slice of an item is reduced to what it moved and how low it went from
+        its own start. It starts at the stock less what it and the later slices moved.
+        """
+        pieces = totals_within_slices(self._sliced, CHANGE.parts("so_far")).groupBy("item_id", SLICE).agg(
+            *(part for name, total in sums.items() for part in total.columns(name)),
+            *CHANGE.summed().columns("moved"),
+            Exact.named("so_far").each("{}").lowest("dip"),
+        )
+        # This window sees one row per slice at most.
+        onwards = f"sum({{}}) OVER (PARTITION BY item_id ORDER BY {SLICE} DESC ROWS UNBOUNDED PRECEDING)"
+        items = (
+            pieces.select("*", "dip.*", *Exact.named("moved").each(onwards).columns("onwards"))
+            .select("*", *(Exact.named("dip") - Exact.named("onwards")).columns("over_stock"))
+            .groupBy("item_id")
+            .agg(
+                *(part for name in [*sums, "moved"] for part in Exact.named(name).summed().columns(name)),
+                Exact.named("over_stock").lowest("least"),
+            )
+            .select("*", "least.*")
+        )
+        stock = Exact("stock_qty")
+        return items.join(self.stock, "item_id", "full").select(
+            "item_id",
+            "stock_qty",
+            *(stock - Exact.named("moved")).columns("opening"),
+            F.expr((stock + Exact.named("least")).double).alias("lowest"),
+            *(part for name in sums for part in Exact.named(name).each("ifnull({}, 0)").columns(name)),
+        )
+
     def running_balance(self) -> DataFrame:
         """One row per movement of a stocked item, with the item's opening balance and its balance afterwards."""
         return self.entries.where("stock_qty IS NOT NULL").selectExpr(

@@ -20,16 +20,9 @@ NEGATIVE_VERDICT = f"IF(lowest < 0, '{WENT_NEGATIVE}', '{NEVER_NEGATIVE}')"
 
 def item_totals(ledger: Ledger) -> DataFrame:
     """For every item that is stocked or moved: ``TOTALS``, ``NET_MOVEMENT``, ``OPENING``, ``stock_qty``, ``lowest``."""
-    sums = {}
-    for kind in MOVEMENT_TYPES:
-        sums |= Exact.of("quantity").summed(f"movement_type = '{kind}'").parts(f"sum_{kind.lower()}")
-    moved = ledger.entries.groupBy("item_id").agg(
-        *(F.expr(total).alias(name) for name, total in sums.items()),
-        *OPENING.each("min({})").columns("opening"),
-        F.expr("min(balance) AS lowest"),
-    )
+    sums = {f"sum_{kind.lower()}": Exact.of("quantity").summed(f"movement_type = '{kind}'") for kind in MOVEMENT_TYPES}
     net = TOTALS["IN"] + TOTALS["RETURN"] - TOTALS["OUT"] + TOTALS["ADJUSTMENT"]
-    return moved.join(ledger.stock, "item_id", "full").fillna(0, list(sums)).select("*", *net.columns("net"))
+    return ledger.by_item(sums).select("*", *net.columns("net"))
 
 
 def reconcile(ledger: Ledger) -> DataFrame:

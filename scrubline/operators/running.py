@@ -42,17 +42,25 @@ def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return Sliced(ranges, keys, order, count=len(ranges.inputFiles()) or 1)
 
 
-def running_totals(sliced: Sliced, amounts: Mapping[str, str], per_group: DataFrame | None = None) -> DataFrame:
-    """Add, for every SQL expression in ``amounts``, its running sum ``<name>`` and its group total ``<name>_total``.
+def totals_within_slices(sliced: Sliced, amounts: Mapping[str, str]) -> DataFrame:
+    """Add running sums of the SQL ``amounts`` that start anew in each *piece*: the rows of one group in one slice.
 
-    The amounts must not be null. The columns of ``per_group``, which has one row per group at most, are added too.
-    They travel with the sums, which spares the rows a join that a large group would skew.
+    The result can be grouped by the keys and ``_slice`` without another shuffle or sort.
     """
     within = Window.partitionBy(*sliced.keys, SLICE).orderBy(*sliced.order).rowsBetween(Window.unboundedPreceding, 0)
     # Each slice gets a partition of its own, where hashing would put two or three into some.
-    local = sliced.rows.repartitionById(sliced.count, SLICE).withColumns(
+    return sliced.rows.repartitionById(sliced.count, SLICE).withColumns(
         {name: F.expr(f"sum({amount})").over(within) for name, amount in amounts.items()}
     )
+
+
+def running_totals(sliced: Sliced, amounts: Mapping[str, str], per_group: DataFrame | None = None) -> DataFrame:
+    """Add, for every SQL expression in ``amounts``, its running sum ``<name>`` and its group total ``<name>_total``.
+
+    The amounts must not be null. The columns of ``per_group``, which has one row per group at most, are added too.
+    They travel with the sums, which spares the rows a join that a large group would skew.
+    """
+    local = totals_within_slices(sliced, amounts)
     types = {name: kind for name, kind in local.dtypes if name in amounts}
 
     pieces = _piece_sums(sliced, amounts, types)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 from datetime import date
+from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 
-from scrubline.ledger.balances import Ledger, month_end_balances
-from scrubline.ledger.reconciliation import reconcile
+from scrubline.ledger.balances import OPENING, Ledger, month_end_balances
+from scrubline.ledger.reconciliation import item_totals, reconcile
 from scrubline.plans.supply_chain import clean_inventory, clean_movements
 from scrubline.rules.links import check_link
 from scrubline.sources.dictionaries import DEFAULT_ALIASES, alias_table
-from scrubline.sources.tables import INVENTORY, MOVEMENT_PURCHASE, MOVEMENTS, PURCHASES
+from scrubline.sources.tables import INVENTORY, MOVEMENT_PURCHASE, MOVEMENTS, PURCHASES, ROW
 from tests.support import raw_table, tuples
 
 
@@ -89,3 +91,33 @@ def test_one_item_on_one_day_across_partitions(spark, as_if_large):
 
     runs = "".join("-" if balance < 0 else " " for balance in balances).split()
     assert tuples(ledger.shortfall_episodes(), "episode_no", "movement_rows") == list(enumerate(map(len, runs), 1))
+
+
+def test_lowest_balances_from_slice_summaries_equal_those_of_a_plain_ledger(spark, as_if_large):
+    chance = random.Random(5)
+    stock = {item: chance.randrange(9) for item in ["busy", "idle", *(f"I{number}" for number in range(30))]}
+    moved = ["busy"] * 40 + ["unstocked", *(f"I{number}" for number in range(30))]
+    days, amounts = [None, date(2024, 1, 1), date(2024, 1, 2)], ["0.1", "0.7", "2", "0.3333333333333333"]
+    bookings = [
+        (row, chance.choice(moved), chance.choice(days), chance.choice("+-") + chance.choice(amounts))
+        for row in range(900)
+    ]
+    movements = spark.createDataFrame(bookings, f"{ROW} bigint, item_id string, movement_date date, amount string")
+    cells = ("double(amount) AS quantity", "'M' AS movement_id", "'ADJUSTMENT' AS movement_type")
+    movements = movements.selectExpr("*", *cells, f"false AS {MOVEMENT_PURCHASE.marker}")
+    inventory = spark.createDataFrame([(0, *item) for item in stock.items()], [ROW, "item_id", "stock_qty"])
+
+    expected = [("idle", None, None), ("unstocked", None, None)]
+    in_order = sorted(bookings, key=lambda booking: booking[2] or date.max)
+    for item in stock.keys() & moved:
+        changes = [Fraction(amount) for _, booked, _, amount in in_order if booked == item]
+        opening = stock[item] - sum(changes)
+        expected.append((item, float(opening), float(opening + min(accumulate(changes)))))
+    totals = item_totals(Ledger(movements, inventory))
+    assert tuples(totals.selectExpr("item_id", OPENING.double, "lowest")) == sorted(expected)
+
+
+def test_a_shortfall_made_of_amounts_below_the_last_decimal_place_is_found(spark):
+    dust = [("OUT", "4e-25")] * 4 + [("IN", "4e-25")] * 4
+    ledger = Ledger(*books(spark, 0, ("IN", "1e-24"), *dust, ("OUT", "1e-24")))
+    assert item_totals(ledger).first().lowest == pytest.approx(-6e-25, rel=1e-9, abs=0)
