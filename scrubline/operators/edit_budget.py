@@ -36,6 +36,14 @@ class Budget:
         """How many times longer than a text its partner can be."""
         return (200 + self.slack) / (200 - self.slack)
 
+    @property
+    def near_sql(self) -> str:
+        """SQL that holds for any similar ``text`` and ``other_text``, given their ``size`` and ``other_size``.
+
+        The edit distance never exceeds the insertions plus deletions, and the JVM can give up on it early.
+        """
+        return f"levenshtein(text, other_text, {self.pair_edits_sql('size', 'other_size')}) >= 0"
+
     def edits_sql(self, length: str) -> str:
         """SQL for the most edits between a text and any partner, which is when the partner is as long as it can be."""
         return f"int({2 * self.slack}L * {length} DIV {200 - self.slack})"
@@ -62,11 +70,15 @@ def with_letter_counts(texts: DataFrame, words: int) -> DataFrame:
 def bucket_pairs(shorter: DataFrame, longer: DataFrame, budget: Budget) -> DataFrame:
     """The ``id`` and ``other_id`` of rows that share a ``bucket`` and have like lengths and letter counts.
 
-    Crowded buckets of the stored ``shorter`` side are spread over all tasks.
+    Crowded buckets of the stored ``shorter`` side are spread over all tasks. Rows that bring their ``text`` along are
+    also held to the edit distance, inside the join.
     """
     sample = shorter.sample(SAMPLE_FRACTION, seed=0)
     pairs = salted_join(shorter, as_other(longer), ["bucket"], "inner", spread_by=["id"], sample=sample)
-    return could_be_similar(pairs.where(IN_ORDER), budget).select("id", "other_id")
+    pairs = could_be_similar(pairs.where(IN_ORDER), budget)
+    if "text" in pairs.columns:
+        pairs = pairs.where(f"({budget.near_sql}) IS NOT FALSE")
+    return pairs.select("id", "other_id")
 
 
 def could_be_similar(pairs: DataFrame, budget: Budget) -> DataFrame:

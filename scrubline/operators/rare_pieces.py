@@ -9,6 +9,9 @@ A key also holds a band of lengths and a rough position. A text is sought once i
 with the edits that this band allows. It begins with the empty piece, under which it meets each text of the band once,
 and goes on to pieces with one gap and then two only while it meets too many. With more gaps a text needs fewer pieces,
 so wider and rarer ones fit between its trade words.
+
+Texts that are nearly all trade words have no rare pieces, and their letter counts are alike too. They stay under the
+empty piece, where rows are few enough to carry their text, so that chance meetings end inside the join.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ _COST_OF_A_GAP = 10
 _BANDS = 4
 
 _COUNT_WORDS = 4
+_NO_TEXT = "CAST(NULL AS STRING) AS text"
 
 # What tells the pieces of one text apart.
 _PIECE = ("band", "gaps", "width", "needed", "start")
@@ -50,7 +54,8 @@ def piece_buckets(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows under which texts are sought, and those under which they are listed.
 
-    A text is sought in some ``bucket`` in which any similar text of at least its own ``size`` is listed.
+    A text is sought in some ``bucket`` in which any similar text of at least its own ``size`` is listed. The ``text``
+    itself is there under the empty piece only.
     """
     counted = with_letter_counts(texts, _COUNT_WORDS)
     carried = [name for name in counted.columns if name != "text"]
@@ -58,10 +63,10 @@ def piece_buckets(
     partners = stage(banded, "texts")
     if not widths:
         sides = _probes(partners.drop("band"), budget), partners
-        return tuple(rows.select(*carried, F.xxhash64("band").alias("bucket")) for rows in sides)
+        return tuple(rows.select(*carried, "text", F.xxhash64("band").alias("bucket")) for rows in sides)
     probes = _probes(counted, budget)
     sought, listed = [], [partners.withColumn("bucket", F.xxhash64("band"))]
-    chosen = stage(_whole_bands(probes.drop("text"), partners), "pieces")
+    chosen = stage(_whole_bands(probes, partners), "pieces")
     for gaps in sorted(widths):
         is_crowded = F.col("cost") > FEW_TEXTS * _COST_OF_A_GAP ** (gaps - 1)
         crowded = chosen.where(is_crowded)
@@ -71,13 +76,13 @@ def piece_buckets(
         sought.append(chosen.where(~is_crowded))
         # Keys are made in the partitions of ``texts``, as one file split would hold far too many texts for a task.
         listing = _listed_keys(banded.where(F.col("band").isin(bands)), budget, gaps, widths[gaps])
-        listed.append(stage(listing.select(*carried, "bucket"), "pieces"))
+        listed.append(stage(listing.select(*carried, "bucket"), "pieces").selectExpr("*", _NO_TEXT))
         waiting = probes.join(crowded.select("id", "band").distinct(), ["id", "band"], "left_semi")
         keys = _sought_keys(waiting, budget, gaps, widths[gaps]).select(*carried, *_PIECE, "bucket")
-        pieces = _measured(keys, listed[-1])
+        pieces = _measured(keys, listed[-1]).selectExpr("*", _NO_TEXT)
         chosen = stage(_rarest(pieces.unionByName(crowded.select(*pieces.columns))), "pieces")
     sought = [pieces.withColumn("bucket", F.explode("buckets")) for pieces in (*sought, chosen)]
-    return tuple(union_all([rows.select(*carried, "bucket") for rows in side]) for side in (sought, listed))
+    return tuple(union_all([rows.select(*carried, "text", "bucket") for rows in side]) for side in (sought, listed))
 
 
 def _band(length: str, budget: Budget) -> str:

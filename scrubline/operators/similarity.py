@@ -103,8 +103,7 @@ class Search:
         ids = stage(candidates, "candidates")
         pairs = even_join(ids, self.texts, ["id"], "inner", spread_by=["other_id"])
         pairs = even_join(pairs, as_other(self.texts), ["other_id"], "inner", spread_by=["id"], census=ids)
-        # The edit distance never exceeds the insertions plus deletions, and the JVM can give up on it early.
-        near = pairs.where(f"levenshtein(text, other_text, {self.budget.pair_edits_sql('size', 'other_size')}) >= 0")
+        near = pairs.where(self.budget.near_sql)
         return _scored(near.select(*ids.columns, "text", "other_text")).where(f"score >= {self.budget.threshold}")
 
     @property

@@ -174,11 +174,16 @@ def test_long_names_that_are_nearly_all_trade_words_lose_no_pair(spark):
     assert found_similar(spark, texts, 90) == all_similar(texts, 90) != []
 
 
-def long_meetings(spark, count: int, own_words: int) -> int:
-    """How many rows meet in the join, for names of 108 characters that begin with the same trade words."""
+def long_names(spark, count: int, own_words: int):
+    """Names of 108 characters that begin with the same trade words."""
     generator = random.Random(1)
     names = (f"{TRADE[: 108 - 10 * own_words]} {made_up_words(generator, *[9] * own_words)}" for _ in range(count))
-    texts = spark.createDataFrame(list(enumerate(names)), "id bigint, text string").selectExpr("*", "len(text) AS size")
+    return spark.createDataFrame(list(enumerate(names)), "id bigint, text string").selectExpr("*", "len(text) AS size")
+
+
+def long_meetings(spark, count: int, own_words: int) -> int:
+    """How many rows of :func:`long_names` meet in the join."""
+    texts = long_names(spark, count, own_words)
     sought, listed = (rows.groupBy("bucket").count() for rows in rare_pieces.piece_buckets(texts, Budget(90)))
     return sought.toDF("bucket", "sought").join(listed, "bucket").selectExpr("sum(sought * count)").first()[0]
 
@@ -209,6 +214,13 @@ def test_long_names_without_rare_pieces_meet_once_from_either_side(spark):
     assert long_meetings(spark, 500, own_words=3) <= 500**2
 
 
+@pytest.mark.parametrize(("own_words", "most"), [(3, 0.1), (4, 0)])
+def test_chance_meetings_of_names_without_rare_pieces_end_inside_the_join(spark, own_words, most):
+    count = rare_pieces.FEW_TEXTS + 100
+    candidates = rare_pieces.piece_candidates(long_names(spark, count, own_words), Budget(90), count)
+    assert candidates.count() <= most * math.comb(count, 2)
+
+
 def test_the_tolerant_search_finds_added_and_removed_words_and_scattered_errors(spark, tmp_path):
     generator, names = random.Random(1), []
     for words in (3, 7, 14) * 10:
