@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.arrays import as_bytes, equal_runs, run_sums
+from scrubline.llm.bypass import with_partner
 from scrubline.llm.columns import document_key, keyed_texts, sorted_ranges, spare_name, text_of, with_fields
 from scrubline.llm.tasks import Columns, map_batches, per_text
 from scrubline.sources.storage import stage, stage_result
@@ -47,9 +48,10 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``docs`` with ``kept_text``, ``n_lines`` and ``n_dropped``, which replace any columns of these names.
+    """``docs`` with ``kept_text``, ``n_lines``, ``n_dropped`` and ``keep_bitmap``, which replace any such columns.
 
     Every row stays, repeated ones too. A document without a bitmap keeps all its lines; a null text becomes empty.
+    Documents that lose nothing are spared the shuffle; see :func:`~scrubline.llm.bypass.with_partner`.
     """
 
     def rebuild(texts: pa.Array, packed: pa.Array) -> pa.Array:
@@ -57,13 +59,13 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     name = spare_name(docs, "edit")
     edit, text = F.col(name), text_of()
-    edits = bitmaps.where("n_dropped > 0").select(F.struct("*").alias(name))
-    joined = docs.join(edits, [value.eqNullSafe(edit[key]) for key, value in document_key().items()], "left")
+    joined = with_partner(docs, document_key(), bitmaps.where("n_dropped > 0"), name)
     rebuilt = F.arrow_udf(rebuild, "string")(F.when(edit.isNotNull(), text), edit["keep_bitmap"])
     result = F.struct(
         F.coalesce(rebuilt, text).alias("kept_text"),
         F.size(F.split(text, "\n")).cast("bigint").alias("n_lines"),
         F.coalesce(edit["n_dropped"], F.lit(0)).alias("n_dropped"),
+        F.coalesce(edit["keep_bitmap"], F.lit(b"")).alias("keep_bitmap"),
     )
     return with_fields(joined, result).drop(name)
 

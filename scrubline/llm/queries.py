@@ -64,10 +64,11 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 
 def shared_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Per document, how many lines it loses to earlier documents, and a digest of the text that remains."""
+    """Per document, how many lines it loses to earlier documents, a digest of the rest, and its bitmap in hex."""
     docs = _documents(spark, source)
     rebuilt = apply_bitmaps(docs, keep_bitmaps(docs))
-    return rebuilt.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(kept_text, 256) AS kept_sha256")
+    shown = "sha2(kept_text, 256) AS kept_sha256", "hex(keep_bitmap) AS keep_bitmap"
+    return rebuilt.selectExpr("doc_id", "n_lines", "n_dropped", *shown)
 
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:

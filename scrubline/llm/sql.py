@@ -39,10 +39,20 @@ WITH split AS (
     FROM lines
 ), judged AS (
     SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM keyed
+), edges AS (
+    SELECT doc_id, edge FROM (SELECT doc_id, unnest([place - 1, place]) AS edge FROM judged WHERE dropped)
+    GROUP BY ALL HAVING count(*) = 1
+), runs AS (
+    SELECT *, edge - lag(edge, 1, 0) OVER (PARTITION BY doc_id ORDER BY edge) AS run FROM edges
+), bitmaps AS (
+    SELECT doc_id, string_agg(
+        printf('%02X', ((run >> shift) & 127) + if((run >> shift) > 127, 128, 0)), '' ORDER BY edge, shift) AS bitmap
+    FROM (SELECT *, unnest(range(0, 35, 7)) AS shift FROM runs) WHERE shift = 0 OR (run >> shift) > 0 GROUP BY doc_id
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
-FROM judged GROUP BY doc_id
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256,
+    coalesce(any_value(bitmap), '') AS keep_bitmap
+FROM judged LEFT JOIN bitmaps USING (doc_id) GROUP BY doc_id
 """
 
 _SHINGLE_COMPONENTS = r"""

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -34,7 +35,9 @@ def test_a_line_that_spans_many_ranges_stays_in_its_first_document_only(spark, a
     assert_same_rows(deduplicated(frame(spark, rows)), list(brute_force(rows)))
 
 
-def test_repeated_and_null_ids_long_texts_and_clashing_columns(spark):
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_repeated_and_null_ids_long_texts_and_clashing_columns(request, spark, session):
+    request.getfixturevalue(session)
     one, other = "the first shared line", "the second shared line"
     long = "\n".join(f"line number {place % 40_000}" for place in range(100_000))
     rows = [(None, one), (None, other), (None, f"{other}\nx"), (5, f"{one}\n{one}"), (5, one), (6, one), (6, one)]

@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql
 COLUMNS = {
     "personal_data_spans": "doc_id n_email n_ip n_card n_phone base_sha256 spans",
     "benchmark_contamination": "doc_id n_words n_hit n_items items_sha256 contaminated",
-    "shared_lines": "doc_id n_lines n_dropped kept_sha256",
+    "shared_lines": "doc_id n_lines n_dropped kept_sha256 keep_bitmap",
     "secret_spans": "doc_id n_assign n_access n_hex base_sha256 spans",
     "quality_verdicts": "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept lost_share",
     "language_model_scores": "doc_id held_out n_tokens n_known train_tokens base_score score bits_per_byte",
