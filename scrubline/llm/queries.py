@@ -145,10 +145,10 @@ def standard_rates(sizes: DataFrame) -> DataFrame:
     return mixing.repetition_rates(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS), MIX_BUDGET, MAX_REPEATS)
 
 
-def export_tokens(docs: DataFrame, target: str | None = None) -> DataFrame:
+def export_tokens(docs: DataFrame, target: str | None = None, memory_bytes: int | None = None) -> DataFrame:
     """Write the token files of ``docs`` to ``target``, or else to scratch space, and index them by decoding them."""
     folder = target or (scratch(docs.sparkSession, "tokens") / "blocks").uri
-    write_tokens(docs, folder, tokenizer_file(TOKENIZER), END_ID)
+    write_tokens(docs, folder, tokenizer_file(TOKENIZER), END_ID, memory_bytes=memory_bytes)
     return read_tokens(docs.sparkSession, folder, with_ids=False)
 
 

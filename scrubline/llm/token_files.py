@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -37,18 +38,27 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"]) / name
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str | Path, end_id: int, block_ids: int = BLOCK_IDS) -> None:
+def write_tokens(
+    docs: DataFrame,
+    folder: str,
+    tokenizer: str | Path,
+    end_id: int,
+    block_ids: int = BLOCK_IDS,
+    memory_bytes: int | None = None,
+) -> None:
     """Encode every document, append ``end_id`` to it and write the blocks into ``folder``, which must not exist.
 
     Args:
         tokenizer: a file of the ``tokenizers`` library. It is read here and sent to the executors.
         block_ids: a block ends with the document that brings it to this many ids.
+        memory_bytes: what each Python worker may spend on remembering the ids of words; see :class:`Encoder`.
 
     A null or empty text is the end id alone, and a long one is encoded whole. Every row is written, repeated ones
     too. Rows with one id are ordered by a hash of their text, and those without an id come last. Other columns are
     not read, and an empty table gives a folder without blocks.
     """
-    encoder = per_worker(docs.sparkSession, Encoder, Path(tokenizer).read_text(encoding="utf-8"))
+    definition = Path(tokenizer).read_text(encoding="utf-8")
+    encoder = per_worker(docs.sparkSession, partial(Encoder, memory_bytes=memory_bytes), definition)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Document]:
         for batch in text_slices(batches, 2 * SLICE_BYTES):

@@ -24,9 +24,12 @@ _PIECES_PER_CALL = 128
 
 
 class Encoder:
-    """A tokenizer, given as the JSON text of its file, that adds no special tokens and never truncates or pads."""
+    """A tokenizer, given as the JSON text of its file, that adds no special tokens and never truncates or pads.
 
-    def __init__(self, definition: str) -> None:
+    It remembers pieces up to ``memory_bytes``, by default ``MAX_MEMORY_BYTES``. Less costs time and changes no id.
+    """
+
+    def __init__(self, definition: str, memory_bytes: int | None = None) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -37,6 +40,7 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._memory: dict[bytes, bytes] = {}
         self._memory_bytes = 0
+        self._most_bytes = MAX_MEMORY_BYTES if memory_bytes is None else memory_bytes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their number per text."""
@@ -52,7 +56,7 @@ class Encoder:
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """For each distinct piece, the bytes of its ids."""
-        if self._memory_bytes > MAX_MEMORY_BYTES:
+        if self._memory_bytes > self._most_bytes:
             self._forget_newer_half()
         keys = as_bytes(pieces)
         known = pa.array(list(map(self._memory.get, keys)), pa.large_binary())
@@ -69,7 +73,7 @@ class Encoder:
 
     def _forget_newer_half(self) -> None:
         """Frequent pieces turn up early, so the later ones are the cheaper to lose."""
-        while self._memory_bytes > MAX_MEMORY_BYTES // 2:
+        while self._memory_bytes > self._most_bytes // 2:
             self._memory_bytes -= sum(map(len, self._memory.popitem())) + _ENTRY_BYTES
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
