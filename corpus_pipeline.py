@@ -25,6 +25,9 @@ from scrubline.sources.storage import stage_result
 
 ARROW_BATCH_BYTES = 1 << 21
 
+# The earlier stages leave several Python workers per core, and each of them remembers the ids of words.
+WORD_MEMORY_BYTES = 64 << 20
+
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that are not prose, and documents that fail the quality rules; ``n_chars`` follows the text.
@@ -59,7 +62,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
     """Write every row, copies included, to token files and return their index. A null text is the end id alone."""
     _use_small_batches(spark)
-    return export_tokens(docs, target)
+    return export_tokens(docs, target, WORD_MEMORY_BYTES)
 
 
 STAGES = [
