@@ -5,19 +5,21 @@ The check trusts no cleaning rule. It reads only what the jobs have stored, so i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions.numbers import to_double
-from scrubline.functions.text import is_blank
+from scrubline.functions.text import is_blank, quoted
 from scrubline.jobs.layout import TRAILS
 from scrubline.operators.frames import union_all
+from scrubline.operators.joins import fits_broadcast
+from scrubline.operators.sieve import Bitmap, block_table
 from scrubline.session import map_together
 from scrubline.sources.inputs import InputFolder
 from scrubline.sources.outputs import OutputFolder
-from scrubline.sources.storage import stage
+from scrubline.sources.storage import stage_compactly
 from scrubline.sources.tables import ALL_TABLES, EMPLOYEES, ROW, SALES, Table
 
 SUMMARY = "audit_trail_check"
@@ -26,6 +28,9 @@ UNLOGGED = "unlogged_changes"
 # The fields whose clean value stands in a column of another name.
 CLEAN_COLUMNS = {(SALES, "region"): "clean_region", (EMPLOYEES, "salary_k_vnd"): "salary_vnd"}
 
+# Checksums are taken over blocks of 1,024 row numbers.
+_BLOCK = f"shiftright({ROW}, 10)"
+
 
 def check_trail(
     inputs: InputFolder, cleaned: OutputFolder, reports: OutputFolder, tables: Sequence[Table] = ALL_TABLES
@@ -39,7 +44,7 @@ def check_trail(
 
     def check(table: Table) -> DataFrame:
         log = TRAILS[table].read_log(cleaned, table)
-        changes = stage(changed_cells(table, inputs.raw(table), cleaned.read_clean(table), log), "changes")
+        changes = stage_compactly(changed_cells(table, inputs.raw(table), cleaned.read_clean(table), log), "changes")
         reports.write(UNLOGGED, changes.where("NOT logged").drop("logged"), table.name)
         every_column = inputs.spark.tvf.explode(F.lit(list(table.fields))).toDF("column_name")
         return changes.unionByName(every_column, allowMissingColumns=True).withColumn("table_name", F.lit(table.name))
@@ -59,13 +64,39 @@ def changed_cells(table: Table, raw: DataFrame, clean: DataFrame, log: DataFrame
 
     All three tables meet on the unique row number, so each is shuffled once and no key is crowded.
     """
+    if not fits_broadcast(raw):
+        raw, clean = _without_untouched_text(table, raw, clean)
     originals = raw.select(ROW, *(F.col(field).alias(f"raw_{field}") for field in table.fields))
-    entries = log.groupBy(ROW).agg(F.collect_set("field").alias("logged_fields"))
+    entries = log.groupBy(ROW).agg(*(F.expr(f"any(field = {quoted(name)}) AS logged_{name}") for name in table.fields))
     rows = clean.join(originals, ROW).join(entries, ROW, "left")
-    cells = rows.select(ROW, "logged_fields", F.inline(F.array(*(_compared(table, field) for field in table.fields))))
-    return cells.where("changed").selectExpr(
-        ROW, "column_name", "raw_cell", "clean_value", "array_contains(logged_fields, column_name) IS TRUE AS logged"
-    )
+    cells = rows.select(ROW, F.inline(F.array(*(_compared(table, field) for field in table.fields))))
+    return cells.where("changed").drop("changed")
+
+
+def _without_untouched_text(table: Table, raw: DataFrame, clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables, with a text column made null in each block of rows where it has the same checksum in the two.
+
+    Ids, names and notes are most of a row and seldom change, so this spares the join most of its bytes.
+    """
+    in_raw = {field: field for field in table.fields if field not in (*table.numbers, *table.dates)}
+    in_clean = {field: CLEAN_COLUMNS.get((table, field), field) for field in in_raw}
+    kept = Bitmap(clean, F.col(ROW)).inside(raw, F.col(ROW))
+
+    def hashes(rows: DataFrame, columns: Mapping[str, str], side: int) -> DataFrame:
+        cells = (f"xxhash64({ROW}, string({column})) AS {field}" for field, column in columns.items())
+        return rows.selectExpr(f"{_BLOCK} AS _block", f"{side} AS _side", *cells)
+
+    both = hashes(kept, in_raw, 1).union(hashes(clean, in_clean, -1)).groupBy("_block")
+    sums = both.agg(F.expr("sum(_side) AS _surplus"), *(F.bit_xor(field).alias(field) for field in in_raw))
+    same = (f"_surplus = 0 AND {field} = 0 AS _same_{field}" for field in in_raw)
+    blocks = block_table(sums.selectExpr("_block", *same))
+
+    def thinned(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        cells = {column: F.expr(f"IF(_same_{field}, NULL, {column})") for field, column in columns.items()}
+        judged = rows.withColumn("_block", F.expr(_BLOCK)).join(blocks, "_block", "left")
+        return judged.withColumns(cells).select(*rows.columns)
+
+    return thinned(raw, in_raw), thinned(clean, in_clean)
 
 
 def _compared(table: Table, field: str) -> Column:
@@ -76,4 +107,5 @@ def _compared(table: Table, field: str) -> Column:
     else:
         same = clean.cast("string").eqNullSafe(raw)
     cell = {"column_name": F.lit(field), "raw_cell": raw, "clean_value": clean.cast("string"), "changed": ~same}
-    return F.struct(*(value.alias(name) for name, value in cell.items()))
+    logged = F.expr(f"logged_{field} IS TRUE AS logged")
+    return F.struct(*(value.alias(name) for name, value in cell.items()), logged)
