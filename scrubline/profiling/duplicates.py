@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.text import quoted
 from scrubline.operators.frames import union_all
 from scrubline.operators.joins import even_join
+from scrubline.operators.sieve import possibly_repeated
 from scrubline.profiling.cells import Cells, RawTables
 from scrubline.session import map_together
 from scrubline.sources.tables import ROW, Table
@@ -33,18 +34,23 @@ def duplicate_counts(tables: RawTables) -> DataFrame:
 def conflicting_ids(tables: RawTables) -> DataFrame:
     """Every id and field in which rows with that id disagree, with the first and the last row's cell.
 
-    Few ids repeat, so they are found on the id column alone and only their rows are taken apart into cells.
+    Few ids repeat, so they are found on the id column alone. Exact repeats among their rows collapse, and only the
+    rows of ids with several versions are taken apart into cells.
     """
 
     def repeated(table: Table) -> DataFrame:
-        rows = tables[table].withColumnRenamed(table.id, "row_id")
-        ids = rows.groupBy("row_id").count().where("count > 1").select("row_id")
-        return even_join(rows, ids, ["row_id"], "left_semi")
+        named = tables[table].withColumnRenamed(table.id, "row_id").where("row_id IS NOT NULL")
+        rows = possibly_repeated(named, ["row_id"])
+        versions = rows.groupBy("row_id", *table.fields[1:]).agg(
+            F.expr(f"min({ROW}) AS first_row"), F.expr(f"max({ROW}) AS last_row")
+        )
+        ids = versions.groupBy("row_id").count().where("count > 1").select("row_id")
+        return even_join(versions, ids, ["row_id"], "left_semi", spread_by=["first_row"], census=rows)
 
     cells = Cells(tables, lambda table: table.fields[1:])
     suspects = dict(zip(tables, map_together(repeated, tables)))
-    values = cells.unpivot(suspects, keep=["row_id", ROW]).groupBy("column_id", "row_id", "cell")
-    spans = values.agg(F.expr(f"min({ROW}) AS first_row"), F.expr(f"max({ROW}) AS last_row"))
+    values = cells.unpivot(suspects, keep=["row_id", "first_row", "last_row"]).groupBy("column_id", "row_id", "cell")
+    spans = values.agg(F.expr("min(first_row) AS first_row"), F.expr("max(last_row) AS last_row"))
     fields = spans.groupBy("column_id", "row_id").agg(
         F.expr("count(*) AS distinct_values"),
         F.expr("min_by(cell, first_row) AS first_cell"),
